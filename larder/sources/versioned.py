@@ -1,0 +1,181 @@
+"""Tables that are replaced or merged into without a reader ever seeing half a write.
+
+Plain Parquet cannot be updated in place. Each write here goes to a new numbered folder, which
+counts only once its marker file is there. A job that stops midway leaves the table as it was.
+
+A long run removes the outdated versions that it wrote itself. Those of earlier runs stay, and
+``Versions.superseded`` lists them for a retention job. One job at a time may write to a table.
+"""
+
+from __future__ import annotations
+
+import math
+import time
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from larder.functions.times import as_utc
+from larder.operators.joins import union_all
+from larder.operators.latest import latest_per_key
+from larder.schemas import conform, empty_table
+from larder.sources.folders import Folder
+
+# How many sets of changes may pile up before they are folded into a whole version.
+MAX_PENDING_CHANGES = 8
+
+_MARKER = "_COMMITTED"
+_WHOLE, _CHANGES = "whole", "changes"
+_SENIORITY = "_seniority"
+
+
+class Versions:
+    """Numbered folders, each holding something whole or the changes since the one before."""
+
+    # How long readers get to finish with a version after a newer one has taken its place.
+    GRACE_SECONDS = 6 * 3600
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+        # The versions that this object wrote, each with the time at which it was superseded.
+        self._written: dict[Folder, float] = {}
+
+    def current(self) -> list[Folder]:
+        """The newest whole version and the changes written after it; empty before any write."""
+        finished = [path.split("/")[0] for path in self.folder.find(f"[0-9]*/{_MARKER}")]
+        wholes = [i for i, name in enumerate(finished) if name.split("-")[1] == _WHOLE]
+        return [self.folder / name for name in finished[wholes[-1] :]] if wholes else []
+
+    def accepts_changes(self) -> bool:
+        """Whether the next version may be changes, or is due to be a whole one."""
+        return 0 < len(self.current()) <= MAX_PENDING_CHANGES
+
+    def commit(self, write: Callable[[str], None], *, whole: bool = True, label: str = "") -> Folder:
+        """Have ``write`` fill the path of a new version, and then make that version count.
+
+        Nothing is written if the newest version already has this ``label``.
+        """
+        suffix = f"-{label}" if label else ""
+        for newest in self.current()[-1:] if label else ():
+            if newest.path.endswith(suffix):
+                return newest
+        number = max((int(name.split("-")[0]) for name in self.folder.find("[0-9]*")), default=0) + 1
+        version = self.folder / f"{number:010d}-{_WHOLE if whole else _CHANGES}{suffix}"
+        write(version.path)
+        (version / _MARKER).touch()
+        if whole:
+            self._retire_written()
+        self._written[version] = math.inf
+        return version
+
+    def superseded(self) -> list[str]:
+        """The paths of older and abandoned versions, which no new reader uses."""
+        current = [version.path for version in self.current()]
+        paths = ((self.folder / name).path for name in self.folder.find("[0-9]*"))
+        return [path for path in paths if current and path < current[-1] and path not in current]
+
+    def _retire_written(self) -> None:
+        now = time.monotonic()
+        for version, superseded_at in list(self._written.items()):
+            self._written[version] = min(superseded_at, now)
+            if now - superseded_at >= self.GRACE_SECONDS:
+                version.remove()
+                del self._written[version]
+
+
+class VersionedTable:
+    """A table whose every write replaces its contents."""
+
+    def __init__(self, folder: Folder, schema: StructType | None = None) -> None:
+        self.folder = folder
+        self.schema = schema
+        self.versions = Versions(folder)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self.versions.current())
+
+    def read(self) -> DataFrame:
+        """The contents as of now. Later writes do not disturb the returned DataFrame."""
+        stored = self._stored()
+        if stored:
+            return stored[0]
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        return empty_table(self.folder.spark, self.schema)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the contents, and return them as stored."""
+        rows = self._conformed(rows)
+        version = self.versions.commit(rows.write.parquet)
+        return self.folder.spark.read.schema(rows.schema).parquet(version.path)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        if self.schema is None:
+            return rows
+        return conform(rows, self.schema, self.folder.path, keep_nan=True)
+
+    def _stored(self) -> list[DataFrame]:
+        reader = self.folder.spark.read
+        reader = reader if self.schema is None else reader.schema(self.schema)
+        return [reader.parquet(version.path) for version in self.versions.current()]
+
+
+class KeyedTable(VersionedTable):
+    """One row per key: the greatest by ``order`` that it was ever given, the first on a tie.
+
+    Merging is therefore safe to repeat and gives the same table in any order.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: StructType, keys: Sequence[str], order: Sequence[str]
+    ) -> None:
+        super().__init__(folder, schema)
+        self.keys = list(keys)
+        self.order = list(order)
+
+    def read(self) -> DataFrame:
+        stored = self._stored()
+        if len(stored) > 1:
+            return self._newest(stored)
+        return stored[0] if stored else empty_table(self.folder.spark, self.schema)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert ``rows`` and rewrite the table, which makes the next reads a plain scan."""
+        self.versions.commit(self._newest([*self._stored(), self._conformed(rows)]).write.parquet)
+
+    def merge_small(self, rows: DataFrame) -> None:
+        """Upsert ``rows`` by writing only them, as suits a stream's batches."""
+        if self.versions.accepts_changes():
+            self.versions.commit(self._newest([self._conformed(rows)]).write.parquet, whole=False)
+        else:
+            self.merge(rows)
+
+    def _newest(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
+        ranked = [rows.withColumn(_SENIORITY, F.lit(-i)) for i, rows in enumerate(oldest_first)]
+        order = [*self.order, _SENIORITY]
+        return latest_per_key(union_all(ranked), self.keys, order).drop(_SENIORITY)
+
+
+class Cursor:
+    """How far a recurring job has got. It only moves forward.
+
+    Each position is the name of an empty file, so saving one either happens or does not.
+    """
+
+    _FORMAT = "%Y%m%dT%H%M%S.%fZ"
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    def read(self) -> datetime | None:
+        """The furthest saved position, if any."""
+        saved = self.folder.find("[0-9]*Z")
+        return as_utc(datetime.strptime(saved[-1], self._FORMAT)) if saved else None
+
+    def advance(self, position: datetime) -> None:
+        """Save ``position``. Call this only once the work up to it is stored."""
+        (self.folder / as_utc(position).strftime(self._FORMAT)).touch()

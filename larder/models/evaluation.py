@@ -29,7 +29,8 @@ def classification_report(
         tallies += [F.count_if(where).alias(f"{name}_{i}") for name, where in counted.items()]
         actual, predicted, hits = (F.col(f"{name}_{i}") for name in counted)
         scores = share(hits, predicted), share(hits, actual), share(2 * hits, actual + predicted)
-        per_class.append({"row_name": str(value), **dict(zip(_MEASURES, scores)), "support": actual})
+        measures = dict(zip(_MEASURES, scores))
+        per_class.append({"row_name": str(value), **measures, "support": actual})
 
     support = sum(line["support"] for line in per_class)
     accuracy = share(sum(F.col(f"hits_{i}") for i in range(len(classes))), support)
@@ -37,7 +38,8 @@ def classification_report(
         "accuracy": dict.fromkeys(_MEASURES, accuracy),
         "macro avg": {m: sum(line[m] for line in per_class) / len(classes) for m in _MEASURES},
         "weighted avg": {
-            m: share(sum(line[m] * line["support"] for line in per_class), support) for m in _MEASURES
+            m: share(sum(line[m] * line["support"] for line in per_class), support)
+            for m in _MEASURES
         },
     }
     totals = [{"row_name": name, **scores, "support": support} for name, scores in overall.items()]

@@ -59,7 +59,8 @@ class ForestModel:
         row_count = rows.count()
         if row_count == 0:
             raise ValueError("there are no labelled rows to train on")
-        tasks = min(math.ceil(row_count / _MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+        useful_tasks = math.ceil(row_count / _MIN_ROWS_PER_TASK)
+        tasks = min(useful_tasks, shuffle_partitions(rows.sparkSession))
         numbering = inputs.numbering(rows, reserve_unknown=True)
         matrix = inputs.matrix(rows, numbering).select(identity, label, *inputs.names)
         laid_out = matrix.repartition(tasks, identity).sortWithinPartitions(identity)
@@ -86,7 +87,8 @@ class ForestModel:
         if not saved:
             raise FileNotFoundError(f"no model has been saved in {folder.path}")
         numbering = folder.spark.read.parquet((saved[0] / "numbering").path)
-        return cls(inputs, numbering, RandomForestClassificationModel.load((saved[0] / "forest").path))
+        forest = RandomForestClassificationModel.load((saved[0] / "forest").path)
+        return cls(inputs, numbering, forest)
 
     def save(self, folder: Folder) -> None:
         """Store the forest and its numbering as one new version."""

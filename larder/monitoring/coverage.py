@@ -12,7 +12,7 @@ from larder.definitions import Feature, Selection
 from larder.functions.keys import normalize_entity_id
 from larder.functions.numbers import or_default, percent
 from larder.functions.times import not_expired
-from larder.operators.reshape import as_rows
+from larder.operators.reshape import aggregate_lines
 
 HEALTHY_COVERAGE_PERCENT = 95
 
@@ -31,12 +31,11 @@ def coverage(answers: DataFrame, probe: str) -> DataFrame:
 
 def null_rate(answers: DataFrame, selection: Selection) -> DataFrame:
     """Per view, how many of the values in ``answers`` are null."""
-    lookups = F.col("_lookups")
-    lines = []
+    lookups, lines = F.count(F.lit(1)), []
     for view in dict.fromkeys(feature.view for feature in selection.features):
         names = [name for owner, name in selection.features if owner is view]
         values = lookups * len(names)
-        nulls = values - sum(map(F.col, names))
+        nulls = values - sum(map(F.count, names))
         lines.append(
             {
                 "feature_view": view.name,
@@ -46,8 +45,7 @@ def null_rate(answers: DataFrame, selection: Selection) -> DataFrame:
                 "null_percent": percent(nulls, values),
             }
         )
-    filled = (F.count(name).alias(name) for name in selection.names)
-    return answers.agg(F.count(F.lit(1)).alias("_lookups"), *filled).select(as_rows(lines))
+    return aggregate_lines(answers, lines)
 
 
 def null_causes(
@@ -92,16 +90,16 @@ def disagreements(
     for name in features:
         trained, served = F.col("offline")[name], F.col("online")[name]
         lines.append(
-            F.struct(
-                F.lit(name).alias("feature_name"),
-                F.count(F.lit(1)).alias("entity_count"),
-                F.count_if(~trained.eqNullSafe(served)).alias("mismatch_count"),
-                F.count_if(trained.isNotNull() & served.isNull()).alias("only_offline"),
-                F.count_if(trained.isNull() & served.isNotNull()).alias("only_online"),
-                F.count_if(trained != served).alias("different_values"),
-            )
+            {
+                "feature_name": name,
+                "entity_count": F.count(F.lit(1)),
+                "mismatch_count": F.count_if(~trained.eqNullSafe(served)),
+                "only_offline": F.count_if(trained.isNotNull() & served.isNull()),
+                "only_online": F.count_if(trained.isNull() & served.isNotNull()),
+                "different_values": F.count_if(trained != served),
+            }
         )
-    return both.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(both, lines)
 
 
 def orphan_keys(

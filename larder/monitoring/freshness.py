@@ -26,7 +26,7 @@ from larder.functions.times import (
     within,
 )
 from larder.operators.joins import all_present, union_all
-from larder.operators.reshape import as_rows, with_overall
+from larder.operators.reshape import aggregate_lines, as_rows, with_overall
 from larder.session import cut_lineage, side_by_side
 
 logger = logging.getLogger(__name__)
@@ -90,18 +90,18 @@ def range_overlap(
         history, event_time = histories[view.source], view.source.event_time
         start, end = (history.agg(edge(event_time)).scalar() for edge in (F.min, F.max))
         lines.append(
-            F.struct(
-                F.lit(view.name).alias("feature_view"),
-                spine_start.alias("spine_start"),
-                spine_end.alias("spine_end"),
-                start.alias("feature_start"),
-                end.alias("feature_end"),
-                or_default((spine_start <= end) & (start <= spine_end), False).alias("ranges_overlap"),
-                F.count_if(F.col(time) < start).alias("labels_too_early"),
-                F.count_if(~not_expired(end, time, view.ttl)).alias("labels_too_late"),
-            )
+            {
+                "feature_view": view.name,
+                "spine_start": spine_start,
+                "spine_end": spine_end,
+                "feature_start": start,
+                "feature_end": end,
+                "ranges_overlap": or_default((spine_start <= end) & (start <= spine_end), False),
+                "labels_too_early": F.count_if(F.col(time) < start),
+                "labels_too_late": F.count_if(~not_expired(end, time, view.ttl)),
+            }
         )
-    return spine.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(spine, lines)
 
 
 def expiry_gaps(history: DataFrame, views: Sequence[FeatureView], as_of: datetime) -> DataFrame:
@@ -151,13 +151,13 @@ def missed_by_buffer(
         .agg(F.count(F.lit(1)).alias("rows"), *(F.count_if(c).alias(n) for n, c in missed.items()))
     )
     lines = (
-        F.struct(
-            F.lit(hours).alias("buffer_hours"),
-            or_default(F.sum("rows")).alias("row_count"),
-            or_default(F.sum(name)).alias("missed_rows"),
-            F.count_if(F.col(key).isNotNull() & (F.col(name) > 0)).alias("missed_entities"),
-            percent(F.sum(name), F.sum("rows")).alias("missed_percent"),
-        )
+        {
+            "buffer_hours": hours,
+            "row_count": or_default(F.sum("rows")),
+            "missed_rows": or_default(F.sum(name)),
+            "missed_entities": F.count_if(F.col(key).isNotNull() & (F.col(name) > 0)),
+            "missed_percent": percent(F.sum(name), F.sum("rows")),
+        }
         for hours, name in zip(buffer_hours, missed)
     )
-    return per_entity.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(per_entity, lines)

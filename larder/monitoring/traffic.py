@@ -61,6 +61,7 @@ def service_levels(requests: DataFrame, period: timedelta) -> DataFrame:
             F.count_if(seconds >= TARGET_SECONDS).alias("slow_count"),
             F.avg(seconds).alias("mean_seconds"),
         )
-        .select(F.col("window.start").alias("window_start"), "*", meets_target.alias("meets_target"))
+        .select(F.col("window.start").alias("window_start"), "*")
+        .withColumn("meets_target", meets_target)
         .drop("window")
     )

@@ -11,19 +11,24 @@ from larder.definitions import Feature, FeatureSource, FeatureView
 from larder.functions.numbers import or_default
 from larder.functions.times import HOUR, age_hours, not_expired
 from larder.operators.as_of import SpineExtent, as_of_join
-from larder.operators.reshape import as_rows
+from larder.operators.reshape import aggregate_lines
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def nulls_per_column(rows: DataFrame) -> DataFrame:
     """Per column, the table's rows and how many of them are null."""
-    total = F.col("_rows")
-    lines = ({"column_name": c, "row_count": total, "null_count": total - F.col(c)} for c in columns)
-    filled = (F.count(name).alias(name) for name in columns)
-    return rows.agg(F.count(F.lit(1)).alias("_rows"), *filled).select(as_rows(lines))
+    total = F.count(F.lit(1))
+    lines = (
+        {"column_name": name, "row_count": total, "null_count": total - F.count(name)}
+        for name in rows.columns
+    )
+    return aggregate_lines(rows, lines)
 
 
 def null_counts_by_cause(
-    spine: DataFrame, history: DataFrame, views: Sequence[FeatureView], time: str = "event_timestamp"
+    spine: DataFrame,
+    history: DataFrame,
+    views: Sequence[FeatureView],
+    time: str = "event_timestamp",
 ) -> DataFrame:
     """Per feature of ``views``, which share a source, the nulls a training set would have."""
     source = views[0].source
@@ -37,25 +42,23 @@ def null_counts_by_cause(
         spine_time=time,
         order=source.order,
     )
-    match, rows, found = F.col("match"), F.col("_rows"), F.col("_found")
-    counts, lines = [F.count(F.lit(1)).alias("_rows"), F.count(match).alias("_found")], []
+    match, rows, found, lines = F.col("match"), F.count(F.lit(1)), F.count("match"), []
     for view in views:
         is_valid = match.isNotNull() & not_expired(match[source.event_time], time, view.ttl)
-        valid = F.col(f"_valid_{view.name}")
-        counts.append(F.count_if(is_valid).alias(f"_valid_{view.name}"))
+        valid = F.count_if(is_valid)
         for name in view.schema.names:
-            counts.append(F.count_if(is_valid & match[name]).alias(name))
+            with_value = F.count_if(is_valid & match[name])
             lines.append(
                 {
                     "feature_name": name,
                     "row_count": rows,
-                    "null_count": rows - F.col(name),
+                    "null_count": rows - with_value,
                     "unmatched_count": rows - found,
                     "expired_count": found - valid,
-                    "stored_null_count": valid - F.col(name),
+                    "stored_null_count": valid - with_value,
                 }
             )
-    return matched.agg(*counts).select(as_rows(lines))
+    return aggregate_lines(matched, lines)
 
 
 def leakage(
@@ -110,11 +113,11 @@ def coverage_by_ttl(
     for hours in ttl_hours:
         age = F.when(not_expired(written_for, time, hours * HOUR), age_hours(written_for, time))
         lines.append(
-            F.struct(
-                F.lit(hours).alias("ttl_hours"),
-                F.count(F.lit(1)).alias("label_count"),
-                F.count(age).alias("covered_count"),
-                F.avg(age).alias("mean_age_hours"),
-            )
+            {
+                "ttl_hours": hours,
+                "label_count": F.count(F.lit(1)),
+                "covered_count": F.count(age),
+                "mean_age_hours": F.avg(age),
+            }
         )
-    return matched.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return aggregate_lines(matched, lines)

@@ -68,7 +68,8 @@ def as_of_join(
     # Doubling the time leaves room to put a spine row just behind the history rows of its instant.
     visible = F.greatest(event_time, known_from) if known_from else event_time
     asked_at = (epoch_micros(spine_time) * 2 + 1).alias(_POSITION)
-    versions = history.where(all_present(keys) & within(event_time, *extent.reach(max_age))).select(
+    in_reach = history.where(within(event_time, *extent.reach(max_age)))
+    versions = in_reach.where(all_present(keys)).select(
         *(F.col(key).cast(spine.schema[key].dataType) for key in keys),
         (epoch_micros(visible) * 2).alias(_POSITION),
         F.struct(*(name for name in history.columns if name not in keys)).alias(into),
@@ -76,7 +77,7 @@ def as_of_join(
 
     position = F.col(_POSITION)
     places = extent.rows.select(*keys, asked_at).unionByName(versions.drop(into))
-    hot = HotGroups.find(places, keys, position, extent.row_count + versions.count())
+    hot = HotGroups.find(places, keys, position, extent.row_count + in_reach.count())
 
     version = F.col(into)
     recency = F.struct(*(version[name] for name in order))

@@ -134,7 +134,7 @@ def _at_midnights(partials: DataFrame, activity: Activity, days: Column) -> Data
         for span, length in activity.spans.items()
     }
     so_far = frames["lifetime"] = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    results = [column for span, frame in frames.items() for column in part.merged(frame).named(span)]
+    results = [c for span, frame in frames.items() for c in part.merged(frame).named(span)]
     results.append(F.max("last_event").over(so_far).alias("last_event"))
     if activity.category:
         open_runs = F.sum(F.col("_opens") - F.col("_closes")).over(so_far)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,14 +132,22 @@ def _whole_blocks(ticks: DataFrame, activity: Activity) -> DataFrame:
 
 
 def _scan_blocks(timeline: DataFrame, activity: Activity) -> DataFrame:
-    """Combine, at each tick, what lies in place before it with what was moved to after it."""
+    """Combine, at each tick, what was moved to after it with what lies in place before it."""
     block, part = Window.partitionBy(*activity.keys, _BLOCK), Moments.read(_PART)
-    up_to, onward = block.orderBy(_TICK), block.orderBy(F.desc(_TICK))
-    moved = F.col(_MOVED_BY) > 0
-    results = [or_default(F.sum(_RUNS).over(up_to)).alias("window_categories")]
-    for i, span in enumerate(activity.spans):
-        counts = or_default(F.col(_SPAN) == i, True)
-        summary = part.only(counts & ~moved).merged(up_to) + part.only(counts & moved).merged(onward)
-        results += summary.named(span)
+    moved, spans = F.col(_MOVED_BY) > 0, list(enumerate(activity.spans))
+
+    onward = block.orderBy(F.desc(_TICK))
+    tails = [part.only(moved & (F.col(_SPAN) == i)).merged(onward).named(span) for i, span in spans]
+    in_place = timeline.select("*", *chain(*tails)).where(~moved)
+
+    up_to = block.orderBy(_TICK)
+    heads = [
+        part.only(or_default(F.col(_SPAN) == i, True)).merged(up_to).named(f"_head_{span}")
+        for i, span in spans
+    ]
+    categories = or_default(F.sum(_RUNS).over(up_to)).alias("window_categories")
+    asked = in_place.select("*", categories, *chain(*heads)).where(_ASKED)
+
+    wholes = [(Moments.read(span) + Moments.read(f"_head_{span}")).named(span) for _, span in spans]
     time = F.timestamp_micros(_TICK).alias(activity.time)
-    return timeline.select(*activity.keys, time, _ASKED, *results).where(_ASKED).drop(_ASKED)
+    return asked.select(*activity.keys, time, "window_categories", *chain(*wholes))

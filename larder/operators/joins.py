@@ -26,6 +26,12 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which two nulls are equal."""
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    return rows.alias("rows").join(keys.alias("keys"), same, how)
+
+
 def join_back(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -55,14 +61,28 @@ class KeySet:
     def __bool__(self) -> bool:
         return self.size_bytes > 0
 
+    def fits_broadcast(self) -> bool:
+        """Whether the keys are small enough to be sent to every executor."""
+        default = str(DEFAULT_MAX_BROADCAST_BYTES)
+        limit = self.keys.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, default)
+        return self.size_bytes <= int(limit)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._join(rows, "left_anti")
+
     def aggregate(self, rows: DataFrame, by_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result of the aggregation ``by_key`` over ``rows``, for these keys only.
 
         A small set is broadcast and filters the scan. A large one filters the aggregate instead,
         so that raw rows are never shuffled by a key that may be hot.
         """
-        settings = rows.sparkSession.conf
-        limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-        if self.size_bytes <= limit:
-            return by_key(rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi"))
-        return by_key(rows).join(self.keys, self.keys.columns, "left_semi")
+        return by_key(self.matching(rows)) if self.fits_broadcast() else self.matching(by_key(rows))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(self.keys) if self.fits_broadcast() else self.keys
+        return filter_by(rows, keys, how)

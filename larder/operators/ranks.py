@@ -103,7 +103,7 @@ def exact_distribution(
     Returns ``value_count``, ``null_count``, ``mean_value``, ``std_value``, ``min_value``,
     ``max_value``, the interpolated ``median`` and a nearest-rank ``p<n>`` for each percentile.
     Spark's own exact percentiles hold all values of a group in one task's memory; these do not.
-    ``spread_like`` is a cheaper table with much the same values, to be sampled in place of ``rows``.
+    ``spread_like`` is a cheaper table with much the same values, to sample instead of ``rows``.
     """
     value, ties, total = F.col(column), F.col(_TIES), F.col(TOTAL)
 

@@ -23,7 +23,7 @@ BAD_FIELDS = "bad_fields"
 UNEVEN_LISTS = "uneven_lists"
 UNKNOWN_SERVICE = "unknown_service"
 
-_MEMBERS, _ENTITIES = "_members", "_entities"
+_MEMBERS = "_members"
 
 
 def _any_null(values: Mapping[str, Column]) -> Column:
@@ -122,7 +122,8 @@ class ServiceBatch(Payload):
         return F.get(self._lengths(members), 0)
 
     def entities(self, members: Column) -> Column:
-        paired = F.arrays_zip(*(values.alias(name) for name, values in self._lists(members).items()))
+        lists = self._lists(members)
+        paired = F.arrays_zip(*(values.alias(name) for name, values in lists.items()))
         return F.when(self._service(members) == self.answered, paired)
 
 
@@ -138,32 +139,49 @@ def _verdict(payload: Payload) -> Column:
     return F.when(members.isNull(), BAD_JSON).otherwise(or_default(payload.fault(members), OK))
 
 
-def check_requests(requests: DataFrame, payloads: Mapping[str, Payload]) -> DataFrame:
-    """Add each request's ``verdict`` by its ``endpoint``, and ``num_entities`` if it is ok."""
-    members = F.col(_MEMBERS)
-    cases = [(F.col("endpoint") == path, payload) for path, payload in payloads.items()]
-    verdicts = [F.when(applies, _verdict(payload)) for applies, payload in cases]
-    counts = [F.when(applies, payload.entity_count(members)) for applies, payload in cases]
+def _judged(requests: DataFrame, verdict: Column, **if_ok: Column) -> DataFrame:
+    is_ok = F.col("verdict") == OK
+    columns = {name: F.when(is_ok, value) for name, value in if_ok.items()}
     return (
         _with_members(requests)
-        .withColumn("verdict", F.coalesce(*verdicts, F.lit(UNKNOWN_ENDPOINT)))
-        .withColumn("num_entities", F.when(F.col("verdict") == OK, F.coalesce(*counts)))
+        .withColumn("verdict", verdict)
+        .withColumns({**columns, "payload": F.when(~is_ok, F.col("payload"))})
         .drop(_MEMBERS)
     )
 
 
-def unpack_requests(requests: DataFrame, path: str, payload: Payload) -> tuple[DataFrame, DataFrame]:
-    """Split one endpoint's requests into the entities asked about, and the faulty requests.
+def check_requests(requests: DataFrame, payloads: Mapping[str, Payload]) -> DataFrame:
+    """Add each request's ``verdict`` by its ``endpoint``.
 
-    Entities keep their request's columns and are numbered by ``entity_index``, from 0.
+    A sound request gives up its ``payload`` for ``num_entities``; a faulty one keeps it.
     """
-    checked = _with_members(requests.where(F.col("endpoint") == path))
-    checked = checked.withColumn("verdict", _verdict(payload))
-    kept = [name for name in requests.columns if name not in ("endpoint", "payload")]
-    numbered = F.posexplode(payload.entities(F.col(_MEMBERS))).alias("entity_index", _ENTITIES)
-    entities = checked.where(F.col("verdict") == OK).select(*kept, numbered)
-    faulty = checked.where(F.col("verdict") != OK).drop(_MEMBERS)
-    return entities.select(*kept, "entity_index", f"{_ENTITIES}.*"), faulty
+    cases = [(F.col("endpoint") == path, payload) for path, payload in payloads.items()]
+    verdicts = [F.when(applies, _verdict(payload)) for applies, payload in cases]
+    counts = [F.when(applies, payload.entity_count(F.col(_MEMBERS))) for applies, payload in cases]
+    verdict = F.coalesce(*verdicts, F.lit(UNKNOWN_ENDPOINT))
+    return _judged(requests, verdict, num_entities=F.coalesce(*counts))
+
+
+def open_requests(requests: DataFrame, path: str, payload: Payload) -> DataFrame:
+    """One endpoint's requests with their ``verdict``.
+
+    A sound request gives up its ``payload`` for its ``entities``; a faulty one keeps it.
+    """
+    own = requests.where(F.col("endpoint") == path)
+    return _judged(own, _verdict(payload), entities=payload.entities(F.col(_MEMBERS)))
+
+
+def faulty_requests(judged: DataFrame) -> DataFrame:
+    """The checked or opened requests that cannot be answered, with payload and verdict."""
+    return judged.where(F.col("verdict") != OK).drop("num_entities", "entities")
+
+
+def entity_rows(opened: DataFrame) -> DataFrame:
+    """A row for each entity of the opened requests, numbered by ``entity_index`` from 0."""
+    kept = opened.drop("endpoint", "payload", "verdict", "entities").columns
+    # A plain explode adds a filter on the array, for which Spark would build the array again.
+    numbered = opened.select(*kept, F.posexplode_outer("entities").alias("entity_index", "entity"))
+    return numbered.dropna(subset="entity_index").select(*kept, "entity_index", "entity.*")
 
 
 def pack_responses(

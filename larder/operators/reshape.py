@@ -7,11 +7,21 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Lines = Iterable[Mapping[str, object]]
 
-def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
+
+def _as_array(lines: Lines) -> Column:
+    return F.array(*(F.struct(*(F.lit(line[name]).alias(name) for name in line)) for line in lines))
+
+
+def as_rows(lines: Lines) -> Column:
     """A generator for ``select`` that yields one row per mapping of names to columns or values."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
-    return F.inline(F.array(*structs))
+    return F.inline(_as_array(lines))
+
+
+def aggregate_lines(rows: DataFrame, lines: Lines, by: Sequence[str] = ()) -> DataFrame:
+    """Compute a whole report in one aggregation: a row per group and mapping of aggregates."""
+    return rows.groupBy(*by).agg(_as_array(lines).alias("lines")).select(*by, F.inline("lines"))
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -112,7 +112,9 @@ def _checked_rows(rows: DataFrame, selection: Selection, required: StructType) -
     return conform(rows, required, "the spine", keep_others=True)
 
 
-def _checked_table(rows: DataFrame, source: FeatureSource, features: Sequence[Feature]) -> DataFrame:
+def _checked_table(
+    rows: DataFrame, source: FeatureSource, features: Sequence[Feature]
+) -> DataFrame:
     wanted = {name: view.schema[name] for view, name in features}
     declared = StructType([*source.schema_with([]), *wanted.values()])
     return conform(rows, declared, source.name)
@@ -139,6 +141,6 @@ def _project(
         rows = apply_on_demand(rows, view, inputs, _match_of(view))
     return rows.select(
         *kept,
-        *(F.col(_match_of(source))[item].alias(name) for name, (source, item) in provenance.items()),
+        *(F.col(_match_of(source))[own].alias(name) for name, (source, own) in provenance.items()),
         *(value_of(feature).alias(feature.name) for feature in selection.features),
     )

@@ -14,7 +14,7 @@ from larder.functions.times import HOUR, within
 from larder.monitoring.coverage import coverage, disagreements, null_causes, null_rate, orphan_keys
 from larder.monitoring.freshness import expiry_gaps, freshness, missed_by_buffer, table_extent
 from larder.operators.joins import union_all
-from larder.operators.requests import unpack_requests
+from larder.operators.requests import entity_rows, open_requests
 from larder.operators.retrieval import lookup_features, newest_rows, point_in_time_features
 from larder.session import cut_lineage, side_by_side
 from larder.shop import AS_OF, CHECKED_AT
@@ -64,7 +64,11 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freshness_report(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = CHECKED_AT, max_age: timedelta = 2 * HOUR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = CHECKED_AT,
+    max_age: timedelta = 2 * HOUR,
 ) -> DataFrame:
     """How old each feature source's newest row is, and whether the store as a whole is healthy."""
     views = SPENDING, CATALOG
@@ -72,11 +76,14 @@ def freshness_report(
     return freshness(spark, readers, as_of, max_age)
 
 
-def feature_expiry_gaps(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def feature_expiry_gaps(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
     """The periods in which an entity's features had expired, which a backfill has to repair."""
     gaps = []
     for source in (CUSTOMER_HISTORY, PRODUCT_HISTORY):
-        found = expiry_gaps(HISTORIES[source].read(spark, data_dir), REGISTRY.views_of(source), as_of)
+        history = HISTORIES[source].read(spark, data_dir)
+        found = expiry_gaps(history, REGISTRY.views_of(source), as_of)
         gaps.append(found.withColumnRenamed(source.keys[0], "entity_id"))
     return union_all(gaps).select("feature_view", "entity_id", "gap_start", "gap_end", "still_open")
 
@@ -132,9 +139,9 @@ def feature_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rates(endpoint: Endpoint) -> DataFrame:
         selection = REGISTRY.select(endpoint.features)
-        lookups, _ = unpack_requests(requests.drop("request_id"), endpoint.path, endpoint.payload)
+        opened = open_requests(requests.drop("request_id"), endpoint.path, endpoint.payload)
         served = point_in_time_features(
-            cut_lineage(lookups),
+            cut_lineage(entity_rows(opened)),
             selection,
             read_histories(spark, data_dir, selection.by_source),
             time="requested_at",

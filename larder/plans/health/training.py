@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from larder.definitions import Feature, FeatureSource
 from larder.monitoring.freshness import range_overlap
-from larder.monitoring.training_sets import coverage_by_ttl, leakage, null_counts_by_cause
+from larder.monitoring.training_sets import (
+    coverage_by_ttl,
+    leakage,
+    null_counts_by_cause,
+    nulls_per_column,
+)
 from larder.operators.joins import union_all
+from larder.plans.training.sets import fraud_service_training_set
 from larder.session import side_by_side
 from larder.shop.tables import HISTORIES, LABELS, read_histories
 from larder.shop.views import CATALOG, CUSTOMER_HISTORY, PRODUCT_HISTORY, PROFILE, SPENDING
@@ -23,6 +29,11 @@ def time_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_overlap(LABELS.read(spark, data_dir), (SPENDING, PROFILE, CATALOG), histories)
 
 
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in every column of the fraud service's training set, keys and signals included."""
+    return nulls_per_column(fraud_service_training_set(spark, data_dir))
+
+
 def training_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer feature's nulls in a training set: unmatched, expired or stored as null."""
     history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)

@@ -10,39 +10,41 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import flag, or_default
 from larder.functions.times import not_expired
-from larder.models.evaluation import classification_report
+from larder.models.evaluation import area_under_roc, classification_report
 from larder.models.forest import ForestModel
 from larder.models.matrix import ModelInputs
+from larder.operators.reshape import feature_values
 from larder.operators.retrieval import lookup_features
 from larder.operators.sampling import stratified_split
 from larder.plans.serving.lookups import catch_up
 from larder.plans.training.sets import FRAUD_MODEL_FEATURES, with_history
-from larder.plans.training.spines import TEST_SHARE, decided_labels
+from larder.plans.training.spines import TEST_SHARE, decided
 from larder.session import cut_lineage, side_by_side
 from larder.shop import AS_OF, SEED
-from larder.shop.tables import CUSTOMERS
+from larder.shop.tables import CUSTOMERS, LABELS
 from larder.shop.views import CUSTOMER_HISTORY, FRAUD_SERVICE, REGISTRY, RISK, SPENDING
 from larder.sources.versioned import Versions
 from larder.store import FeatureStore
 
+_SEGMENT = "customer_segment"
 INPUTS = ModelInputs(
-    numbers=tuple(n for n in REGISTRY.select(FRAUD_MODEL_FEATURES).names if n != "customer_segment"),
-    category="customer_segment",
+    numbers=tuple(name for name in REGISTRY.select(FRAUD_MODEL_FEATURES).names if name != _SEGMENT),
+    category=_SEGMENT,
 )
 # A payment is predicted to be fraud if its probability is above this.
 DECISION_THRESHOLD = 0.5
 
 
-def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decided labels with the model's features as of their time, computed once."""
-    spine = decided_labels(spark, data_dir)
+    spine = decided(LABELS.read(spark, data_dir))
     rows = with_history(spine, data_dir, FRAUD_MODEL_FEATURES)
     return cut_lineage(rows.select("label_id", "is_fraud", *INPUTS.numbers, INPUTS.category))
 
 
-def train_with_holdout(spark: SparkSession, data_dir: str) -> tuple[ForestModel, DataFrame]:
+def _train_with_holdout(spark: SparkSession, data_dir: str) -> tuple[ForestModel, DataFrame]:
     """A model trained on the 'train' rows alone, and all examples with their ``split``."""
-    examples = labelled_examples(spark, data_dir)
+    examples = _labelled_examples(spark, data_dir)
     split = cut_lineage(stratified_split(examples, "is_fraud", ["label_id"], TEST_SHARE, SEED))
     training_rows = split.where(F.col("split") == "train")
     return ForestModel.train(training_rows, INPUTS, "is_fraud", "label_id"), split
@@ -59,10 +61,11 @@ def deploy_model(
 
     def train() -> None:
         if retrain or not Versions(folder).current():
-            examples = labelled_examples(store.spark, data_dir)
+            examples = _labelled_examples(store.spark, data_dir)
             ForestModel.train(examples, INPUTS, "is_fraud", "label_id").save(folder)
 
-    side_by_side(store.spark, train, partial(catch_up, store, data_dir, FRAUD_MODEL_FEATURES, as_of))
+    materialize = partial(catch_up, store, data_dir, FRAUD_MODEL_FEATURES, as_of)
+    side_by_side(store.spark, train, materialize)
     return ForestModel.load(folder, INPUTS)
 
 
@@ -88,26 +91,26 @@ def _predict(model: ForestModel, examples: DataFrame) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training set as numbers only: missing ones are 0, the segment is numbered."""
-    examples = labelled_examples(spark, data_dir)
+    examples = _labelled_examples(spark, data_dir)
     matrix = INPUTS.matrix(examples, INPUTS.numbering(examples))
     return matrix.select("label_id", "is_fraud", *INPUTS.names)
 
 
 def fraud_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier on four fifths of the labels and predict all of them."""
-    return _predict(*train_with_holdout(spark, data_dir))
+    return _predict(*_train_with_holdout(spark, data_dir))
 
 
 def fraud_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier and report precision, recall and F1 on the held-out fifth."""
-    model, examples = train_with_holdout(spark, data_dir)
+    model, examples = _train_with_holdout(spark, data_dir)
     held_out = _predict(model, examples.where(F.col("split") == "test"))
     return classification_report(held_out, "is_fraud", "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier and rank its inputs by importance."""
-    model, _ = train_with_holdout(spark, data_dir)
+    model, _ = _train_with_holdout(spark, data_dir)
     return model.importances()
 
 
@@ -123,5 +126,13 @@ def fraud_customer_scoring(
 def risk_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the high-value flag alone predicts fraud: the baseline that a model has to beat."""
     rule = "is_high_value_transaction"
-    flagged = with_history(decided_labels(spark, data_dir), data_dir, RISK.refs(rule))
+    flagged = with_history(decided(LABELS.read(spark, data_dir)), data_dir, RISK.refs(rule))
     return classification_report(flagged, "is_fraud", rule)
+
+
+def risk_signal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each risk signal by itself ranks fraud first, as the area under its ROC curve."""
+    signals = with_history(decided(LABELS.read(spark, data_dir)), data_dir, RISK.refs())
+    stored = cut_lineage(signals.select("is_fraud", *RISK.schema.names))
+    values = feature_values(stored, RISK.schema.names, ["is_fraud"])
+    return area_under_roc(values, "is_fraud", "value", ["feature_name"])

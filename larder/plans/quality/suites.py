@@ -8,8 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.quality.rules import Rule, Unique
-from larder.quality.validation import snapshot_verdicts, validate, violations, with_verdict
-from larder.shop import CHECKED_AT
+from larder.quality.validation import (
+    report_statistics,
+    snapshot_verdicts,
+    validate,
+    violations,
+    with_verdict,
+)
+from larder.shop import AS_OF, CHECKED_AT
+from larder.shop.features import customer_snapshot
 from larder.shop.rules import (
     CUSTOMER_SMOKE_CHECK,
     CUSTOMER_WARNINGS,
@@ -18,7 +25,7 @@ from larder.shop.rules import (
     TRANSACTION_FAULTS,
     customer_feature_rules,
 )
-from larder.shop.tables import HISTORIES, TRANSACTIONS
+from larder.shop.tables import CUSTOMERS, HISTORIES, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY
 
 
@@ -63,3 +70,15 @@ def snapshot_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         CUSTOMER_SMOKE_CHECK,
     )
     return verdicts.withColumnRenamed("smoke_value", "min_total_spend")
+
+
+def feature_smoke_check(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Compute the customer features without storing them, and sum up whether they could ship.
+
+    It fails on an empty table as well as on the gate's rules, so it suits a deployment check.
+    """
+    transactions, customers = TRANSACTIONS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)
+    rules = [CUSTOMER_SMOKE_CHECK, *GATES[CUSTOMER_HISTORY], *CUSTOMER_WARNINGS]
+    return report_statistics(validate(customer_snapshot(transactions, customers, as_of), rules))

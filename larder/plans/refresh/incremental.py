@@ -108,7 +108,8 @@ def _hourly_totals(
     transactions: DataFrame, checkpoint: datetime, run_at: datetime, buffer: timedelta
 ) -> DataFrame:
     time = PURCHASES.time
-    in_window, new = in_trailing_window(time, run_at, PURCHASES.window), since(time, checkpoint, buffer)
+    in_window = in_trailing_window(time, run_at, PURCHASES.window)
+    new = since(time, checkpoint, buffer)
     summaries = summarize(
         transactions.where(in_window | new),
         replace(PURCHASES, category=None),
@@ -155,7 +156,7 @@ def transactions_upsert(
     deliveries = TRANSACTIONS.read(spark, data_dir).withColumn("reason", reason)
     store.quarantine("transaction_constraints").replace(deliveries.where("reason IS NOT NULL"))
     for load in loads_by_arrival(deliveries.where("reason IS NULL"), cutoffs):
-        table.merge(load)
+        table.merge_small(load)
     return table.read()
 
 

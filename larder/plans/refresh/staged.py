@@ -62,7 +62,7 @@ def materialize(store: FeatureStore, data_dir: str, as_of: datetime) -> None:
 
 def training(store: FeatureStore, data_dir: str, as_of: datetime) -> None:
     """Save a training set of all transactions, with features from the offline store."""
-    spine = transaction_spine(store.spark, data_dir)
+    spine = transaction_spine(TRANSACTIONS.read(store.spark, data_dir))
     store.training_set(TRAINING_SET).replace(store.historical_features(spine, TRANSACTION_FEATURES))
 
 

@@ -7,11 +7,16 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.definitions import FeatureSource
-from larder.operators.requests import OK, check_requests, pack_responses, unpack_requests
-from larder.session import side_by_side
+from larder.operators.requests import (
+    check_requests,
+    entity_rows,
+    faulty_requests,
+    open_requests,
+    pack_responses,
+)
+from larder.session import cut_lineage, side_by_side
 from larder.shop import AS_OF
 from larder.shop.endpoints import (
     CUSTOMER_ENDPOINT,
@@ -21,8 +26,14 @@ from larder.shop.endpoints import (
     Endpoint,
     batch_endpoint,
 )
-from larder.shop.tables import HISTORIES, REQUESTS
-from larder.shop.views import CATALOG, FRAUD_SERVICE, RECOMMENDATION_SERVICE, REGISTRY
+from larder.shop.tables import CUSTOMERS, HISTORIES, REQUESTS
+from larder.shop.views import (
+    CATALOG,
+    CHURN_SERVICE,
+    FRAUD_SERVICE,
+    RECOMMENDATION_SERVICE,
+    REGISTRY,
+)
 from larder.store import FeatureStore
 
 
@@ -46,15 +57,30 @@ def answer_requests(
 
     def screen() -> DataFrame:
         requests = REQUESTS.read(spark, data_dir)
-        entities, faulty = unpack_requests(requests, endpoint.path, endpoint.payload)
-        store.quarantine(f"{endpoint.name}_requests").replace(faulty)
-        return entities.drop("requested_at")
+        opened = cut_lineage(open_requests(requests, endpoint.path, endpoint.payload))
+        store.quarantine(f"{endpoint.name}_requests").replace(faulty_requests(opened))
+        return entity_rows(opened).drop("requested_at")
 
     refresh = partial(catch_up, store, data_dir, endpoint.features, as_of)
     entities, _ = side_by_side(spark, screen, refresh)
     return store.online_features(entities, endpoint.features, as_of)
 
 
+def online_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    features: str | Sequence[str] = CHURN_SERVICE.name,
+) -> DataFrame:
+    """What the online store serves for every known customer, as a batch scorer would fetch it."""
+    store = FeatureStore(spark, REGISTRY, store_dir)
+    catch_up(store, data_dir, features, as_of)
+    customers = CUSTOMERS.read(spark, data_dir).select("customer_id")
+    return store.online_features(customers, features, as_of)
+
+
 def customer_lookup(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -105,7 +131,7 @@ def request_validation(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Give every request a verdict by its endpoint's schema, and quarantine the faulty ones."""
-    checked = check_requests(REQUESTS.read(spark, data_dir), PAYLOADS)
-    quarantine = FeatureStore(spark, REGISTRY, store_dir).quarantine("requests")
-    quarantine.replace(checked.where(F.col("verdict") != OK).drop("num_entities"))
+    checked = cut_lineage(check_requests(REQUESTS.read(spark, data_dir), PAYLOADS))
+    store = FeatureStore(spark, REGISTRY, store_dir)
+    store.quarantine("requests").replace(faulty_requests(checked))
     return checked.select("request_id", "verdict", "num_entities")

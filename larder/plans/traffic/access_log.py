@@ -29,7 +29,8 @@ def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_store_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online store errors by type and hour, with the running total that a counter would show."""
     failed = SERVER_LOG.read(spark, data_dir).where(F.col("error_type").isNotNull())
-    counts = hourly_counter(once_each(failed, "error_type", "logged_at"), ["error_type"], "logged_at")
+    errors = once_each(failed, "error_type", "logged_at")
+    counts = hourly_counter(errors, ["error_type"], "logged_at")
     return counts.withColumnsRenamed({"count": "error_count", "running_total": "errors_total"})
 
 

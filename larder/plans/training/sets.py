@@ -14,8 +14,10 @@ from larder.functions.times import DAY, WEEK, age_hours, floor_time, micros, utc
 from larder.operators.daily import trailing_on_event_days
 from larder.operators.joins import join_back
 from larder.operators.retrieval import Provenance, point_in_time_features
+from larder.plans.features.snapshots import BACKFILL_DAYS, feature_backfill
 from larder.plans.training.spines import transaction_spine
 from larder.schemas import DOUBLE, TIMESTAMP, schema
+from larder.shop import AS_OF
 from larder.shop.features import PURCHASES, window_features
 from larder.shop.risk import risk_signals
 from larder.shop.tables import (
@@ -42,12 +44,12 @@ from larder.shop.views import (
 )
 from larder.store import FeatureStore
 
-TRANSACTION_FEATURES = [
+TRANSACTION_FEATURES = (
     *SPENDING.refs("total_transactions_30d", "total_spend_30d", "avg_transaction_amount_30d"),
     *PROFILE.refs("customer_segment", "lifetime_value"),
-]
+)
 
-FRAUD_MODEL_FEATURES = [
+FRAUD_MODEL_FEATURES = (
     *SPENDING.refs(
         "total_transactions_30d",
         "total_spend_30d",
@@ -57,7 +59,7 @@ FRAUD_MODEL_FEATURES = [
         "unique_merchants_30d",
     ),
     *PROFILE.refs("customer_segment", "lifetime_value", "account_age_days"),
-]
+)
 
 
 def _purchase_context(inputs: Mapping[str, Column]) -> dict[str, Column]:
@@ -96,10 +98,10 @@ def training_set(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    features: Sequence[str] = tuple(TRANSACTION_FEATURES),
+    features: Sequence[str] = TRANSACTION_FEATURES,
 ) -> DataFrame:
     """Join features to every transaction as they stood at its time, and save the result."""
-    rows = with_history(transaction_spine(spark, data_dir), data_dir, features)
+    rows = with_history(transaction_spine(TRANSACTIONS.read(spark, data_dir)), data_dir, features)
     return FeatureStore(spark, REGISTRY, store_dir).training_set("transactions").replace(rows)
 
 
@@ -108,7 +110,7 @@ def labelled_training_set(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    features: Sequence[str] = tuple(FRAUD_MODEL_FEATURES),
+    features: Sequence[str] = FRAUD_MODEL_FEATURES,
 ) -> DataFrame:
     """Join the fraud model's features to the reviewed payments, and save the result."""
     labels = LABELS.read(spark, data_dir)
@@ -123,6 +125,24 @@ def fraud_service_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_history(spine, data_dir, FRAUD_SERVICE.name).drop("merchant_category")
 
 
+def backfilled_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    days_back: int = BACKFILL_DAYS,
+) -> DataFrame:
+    """The fraud service for the reviewed payments, from a history rebuilt out of raw data.
+
+    This is how a store with no history of its own gets its first training set.
+    """
+    store = FeatureStore(spark, REGISTRY, store_dir)
+    feature_backfill(spark, data_dir, store_dir=store.root.path, as_of=as_of, days_back=days_back)
+    spine = LABELS.read(spark, data_dir).drop("product_id")
+    return store.historical_features(spine, FRAUD_SERVICE.name).drop("merchant_category")
+
+
 def recommendation_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's profile and the product's catalog features for every purchase."""
     transactions = TRANSACTIONS.read(spark, data_dir)

@@ -12,27 +12,26 @@ from larder.shop.tables import LABELS, TRANSACTIONS
 TEST_SHARE = 0.2
 
 
-def transaction_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_spine(transactions: DataFrame) -> DataFrame:
     """The id, customer and time of every transaction."""
-    transactions = TRANSACTIONS.read(spark, data_dir)
     return transactions.select("transaction_id", "customer_id", "event_timestamp")
 
 
-def decided_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def decided(labels: DataFrame) -> DataFrame:
     """The reviewed payments that were found to be fraud or not to be."""
-    return LABELS.read(spark, data_dir).where(F.col("is_fraud").isin(0, 1))
+    return labels.where(F.col("is_fraud").isin(0, 1))
 
 
 def spine_limit(spark: SparkSession, data_dir: str, *, count: int = 5_000) -> DataFrame:
     """The first transactions by id, as a small spine that is the same on every run."""
-    return sampling.first_rows(transaction_spine(spark, data_dir), count)
+    return sampling.first_rows(transaction_spine(TRANSACTIONS.read(spark, data_dir)), count)
 
 
 def spine_sample(
     spark: SparkSession, data_dir: str, *, count: int = 2_000, seed: int = SEED
 ) -> DataFrame:
     """A repeatable uniform sample of an exact number of transactions, as a spine."""
-    return sampling.exact_sample(transaction_spine(spark, data_dir), count, seed)
+    return sampling.exact_sample(transaction_spine(TRANSACTIONS.read(spark, data_dir)), count, seed)
 
 
 def stratified_split(

@@ -46,7 +46,7 @@ def quoted(name: str) -> str:
 
 def empty_table(spark: SparkSession, declared: T.StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that it is part of."""
-    nulls = (f"CAST(NULL AS {item.dataType.simpleString()}) {quoted(item.name)}" for item in declared)
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in declared)
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 

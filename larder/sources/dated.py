@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.times import Time, as_utc, instant, utc_date, within
+from larder.operators.joins import filter_by
 from larder.operators.latest import latest_per_key
 from larder.schemas import DATE, conform, empty_table, extend
 from larder.sources.folders import Folder
@@ -80,10 +81,9 @@ class DatedTable:
         The table is its own record of what it has seen. Redeliveries and the replay of a write
         that stopped halfway add nothing, however long after they come.
         """
-        new = self._conformed(rows).dropDuplicates(list(identity)).alias("new")
-        stored = self._on_dates_of(rows).select(*identity).alias("stored")
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in identity]
-        self._write(new.join(stored, same, "left_anti"), "append")
+        distinct = self._conformed(rows).dropDuplicates(list(identity))
+        stored = self._on_dates_of(rows).select(*identity)
+        self._write(filter_by(distinct, stored, "left_anti"), "append")
 
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
@@ -93,7 +93,8 @@ class DatedTable:
 
     def _on(self, days: Sequence[date | None]) -> DataFrame:
         stored_on = F.col(self.date_column)
-        wanted = stored_on.isin([day for day in days if day]) | (stored_on.isNull() & (None in days))
+        undated = stored_on.isNull() & (None in days)
+        wanted = stored_on.isin([day for day in days if day]) | undated
         return self.read().where(wanted).drop(self.date_column)
 
     def _on_dates_of(self, rows: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ class InputTable:
         found = self._found(spark, data_dir)
         present = StructType([field for field in self.schema if field.name in found.names])
         rows = spark.read.schema(found).parquet(self.path(data_dir))
-        return conform(rows, present if allow_missing else self.schema, self.name, keep_nan=keep_nan)
+        wanted = present if allow_missing else self.schema
+        return conform(rows, wanted, self.name, keep_nan=keep_nan)
 
     def stream(
         self,

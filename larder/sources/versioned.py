@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.times import as_utc
-from larder.operators.joins import union_all
+from larder.operators.joins import KeySet, union_all
 from larder.operators.latest import latest_per_key
 from larder.schemas import conform, empty_table
 from larder.sources.folders import Folder
@@ -53,7 +53,9 @@ class Versions:
         """Whether the next version may be changes, or is due to be a whole one."""
         return 0 < len(self.current()) <= MAX_PENDING_CHANGES
 
-    def commit(self, write: Callable[[str], None], *, whole: bool = True, label: str = "") -> Folder:
+    def commit(
+        self, write: Callable[[str], None], *, whole: bool = True, label: str = ""
+    ) -> Folder:
         """Have ``write`` fill the path of a new version, and then make that version count.
 
         Nothing is written if the newest version already has this ``label``.
@@ -62,7 +64,8 @@ class Versions:
         for newest in self.current()[-1:] if label else ():
             if newest.path.endswith(suffix):
                 return newest
-        number = max((int(name.split("-")[0]) for name in self.folder.find("[0-9]*")), default=0) + 1
+        taken = [int(name.split("-")[0]) for name in self.folder.find("[0-9]*")]
+        number = max(taken, default=0) + 1
         version = self.folder / f"{number:010d}-{_WHOLE if whole else _CHANGES}{suffix}"
         write(version.path)
         (version / _MARKER).touch()
@@ -139,9 +142,14 @@ class KeyedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         stored = self._stored()
-        if len(stored) > 1:
+        if len(stored) < 2:
+            return stored[0] if stored else empty_table(self.folder.spark, self.schema)
+        whole, *changes = stored
+        changed = KeySet.of(union_all(changes), self.keys)
+        if not changed.fits_broadcast():
             return self._newest(stored)
-        return stored[0] if stored else empty_table(self.folder.spark, self.schema)
+        # Only the rows of the changed keys are shuffled.
+        return changed.others(whole).unionByName(self._newest([changed.matching(whole), *changes]))
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert ``rows`` and rewrite the table, which makes the next reads a plain scan."""

@@ -128,7 +128,9 @@ class FeatureStore:
     def _online_views(self, source: FeatureSource) -> list[FeatureView]:
         return [view for view in self.registry.views_of(source) if view.online]
 
-    def _served_rows(self, source: FeatureSource, rows: DataFrame, at: datetime | None) -> DataFrame:
+    def _served_rows(
+        self, source: FeatureSource, rows: DataFrame, at: datetime | None
+    ) -> DataFrame:
         stamp = F.lit(None).cast(TIMESTAMP) if at is None else instant(at)
         return (
             conform(rows, source.schema_with(self._online_views(source)), source.name)

@@ -97,8 +97,9 @@ def stream_trailing_features(
     columns = {"event_timestamp": F.col("last_event"), **spending_features("last_event")}
 
     def emit(windows: DataFrame, batch_id: int) -> None:
-        results.update(round_doubles(windows.withColumns(columns).select(FEATURE_ROW.names)), batch_id)
+        rows = windows.withColumns(columns).select(FEATURE_ROW.names)
+        results.update(round_doubles(rows), batch_id)
 
-    transactions = TRANSACTIONS.stream(spark, data_dir).where(within("event_timestamp", None, as_of))
+    transactions = TRANSACTIONS.stream(spark, data_dir).where(within(PURCHASES.time, None, as_of))
     drain(trailing_stream(transactions, PURCHASES, folder, emit))
     return results.read()

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.functions.numbers import or_default, round_half_even
 from larder.functions.times import HOUR, not_expired, utc_date
-from larder.schemas import DATE, empty_table, extend
 from larder.session import side_by_side
 from larder.shop.tables import TRANSACTIONS
 from larder.shop.views import REGISTRY
@@ -35,8 +34,7 @@ def stream_transaction_ingest(
     arrivals = TRANSACTIONS.stream(spark, data_dir, keep_nan=True)
     drain(ingest_by_date(arrivals, "event_timestamp", folder))
 
-    table, schema = folder / "table", extend(TRANSACTIONS.schema, event_date=DATE)
-    stored = spark.read.schema(schema).parquet(table.path) if table.exists() else empty_table(spark, schema)
+    stored = DatedTable(folder / "table", TRANSACTIONS.schema, date_column="event_date").read()
     amounts = F.sum(F.nanvl("amount", F.lit(None)))
     return stored.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("row_count"),

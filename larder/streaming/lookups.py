@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from larder.functions.times import period_number, shift
 from larder.operators.as_of import SpineExtent
 from larder.operators.joins import all_present, join_back, union_all
-from larder.operators.requests import unpack_requests
+from larder.operators.requests import entity_rows, open_requests
 from larder.operators.retrieval import point_in_time_features
 from larder.plans.models.fraud import deploy_model, score_customers
 from larder.plans.serving.lookups import catch_up
@@ -29,7 +29,10 @@ from larder.store import FeatureStore
 from larder.streaming.sinks import BatchLog, ResultTable, drain, each_batch
 
 FRESH_ANSWER = StructType(
-    [*schema(request_id=LONG, customer_id=STRING, transaction_amount=DOUBLE, push_id=LONG), *RISK.schema]
+    [
+        *schema(request_id=LONG, customer_id=STRING, transaction_amount=DOUBLE, push_id=LONG),
+        *RISK.schema,
+    ]
 )
 
 
@@ -54,7 +57,8 @@ def stream_risk_enrichment(
 
     def enrich(batch: DataFrame) -> DataFrame:
         requests = batch.withColumn("transaction_amount", F.col("amount"))
-        return store.online_features(requests, FRAUD_ENDPOINT.features, as_of).drop(*RISK.request.names)
+        served = store.online_features(requests, FRAUD_ENDPOINT.features, as_of)
+        return served.drop(*RISK.request.names)
 
     transactions = TRANSACTIONS.stream(spark, data_dir)
     payments = transactions.select("transaction_id", "customer_id", "amount", "merchant_category")
@@ -75,8 +79,8 @@ def stream_fraud_scoring(
         # a null id joins like any other.
         payer = F.struct("customer_id").alias("payer")
         scores = score_customers(batch.select("customer_id").distinct(), store, model, as_of)
-        scored = join_back(batch.select("*", payer), scores.select(payer, "fraud_probability"), ["payer"])
-        return scored.drop("payer")
+        per_payer = scores.select(payer, "fraud_probability")
+        return join_back(batch.select("*", payer), per_payer, ["payer"]).drop("payer")
 
     transactions = TRANSACTIONS.stream(spark, data_dir).select("transaction_id", "customer_id")
     writer, scored = enrich_stream(transactions, store.stream_folder("fraud_scoring"), score)
@@ -104,8 +108,10 @@ def answer_from_pushes(
     asked = DatedTable(folder / "requests", requests.schema, "requested_at", "request_date")
 
     def reopened_by(new_pushes: DataFrame) -> DataFrame:
-        extent, period = SpineExtent.of(new_pushes, source.event_time), period_number(source.event_time, ttl)
-        valid_in = new_pushes.select(*source.keys, F.explode(F.array(period, period + 1)).alias("period"))
+        extent = SpineExtent.of(new_pushes, source.event_time)
+        period = period_number(source.event_time, ttl)
+        periods = F.explode(F.array(period, period + 1)).alias("period")
+        valid_in = new_pushes.select(*source.keys, periods)
         earlier = asked.read(extent.first, shift(extent.last, ttl)).select(
             *requests.columns, period_number("requested_at", ttl).alias("period")
         )
@@ -147,9 +153,8 @@ def stream_fresh_lookup(
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
     folder = store.stream_folder("fresh_lookup")
     answers = ResultTable(folder / "answers", FRESH_ANSWER, ["request_id"])
-    requests, _ = unpack_requests(
-        REQUESTS.stream(spark, data_dir), FRAUD_ENDPOINT.path, FRAUD_ENDPOINT.payload
-    )
+    received = REQUESTS.stream(spark, data_dir)
+    requests = entity_rows(open_requests(received, FRAUD_ENDPOINT.path, FRAUD_ENDPOINT.payload))
     pushes = PUSHES.stream(spark, data_dir)
     drain(answer_from_pushes(requests, pushes, store, RISK.refs(), folder, answers.update))
     return answers.read()

@@ -57,13 +57,14 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Count the faults of arriving transactions per hour of arrival."""
-    failed = F.count_if(breaks_any(TRANSACTION_FAULTS.values()))
+    rules = TRANSACTION_FAULTS.items()
+    failed = F.count_if(breaks_any(rule for _, rule in rules))
     report = (
         TRANSACTIONS.stream(spark, data_dir)
         .groupBy(floor_time("created_timestamp", HOUR).alias("arrival_hour"))
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            *(F.count_if(TRANSACTION_FAULTS[f].broken()).alias(c) for f, c in FAULT_COUNTERS.items()),
+            *(F.count_if(rule.broken()).alias(FAULT_COUNTERS[fault]) for fault, rule in rules),
             failed.alias("failed_rows"),
             (failed == 0).alias("success"),
         )

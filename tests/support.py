@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,9 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import larder
 from larder.functions.times import as_utc
+from larder.shop import tables
 from larder.sources.files import InputTable
 
+ALL_TABLES = [
+    *(value for value in vars(tables).values() if isinstance(value, InputTable)),
+    *tables.HISTORIES.values(),
+]
+
+STATEMENTS = {path.stem: path.read_text() for path in Path(larder.__file__).parent.rglob("*.sql")}
+
 # A mean can fall on a tie in its fifth decimal, where the order of adding decides the rounding.
 ROUNDS_MEANS = {
     "customer_features",
@@ -32,6 +43,11 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def sample_rows(source: InputTable, scale: str = "sf0.001") -> pa.Table:
+    """One of the sample tables."""
+    return pq.read_table(source.path(data_dir(scale)))
+
+
 def at(text: str) -> datetime:
     """A UTC instant from its ISO spelling."""
     return as_utc(datetime.fromisoformat(text))
@@ -71,10 +87,23 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def sql_result(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows have been fetched, the one that really ran."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def assert_matches_sql(rows: DataFrame, name: str, folder: str | Path) -> None:
+    """Assert that a job's result is what the SQL statement of its name gives."""
+    assert_same_rows(rows.toArrow(), sql_result(STATEMENTS[name], str(folder)), name)
 
 
 def assert_same_rows(got: pa.Table, expected: pa.Table, name: str = "") -> None:
@@ -99,8 +128,8 @@ def assert_same_rows(got: pa.Table, expected: pa.Table, name: str = "") -> None:
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
-    columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in rows.columns]
-    rows = pa.table(columns, rows.column_names)
+    kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in rows.schema.types]
+    rows = rows.cast(pa.schema(zip(rows.column_names, kinds)))
     flat = [field for field in rows.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return rows.sort_by([(field.name, "ascending") for field in exact_first])

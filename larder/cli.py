@@ -34,8 +34,8 @@ def find_jobs() -> dict[str, Job]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                positional = inspect.getfullargspec(function).args
-                if positional == ["spark", "data_dir"] and not name.startswith("_"):
+                is_public = function.__module__ == found.name and not name.startswith("_")
+                if is_public and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

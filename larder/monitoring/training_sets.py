@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.definitions import Feature, FeatureSource, FeatureView
 from larder.functions.numbers import or_default
 from larder.functions.times import HOUR, age_hours, not_expired
-from larder.operators.as_of import SpineExtent, as_of_join
+from larder.operators.as_of import History, as_of_join
 from larder.operators.reshape import aggregate_lines
 
 
@@ -34,14 +35,8 @@ def null_counts_by_cause(
     source = views[0].source
     # Only whether a value is there travels through the join, not the value.
     filled = [F.isnotnull(name).alias(name) for view in views for name in view.schema.names]
-    matched = as_of_join(
-        spine.select(*source.keys, time),
-        history.select(*source.keys, *source.order, *filled),
-        source.keys,
-        into="match",
-        spine_time=time,
-        order=source.order,
-    )
+    versions = history.select(*source.keys, *source.order, *filled)
+    matched = as_of_join(spine, History(versions, source.keys, "match", source.order), time=time)
     match, rows, found, lines = F.col("match"), F.count(F.lit(1)), F.count("match"), []
     for view in views:
         is_valid = match.isNotNull() & not_expired(match[source.event_time], time, view.ttl)
@@ -68,19 +63,11 @@ def leakage(
 
     Adds ``joined_timestamp``, ``joined_value``, ``known_timestamp``, ``known_value`` and ``leaks``.
     """
-    source, extent, rows = probe.view.source, SpineExtent.of(spine, time), spine
-    for into, known_from in (("joined", None), ("known", source.created_time)):
-        rows = as_of_join(
-            rows,
-            history.select(*source.keys, *source.order, probe.name),
-            source.keys,
-            into=into,
-            spine_time=time,
-            order=source.order,
-            max_age=probe.view.ttl,
-            known_from=known_from,
-            extent=extent,
-        )
+    source = probe.view.source
+    versions = history.select(*source.keys, *source.order, probe.name)
+    ordinary = History(versions, source.keys, "joined", source.order, probe.view.ttl)
+    written = replace(ordinary, into="known", known_from=source.created_time)
+    rows = as_of_join(spine, ordinary, written, time=time)
     joined, known = F.col("joined"), F.col("known")
     return rows.select(
         *spine.columns,
@@ -100,15 +87,9 @@ def coverage_by_ttl(
     time: str = "event_timestamp",
 ) -> DataFrame:
     """Per candidate time to live, the spine rows that would get features and their mean age."""
-    matched = as_of_join(
-        spine.select(*source.keys, time),
-        history.select(*source.keys, source.event_time),
-        source.keys,
-        into="match",
-        spine_time=time,
-        order=[source.event_time],
-        max_age=max(ttl_hours) * HOUR,
-    )
+    times, longest = history.select(*source.keys, source.event_time), max(ttl_hours) * HOUR
+    versions = History(times, source.keys, "match", [source.event_time], longest)
+    matched = as_of_join(spine, versions, time=time)
     written_for, lines = F.col("match")[source.event_time], []
     for hours in ttl_hours:
         age = F.when(not_expired(written_for, time, hours * HOUR), age_hours(written_for, time))

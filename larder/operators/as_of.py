@@ -1,117 +1,134 @@
-"""The as-of join: for each row of a spine, the history row that was current at its time."""
+"""The as-of join: for each row of a spine, the history row that was current at its time.
+
+The spine and a history are shuffled together once and scanned in time order, so the cost is that
+of a sort, however many rows a key has on both sides. Hot keys are scanned in slices.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.times import epoch_micros, not_expired, shift, within
+from larder.functions.numbers import or_default
+from larder.functions.times import epoch_micros, not_expired, within
+from larder.operators.extent import TimeExtent
 from larder.operators.joins import all_present, union_all
 from larder.operators.skew import LAST_SLICE, SLICE, HotGroups
 from larder.schemas import require_columns
+from larder.session import side_by_side
+
+# A history's rows, or a function that reads just a range of its event times.
+HistoryRows = DataFrame | Callable[[Column | None, Column], DataFrame]
 
 _POSITION, _IS_SPINE = "_position", "_is_spine"
 
 
 @dataclass(frozen=True, eq=False)
-class SpineExtent:
-    """A spine's size and time range, measured once for all joins in a chain."""
-
-    rows: DataFrame
-    row_count: int
-    first: Column
-    last: Column
-
-    @classmethod
-    def of(cls, spine: DataFrame, time: str) -> SpineExtent:
-        """Measure ``spine`` in one pass over its time column."""
-        at = epoch_micros(time)
-        row_count, *ends = spine.agg(F.count(F.lit(1)), F.min(at), F.max(at)).first()
-        return cls(spine, row_count, *(F.timestamp_micros(F.lit(end).cast("long")) for end in ends))
-
-    def reach(self, look_back: timedelta | None) -> tuple[Column | None, Column]:
-        """The range of event times that can matter to any row of the spine."""
-        return None if look_back is None else shift(self.first, -look_back), self.last
-
-
-def as_of_join(
-    spine: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    *,
-    into: str,
-    spine_time: str = "event_timestamp",
-    order: Sequence[str] = ("event_timestamp", "created_timestamp"),
-    max_age: timedelta | None = None,
-    known_from: str | None = None,
-    extent: SpineExtent | None = None,
-) -> DataFrame:
-    """Give every spine row the newest history row of its keys at or before its time.
-
-    ``order`` names the history's event time and then the columns that break its ties. The match
-    is one struct column, ``into``, so a null in it is never filled from an older row. It is null
-    if there is no such row, if the row is older than ``max_age``, or if a key or the time is
-    null. With ``known_from``, a history row is also hidden until the time in that column.
-
-    Both sides are shuffled together once and scanned in time order, so the cost is that of a
-    sort, however many rows a key has on both sides. Hot keys are scanned in slices.
+class History:
+    """One side of an as-of join, whose match becomes the struct column ``into``.
+
+    ``order`` names the event time and then the columns that break its ties. A row older than
+    ``max_age`` is no match. With ``known_from``, a row is hidden until the time in that column.
+    """
+
+    rows: HistoryRows
+    keys: Sequence[str]
+    into: str
+    order: Sequence[str] = ("event_timestamp", "created_timestamp")
+    max_age: timedelta | None = None
+    known_from: str | None = None
+
+
+def as_of_join(spine: DataFrame, *histories: History, time: str = "event_timestamp") -> DataFrame:
+    """Give every spine row the newest row of its keys, at or before its time, from each history.
+
+    A match is carried whole, so a null in it is never filled from an older row. A null key or
+    time matches nothing. The spine is read more than once, so store it first if it is expensive
+    to compute or can come out differently each time.
     """
-    require_columns(spine.columns, [*keys, spine_time], "the spine")
-    require_columns(history.columns, [*keys, *order], "the history")
-    event_time = order[0]
-    extent = extent or SpineExtent.of(spine, spine_time)
-
-    # Doubling the time leaves room to put a spine row just behind the history rows of its instant.
-    visible = F.greatest(event_time, known_from) if known_from else event_time
-    asked_at = (epoch_micros(spine_time) * 2 + 1).alias(_POSITION)
-    in_reach = history.where(within(event_time, *extent.reach(max_age)))
-    versions = in_reach.where(all_present(keys)).select(
-        *(F.col(key).cast(spine.schema[key].dataType) for key in keys),
-        (epoch_micros(visible) * 2).alias(_POSITION),
-        F.struct(*(name for name in history.columns if name not in keys)).alias(into),
-    )
-
-    position = F.col(_POSITION)
-    places = extent.rows.select(*keys, asked_at).unionByName(versions.drop(into))
-    hot = HotGroups.find(places, keys, position, extent.row_count + in_reach.count())
-
-    version = F.col(into)
-    recency = F.struct(*(version[name] for name in order))
-    newest = F.max_by(version, F.when(version.isNotNull(), recency))
-    questions = spine.select("*", asked_at, F.lit(True).alias(_IS_SPINE))
-    parts = [hot.slice(side, position, spread_ties=True) for side in (questions, versions)]
-    if hot:
-        parts.append(_carried_into_slices(hot.slice(versions, position), keys, newest, into))
-
-    so_far = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(position.asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    valid = F.col(spine_time).isNotNull() & not_expired(version[event_time], spine_time, max_age)
-    return (
-        union_all(parts)
-        .withColumn(into, newest.over(so_far))
-        .where(_IS_SPINE)
-        .select(*spine.columns, F.when(valid, version).alias(into))
-    )
-
-
-def _carried_into_slices(
-    versions: DataFrame, keys: Sequence[str], newest: Column, into: str
-) -> DataFrame:
-    """For each slice of a hot key, the newest row of the slices before it, with no position."""
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    carried_until = F.coalesce(F.lead(SLICE).over(by_slice), F.col(LAST_SLICE))
-    return (
-        versions.where(F.col(LAST_SLICE) > 0)
-        .groupBy(*keys, SLICE, LAST_SLICE)
-        .agg(newest.alias(into))
-        .select(*keys, SLICE, newest.over(by_slice).alias(into), carried_until.alias(LAST_SLICE))
-        .where(F.col(SLICE) < F.col(LAST_SLICE))
-        .select(*keys, into, F.explode(F.sequence(F.col(SLICE) + 1, LAST_SLICE)).alias(SLICE))
-    )
+    keys = [key for history in histories for key in history.keys]
+    require_columns(spine.columns, [*keys, time], "the spine")
+    asked = TimeExtent.of(spine, time)
+    plans = (partial(_PlannedJoin, history, spine, time, asked) for history in histories)
+    joins = side_by_side(spine.sparkSession, *plans)
+
+    # A spine often begins long before any history. A second scan is cheaper than its shuffles.
+    starts = [join.extent.first for join in joins if join.extent.row_count]
+    unmatched = []
+    if starts and min(starts) - asked.first > (asked.last - asked.first) / 4:
+        covered = or_default(reduce(or_, (join.covers_time() for join in joins)), False)
+        spine, unmatched = spine.where(covered), [spine.where(~covered)]
+    for join in joins:
+        spine = join.apply(spine)
+    return union_all([spine, *unmatched])
+
+
+class _PlannedJoin:
+    """A history, cut to the times that a spine can reach, and the hot keys of the two together."""
+
+    def __init__(self, history: History, spine: DataFrame, time: str, asked: TimeExtent) -> None:
+        self.history, self.time = history, time
+        keys, event_time = history.keys, history.order[0]
+        reach = asked.looking_back(history.max_age)
+        rows = history.rows if isinstance(history.rows, DataFrame) else history.rows(*reach)
+        require_columns(rows.columns, [*keys, *history.order], "the history")
+        rows = rows.where(within(event_time, *reach))
+        self.extent = TimeExtent.of(rows, event_time)
+
+        # Doubling leaves room to put a spine row just behind the history rows of its instant.
+        visible = F.greatest(event_time, history.known_from) if history.known_from else event_time
+        self.asked_at = (epoch_micros(time) * 2 + 1).alias(_POSITION)
+        self.versions = rows.where(all_present(keys)).select(
+            *(F.col(key).cast(spine.schema[key].dataType) for key in keys),
+            (epoch_micros(visible) * 2).alias(_POSITION),
+            F.struct(*(name for name in rows.columns if name not in keys)).alias(history.into),
+        )
+        places = spine.select(*keys, self.asked_at).union(self.versions.drop(history.into))
+        row_count = asked.row_count + self.extent.row_count
+        self.hot = HotGroups.find(places, keys, F.col(_POSITION), row_count)
+
+    def covers_time(self) -> Column:
+        """Whether a spine row's time is one at which the history can have a match."""
+        return within(self.time, *self.extent.looking_ahead(self.history.max_age))
+
+    def apply(self, spine: DataFrame) -> DataFrame:
+        """``spine`` with its match."""
+        history, position, match = self.history, F.col(_POSITION), F.col(self.history.into)
+        recency = F.struct(*(match[name] for name in history.order))
+        newest = F.max_by(match, F.when(match.isNotNull(), recency))
+
+        questions = spine.select("*", self.asked_at, F.lit(True).alias(_IS_SPINE))
+        sides = questions, self.versions
+        parts = [self.hot.slice(side, position, spread_ties=True) for side in sides]
+        if self.hot:
+            parts.append(self._carried_into_slices(newest))
+
+        so_far = (
+            Window.partitionBy(*history.keys, SLICE)
+            .orderBy(position.asc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        in_time = not_expired(match[history.order[0]], self.time, history.max_age)
+        valid_match = F.when(position.isNotNull() & in_time, match).alias(history.into)
+        scanned = union_all(parts).withColumn(history.into, newest.over(so_far))
+        return scanned.where(_IS_SPINE).select(*spine.columns, valid_match)
+
+    def _carried_into_slices(self, newest: Column) -> DataFrame:
+        """For each slice of a hot key, the newest row of the slices before it, with no position."""
+        keys, into = self.history.keys, self.history.into
+        by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+        until = F.coalesce(F.lead(SLICE).over(by_slice), F.col(LAST_SLICE))
+        return (
+            self.hot.slice(self.versions, F.col(_POSITION))
+            .where(F.col(SLICE) < F.col(LAST_SLICE))
+            .groupBy(*keys, SLICE, LAST_SLICE)
+            .agg(newest.alias(into))
+            .select(*keys, SLICE, newest.over(by_slice).alias(into), until.alias(LAST_SLICE))
+            .select(*keys, into, F.explode(F.sequence(F.col(SLICE) + 1, LAST_SLICE)).alias(SLICE))
+        )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.moments import Moments
@@ -19,15 +19,15 @@ from larder.functions.times import (
     day_number,
     epoch_micros,
     floor_div,
-    in_trailing_window,
     micros,
     midnight,
     period_number,
     within,
 )
 from larder.operators.trailing import Activity, category_standing
+from larder.session import shuffle_partitions
 
-_SLOT, _DAY, _PART = "_slot", "_day", "_part"
+_SLOT, _DAY, _AT, _PART, _HAS_EVENT = "_slot", "_day", "_at", "_part", "_has_event"
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -48,12 +48,12 @@ def _day_of(slot: Column) -> Column:
     return floor_div(slot, 2)
 
 
-def _days(first: Column, last: Column) -> Column:
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
-
-
-def _in_slot_order(*group: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(_SLOT)
+def _days_that_see(activity: Activity, first: date, last: date) -> Column:
+    """The days from ``first`` to ``last`` whose midnight has a row's slot in its window."""
+    slot = F.col(_SLOT)
+    start = F.greatest(_day_of(slot + 1), F.lit(day_number(first)))
+    end = F.least(_day_of(slot + _slots_in(activity.window)), F.lit(day_number(last)))
+    return F.when(start <= end, F.sequence(start, end)).otherwise(F.array())
 
 
 def trailing_daily(events: DataFrame, activity: Activity, first: date, last: date) -> DataFrame:
@@ -62,24 +62,15 @@ def trailing_daily(events: DataFrame, activity: Activity, first: date, last: dat
     before_all = 2 * day_number(first) - _slots_in(activity.window) - 1
     read = activity.usable(events).where(within(activity.time, None, midnight(last)))
     partials = _partials(read, activity, F.greatest(_slot(activity.time), F.lit(before_all)))
-
-    # A partial asks for the midnights at which it is the newest one and still in the window.
-    slot = F.col(_SLOT)
-    before_next = F.lead(_SLOT).over(_in_slot_order(*activity.keys)) - 1
-    newest_until = F.least(before_next, slot + _slots_in(activity.window))
-    days = _days(
-        F.greatest(_day_of(slot + 1), F.lit(day_number(first))),
-        F.least(_day_of(newest_until), F.lit(day_number(last))),
-    )
-    return _at_midnights(partials, activity, days)
+    return _at_midnights(partials, activity, _days_that_see(activity, first, last)).drop(_HAS_EVENT)
 
 
 def trailing_on_event_days(events: DataFrame, activity: Activity) -> DataFrame:
     """One row per entity and day on which it has an event, as things stood when the day began."""
     partials = _partials(activity.usable(events), activity, _slot(activity.time))
-    day = _day_of(F.col(_SLOT))
-    after_previous = _day_of(F.lag(_SLOT).over(_in_slot_order(*activity.keys))) + 1
-    return _at_midnights(partials, activity, _days(F.greatest(day, after_previous), day))
+    own_day = _day_of(F.col(_SLOT))
+    days = F.sequence(own_day, own_day + activity.window.days)
+    return _at_midnights(partials, activity, days).where(_HAS_EVENT).drop(_HAS_EVENT)
 
 
 def _partials(events: DataFrame, activity: Activity, slot: Column) -> DataFrame:
@@ -94,7 +85,7 @@ def _partials(events: DataFrame, activity: Activity, slot: Column) -> DataFrame:
 
     # A run is a series of a category's slots, each within a window's length of the one before.
     # A window holds as many categories as it overlaps runs.
-    ordered, width = _in_slot_order(*activity.grain), _slots_in(activity.window)
+    ordered, width = Window.partitionBy(*activity.grain).orderBy(_SLOT), _slots_in(activity.window)
     named = F.col(activity.category).isNotNull()
     opens = named & or_default(F.col(_SLOT) - F.lag(_SLOT).over(ordered) > width, True)
     closes = named & or_default(F.lead(_SLOT).over(ordered) - F.col(_SLOT) > width, True)
@@ -114,37 +105,41 @@ def _partials(events: DataFrame, activity: Activity, slot: Column) -> DataFrame:
 
 
 def _at_midnights(partials: DataFrame, activity: Activity, days: Column) -> DataFrame:
-    """Insert an empty row for each day that a partial asks for, and evaluate the windows there."""
-    keys, day = activity.keys, F.col(_DAY)
-    summary = [name for name in partials.columns if name not in (*keys, _SLOT)]
-    timeline = (
-        partials.withColumn(_DAY, F.array_prepend(days, F.lit(None).cast("long")))
-        .withColumn(_DAY, F.explode_outer(_DAY))
-        .select(
-            *keys,
-            _DAY,
-            F.coalesce(day * 2, F.col(_SLOT)).alias(_SLOT),
-            *(F.when(day.isNull(), F.col(name)).alias(name) for name in summary),
-        )
-    )
+    """Add each partial into the windows of its ``days``, then run the lifetime values up to them.
 
-    ordered, part = _in_slot_order(*keys), Moments.read(_PART)
-    frames = {
-        span: ordered.rangeBetween(-_slots_in(length), Window.currentRow)
-        for span, length in activity.spans.items()
-    }
-    so_far = frames["lifetime"] = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    results = [c for span, frame in frames.items() for c in part.merged(frame).named(span)]
-    results.append(F.max("last_event").over(so_far).alias("last_event"))
+    The copies of a partial are made after the last shuffle and go straight into a hash
+    aggregate, which is several times faster than a sliding frame.
+    """
+    keys, day, part = activity.keys, F.col(_DAY), Moments.read(_PART)
+    # The copy without a day stays a row of its own, for the running values.
+    copies = (
+        partials.repartition(shuffle_partitions(partials.sparkSession), *keys)
+        .withColumn(_DAY, F.explode_outer(F.array_append(days, F.lit(None).cast("long"))))
+        .withColumn(_AT, F.coalesce(day * 2, F.col(_SLOT)))
+    )
+    age = F.col(_AT) - F.col(_SLOT)
+    inside = {span: age.between(0, _slots_in(length)) for span, length in activity.spans.items()}
+    in_window = inside["window"]
+    groups = [*keys, _AT, _DAY]
+    sums = [c for span in inside for c in part.only(inside[span]).merged().named(span)]
+    sums.append(F.max(F.when(in_window, F.col("last_event"))).alias("last_event"))
+    sums.append(F.bool_or(age <= 0).alias(_HAS_EVENT))
+
+    so_far, is_own = Window.partitionBy(*keys).orderBy(_AT), day.isNull()
+    running = Moments.read("window").only(is_own).merged(so_far).named("lifetime")
     if activity.category:
-        open_runs = F.sum(F.col("_opens") - F.col("_closes")).over(so_far)
-        results += [
-            (open_runs + F.sum("_closes").over(frames["window"])).alias("window_categories"),
-            F.min("_standing").over(so_far)["category"].alias("lifetime_top_category"),
-        ]
-    snapshot_time = F.timestamp_micros(day * micros(DAY)).alias(activity.time)
-    return timeline.select(*keys, snapshot_time, *results).where(
-        in_trailing_window("last_event", activity.time, activity.window)
+        # Text cannot be in a hash aggregate's buffer, but it can be in its key.
+        groups.append(F.when(is_own, F.col("_standing")).alias("_standing"))
+        sums += [F.sum(F.when(in_window, F.col(c))).alias(c) for c in ("_opens", "_closes")]
+        open_runs = F.sum(F.when(is_own, F.col("_opens") - F.col("_closes"))).over(so_far)
+        running.append((open_runs + F.col("_closes")).alias("window_categories"))
+        running.append(F.min("_standing").over(so_far)["category"].alias("lifetime_top_category"))
+    return (
+        copies.groupBy(*groups)
+        .agg(*sums)
+        .select("*", F.timestamp_micros(day * micros(DAY)).alias(activity.time), *running)
+        .dropna(subset=[_DAY, "last_event"])
+        .drop(_AT, _DAY, "_standing", "_opens", "_closes")
     )
 
 
@@ -155,11 +150,6 @@ def approx_active_entities(
 
     Each task builds one HyperLogLog sketch per slot, and only the sketches are shuffled.
     """
-    slot, first_day, last_day = F.col(_SLOT), day_number(first), day_number(last)
-    days = _days(
-        F.greatest(_day_of(slot + 1), F.lit(first_day)),
-        F.least(_day_of(slot + _slots_in(activity.window)), F.lit(last_day)),
-    )
     windows = (
         activity.usable(events)
         .where(within(activity.time, midnight(first) - activity.window, midnight(last)))
@@ -168,14 +158,14 @@ def approx_active_entities(
             F.count(F.lit(1)).alias("events"),
             F.hll_sketch_agg(F.xxhash64(*activity.keys), _SKETCH_BITS).alias("entities"),
         )
-        .withColumn(_DAY, F.explode(days))
+        .withColumn(_DAY, F.explode(_days_that_see(activity, first, last)))
         .groupBy(_DAY)
         .agg(
             F.sum("events").alias("events"),
             F.hll_sketch_estimate(F.hll_union_agg("entities")).alias("entities"),
         )
     )
-    calendar = events.sparkSession.range(first_day, last_day + 1, numPartitions=1).toDF(_DAY)
+    calendar = events.sparkSession.range(day_number(first), day_number(last) + 1, 1, 1).toDF(_DAY)
     return calendar.join(windows, _DAY, "left").select(
         F.date_from_unix_date(F.col(_DAY).cast("int")).alias("snapshot_date"),
         or_default("events").alias("event_count"),

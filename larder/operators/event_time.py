@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from larder.functions.moments import Moments
 from larder.functions.numbers import or_default
 from larder.functions.times import DAY, HOUR, epoch_micros, floor_div, micros, within
-from larder.operators.as_of import SpineExtent
+from larder.operators.extent import TimeExtent
 from larder.operators.joins import union_all
 from larder.operators.reshape import as_rows
 from larder.operators.skew import HotGroups
@@ -46,7 +46,7 @@ def trailing_at_times(
     keys, tick = activity.keys, epoch_micros(activity.time).alias(_TICK)
     events, parts = activity.usable(events), []
     if times is not None:
-        reach = SpineExtent.of(times, activity.time).reach(activity.window)
+        reach = TimeExtent.of(times, activity.time).looking_back(activity.window)
         events = events.where(within(activity.time, *reach))
         parts.append(activity.usable(times).select(*keys, tick, F.lit(True).alias(_ASKED)))
     asked, no_change = F.lit(times is None).alias(_ASKED), F.lit(0).alias(_RUNS)
@@ -128,6 +128,7 @@ def _whole_blocks(ticks: DataFrame, activity: Activity) -> DataFrame:
         .select(*keys, _BLOCK, _ASKED, *earlier)
         .where(_ASKED)
         .select(*keys, _BLOCK, F.col(_BLOCK).alias(_TICK), as_rows(rows))
+        .where((part.count > 0) | (F.col(_RUNS) > 0))
     )
 
 

@@ -11,6 +11,7 @@ from larder.functions.moments import Moments
 from larder.functions.numbers import or_default
 from larder.functions.times import floor_div
 from larder.operators.skew import LAST_SLICE, SLICE, HotGroups
+from larder.session import cut_lineage
 
 BELOW = "_below"
 TOTAL = "_total"
@@ -85,9 +86,8 @@ def with_percentile_rank(rows: DataFrame, column: str, into: str) -> DataFrame:
 
 def number_values(rows: DataFrame, column: str, into: str) -> DataFrame:
     """The distinct values of a column, numbered from 0 in ascending order."""
-    hot = HotGroups.find(rows, [], F.col(column))
-    ranked = with_ranks(rows.select(column).distinct(), [], F.col(column), hot=hot)
-    return ranked.select(column, F.col(BELOW).alias(into))
+    distinct = cut_lineage(rows.select(column).distinct())
+    return with_ranks(distinct, [], F.col(column)).select(column, F.col(BELOW).alias(into))
 
 
 def exact_distribution(

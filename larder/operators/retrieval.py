@@ -6,8 +6,9 @@ computes on-demand features, so a model is served what it was trained on.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,11 @@ from pyspark.sql.types import StructType
 from larder.definitions import Feature, FeatureSource, OnDemandView, Selection
 from larder.errors import DefinitionError
 from larder.functions.times import Time, not_expired, within
-from larder.operators.as_of import SpineExtent, as_of_join
+from larder.operators.as_of import History, HistoryRows, as_of_join
 from larder.operators.latest import latest_per_key
 from larder.operators.on_demand import apply_on_demand
 from larder.schemas import TIMESTAMP, conform, extend
 
-# A history, or a function that reads just a range of its event times.
-History = DataFrame | Callable[[Column | None, Column], DataFrame]
 # Output names for columns of the matched rows themselves, such as their event time.
 Provenance = Mapping[str, tuple[FeatureSource, str]]
 
@@ -30,7 +29,7 @@ Provenance = Mapping[str, tuple[FeatureSource, str]]
 def point_in_time_features(
     spine: DataFrame,
     selection: Selection,
-    histories: Mapping[FeatureSource, History],
+    histories: Mapping[FeatureSource, HistoryRows],
     *,
     time: str = "event_timestamp",
     known_only: bool = False,
@@ -42,22 +41,17 @@ def point_in_time_features(
     gives what a lookup could really have served.
     """
     spine = _checked_rows(spine, selection, extend(selection.request_schema, **{time: TIMESTAMP}))
-    extent, rows = SpineExtent.of(spine, time), spine
-    for source, features in selection.by_source.items():
-        history, max_age = histories[source], _longest_ttl(features)
-        if not isinstance(history, DataFrame):
-            history = history(*extent.reach(max_age))
-        rows = as_of_join(
-            rows,
-            _checked_table(history, source, features),
-            source.keys,
-            into=_match_of(source),
-            spine_time=time,
-            order=source.order,
-            max_age=max_age,
-            known_from=source.created_time if known_only else None,
-            extent=extent,
-        )
+
+    def history_of(source: FeatureSource, features: Sequence[Feature]) -> History:
+        def read(start: Column | None, end: Column) -> DataFrame:
+            given = histories[source]
+            rows = given if isinstance(given, DataFrame) else given(start, end)
+            return _checked_table(rows, source, features)
+
+        max_age, known_from = _longest_ttl(features), source.created_time if known_only else None
+        return History(read, source.keys, _match_of(source), source.order, max_age, known_from)
+
+    rows = as_of_join(spine, *starmap(history_of, selection.by_source.items()), time=time)
     return _project(rows, spine.columns, selection, time, provenance or {})
 
 

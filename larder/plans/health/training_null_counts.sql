@@ -44,10 +44,29 @@ cells AS (
 )
 SELECT
     feature_name,
-    count(*) AS row_count,
+    count(is_null) AS row_count,
     count(*) FILTER (is_null OR age > ttl) AS null_count,
-    count(*) FILTER (age IS NULL) AS unmatched_count,
+    count(is_null) FILTER (age IS NULL) AS unmatched_count,
     count(*) FILTER (age > ttl) AS expired_count,
     count(*) FILTER (is_null AND age <= ttl) AS stored_null_count
-FROM cells
+FROM (
+    VALUES
+        ('total_transactions_30d'),
+        ('total_spend_30d'),
+        ('avg_transaction_amount_30d'),
+        ('max_transaction_amount_30d'),
+        ('min_transaction_amount_30d'),
+        ('std_transaction_amount_30d'),
+        ('unique_merchants_30d'),
+        ('days_since_last_transaction'),
+        ('transaction_frequency_7d'),
+        ('spend_trend_7d_vs_30d'),
+        ('account_age_days'),
+        ('customer_segment'),
+        ('lifetime_value'),
+        ('total_orders'),
+        ('preferred_category'),
+        ('avg_order_value')
+) features (feature_name)
+LEFT JOIN cells USING (feature_name)
 GROUP BY ALL

@@ -46,10 +46,23 @@ pairs AS (
 )
 SELECT
     feature_name,
-    count(*) AS customer_count,
+    count(customer_id) AS customer_count,
     count(*) FILTER (offline IS DISTINCT FROM online) AS mismatch_count,
     count(offline) FILTER (online IS NULL) AS only_offline,
     count(online) FILTER (offline IS NULL) AS only_online,
     count(*) FILTER (offline <> online) AS different_values
-FROM pairs
+FROM (
+    VALUES
+        ('total_transactions_30d'),
+        ('total_spend_30d'),
+        ('avg_transaction_amount_30d'),
+        ('max_transaction_amount_30d'),
+        ('min_transaction_amount_30d'),
+        ('std_transaction_amount_30d'),
+        ('unique_merchants_30d'),
+        ('days_since_last_transaction'),
+        ('transaction_frequency_7d'),
+        ('spend_trend_7d_vs_30d')
+) features (feature_name)
+LEFT JOIN pairs USING (feature_name)
 GROUP BY ALL

@@ -13,8 +13,12 @@ WITH ages (feature_table, age) AS (
 SELECT
     feature_table,
     ttl_hours,
-    count(*) AS label_count,
+    (SELECT count(*) FROM label_events) AS label_count,
     count(*) FILTER (age <= ttl_hours) AS covered_count,
     avg(age) FILTER (age <= ttl_hours) AS mean_age_hours
-FROM (SELECT *, unnest([1, 6, 24, 48, 168]) AS ttl_hours FROM ages)
-GROUP BY ALL
+FROM (
+    SELECT *, unnest([1, 6, 24, 48, 168]) AS ttl_hours
+    FROM (VALUES ('customer'), ('product')) sources (feature_table)
+)
+LEFT JOIN ages USING (feature_table)
+GROUP BY feature_table, ttl_hours

@@ -54,17 +54,15 @@ def bin_counts(
     A value on an edge goes to the upper bin. Values beyond the baseline's range go to the outer
     bins unless ``in_range_only``. ``rows`` may be a stream.
     """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    ranges = profile.select("feature_name", "low", "high")
+    ranges = profile.select("feature_name", "low", "high").dropna()
     values = feature_values(rows, features, by).join(F.broadcast(ranges), "feature_name")
-    width = (high - low) / BINS
-    position = sum((value >= low + width * edge).cast("int") for edge in range(1, BINS))
-    counted = value.between(low, high) if in_range_only else value.isNotNull() & low.isNotNull()
+    edges_reached = (f"int(value >= low + {i} * ((high - low) / {BINS}))" for i in range(1, BINS))
+    counts = (f"count_if(bin = {i})" for i in range(BINS))
     return (
-        values.where(counted)
-        .withColumn("bin", position)
+        values.where("value BETWEEN low AND high" if in_range_only else "value IS NOT NULL")
+        .withColumn("bin", F.expr(" + ".join(edges_reached)))
         .groupBy(*by, "feature_name")
-        .agg(F.array(*(F.count_if(F.col("bin") == i) for i in range(BINS))).alias("bins"))
+        .agg(F.expr(f"array({', '.join(counts)}) AS bins"))
     )
 
 

@@ -20,8 +20,11 @@ from larder.streaming.sinks import BatchLog, checkpointed, drain, each_batch
 
 
 def ingest_by_date(events: DataFrame, time: str, folder: Folder) -> DataStreamWriter:
-    """Append every row exactly once to ``folder / "table"``, laid out by ``event_date``."""
-    dated = events.withColumn("event_date", utc_date(time)).hint("rebalance", "event_date")
+    """Append every row exactly once to ``folder / "table"``, laid out by ``event_date``.
+
+    There is no shuffle: an arriving file holds few dates, and one date may be a whole batch.
+    """
+    dated = events.withColumn("event_date", utc_date(time))
     writer = checkpointed(dated, folder).format("parquet").partitionBy("event_date")
     return writer.option("path", (folder / "table").path)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from larder.functions.times import period_number, shift
-from larder.operators.as_of import SpineExtent
+from larder.functions.times import period_number
+from larder.operators.extent import TimeExtent
 from larder.operators.joins import all_present, join_back, union_all
 from larder.operators.requests import entity_rows, open_requests
 from larder.operators.retrieval import point_in_time_features
@@ -108,11 +108,11 @@ def answer_from_pushes(
     asked = DatedTable(folder / "requests", requests.schema, "requested_at", "request_date")
 
     def reopened_by(new_pushes: DataFrame) -> DataFrame:
-        extent = SpineExtent.of(new_pushes, source.event_time)
+        extent = TimeExtent.of(new_pushes, source.event_time)
         period = period_number(source.event_time, ttl)
         periods = F.explode(F.array(period, period + 1)).alias("period")
         valid_in = new_pushes.select(*source.keys, periods)
-        earlier = asked.read(extent.first, shift(extent.last, ttl)).select(
+        earlier = asked.read(*extent.looking_ahead(ttl)).select(
             *requests.columns, period_number("requested_at", ttl).alias("period")
         )
         return join_back(earlier, valid_in.distinct(), valid_in.columns, "left_semi").drop("period")

@@ -7,9 +7,11 @@ late. The two that must count a redelivered row once remember its id for that; g
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from larder.shop.tables import HISTORIES, PUSHES, SERVER_LOG, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY, REGISTRY
 from larder.sources.folders import Folder
 from larder.store import FeatureStore
-from larder.streaming.sinks import ResultTable, drain, each_batch
+from larder.streaming.sinks import ResultTable, drain, each_batch, state_on_disk
 
 # The quality monitor's column for each fault.
 FAULT_COUNTERS = {
@@ -41,6 +43,13 @@ def first_deliveries(
     stream: DataFrame, identity: str, time: str, horizon: timedelta | None = None
 ) -> DataFrame:
     """Each row of a stream once. With a ``horizon``, state is kept for that much event time."""
+
+    # A streaming deduplication sends every copy of a row to one task, so they are thinned first.
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[identity]), batch[identity]))
+
+    stream = stream.mapInArrow(without_nearby_copies, stream.schema)
     if horizon is not None:
         stream = stream.withWatermark(time, f"{horizon.total_seconds():.0f} seconds")
     return stream.dropDuplicates([identity, time])
@@ -49,7 +58,8 @@ def first_deliveries(
 def run_report(report: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
     """Bring a streaming aggregation up to date with its input, and return all its rows."""
     results = ResultTable(folder / "results", report.schema, keys)
-    drain(each_batch(report, folder, results.update))
+    with state_on_disk(report.sparkSession):
+        drain(each_batch(report, folder, results.update))
     return results.read()
 
 
@@ -91,7 +101,8 @@ def stream_drift_monitor(
         stored.replace(baseline_profile(snapshot, WATCHED_FEATURES))
     profile = stored.read()
 
-    timed = PUSHES.stream(spark, data_dir).where(F.col("event_timestamp").isNotNull())
+    watched = PUSHES.stream(spark, data_dir).select("push_id", "event_timestamp", *WATCHED_FEATURES)
+    timed = watched.dropna(subset="event_timestamp")
     pushes = first_deliveries(timed, "push_id", "event_timestamp", horizon)
     dated = pushes.withColumn("event_date", utc_date("event_timestamp"))
     counts = bin_counts(dated, WATCHED_FEATURES, profile, ["event_date"])
@@ -107,7 +118,9 @@ def stream_serving_metrics(
     horizon: timedelta | None = None,
 ) -> DataFrame:
     """Follow each endpoint's traffic, errors and latency goal in 15-minute windows."""
-    requests = first_deliveries(SERVER_LOG.stream(spark, data_dir), "log_id", "logged_at", horizon)
+    columns = "log_id", "logged_at", "endpoint", "status_code", "duration_seconds"
+    lines = SERVER_LOG.stream(spark, data_dir).select(*columns)
+    requests = first_deliveries(lines, "log_id", "logged_at", horizon)
     report = service_levels(requests, timedelta(minutes=15))
     folder = FeatureStore(spark, REGISTRY, store_dir).stream_folder("serving_metrics")
     return run_report(report, ["window_start", "endpoint"], folder)

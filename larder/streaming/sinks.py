@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from larder.sources.versioned import KeyedTable
 
 BATCH_ID = "batch_id"
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def checkpointed(stream: DataFrame, folder: Folder) -> DataStreamWriter:
     """A writer that records its progress in ``folder`` and resumes from there."""
@@ -34,6 +38,22 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams started within keep their state in RocksDB, unless the session has a choice.
+
+    Spark's default store holds all state on the executors' heap.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 @dataclass(frozen=True, eq=False)
 class BatchLog:
     """Rows appended in one folder per batch, so that a replay replaces its first attempt."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.errors import SchemaError
 from larder.functions.times import DAY, HOUR
-from larder.operators.as_of import as_of_join
+from larder.operators.as_of import History, as_of_join
 from tests.support import at, table, tuples
 
 SPINE = "id int, key string, event_timestamp timestamp"
@@ -18,8 +18,8 @@ START = at("2024-01-01")
 
 def joined_values(spark, spine, history, **options):
     numbered = table(spark, SPINE, [(i, *row) for i, row in enumerate(spine)])
-    sides = numbered.repartition(5, "id"), table(spark, HISTORY, history).repartition(3, "value")
-    rows = as_of_join(*sides, ["key"], into="match", **options)
+    versions = table(spark, HISTORY, history).repartition(3, "value")
+    rows = as_of_join(numbered.repartition(5, "id"), History(versions, ["key"], "match", **options))
     return [value for _, value in tuples(rows, "id", "match.value")]
 
 
@@ -70,4 +70,4 @@ def test_matches_a_full_search_when_one_key_dominates(spark, any_slicing, max_ag
 def test_a_spine_without_its_key_is_refused(spark):
     spine = spark.range(1).select(F.current_timestamp().alias("event_timestamp"))
     with pytest.raises(SchemaError, match="the spine lacks.*key"):
-        as_of_join(spine, table(spark, HISTORY, []), ["key"], into="match")
+        as_of_join(spine, History(table(spark, HISTORY, []), ["key"], "match"))

@@ -77,6 +77,12 @@ class FeatureView:
         return [f"{self.name}:{feature}" for feature in features or self.schema.names]
 
 
+def longest_ttl(views: Iterable[FeatureView]) -> timedelta | None:
+    """How long a row is of use to any of the views; None if one of them never lets it expire."""
+    ttls = [view.ttl for view in views]
+    return None if None in ttls else max(ttls)
+
+
 @dataclass(frozen=True, eq=False)
 class OnDemandView:
     """Features computed row by row from stored ``inputs`` and the caller's ``request`` columns.

@@ -1 +1 @@
-"""Training, applying and judging models with Spark MLlib."""
+"""Training, applying and evaluating models with Spark MLlib."""

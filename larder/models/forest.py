@@ -26,10 +26,10 @@ _MIN_ROWS_PER_TASK = 4_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to grow the forest."""
+    """How to grow the forest. Each level of depth is another pass over the training rows."""
 
     trees: int = 100
-    max_depth: int = 8
+    max_depth: int = 6
     min_leaf_rows: int = 5
     seed: int = 42
 
@@ -78,7 +78,10 @@ class ForestModel:
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
         )
-        return cls(inputs, numbering, trainer.fit(examples))
+        try:
+            return cls(inputs, numbering, trainer.fit(examples.persist()))
+        finally:
+            examples.unpersist()
 
     @classmethod
     def load(cls, folder: Folder, inputs: ModelInputs) -> ForestModel:

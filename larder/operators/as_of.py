@@ -126,7 +126,7 @@ class _PlannedJoin:
         until = F.coalesce(F.lead(SLICE).over(by_slice), F.col(LAST_SLICE))
         return (
             self.hot.slice(self.versions, F.col(_POSITION))
-            .where(F.col(SLICE) < F.col(LAST_SLICE))
+            .where((F.col(LAST_SLICE) > 0) & (F.col(SLICE) < F.col(LAST_SLICE)))
             .groupBy(*keys, SLICE, LAST_SLICE)
             .agg(newest.alias(into))
             .select(*keys, SLICE, newest.over(by_slice).alias(into), until.alias(LAST_SLICE))

@@ -131,6 +131,7 @@ def _at_midnights(partials: DataFrame, activity: Activity, days: Column) -> Data
         # Text cannot be in a hash aggregate's buffer, but it can be in its key.
         groups.append(F.when(is_own, F.col("_standing")).alias("_standing"))
         sums += [F.sum(F.when(in_window, F.col(c))).alias(c) for c in ("_opens", "_closes")]
+        # A window overlaps the runs that are still open at its end and those that closed in it.
         open_runs = F.sum(F.when(is_own, F.col("_opens") - F.col("_closes"))).over(so_far)
         running.append((open_runs + F.col("_closes")).alias("window_categories"))
         running.append(F.min("_standing").over(so_far)["category"].alias("lifetime_top_category"))

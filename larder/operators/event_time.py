@@ -29,7 +29,7 @@ from larder.operators.reshape import as_rows
 from larder.operators.skew import HotGroups
 from larder.operators.trailing import Activity
 
-# Most entities use the widest block. A hot one uses the widest that is no wider than its slices.
+# Only hot entities use any but the first.
 BLOCK_WIDTHS = (DAY, 4 * HOUR, HOUR, timedelta(minutes=10))
 
 _TICK, _BLOCK, _ASKED, _PART = "_tick", "_block", "_asked", "_part"
@@ -61,7 +61,7 @@ def trailing_at_times(
         .agg(*Moments.of(F.col(activity.value)).named(_PART), *_asked_and_runs())
     )
     ticks = hot.with_narrowest_slice(ticks, _SLICE_WIDTH)
-    block_start = F.col(_TICK) - F.pmod(_TICK, _block_width(activity))
+    block_start = F.col(_TICK) - F.pmod(_TICK, _block_width(activity, hot.slice_rows))
     ticks = ticks.withColumn(_BLOCK, block_start).drop(_SLICE_WIDTH)
     timeline = union_all([_moved_ahead(ticks, activity), _whole_blocks(ticks, activity)])
     return _scan_blocks(timeline, activity)
@@ -71,9 +71,16 @@ def _asked_and_runs() -> list[Column]:
     return [F.bool_or(_ASKED).alias(_ASKED), F.sum(_RUNS).alias(_RUNS)]
 
 
-def _block_width(activity: Activity) -> Column:
+def _block_width(activity: Activity, slice_rows: int) -> Column:
+    """The widest block that is no wider than an entity's slices, or else the narrowest useful one.
+
+    The frames over whole blocks cost about the square of the blocks in a window, which should
+    stay in proportion to the rows of a slice.
+    """
+    widest, *narrower = BLOCK_WIDTHS
+    useful = [width for width in narrower if (activity.window / width) ** 2 <= 5 * slice_rows]
     lengths = [micros(length) for length in activity.spans.values()]
-    widths = [math.gcd(micros(width), *lengths) for width in BLOCK_WIDTHS]
+    widths = [math.gcd(micros(width), *lengths) for width in (widest, *useful)]
     room = or_default(_SLICE_WIDTH, widths[0])
     return F.coalesce(*(F.when(room >= width, width) for width in widths), F.lit(widths[-1]))
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions import strict_json
 from larder.functions.numbers import or_default
+from larder.operators.reshape import computed_once
 from larder.schemas import STRING
 
 OK = "ok"
@@ -129,9 +130,7 @@ class ServiceBatch(Payload):
 
 def _with_members(requests: DataFrame) -> DataFrame:
     strict_json.let_last_member_win(requests.sparkSession)
-    # Filters are not pushed below a generator, so they cannot make Spark parse a payload again.
-    members = F.explode(F.array(strict_json.parse_object(F.col("payload"))))
-    return requests.withColumn(_MEMBERS, members)
+    return requests.withColumn(_MEMBERS, computed_once(strict_json.parse_object(F.col("payload"))))
 
 
 def _verdict(payload: Payload) -> Column:

@@ -19,6 +19,11 @@ def as_rows(lines: Lines) -> Column:
     return F.inline(_as_array(lines))
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row, so that Spark cannot copy it into later filters."""
+    return F.explode(F.array(value))
+
+
 def aggregate_lines(rows: DataFrame, lines: Lines, by: Sequence[str] = ()) -> DataFrame:
     """Compute a whole report in one aggregation: a row per group and mapping of aggregates."""
     return rows.groupBy(*by).agg(_as_array(lines).alias("lines")).select(*by, F.inline("lines"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.definitions import Feature, FeatureSource, OnDemandView, Selection
+from larder.definitions import Feature, FeatureSource, OnDemandView, Selection, longest_ttl
 from larder.errors import DefinitionError
 from larder.functions.times import Time, not_expired, within
 from larder.operators.as_of import History, HistoryRows, as_of_join
@@ -48,7 +48,8 @@ def point_in_time_features(
             rows = given if isinstance(given, DataFrame) else given(start, end)
             return _checked_table(rows, source, features)
 
-        max_age, known_from = _longest_ttl(features), source.created_time if known_only else None
+        max_age = longest_ttl(view for view, _ in features)
+        known_from = source.created_time if known_only else None
         return History(read, source.keys, _match_of(source), source.order, max_age, known_from)
 
     rows = as_of_join(spine, *starmap(history_of, selection.by_source.items()), time=time)
@@ -75,7 +76,8 @@ def lookup_features(
             raise DefinitionError(f"not served online: {', '.join(offline_only)}")
         table = _checked_table(online_tables[source], source, features)
         values = F.struct(*(name for name in table.columns if name not in source.keys))
-        valid = table.where(not_expired(source.event_time, as_of, _longest_ttl(features)))
+        max_age = longest_ttl(view for view, _ in features)
+        valid = table.where(not_expired(source.event_time, as_of, max_age))
         matches = valid.select(*source.keys, values.alias(_match_of(source)))
         rows = rows.join(matches, source.keys, "left")
     return _project(rows, entities.columns, selection, as_of, provenance or {})
@@ -94,11 +96,6 @@ def _match_of(holder: FeatureSource | OnDemandView) -> str:
     return f"_{kind}_{holder.name}"
 
 
-def _longest_ttl(features: Sequence[Feature]) -> timedelta | None:
-    ttls = [feature.view.ttl for feature in features]
-    return None if None in ttls else max(ttls)
-
-
 def _checked_rows(rows: DataFrame, selection: Selection, required: StructType) -> DataFrame:
     taken = [name for name in selection.names if name in rows.columns]
     if taken:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.reshape import computed_once
 from larder.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -50,6 +51,7 @@ class HotGroups:
     keys: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    slice_rows: int = 0
 
     @classmethod
     def find(
@@ -78,7 +80,7 @@ class HotGroups:
         if fixed.num_rows == 0:
             return cls(keys)
         most_cuts = max(len(group_cuts) for group_cuts in fixed[_CUTS])
-        return cls(keys, spark.createDataFrame(fixed, cuts.schema), most_cuts)
+        return cls(keys, spark.createDataFrame(fixed, cuts.schema), most_cuts, slice_rows)
 
     def __bool__(self) -> bool:
         return self.cuts is not None
@@ -100,15 +102,17 @@ class HotGroups:
             further = F.col(SLICE) + (1 << power)
             passed = F.get(_CUTS, further - 1) <= F.col(_POINT)
             sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return sliced.drop(_CUTS, _POINT)
+        # A filter pushed down through these steps would triple in size at each. None passes here.
+        return sliced.drop(_CUTS, _POINT).withColumn(SLICE, computed_once(F.col(SLICE)))
 
     def with_narrowest_slice(self, rows: DataFrame, into: str) -> DataFrame:
-        """Add the least distance between a group's numeric boundaries; null below two of them."""
+        """Add the least distance between a group's distinct boundaries; null below two of them."""
         if not self:
             return rows.withColumn(into, F.lit(None).cast("long"))
         positions = F.col(f"{_CUTS}.position")
         widths = F.transform(positions, lambda start, i: F.get(_CUTS, i + 1)["position"] - start)
-        return self._join(rows, self.cuts.select(_GROUP, F.array_min(widths).alias(into)))
+        narrowest = F.array_min(F.array_remove(widths, 0)).alias(into)
+        return self._join(rows, self.cuts.select(_GROUP, narrowest))
 
     def _join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
         grouped = rows.withColumn(_GROUP, _group_hash(self.keys))

@@ -1 +1 @@
-"""Jobs that train, judge and apply the fraud and recommendation models."""
+"""Jobs that train, evaluate and apply the fraud and recommendation models."""

@@ -57,7 +57,7 @@ def weekly_feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric customer feature's approximate quantiles per day, without sorting anything."""
+    """Each numeric customer feature's approximate quantiles per day, from small sketches."""
     history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
     dated = history.withColumn("event_date", utc_date("event_timestamp"))
     values = feature_values(dated, NUMERIC_FEATURES, ["event_date"]).dropna(subset="value")

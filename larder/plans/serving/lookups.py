@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.definitions import FeatureSource
+from larder.definitions import FeatureSource, longest_ttl
 from larder.operators.requests import (
     check_requests,
     entity_rows,
@@ -40,10 +40,12 @@ from larder.store import FeatureStore
 def catch_up(
     store: FeatureStore, data_dir: str, features: str | Sequence[str], as_of: datetime
 ) -> None:
-    """Materialize, from the histories in ``data_dir``, the online tables that ``features`` use."""
+    """Materialize what can still be served at ``as_of``, for the sources that ``features`` use."""
 
     def materialize(source: FeatureSource) -> None:
-        store.materialize(source, None, as_of, HISTORIES[source].read(store.spark, data_dir))
+        ttl = longest_ttl(store.registry.views_of(source))
+        history = HISTORIES[source].read(store.spark, data_dir)
+        store.materialize(source, None if ttl is None else as_of - ttl, as_of, history)
 
     sources = store.registry.select(features).by_source
     side_by_side(store.spark, *(partial(materialize, source) for source in sources))

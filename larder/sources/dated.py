@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.times import Time, as_utc, instant, utc_date, within
+from larder.functions.times import Time, as_utc, epoch_micros, instant, utc_date, within
 from larder.operators.joins import filter_by
 from larder.operators.latest import latest_per_key
 from larder.schemas import DATE, conform, empty_table, extend
@@ -47,10 +47,11 @@ class DatedTable:
     def replace_snapshot(self, rows: DataFrame, at: datetime) -> None:
         """Replace the rows stamped ``at``. Other snapshots stay, those of the same date too."""
         day = as_utc(at).date()
-        rows = self._conformed(rows)
-        if self._partition(day).exists():
-            rows = rows.unionByName(self._on([day]).where(F.col(self.time) != instant(at)))
-        self.replace_range(rows, day, day)
+        if not self._partition(day).exists() or self.read(at, at).isEmpty():
+            self._write(rows, "append", one_date=True)
+            return
+        others = self._on([day]).where(F.col(self.time) != instant(at))
+        self.replace_range(self._conformed(rows).unionByName(others), day, day)
 
     def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
         """Make ``rows`` all there is from ``first`` to ``last``; dates without any end up empty."""
@@ -71,19 +72,21 @@ class DatedTable:
 
     def upsert(self, rows: DataFrame, identity: Sequence[str], order: Sequence[str]) -> None:
         """Keep the greatest row by ``order`` per ``identity``, which must include the time."""
-        rows = self._conformed(rows)
-        merged = rows.unionByName(self._on_dates_of(rows))
+        merged = self._conformed(rows).unionByName(self._on(self._spans_of(rows)))
         self.replace_dates(latest_per_key(merged, identity, order))
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
-        """Append one row for each ``identity`` not stored yet. Equal ones must share their date.
+        """Append one row for each ``identity`` not stored yet. Equal ones must share their time.
 
         The table is its own record of what it has seen. Redeliveries and the replay of a write
         that stopped halfway add nothing, however long after they come.
         """
+        spans = self._spans_of(rows)
+        times = [time for day, span in spans.items() if day for time in span]
+        ends = (F.timestamp_micros(F.lit(end(times, default=0))) for end in (min, max))
+        stored = self._on(spans).where(within(self.time, *ends) | F.isnull(self.time))
         distinct = self._conformed(rows).dropDuplicates(list(identity))
-        stored = self._on_dates_of(rows).select(*identity)
-        self._write(filter_by(distinct, stored, "left_anti"), "append")
+        self._write(filter_by(distinct, stored.select(*identity), "left_anti"), "append")
 
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
@@ -91,17 +94,22 @@ class DatedTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, self.folder.path, keep_nan=True)
 
-    def _on(self, days: Sequence[date | None]) -> DataFrame:
+    def _on(self, days: Collection[date | None]) -> DataFrame:
         stored_on = F.col(self.date_column)
         undated = stored_on.isNull() & (None in days)
         wanted = stored_on.isin([day for day in days if day]) | undated
         return self.read().where(wanted).drop(self.date_column)
 
-    def _on_dates_of(self, rows: DataFrame) -> DataFrame:
+    def _spans_of(self, rows: DataFrame) -> dict[date | None, tuple[int, int]]:
+        """Where ``rows`` can meet stored ones: their first and last microsecond on each date.
+
+        The calendar bounds this, and as literals it prunes the scan of the stored rows.
+        """
         if not self.folder.exists():
-            return empty_table(self.folder.spark, self.schema)
-        # One value per calendar date; as literals they prune the scan.
-        return self._on([day for (day,) in rows.select(utc_date(self.time)).distinct().collect()])
+            return {}
+        time = epoch_micros(self.time)
+        per_date = rows.groupBy(utc_date(self.time)).agg(F.min(time), F.max(time))
+        return {day: (first, last) for day, first, last in per_date.collect()}
 
     def _write(self, rows: DataFrame, mode: str, *, one_date: bool = False) -> None:
         dated = self._conformed(rows).withColumn(self.date_column, utc_date(self.time))

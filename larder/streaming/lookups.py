@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from larder.definitions import longest_ttl
 from larder.functions.times import period_number
 from larder.operators.extent import TimeExtent
 from larder.operators.joins import all_present, join_back, union_all
@@ -26,7 +27,7 @@ from larder.shop.views import PUSH_REGISTRY, REGISTRY, RISK
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
 from larder.store import FeatureStore
-from larder.streaming.sinks import BatchLog, ResultTable, drain, each_batch
+from larder.streaming.sinks import BatchLog, drain, each_batch
 
 FRESH_ANSWER = StructType(
     [
@@ -103,7 +104,7 @@ def answer_from_pushes(
     """
     selection = store.registry.select(features)
     ((source, stored),) = selection.by_source.items()
-    ttl = max(feature.view.ttl for feature in stored)
+    ttl = longest_ttl(view for view, _ in stored)
     pushed = DatedTable(folder / "pushes", store.offline(source).schema, source.event_time)
     asked = DatedTable(folder / "requests", requests.schema, "requested_at", "request_date")
 
@@ -123,9 +124,9 @@ def answer_from_pushes(
             new_requests, new_pushes = (
                 batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in batch.columns
             )
-            reopened, _, _ = side_by_side(
+            reopened = reopened_by(new_pushes)
+            side_by_side(
                 store.spark,
-                lambda: reopened_by(new_pushes),
                 lambda: pushed.append_new(new_pushes, [*source.keys, *source.order]),
                 lambda: asked.append_new(new_requests, requests.columns),
             )
@@ -152,9 +153,9 @@ def stream_fresh_lookup(
     """Answer streamed fraud requests from streamed pushes, each as of its own time."""
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
     folder = store.stream_folder("fresh_lookup")
-    answers = ResultTable(folder / "answers", FRESH_ANSWER, ["request_id"])
+    answers = BatchLog(folder / "answers", FRESH_ANSWER)
     received = REQUESTS.stream(spark, data_dir)
     requests = entity_rows(open_requests(received, FRAUD_ENDPOINT.path, FRAUD_ENDPOINT.payload))
     pushes = PUSHES.stream(spark, data_dir)
-    drain(answer_from_pushes(requests, pushes, store, RISK.refs(), folder, answers.update))
-    return answers.read()
+    drain(answer_from_pushes(requests, pushes, store, RISK.refs(), folder, answers.append))
+    return answers.read_latest(["request_id"])

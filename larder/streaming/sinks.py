@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from larder.operators.latest import latest_per_key
 from larder.schemas import LONG, empty_table, extend
 from larder.sources.folders import Folder
 from larder.sources.versioned import KeyedTable
@@ -68,13 +69,21 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
+        return self._stored().drop(BATCH_ID)
+
+    def read_latest(self, keys: Sequence[str]) -> DataFrame:
+        """Each key's row from the last batch that had one."""
+        return latest_per_key(self._stored(), keys, [BATCH_ID]).drop(BATCH_ID)
+
+    def _stored(self) -> DataFrame:
+        spark, schema = self.folder.spark, extend(self.schema, **{BATCH_ID: LONG})
         if not self.folder.exists():
-            return empty_table(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).drop(BATCH_ID)
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(self.folder.path)
 
 
 class ResultTable:
-    """For each key, the row from the last batch that updated it."""
+    """For each key, the row from the last batch that updated it. Suits keys that keep changing."""
 
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str]) -> None:
         self._table = KeyedTable(folder, extend(schema, **{BATCH_ID: LONG}), keys, [BATCH_ID])

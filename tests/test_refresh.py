@@ -113,7 +113,8 @@ def test_the_buffer_catches_a_late_row_and_counts_nothing_twice(store, shop):
 
 
 def test_loading_transactions_again_changes_nothing(store, shop):
-    deliver(shop, TRANSACTIONS, [purchase(1, "C00001", 11.0, AS_OF), purchase(5, "C" * 11, 1, AS_OF)])
+    correction, too_long = purchase(1, "C00001", 11.0, AS_OF), purchase(5, "C" * 11, 1.0, AS_OF)
+    deliver(shop, TRANSACTIONS, [correction, too_long])
     for _ in range(2):
         stored = run(transactions_upsert, store, shop, cutoffs=[AS_OF])
         assert tuples(stored, "transaction_id", "amount") == [("T1", 11), ("T2", 20)]

@@ -74,7 +74,7 @@ def test_faulty_requests_are_quarantined_with_their_payload(spark, tmp_path):
 
 
 def test_batch_lists_pair_by_position_and_must_hold_the_request_fields(spark):
-    lists = '{"customer_id": ["a", null], "transaction_amount": %s, "merchant_category": ["x", "y"]}'
+    lists = '{"customer_id": ["a", null], "transaction_amount": %s, "merchant_category":["x","y"]}'
     payloads = [
         BATCH % (SERVICE, lists % "[1, 2.5e0]"),
         BATCH % (SERVICE, lists % '[1, "2"]'),
@@ -102,6 +102,6 @@ def test_responses_keep_order_repeats_nulls_and_text(spark, tmp_path):
     [(_, count, response)] = tuples(lookup_responses(spark, str(tmp_path)))
     served = "product_name category price avg_rating total_reviews stock_level price_percentile"
     blank = dict.fromkeys(served.split())
-    features = [{**blank, "product_id": p, "product_name": name if p == "P1" else None} for p in ids]
+    features = [{**blank, "product_id": key, "product_name": {"P1": name}.get(key)} for key in ids]
     metadata = {"num_entities": 15, "feature_view": "product_catalog_features"}
     assert (count, json.loads(response)) == (15, {"features": features, "metadata": metadata})

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators.as_of import History, as_of_join
 from larder.operators.joins import join_back
 from larder.operators.latest import latest_per_key
 from larder.operators.skew import MIN_SLICE_ROWS_SETTING, SLICE, HotGroups
@@ -33,6 +34,15 @@ def test_no_slice_holds_much_of_a_hot_key(spark, settings, key, position):
     assert largest < ROWS / 12
 
 
+def test_a_key_cut_into_thousands_of_slices_is_joined_right(spark, settings):
+    ticks = spark.range(40_000).select(F.lit("hot").alias("key"), "id")
+    spine = ticks.withColumn("event_timestamp", F.timestamp_seconds("id"))
+    history = History(spine.where("id % 1000 = 0"), ["key"], "match", ["event_timestamp"])
+    with settings({MIN_SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "5000"}):
+        joined = as_of_join(spine, history)
+        assert joined.where("match.id = id - id % 1000").count() == 40_000
+
+
 def test_joining_an_aggregate_back_lets_spark_split_the_hot_partition(spark, settings):
     rows = skewed(spark).withColumn("padding", F.sha2(F.col("id").cast("string"), 512))
     as_if_large = {

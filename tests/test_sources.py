@@ -86,7 +86,7 @@ def test_a_write_that_fails_leaves_the_previous_table_readable(spark, folder):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
-def test_small_merges_are_read_at_once_and_folded_in_later(spark, settings, folder, broadcast_limit):
+def test_small_merges_show_at_once_and_fold_in_later(spark, settings, folder, broadcast_limit):
     keyed = KeyedTable(folder, ROW, ["key"], ["event_timestamp"])
     keyed.merge_small(table(spark, ROW, [("still", MONDAY, -1), ("tied", MONDAY, -1)]))
     with settings({MAX_BROADCAST_BYTES_SETTING: broadcast_limit}):

@@ -150,7 +150,9 @@ def test_a_native_transform_must_fit_its_schema(spark, store, output):
         retrieve_with(spark, store, transform=lambda inputs: output)
 
 
-@pytest.mark.parametrize("output, rows", [({"other": 1.0}, 9), ({"hours": "x"}, 9), ({"hours": 1}, 0)])
+@pytest.mark.parametrize(
+    "output, rows", [({"other": 1.0}, 9), ({"hours": "x"}, 9), ({"hours": 1.0}, 0)]
+)
 def test_a_pandas_transform_must_fit_its_schema(spark, store, output, rows):
     def misfit(frame):
         return pd.DataFrame(output, index=frame.index).head(rows)

@@ -7,7 +7,6 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from larder.functions.moments import Moments
 from larder.functions.times import DAY, HOUR, midnight

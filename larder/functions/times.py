@@ -36,6 +36,14 @@ def micros(value: datetime | timedelta) -> int:
     return (as_utc(value) - _EPOCH if isinstance(value, datetime) else value) // _MICROSECOND
 
 
+def from_micros(at: int) -> datetime | None:
+    """The instant so many microseconds after the epoch; None beyond the years 1 to 9999."""
+    try:
+        return _EPOCH + at * _MICROSECOND
+    except OverflowError:
+        return None
+
+
 def day_number(day: date) -> int:
     """Days from the epoch to ``day``."""
     return (day - _EPOCH.date()).days

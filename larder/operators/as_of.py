@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 from operator import or_
 
@@ -24,7 +24,7 @@ from larder.schemas import require_columns
 from larder.session import side_by_side
 
 # A history's rows, or a function that reads just a range of its event times.
-HistoryRows = DataFrame | Callable[[Column | None, Column], DataFrame]
+HistoryRows = DataFrame | Callable[[datetime | None, datetime | None], DataFrame]
 
 _POSITION, _IS_SPINE = "_position", "_is_spine"
 

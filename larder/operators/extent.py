@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.times import epoch_micros, micros
+from larder.functions.times import epoch_micros, from_micros, micros
+
+# Both ends are included, and an end that is None is open.
+TimeRange = tuple[datetime | None, datetime | None]
+
+_NO_TIME = from_micros(1), from_micros(0)
 
 
 @dataclass(frozen=True)
@@ -25,14 +30,16 @@ class TimeExtent:
         at = epoch_micros(time)
         return cls(*rows.agg(F.count(F.lit(1)), F.min(at), F.max(at)).first())
 
-    def looking_back(self, length: timedelta | None) -> tuple[Column | None, Column]:
+    def looking_back(self, length: timedelta | None) -> TimeRange:
         """The range, begun ``length`` earlier. Without a length it has no start."""
-        return None if length is None else _instant(self.first, -length), _instant(self.last)
+        if self.first is None:
+            return _NO_TIME
+        start = None if length is None else from_micros(self.first - micros(length))
+        return start, from_micros(self.last)
 
-    def looking_ahead(self, length: timedelta | None) -> tuple[Column, Column | None]:
+    def looking_ahead(self, length: timedelta | None) -> TimeRange:
         """The range, ended ``length`` later. Without a length it has no end."""
-        return _instant(self.first), None if length is None else _instant(self.last, length)
-
-
-def _instant(at: int | None, moved_by: timedelta = timedelta(0)) -> Column:
-    return F.timestamp_micros(F.lit(at).cast("long") + micros(moved_by))
+        if self.first is None:
+            return _NO_TIME
+        end = None if length is None else from_micros(self.last + micros(length))
+        return from_micros(self.first), end

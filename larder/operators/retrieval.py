@@ -43,7 +43,7 @@ def point_in_time_features(
     spine = _checked_rows(spine, selection, extend(selection.request_schema, **{time: TIMESTAMP}))
 
     def history_of(source: FeatureSource, features: Sequence[Feature]) -> History:
-        def read(start: Column | None, end: Column) -> DataFrame:
+        def read(start: datetime | None, end: datetime | None) -> DataFrame:
             given = histories[source]
             rows = given if isinstance(given, DataFrame) else given(start, end)
             return _checked_table(rows, source, features)

@@ -98,11 +98,10 @@ class HotGroups:
             {SLICE: F.lit(0), LAST_SLICE: F.coalesce(F.array_size(_CUTS), F.lit(0))}
         )
         # A binary search, unrolled so that it stays within generated code.
-        for power in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << power)
-            passed = F.get(_CUTS, further - 1) <= F.col(_POINT)
-            sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        # A filter pushed down through these steps would triple in size at each. None passes here.
+        for step in (1 << power for power in reversed(range(self.most_cuts.bit_length()))):
+            passed = f"get({_CUTS}, {SLICE} + {step - 1}) <= {_POINT}"
+            sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {step}, 0)"))
+        # A filter pushed down through these steps would double in size at each. None passes here.
         return sliced.drop(_CUTS, _POINT).withColumn(SLICE, computed_once(F.col(SLICE)))
 
     def with_narrowest_slice(self, rows: DataFrame, into: str) -> DataFrame:

@@ -65,8 +65,10 @@ FRAUD_ENDPOINT = Endpoint(
 BATCH_PATH = "/features/batch"
 BATCH_SERVICES = (FRAUD_SERVICE.name, RECOMMENDATION_SERVICE.name)
 
+_FIXED_ENDPOINTS = CUSTOMER_ENDPOINT, PRODUCT_ENDPOINT, FRAUD_ENDPOINT
+
 PAYLOADS = {
-    **{one.path: one.payload for one in (CUSTOMER_ENDPOINT, PRODUCT_ENDPOINT, FRAUD_ENDPOINT)},
+    **{endpoint.path: endpoint.payload for endpoint in _FIXED_ENDPOINTS},
     BATCH_PATH: ServiceBatch(BATCH_SERVICES),
 }
 
@@ -75,3 +77,6 @@ def batch_endpoint(service: str) -> Endpoint:
     """The batch endpoint, as far as it concerns requests for one service."""
     payload = ServiceBatch(BATCH_SERVICES, service, REGISTRY.select(service).request_schema)
     return Endpoint(service, BATCH_PATH, payload, service)
+
+
+ENDPOINTS = (*_FIXED_ENDPOINTS, *map(batch_endpoint, BATCH_SERVICES))

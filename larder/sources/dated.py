@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.times import Time, as_utc, epoch_micros, instant, utc_date, within
+from larder.functions.times import DAY, as_utc, epoch_micros, from_micros, instant, utc_date, within
 from larder.operators.joins import filter_by
 from larder.operators.latest import latest_per_key
 from larder.schemas import DATE, conform, empty_table, extend
 from larder.sources.folders import Folder
 
+# What Spark calls the partition of the rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+# Up to this length a range is read by naming its dates, which spares listing the other files.
+_LONGEST_NAMED_RANGE = 366 * DAY
+
 
 @dataclass(frozen=True, eq=False)
 class DatedTable:
@@ -29,19 +34,18 @@ class DatedTable:
     time: str = "event_timestamp"
     date_column: str = "snapshot_date"
 
-    def read(self, start: Time | None = None, end: Time | None = None) -> DataFrame:
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows whose time is in a range that includes both ends, with their date.
 
         Only the dates in the range are scanned.
         """
-        declared = extend(self.schema, **{self.date_column: DATE})
-        if not self.folder.exists():
-            return empty_table(self.folder.spark, declared)
-        rows = self.folder.spark.read.schema(declared).parquet(self.folder.path)
-        if start is not None:
-            rows = rows.where(F.col(self.date_column) >= utc_date(start))
-        if end is not None:
-            rows = rows.where(F.col(self.date_column) <= utc_date(end))
+        first, last = (None if time is None else as_utc(time).date() for time in (start, end))
+        if first and last and last - first <= _LONGEST_NAMED_RANGE:
+            rows = self._on(first + i * DAY for i in range((last - first).days + 1))
+        else:
+            rows = self._scan([self.folder] if self.folder.exists() else [])
+            rows = rows.where(F.col(self.date_column) >= utc_date(start)) if start else rows
+            rows = rows.where(F.col(self.date_column) <= utc_date(end)) if end else rows
         return rows.where(within(self.time, start, end))
 
     def replace_snapshot(self, rows: DataFrame, at: datetime) -> None:
@@ -51,20 +55,19 @@ class DatedTable:
             self._write(rows, "append", one_date=True)
             return
         others = self._on([day]).where(F.col(self.time) != instant(at))
-        self.replace_range(self._conformed(rows).unionByName(others), day, day)
+        self.replace_range(self._conformed(rows).union(self._conformed(others)), day, day)
 
     def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
         """Make ``rows`` all there is from ``first`` to ``last``; dates without any end up empty."""
-        days = f"{self.date_column}={first if first == last else '[0-9]*'}/*.parquet"
-        before = self.folder.find(days)
+        days = [first + i * DAY for i in range((last - first).days + 1)]
+        files = f"{self._pattern(days)}/*.parquet"
+        before = set(self.folder.find(files))
         self._write(rows, "overwrite", one_date=first == last)
         # Each write gives its files new names, so a surviving file marks a date without new rows.
-        survivors = set(before) & set(self.folder.find(days)) if before else ()
+        survivors = before.intersection(self.folder.find(files)) if before else ()
         for name in {path.split("/")[0] for path in survivors}:
-            day = date.fromisoformat(name.partition("=")[2])
-            if first <= day <= last:
-                nothing = empty_table(self.folder.spark, self.schema)
-                nothing.write.mode("overwrite").parquet(self._partition(day).path)
+            nothing = empty_table(self.folder.spark, self.schema)
+            nothing.write.mode("overwrite").parquet((self.folder / name).path)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace each date that ``rows`` has rows for."""
@@ -72,7 +75,7 @@ class DatedTable:
 
     def upsert(self, rows: DataFrame, identity: Sequence[str], order: Sequence[str]) -> None:
         """Keep the greatest row by ``order`` per ``identity``, which must include the time."""
-        merged = self._conformed(rows).unionByName(self._on(self._spans_of(rows)))
+        merged = self._conformed(rows).union(self._conformed(self._on(self._spans_of(rows))))
         self.replace_dates(latest_per_key(merged, identity, order))
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
@@ -82,25 +85,32 @@ class DatedTable:
         that stopped halfway add nothing, however long after they come.
         """
         spans = self._spans_of(rows)
-        times = [time for day, span in spans.items() if day for time in span]
-        ends = (F.timestamp_micros(F.lit(end(times, default=0))) for end in (min, max))
-        stored = self._on(spans).where(within(self.time, *ends) | F.isnull(self.time))
+        times = [time for span in spans.values() for time in span if time is not None]
+        start, end = from_micros(min(times, default=0)), from_micros(max(times, default=0))
+        stored = self._on(spans).where(within(self.time, start, end) | F.isnull(self.time))
         distinct = self._conformed(rows).dropDuplicates(list(identity))
         self._write(filter_by(distinct, stored.select(*identity), "left_anti"), "append")
 
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
 
+    def _pattern(self, days: Iterable[date | None]) -> str:
+        return self.date_column + "={" + ",".join(str(day or _UNDATED) for day in days) + "}"
+
+    def _on(self, days: Iterable[date | None]) -> DataFrame:
+        return self._scan([self.folder / name for name in self.folder.find(self._pattern(days))])
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        spark, declared = self.folder.spark, extend(self.schema, **{self.date_column: DATE})
+        if not folders:
+            return empty_table(spark, declared)
+        reader = spark.read.schema(declared).option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders))
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, self.folder.path, keep_nan=True)
 
-    def _on(self, days: Collection[date | None]) -> DataFrame:
-        stored_on = F.col(self.date_column)
-        undated = stored_on.isNull() & (None in days)
-        wanted = stored_on.isin([day for day in days if day]) | undated
-        return self.read().where(wanted).drop(self.date_column)
-
-    def _spans_of(self, rows: DataFrame) -> dict[date | None, tuple[int, int]]:
+    def _spans_of(self, rows: DataFrame) -> dict[date | None, tuple[int | None, int | None]]:
         """Where ``rows`` can meet stored ones: their first and last microsecond on each date.
 
         The calendar bounds this, and as literals it prunes the scan of the stored rows.

@@ -4,6 +4,7 @@ import json
 
 from larder.operators.requests import check_requests, entity_rows, faulty_requests, open_requests
 from larder.plans.serving.lookups import lookup_responses, request_validation
+from larder.plans.serving.usage import feature_usage
 from larder.shop import AS_OF
 from larder.shop.endpoints import PAYLOADS, batch_endpoint
 from larder.shop.tables import HISTORIES, REQUESTS
@@ -89,6 +90,23 @@ def test_batch_lists_pair_by_position_and_must_hold_the_request_fields(spark):
     assert faulty == [(1, "bad_fields"), (2, "bad_fields")]
 
 
+def test_usage_counts_only_the_requests_that_read_a_feature(spark, tmp_path):
+    pairs = '{"customer_id": ["a", "b", "c"], "product_id": ["x", "y", null]}'
+    cases = [
+        ("customer", '{"customer_ids": ["a", "a"]}'),
+        ("customer", "{}"),
+        ("fraud", FRAUD % 1),
+        ("batch", BATCH % ('"recommendation_engine"', pairs)),
+    ]
+    deliver(tmp_path, REQUESTS, request_rows(cases))
+    usage = {name: counts for _, name, *counts in tuples(feature_usage(spark, str(tmp_path)))}
+    assert len(usage) == sum(len(view.schema) for view in REGISTRY.views.values())
+    assert usage["customer_segment"] == [3, 3, 6]
+    assert usage["total_spend_30d"] == [2, 1, 2]
+    assert usage["amount_to_avg_ratio"] == [1, 1, 1]
+    assert usage["embedding"] == [0, 0, 0]
+
+
 def test_responses_keep_order_repeats_nulls_and_text(spark, tmp_path):
     name, stamps = 'a "quoted"\n雑貨 %s \\', {"event_timestamp": AS_OF, "created_timestamp": AS_OF}
     history = [

@@ -53,7 +53,16 @@ def test_replacing_a_range_empties_its_dates_without_rows(spark, folder):
     dated.replace_dates(table(spark, ROW, [("a", day, 1) for day in (MONDAY, TUESDAY, WEDNESDAY)]))
     dated.replace_range(table(spark, ROW, [("a", MONDAY, 2)]), date(2024, 1, 1), date(2024, 1, 2))
     assert tuples(dated.read(), "event_timestamp", "value") == [(MONDAY, 2), (WEDNESDAY, 1)]
-    assert "PartitionFilters: [isnotnull(snapshot_date" in plan_of(dated.read(TUESDAY, WEDNESDAY))
+
+
+def test_reading_a_range_skips_the_other_dates(spark, folder):
+    dated = DatedTable(folder, ROW)
+    dated.replace_dates(table(spark, ROW, [("a", day, 1) for day in (MONDAY, TUESDAY, WEDNESDAY)]))
+    closed, open_ended = dated.read(MONDAY + HOUR, TUESDAY), dated.read(WEDNESDAY)
+    assert tuples(closed, "event_timestamp") == [(TUESDAY,)]
+    assert not any("2024-01-03" in path for path in closed.inputFiles())
+    assert tuples(open_ended, "event_timestamp") == [(WEDNESDAY,)]
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan_of(open_ended)
 
 
 def test_an_upsert_leaves_the_files_of_other_dates_alone(spark, folder):

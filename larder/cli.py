@@ -5,27 +5,34 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta, timezone
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
 from larder import plans, streaming
+from larder.errors import DefinitionError, SchemaError
 from larder.functions.times import as_utc
 from larder.session import build_session, cut_lineage
 
 Job = Callable[..., DataFrame]
 
-# For each column in which a report gives its verdict, the condition that means failure.
+# For each column by which a report is known to give a verdict, the condition that means failure.
 FAILED_VERDICTS = {
     "suite_success": "NOT suite_success",
     "published": "NOT published",
     "overall_status": "overall_status != 'HEALTHY'",
     "coverage_status": "coverage_status != 'HEALTHY'",
     "drift_alert": "drift_alert",
+    "smoke_passed": "verdict = 'FAIL'",
 }
 
+_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
 
 def find_jobs() -> dict[str, Job]:
     """All jobs by name: the public functions that need only a session and a data folder."""
@@ -40,44 +47,83 @@ def find_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
-def _instant(text: str) -> datetime:
-    return as_utc(datetime.fromisoformat(text))
+def time(text: str) -> datetime:
+    """An ISO time, in UTC unless it names a zone, or ``now``."""
+    return datetime.now(timezone.utc) if text == "now" else as_utc(datetime.fromisoformat(text))
+
+
+def time_range(text: str) -> tuple[datetime, datetime]:
+    """Two times with a slash between them."""
+    start, end = map(time, text.split("/"))
+    if start > end:
+        raise ValueError(f"{text} ends before it starts")
+    return start, end
+
 
+def duration(text: str) -> timedelta:
+    """A whole number of seconds, minutes, hours or days, such as ``90m``."""
+    match = re.fullmatch(r"([0-9]+)([smhd])", text)
+    if not match:
+        raise ValueError(f"{text} is not a duration")
+    return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
-# The command line's spelling of the keyword arguments that jobs take.
-_JOB_OPTIONS = {
-    "store_dir": {"required": True, "help": "the feature store's folder"},
-    "as_of": {"type": _instant, "help": "the ISO time to treat as now, in UTC"},
-    "run_times": {"type": _instant, "nargs": "+", "help": "the ISO times of the runs to make"},
-    "stage": {"help": "compute, materialize, training or all"},
-    "days_back": {"type": int, "help": "how many days before --as-of to start"},
-    "features": {"nargs": "+", "help": "view:feature names"},
-    "count": {"type": int, "help": "how many rows to keep"},
-    "seed": {"type": int},
+
+# How a job's keyword argument of each type is given on the command line.
+OPTION_FORMS = {
+    int: {"type": int, "metavar": "N"},
+    float: {"type": float, "metavar": "NUMBER"},
+    str: {"metavar": "NAME"},
+    date: {"type": date.fromisoformat, "metavar": "DATE"},
+    datetime: {"type": time, "metavar": "TIME"},
+    timedelta: {"type": duration, "metavar": "DURATION"},
+    Sequence[int]: {"type": int, "nargs": "+", "metavar": "N"},
+    Sequence[str]: {"nargs": "+", "metavar": "NAME"},
+    Sequence[datetime]: {"type": time, "nargs": "*", "metavar": "TIME"},
+    Sequence[tuple[datetime, datetime]]: {"type": time_range, "nargs": "+", "metavar": "TIME/TIME"},
 }
+OPTION_FORMS[timedelta | None] = OPTION_FORMS[timedelta]
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="larder", description=__doc__)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--data-dir", required=True, help="the folder of the input tables")
-        command.add_argument("--output", help="a new folder for the result; else it is previewed")
-        for option in inspect.getfullargspec(job).kwonlyargs:
-            if option in _JOB_OPTIONS:
-                flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, default=argparse.SUPPRESS, **_JOB_OPTIONS[option])
-    return parser
+def _add_job(commands, name: str, job: Job) -> None:
+    about = inspect.getdoc(job)
+    forms = "A TIME is ISO 8601, in UTC by default, or 'now'. A DURATION is like 45s, 90m, 2h, 7d."
+    command = commands.add_parser(name, help=about.splitlines()[0], description=about, epilog=forms)
+    command.add_argument("--data-dir", required=True, help="the folder of the input tables")
+    command.add_argument("--output", help="a new folder for the result; else it is previewed")
+    types = get_type_hints(job)
+    for option, default in (inspect.getfullargspec(job).kwonlydefaults or {}).items():
+        flag = "--" + option.replace("_", "-")
+        if option == "store_dir":
+            command.add_argument(flag, required=True, help="the feature store's folder")
+        elif types[option] in OPTION_FORMS:
+            shown = f"default: {_spelled(default)}"
+            command.add_argument(flag, default=default, help=shown, **OPTION_FORMS[types[option]])
+
+
+def _spelled(value: object, separator: str = " ") -> str:
+    if isinstance(value, tuple):
+        return separator.join(_spelled(item, "/") for item in value)
+    if isinstance(value, timedelta):
+        return f"{value.total_seconds():.0f}s"
+    return f"{value:%Y-%m-%dT%H:%M}" if isinstance(value, datetime) else str(value)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 1 if it reports a failed check, so a scheduler can alert."""
     jobs = find_jobs()
-    options = vars(_parser(jobs).parse_args(argv))
+    parser = argparse.ArgumentParser(prog="larder", description=__doc__)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in jobs.items():
+        _add_job(commands, name, job)
+    options = vars(parser.parse_args(argv))
     name, data_dir, output = (options.pop(key) for key in ("job", "data_dir", "output"))
-    result = jobs[name](build_session(f"larder {name}"), data_dir, **options)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("larder").setLevel(logging.INFO)
+    try:
+        result = jobs[name](build_session(f"larder {name}"), data_dir, **options)
+    except (DefinitionError, SchemaError) as error:
+        parser.exit(2, f"larder {name}: {error}\n")
 
     failures = [FAILED_VERDICTS[column] for column in result.columns if column in FAILED_VERDICTS]
     if failures:

@@ -184,15 +184,18 @@ class Registry:
         return Registry(list(views.values()), list(self.services.values()))
 
     def select(self, features: str | Sequence[str]) -> Selection:
-        """Resolve a service's name, or a list of ``view:feature`` names."""
-        if isinstance(features, str):
-            service = _look_up(self.services, features, "service")
-            views = [_look_up(self.views, name, "view") for name in service.views]
-            features = [ref for view in views for ref in view.refs()]
-        selected = self._resolve(features)
+        """Resolve one or more names, each that of a service or of the form ``view:feature``."""
+        names = [features] if isinstance(features, str) else features
+        selected = self._resolve([ref for name in names for ref in self._refs_of(name)])
         computed = dict.fromkeys(view for view, _ in selected if isinstance(view, OnDemandView))
         return Selection(selected, {view: self._inputs_of(view) for view in computed})
 
+    def _refs_of(self, name: str) -> list[str]:
+        if ":" in name:
+            return [name]
+        service = _look_up(self.services, name, "service or view:feature name")
+        return [ref for view in service.views for ref in _look_up(self.views, view, "view").refs()]
+
     def _inputs_of(self, view: OnDemandView) -> tuple[Feature, ...]:
         inputs = self._resolve(view.inputs)
         if any(isinstance(feature.view, OnDemandView) for feature in inputs):

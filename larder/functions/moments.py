@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import at_least, or_default
 
 
+def _over(frame: WindowSpec | None, aggregate: Column) -> Column:
+    return aggregate if frame is None else aggregate.over(frame)
+
+
 @dataclass(frozen=True, eq=False)
 class Moments:
     """Count, sum, extremes and sum of squared deviations (``m2``) of the non-null values.
@@ -25,10 +30,11 @@ class Moments:
     m2: Column
 
     @classmethod
-    def of(cls, value: Column) -> Moments:
-        """The aggregates that summarize raw values."""
-        count = F.count(value)
-        return cls(count, F.sum(value), F.min(value), F.max(value), F.var_pop(value) * count)
+    def of(cls, value: Column, frame: WindowSpec | None = None) -> Moments:
+        """The aggregates that summarize the raw values of a group, or of a window ``frame``."""
+        aggregates = F.count, F.sum, F.min, F.max, F.var_pop
+        count, total, least, greatest, variance = (_over(frame, f(value)) for f in aggregates)
+        return cls(count, total, least, greatest, variance * count)
 
     @classmethod
     def read(cls, prefix: str) -> Moments:
@@ -50,10 +56,7 @@ class Moments:
 
     def merged(self, frame: WindowSpec | None = None) -> Moments:
         """The aggregates that merge the summaries of a group, or of a window ``frame``."""
-
-        def over(aggregate: Column) -> Column:
-            return aggregate if frame is None else aggregate.over(frame)
-
+        over = partial(_over, frame)
         count, total, means = over(F.sum(self.count)), over(F.sum(self.sum)), self.mean
         # The spread between the parts, sum(n_i * (mean_i - mean) ** 2), is a weighted variance.
         # Spark has none, but it equals this difference of two covariances, which it keeps stably.

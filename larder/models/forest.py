@@ -15,7 +15,7 @@ from larder.models.matrix import ModelInputs
 from larder.operators.reshape import as_rows
 from larder.session import shuffle_partitions
 from larder.sources.folders import Folder
-from larder.sources.versioned import Versions
+from larder.sources.versions import Versions
 
 _VECTOR, _LABEL, _PROBABILITIES = "_vector", "_label", "_probabilities"
 # Tells MLlib that there are two classes, even if the training rows show only one.
@@ -95,12 +95,9 @@ class ForestModel:
 
     def save(self, folder: Folder) -> None:
         """Store the forest and its numbering as one new version."""
-
-        def write(path: str) -> None:
-            self.forest.save(f"{path}/forest")
-            self.numbering.write.parquet(f"{path}/numbering")
-
-        Versions(folder).commit(write)
+        with Versions(folder).new() as version:
+            self.forest.save((version.within(folder) / "forest").path)
+            self.numbering.write.parquet((version.within(folder) / "numbering").path)
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
         """Replace the input features of ``rows`` with the probability of label 1."""

@@ -27,7 +27,7 @@ from larder.functions.times import (
 from larder.operators.trailing import Activity, category_standing
 from larder.session import shuffle_partitions
 
-_SLOT, _DAY, _AT, _PART, _HAS_EVENT = "_slot", "_day", "_at", "_part", "_has_event"
+_SLOT, _DAY, _AT, _PART = "_slot", "_day", "_at", "_part"
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -62,15 +62,43 @@ def trailing_daily(events: DataFrame, activity: Activity, first: date, last: dat
     before_all = 2 * day_number(first) - _slots_in(activity.window) - 1
     read = activity.usable(events).where(within(activity.time, None, midnight(last)))
     partials = _partials(read, activity, F.greatest(_slot(activity.time), F.lit(before_all)))
-    return _at_midnights(partials, activity, _days_that_see(activity, first, last)).drop(_HAS_EVENT)
+    return _at_midnights(partials, activity, _days_that_see(activity, first, last))
 
 
 def trailing_on_event_days(events: DataFrame, activity: Activity) -> DataFrame:
-    """One row per entity and day on which it has an event, as things stood when the day began."""
-    partials = _partials(activity.usable(events), activity, _slot(activity.time))
-    own_day = _day_of(F.col(_SLOT))
-    days = F.sequence(own_day, own_day + activity.window.days)
-    return _at_midnights(partials, activity, days).where(_HAS_EVENT).drop(_HAS_EVENT)
+    """One row per entity and day on which it has an event, as things stood when the day began.
+
+    A day whose window is empty gets no row. There are no lifetime columns.
+    """
+    # The slot after a midnight reports on it, so an event at midnight also leaves a blank there.
+    own_slot, slot = _slot(activity.time), F.col(_SLOT)
+    contents = [name for name in (activity.time, activity.value, activity.category) if name]
+    padded = (
+        activity.usable(events)
+        .withColumn(_SLOT, F.explode(F.sequence(own_slot, own_slot.bitwiseOR(1))))
+        .withColumns({name: F.when(slot == own_slot, F.col(name)) for name in contents})
+    )
+
+    in_order = Window.partitionBy(*activity.keys).orderBy(_SLOT)
+    frames = {
+        span: in_order.rangeBetween(-1 - _slots_in(length), -1)
+        for span, length in activity.spans.items()
+    }
+    columns = [F.max("last_event").over(frames["window"]).alias("last_event")]
+    for span, frame in frames.items():
+        columns += Moments.read(_PART).merged(frame).named(span)
+    if activity.category:
+        so_far = in_order.rangeBetween(Window.unboundedPreceding, -1)
+        open_runs = F.sum(F.col("_opens") - F.col("_closes")).over(so_far)
+        closed_runs = F.sum("_closes").over(frames["window"])
+        columns.append((open_runs + closed_runs).alias("window_categories"))
+    return (
+        _partials(padded, activity, slot)
+        .select(*activity.keys, _SLOT, *columns)
+        .where((slot.bitwiseAND(1) == 1) & F.col("last_event").isNotNull())
+        .withColumn(activity.time, F.timestamp_micros(_day_of(slot) * micros(DAY)))
+        .drop(_SLOT)
+    )
 
 
 def _partials(events: DataFrame, activity: Activity, slot: Column) -> DataFrame:
@@ -123,7 +151,6 @@ def _at_midnights(partials: DataFrame, activity: Activity, days: Column) -> Data
     groups = [*keys, _AT, _DAY]
     sums = [c for span in inside for c in part.only(inside[span]).merged().named(span)]
     sums.append(F.max(F.when(in_window, F.col("last_event"))).alias("last_event"))
-    sums.append(F.bool_or(age <= 0).alias(_HAS_EVENT))
 
     so_far, is_own = Window.partitionBy(*keys).orderBy(_AT), day.isNull()
     running = Moments.read("window").only(is_own).merged(so_far).named("lifetime")

@@ -1,39 +1,25 @@
-"""Exact trailing aggregates at arbitrary times, for the cost of a sort.
+"""Exact trailing aggregates at arbitrary times.
 
-Spark re-aggregates a sliding frame for every row, which is quadratic for a busy entity and runs
-in one task. Here time is cut into blocks whose width divides the window's length. The window
-that ends at some time then has three parts:
-
-    | rest of the block where it starts | whole blocks | its own block up to that time |
-
-The whole blocks are a short frame over per-block summaries. The last part is a running aggregate
-within the block. So is the first, taken backwards over a copy of the events moved ahead by the
-window's length. No task ever holds more than one block of one entity in order.
+Most entities have few events per window, and a plain sliding frame is the cheapest way to
+aggregate those. Spark computes a frame anew for every row and an entity in one task, though, so
+the busy entities are found first and go through ``time_blocks``, which does neither.
 """
 
 from __future__ import annotations
 
-import math
-from datetime import timedelta
-from itertools import chain
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.moments import Moments
-from larder.functions.numbers import or_default
-from larder.functions.times import DAY, HOUR, epoch_micros, floor_div, micros, within
+from larder.functions.times import epoch_micros, floor_div, micros, within
 from larder.operators.extent import TimeExtent
 from larder.operators.joins import union_all
-from larder.operators.reshape import as_rows
-from larder.operators.skew import HotGroups
+from larder.operators.time_blocks import ASKED, TICK, block_width, trailing_by_blocks
 from larder.operators.trailing import Activity
+from larder.session import cut_lineage
+from larder.settings import MAX_FRAME_ROWS
 
-# Only hot entities use any but the first.
-BLOCK_WIDTHS = (DAY, 4 * HOUR, HOUR, timedelta(minutes=10))
-
-_TICK, _BLOCK, _ASKED, _PART = "_tick", "_block", "_asked", "_part"
-_RUNS, _SPAN, _MOVED_BY, _SLICE_WIDTH = "_runs", "_span", "_moved_by", "_slice_width"
+_ENTITY, _PEAK = "_entity", "_peak"
 
 
 def trailing_at_times(
@@ -43,119 +29,51 @@ def trailing_at_times(
 
     Returns the window columns that ``trailing`` describes, but no lifetime ones.
     """
-    keys, tick = activity.keys, epoch_micros(activity.time).alias(_TICK)
-    events, parts = activity.usable(events), []
+    limit = MAX_FRAME_ROWS.value(events.sparkSession)
+    # The joins below are on a hash, so they share no shuffle with the windows and Spark is free
+    # to split a hot key in them. Two entities with the same hash merely take the same way.
+    rows = _timeline(events, activity, times).withColumn(_ENTITY, F.xxhash64(*activity.keys))
+    busy = cut_lineage(_peak_rows_per_window(rows, activity).where(F.col(_PEAK) > limit))
+
+    windows = _trailing_by_frames(rows.join(busy, _ENTITY, "left_anti"), activity)
+    if not busy.isEmpty():
+        width = block_width(activity, F.col(_PEAK), limit)
+        windows = windows.unionByName(trailing_by_blocks(rows.join(busy, _ENTITY), activity, width))
+    return windows.withColumn(activity.time, F.timestamp_micros(TICK)).drop(TICK)
+
+
+def _timeline(events: DataFrame, activity: Activity, times: DataFrame | None) -> DataFrame:
+    """The events and the times that are ``ASKED`` about, each at its ``TICK``."""
+    tick, asked = epoch_micros(activity.time).alias(TICK), []
     if times is not None:
         reach = TimeExtent.of(times, activity.time).looking_back(activity.window)
         events = events.where(within(activity.time, *reach))
-        parts.append(activity.usable(times).select(*keys, tick, F.lit(True).alias(_ASKED)))
-    asked, no_change = F.lit(times is None).alias(_ASKED), F.lit(0).alias(_RUNS)
-    parts.append(events.select(*keys, tick, asked, no_change, activity.value))
-
-    hot = HotGroups.find(union_all(parts), keys, F.col(_TICK))
+        asked = [activity.usable(times).select(*activity.keys, tick, F.lit(True).alias(ASKED))]
+    columns = *activity.grain, activity.value, tick, F.lit(times is None).alias(ASKED)
+    return union_all([activity.usable(events).select(*columns), *asked])
+
+
+def _peak_rows_per_window(rows: DataFrame, activity: Activity) -> DataFrame:
+    """Each entity's rows in its fullest period of a window's length. A window overlaps two."""
+    period = floor_div(F.col(TICK), micros(activity.window))
+    return rows.groupBy(_ENTITY, period).count().groupBy(_ENTITY).agg(F.max("count").alias(_PEAK))
+
+
+def _trailing_by_frames(rows: DataFrame, activity: Activity) -> DataFrame:
+    in_order = Window.partitionBy(*activity.keys).orderBy(TICK)
+    frames = {
+        span: in_order.rangeBetween(-micros(length), Window.currentRow)
+        for span, length in activity.spans.items()
+    }
+    columns = []
+    for span, frame in frames.items():
+        columns += Moments.of(F.col(activity.value), frame).named(span)
     if activity.category:
-        parts.append(_category_changes(events, activity))
-    ticks = (
-        union_all(parts)
-        .groupBy(*keys, _TICK)
-        .agg(*Moments.of(F.col(activity.value)).named(_PART), *_asked_and_runs())
-    )
-    ticks = hot.with_narrowest_slice(ticks, _SLICE_WIDTH)
-    block_start = F.col(_TICK) - F.pmod(_TICK, _block_width(activity, hot.slice_rows))
-    ticks = ticks.withColumn(_BLOCK, block_start).drop(_SLICE_WIDTH)
-    timeline = union_all([_moved_ahead(ticks, activity), _whole_blocks(ticks, activity)])
-    return _scan_blocks(timeline, activity)
-
-
-def _asked_and_runs() -> list[Column]:
-    return [F.bool_or(_ASKED).alias(_ASKED), F.sum(_RUNS).alias(_RUNS)]
-
-
-def _block_width(activity: Activity, slice_rows: int) -> Column:
-    """The widest block that is no wider than an entity's slices, or else the narrowest useful one.
-
-    The frames over whole blocks cost about the square of the blocks in a window, which should
-    stay in proportion to the rows of a slice.
-    """
-    widest, *narrower = BLOCK_WIDTHS
-    useful = [width for width in narrower if (activity.window / width) ** 2 <= 5 * slice_rows]
-    lengths = [micros(length) for length in activity.spans.values()]
-    widths = [math.gcd(micros(width), *lengths) for width in (widest, *useful)]
-    room = or_default(_SLICE_WIDTH, widths[0])
-    return F.coalesce(*(F.when(room >= width, width) for width in widths), F.lit(widths[-1]))
-
-
-def _category_changes(events: DataFrame, activity: Activity) -> DataFrame:
-    """+1 at each tick where a category enters an entity's window, and -1 where one has left."""
-    length, tick = micros(activity.window), epoch_micros(activity.time)
-    ordered = Window.partitionBy(*activity.grain).orderBy("_first")
-    first, last = F.col("_first"), F.col("_last")
-    enters = or_default(first - F.lag(last).over(ordered) > length, True)
-    leaves = or_default(F.lead(first).over(ordered) - last > length, True)
-    changes = [{_TICK: F.col("_enters"), _RUNS: 1}, {_TICK: F.col("_has_left"), _RUNS: -1}]
-    return (
-        events.where(F.col(activity.category).isNotNull())
-        # No gap longer than the window fits inside a period of the window's length.
-        .groupBy(*activity.grain, floor_div(tick, length).alias("_period"))
-        .agg(F.min(tick).alias("_first"), F.max(tick).alias("_last"))
-        .withColumns(
-            {"_enters": F.when(enters, first), "_has_left": F.when(leaves, last + (length + 1))}
-        )
-        .select(*activity.keys, as_rows(changes))
-        .where(F.col(_TICK).isNotNull())
-    )
-
-
-def _moved_ahead(ticks: DataFrame, activity: Activity) -> DataFrame:
-    """Each tick in its own place, for all windows, and once more where it leaves each of them."""
-    moves = [{_SPAN: None, _MOVED_BY: 0}]
-    moves += [{_SPAN: i, _MOVED_BY: micros(span)} for i, span in enumerate(activity.spans.values())]
-    by, in_place = F.col(_MOVED_BY), F.col(_MOVED_BY) == 0
-    return (
-        ticks.select("*", as_rows(moves))
-        .where(in_place | (Moments.read(_PART).count > 0))
-        .withColumns({name: F.col(name) + by for name in (_TICK, _BLOCK)})
-        .withColumns({name: F.when(in_place, F.col(name)) for name in (_ASKED, _RUNS)})
-    )
-
-
-def _whole_blocks(ticks: DataFrame, activity: Activity) -> DataFrame:
-    """At the start of each block that is asked about, a row per window for its whole blocks."""
-    keys, part = activity.keys, Moments.read(_PART)
-    ordered = Window.partitionBy(*keys).orderBy(_BLOCK)
-    earlier = [F.sum(_RUNS).over(ordered.rangeBetween(Window.unboundedPreceding, -1)).alias(_RUNS)]
-    rows = []
-    for i, (span, length) in enumerate(activity.spans.items()):
-        earlier += part.merged(ordered.rangeBetween(1 - micros(length), -1)).named(span)
-        summary = dict(zip(Moments.names(_PART), map(F.col, Moments.names(span))))
-        rows.append({**summary, _SPAN: i, _MOVED_BY: 0, _RUNS: F.col(_RUNS) if i == 0 else None})
-    return (
-        ticks.groupBy(*keys, _BLOCK)
-        .agg(*part.merged().named(_PART), *_asked_and_runs())
-        .select(*keys, _BLOCK, _ASKED, *earlier)
-        .where(_ASKED)
-        .select(*keys, _BLOCK, F.col(_BLOCK).alias(_TICK), as_rows(rows))
-        .where((part.count > 0) | (F.col(_RUNS) > 0))
-    )
-
-
-def _scan_blocks(timeline: DataFrame, activity: Activity) -> DataFrame:
-    """Combine, at each tick, what was moved to after it with what lies in place before it."""
-    block, part = Window.partitionBy(*activity.keys, _BLOCK), Moments.read(_PART)
-    moved, spans = F.col(_MOVED_BY) > 0, list(enumerate(activity.spans))
-
-    onward = block.orderBy(F.desc(_TICK))
-    tails = [part.only(moved & (F.col(_SPAN) == i)).merged(onward).named(span) for i, span in spans]
-    in_place = timeline.select("*", *chain(*tails)).where(~moved)
-
-    up_to = block.orderBy(_TICK)
-    heads = [
-        part.only(or_default(F.col(_SPAN) == i, True)).merged(up_to).named(f"_head_{span}")
-        for i, span in spans
-    ]
-    categories = or_default(F.sum(_RUNS).over(up_to)).alias("window_categories")
-    asked = in_place.select("*", categories, *chain(*heads)).where(_ASKED)
-
-    wholes = [(Moments.read(span) + Moments.read(f"_head_{span}")).named(span) for _, span in spans]
-    time = F.timestamp_micros(_TICK).alias(activity.time)
-    return asked.select(*activity.keys, time, "window_categories", *chain(*wholes))
+        categories = F.collect_set(activity.category).over(frames["window"])
+        columns.append(F.size(categories).cast("long").alias("window_categories"))
+
+    # The rows of a tick all get the same frames, and the last one stands for them.
+    is_last = ~F.lead(TICK).over(in_order).eqNullSafe(F.col(TICK))
+    is_asked = F.max(ASKED).over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    aggregated = rows.select(*activity.keys, TICK, (is_last & is_asked).alias(ASKED), *columns)
+    return aggregated.where(ASKED).drop(ASKED)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from larder.functions.times import as_utc, since, within
 from larder.operators.joins import KeySet
 from larder.operators.trailing import Activity
+from larder.sources.cursor import Cursor
 from larder.sources.dated import DatedTable
-from larder.sources.versioned import Cursor
 
 
 def refresh_changed(

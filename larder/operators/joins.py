@@ -10,9 +10,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The largest set of keys that is sent to every executor, as measured by ``KeySet.of``.
-MAX_BROADCAST_BYTES_SETTING = "spark.larder.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+from larder.settings import MAX_BROADCAST_BYTES
+
+# What a row of a broadcast table takes up besides its values.
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -63,9 +63,7 @@ class KeySet:
 
     def fits_broadcast(self) -> bool:
         """Whether the keys are small enough to be sent to every executor."""
-        default = str(DEFAULT_MAX_BROADCAST_BYTES)
-        limit = self.keys.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, default)
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= MAX_BROADCAST_BYTES.value(self.keys.sparkSession)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANK, _HEAT = "_rank", "_heat"
+from larder.session import cut_lineage
+
+_RANK, _HEAT, _KEY_HASH, _IS_LATEST = "_rank", "_heat", "_key_hash", "_is_latest"
 
 
 def newest_first(order: Sequence[str]) -> list[Column]:
@@ -44,3 +46,20 @@ def mark_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], into
         .withColumn(into, wins & F.col(_HEAT).isNull())
         .drop(_HEAT)
     )
+
+
+def split_superseded(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each key's greatest row by ``order``, and all the other rows.
+
+    For keys that are mostly unique. Their hashes are counted first, and only the rows whose hash
+    is repeated are sorted and compared.
+    """
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
+    repeated = cut_lineage(hashed.groupBy(_KEY_HASH).count().where("count > 1").select(_KEY_HASH))
+    single = hashed.join(repeated, _KEY_HASH, "left_anti").drop(_KEY_HASH)
+    rivals = hashed.join(repeated, _KEY_HASH, "left_semi").drop(_KEY_HASH)
+    marked, is_latest = cut_lineage(mark_latest(rivals, keys, order, _IS_LATEST)), F.col(_IS_LATEST)
+    winners, losers = (marked.where(side).drop(_IS_LATEST) for side in (is_latest, ~is_latest))
+    return single.unionByName(winners), losers

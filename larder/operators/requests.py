@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -24,26 +24,34 @@ BAD_FIELDS = "bad_fields"
 UNEVEN_LISTS = "uneven_lists"
 UNKNOWN_SERVICE = "unknown_service"
 
-_MEMBERS = "_members"
+_MEMBERS, _FIELDS = "_members", "_fields"
 
 
-def _any_null(values: Mapping[str, Column]) -> Column:
-    return reduce(or_, (value.isNull() for value in values.values()), F.lit(False))
+def _any_null(record: Column, names: Sequence[str]) -> Column:
+    return reduce(or_, (record[name].isNull() for name in names))
+
+
+def _record(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 class Payload(ABC):
-    """The form of an endpoint's payload. Each method takes the members of a JSON object."""
+    """The form of an endpoint's payload. The other methods take the struct that ``read`` gives."""
+
+    @abstractmethod
+    def read(self, members: Column) -> Column:
+        """The typed fields of a JSON object. One that is missing or of another type is null."""
 
     @abstractmethod
-    def fault(self, members: Column) -> Column:
+    def fault(self, fields: Column) -> Column:
         """What is wrong with the payload; null if nothing is."""
 
     @abstractmethod
-    def entity_count(self, members: Column) -> Column:
+    def entity_count(self, fields: Column) -> Column:
         """How many entities a faultless payload asks about."""
 
     @abstractmethod
-    def entities(self, members: Column) -> Column:
+    def entities(self, fields: Column) -> Column:
         """These entities, as an array of structs."""
 
 
@@ -54,18 +62,18 @@ class IdList(Payload):
     member: str
     column: str
 
-    def _ids(self, members: Column) -> Column:
-        return strict_json.as_array(members[self.member], STRING)
+    def read(self, members: Column) -> Column:
+        return _record({"ids": strict_json.as_array(members[self.member], STRING)})
 
-    def fault(self, members: Column) -> Column:
-        # Nulls sort first, so the first id is null also if any id is, or if there is none.
-        return F.when(F.get(F.sort_array(self._ids(members)), 0).isNull(), BAD_FIELDS)
+    def fault(self, fields: Column) -> Column:
+        ids = fields["ids"]
+        return F.when(F.get(ids, 0).isNull() | F.exists(ids, F.isnull), BAD_FIELDS)
 
-    def entity_count(self, members: Column) -> Column:
-        return strict_json.array_length(members[self.member])
+    def entity_count(self, fields: Column) -> Column:
+        return F.array_size(fields["ids"])
 
-    def entities(self, members: Column) -> Column:
-        return F.arrays_zip(self._ids(members).alias(self.column))
+    def entities(self, fields: Column) -> Column:
+        return F.arrays_zip(fields["ids"].alias(self.column))
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,18 +82,18 @@ class Record(Payload):
 
     schema: StructType
 
-    def _fields(self, members: Column) -> dict[str, Column]:
-        return {f.name: strict_json.as_scalar(members[f.name], f.dataType) for f in self.schema}
+    def read(self, members: Column) -> Column:
+        typed = {f.name: strict_json.as_scalar(members[f.name], f.dataType) for f in self.schema}
+        return _record(typed)
 
-    def fault(self, members: Column) -> Column:
-        return F.when(_any_null(self._fields(members)), BAD_FIELDS)
+    def fault(self, fields: Column) -> Column:
+        return F.when(_any_null(fields, self.schema.names), BAD_FIELDS)
 
-    def entity_count(self, members: Column) -> Column:
+    def entity_count(self, fields: Column) -> Column:
         return F.lit(1)
 
-    def entities(self, members: Column) -> Column:
-        fields = self._fields(members)
-        return F.array(F.struct(*(value.alias(name) for name, value in fields.items())))
+    def entities(self, fields: Column) -> Column:
+        return F.array(fields)
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,53 +107,57 @@ class ServiceBatch(Payload):
     answered: str | None = None
     schema: StructType | None = None
 
-    def _service(self, members: Column) -> Column:
-        return strict_json.as_scalar(members["feature_service"], STRING)
-
-    def _lengths(self, members: Column) -> Column:
-        lists = F.map_values(strict_json.as_object(members["entities"]))
-        return F.array_distinct(F.transform(lists, strict_json.array_length))
-
-    def _lists(self, members: Column) -> dict[str, Column]:
+    def read(self, members: Column) -> Column:
+        service = strict_json.as_scalar(members["feature_service"], STRING)
         lists = strict_json.as_object(members["entities"])
-        return {f.name: strict_json.as_array(lists[f.name], f.dataType) for f in self.schema or ()}
-
-    def fault(self, members: Column) -> Column:
-        service, lengths = self._service(members), self._lengths(members)
-        return (
+        lengths = F.array_distinct(F.transform(F.map_values(lists), strict_json.array_length))
+        fields = {"service": service, "lengths": lengths}
+        if self.answered:
+            typed = {f.name: strict_json.as_array(lists[f.name], f.dataType) for f in self.schema}
+            fields["lists"] = F.when(service == self.answered, _record(typed))
+        return _record(fields)
+
+    def fault(self, fields: Column) -> Column:
+        service, lengths = fields["service"], fields["lengths"]
+        fault = (
             F.when(service.isNull() | or_default(F.exists(lengths, F.isnull), True), BAD_FIELDS)
             .when(F.size(lengths) != 1, UNEVEN_LISTS)
             .when(~service.isin(list(self.services)), UNKNOWN_SERVICE)
-            .when((service == self.answered) & _any_null(self._lists(members)), BAD_FIELDS)
         )
+        if not self.answered:
+            return fault
+        incomplete = _any_null(fields["lists"], self.schema.names)
+        return fault.when((service == self.answered) & incomplete, BAD_FIELDS)
 
-    def entity_count(self, members: Column) -> Column:
-        return F.get(self._lengths(members), 0)
+    def entity_count(self, fields: Column) -> Column:
+        return F.get(fields["lengths"], 0)
 
-    def entities(self, members: Column) -> Column:
-        lists = self._lists(members)
-        paired = F.arrays_zip(*(values.alias(name) for name, values in lists.items()))
-        return F.when(self._service(members) == self.answered, paired)
+    def entities(self, fields: Column) -> Column:
+        return F.arrays_zip(*(fields["lists"][name].alias(name) for name in self.schema.names))
 
 
-def _with_members(requests: DataFrame) -> DataFrame:
+def _judged(
+    requests: DataFrame,
+    payloads: Mapping[str, Payload],
+    into: str,
+    unpack: Callable[[Payload, Column], Column],
+) -> DataFrame:
+    """Add the ``verdict``, and replace a sound request's payload by what ``unpack`` makes of it."""
     strict_json.let_last_member_win(requests.sparkSession)
-    return requests.withColumn(_MEMBERS, computed_once(strict_json.parse_object(F.col("payload"))))
-
-
-def _verdict(payload: Payload) -> Column:
-    members = F.col(_MEMBERS)
-    return F.when(members.isNull(), BAD_JSON).otherwise(or_default(payload.fault(members), OK))
-
-
-def _judged(requests: DataFrame, verdict: Column, **if_ok: Column) -> DataFrame:
-    is_ok = F.col("verdict") == OK
-    columns = {name: F.when(is_ok, value) for name, value in if_ok.items()}
+    members, is_ok = F.col(_MEMBERS), F.col("verdict") == OK
+    readings, verdicts, contents = {}, [], []
+    for i, (path, payload) in enumerate(payloads.items()):
+        applies, fields = F.col("endpoint") == path, F.col(_FIELDS)[f"form_{i}"]
+        readings[f"form_{i}"] = F.when(applies & members.isNotNull(), payload.read(members))
+        verdict = F.when(fields.isNull(), BAD_JSON).otherwise(or_default(payload.fault(fields), OK))
+        verdicts.append(F.when(applies, verdict))
+        contents.append(F.when(applies & is_ok, unpack(payload, fields)))
     return (
-        _with_members(requests)
-        .withColumn("verdict", verdict)
-        .withColumns({**columns, "payload": F.when(~is_ok, F.col("payload"))})
-        .drop(_MEMBERS)
+        requests.withColumn(_MEMBERS, computed_once(strict_json.parse_object(F.col("payload"))))
+        .withColumn(_FIELDS, computed_once(_record(readings)))
+        .withColumn("verdict", F.coalesce(*verdicts, F.lit(UNKNOWN_ENDPOINT)))
+        .withColumns({into: F.coalesce(*contents), "payload": F.when(~is_ok, F.col("payload"))})
+        .drop(_MEMBERS, _FIELDS)
     )
 
 
@@ -154,11 +166,7 @@ def check_requests(requests: DataFrame, payloads: Mapping[str, Payload]) -> Data
 
     A sound request gives up its ``payload`` for ``num_entities``; a faulty one keeps it.
     """
-    cases = [(F.col("endpoint") == path, payload) for path, payload in payloads.items()]
-    verdicts = [F.when(applies, _verdict(payload)) for applies, payload in cases]
-    counts = [F.when(applies, payload.entity_count(F.col(_MEMBERS))) for applies, payload in cases]
-    verdict = F.coalesce(*verdicts, F.lit(UNKNOWN_ENDPOINT))
-    return _judged(requests, verdict, num_entities=F.coalesce(*counts))
+    return _judged(requests, payloads, "num_entities", lambda form, read: form.entity_count(read))
 
 
 def open_requests(requests: DataFrame, path: str, payload: Payload) -> DataFrame:
@@ -167,7 +175,7 @@ def open_requests(requests: DataFrame, path: str, payload: Payload) -> DataFrame
     A sound request gives up its ``payload`` for its ``entities``; a faulty one keeps it.
     """
     own = requests.where(F.col("endpoint") == path)
-    return _judged(own, _verdict(payload), entities=payload.entities(F.col(_MEMBERS)))
+    return _judged(own, {path: payload}, "entities", lambda form, read: form.entities(read))
 
 
 def faulty_requests(judged: DataFrame) -> DataFrame:

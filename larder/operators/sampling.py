@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from larder.operators.ranks import BELOW, TOTAL, with_ranks
 
-_COPIES, _COPY, _DRAW = "_copies", "_copy", "_draw"
+_COPIES, _COPY, _DRAW, _BUCKET = "_copies", "_copy", "_draw", "_bucket"
+# The rows of the one table that sampling broadcasts.
+_BUCKETS = 2**16
 
 
 def uniform(seed: int, *identity: Column | str) -> Column:
@@ -31,11 +34,10 @@ def exact_sample(rows: DataFrame, count: int, seed: int) -> DataFrame:
     never win, so a row with a billion copies costs no more than one with ``count``.
     """
     columns = rows.columns
-    # A hash skips nulls, so it is also told where they are.
-    identity = [*columns, *map(F.isnull, columns), _COPY]
-    gap = -F.log(uniform(seed, *identity)) / (F.col(_COPIES) - F.col(_COPY) + 1)
+    gap = _exponential(columns, F.col(_COPY), seed) / (F.col(_COPIES) - F.col(_COPY) + 1)
     return (
-        rows.groupBy(*columns)
+        _contenders(rows, count, seed)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias(_COPIES))
         .withColumn(_COPY, F.explode(F.sequence(F.lit(1), F.least(_COPIES, F.lit(count)))))
         .withColumn(_DRAW, F.sum(gap).over(Window.partitionBy(*columns).orderBy(_COPY)))
@@ -45,6 +47,27 @@ def exact_sample(rows: DataFrame, count: int, seed: int) -> DataFrame:
     )
 
 
+def _exponential(columns: Sequence[str], copy: Column, seed: int) -> Column:
+    # A hash skips nulls, so it is also told where they are.
+    return -F.log(uniform(seed, *columns, *map(F.isnull, columns), copy.cast("long")))
+
+
+def _contenders(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """The rows whose best draw can be among the ``count`` smallest, found without shuffling rows.
+
+    A row has no more copies than its hash bucket has rows, which puts a floor under its draws.
+    The chance that fewer than ``count`` draws lie below the threshold is less than 1e-40.
+    """
+    expected_below, row_count = 2 * count + 200, rows.count()
+    if expected_below >= row_count:
+        return rows
+    threshold = -math.log1p(-expected_below / row_count)
+    bucketed = rows.withColumn(_BUCKET, F.pmod(F.hash(*rows.columns), F.lit(_BUCKETS)))
+    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COPIES))
+    floor = _exponential(rows.columns, F.lit(1), seed) / F.col(_COPIES)
+    return bucketed.join(F.broadcast(sizes), _BUCKET).where(floor <= threshold).select(rows.columns)
+
+
 def stratified_split(
     rows: DataFrame,
     label: str,

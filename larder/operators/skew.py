@@ -15,16 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import or_default
 from larder.operators.reshape import computed_once
 from larder.session import shuffle_partitions
+from larder.settings import MIN_SLICE_ROWS
 
 SLICE = "_slice"
 LAST_SLICE = "_last_slice"
 
-# A group smaller than this is never worth cutting.
-MIN_SLICE_ROWS_SETTING = "spark.larder.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 10_000
-
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 # Bounds the sample and the broadcast table of boundaries, whatever the size of the data.
@@ -51,7 +49,6 @@ class HotGroups:
     keys: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
-    slice_rows: int = 0
 
     @classmethod
     def find(
@@ -61,8 +58,7 @@ class HotGroups:
         spark, keys = rows.sparkSession, tuple(keys)
         row_count = rows.count() if row_count is None else row_count
         slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(smallest, math.ceil(row_count / slices))
+        slice_rows = max(MIN_SLICE_ROWS.value(spark), math.ceil(row_count / slices))
         if row_count <= slice_rows:
             return cls(keys)
 
@@ -80,7 +76,7 @@ class HotGroups:
         if fixed.num_rows == 0:
             return cls(keys)
         most_cuts = max(len(group_cuts) for group_cuts in fixed[_CUTS])
-        return cls(keys, spark.createDataFrame(fixed, cuts.schema), most_cuts, slice_rows)
+        return cls(keys, spark.createDataFrame(fixed, cuts.schema), most_cuts)
 
     def __bool__(self) -> bool:
         return self.cuts is not None
@@ -93,26 +89,15 @@ class HotGroups:
         """
         if not self:
             return rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
-        sliced = self._join(rows.withColumn(_POINT, _point(position, spread_ties)), self.cuts)
-        sliced = sliced.withColumns(
-            {SLICE: F.lit(0), LAST_SLICE: F.coalesce(F.array_size(_CUTS), F.lit(0))}
+        place = {_GROUP: _group_hash(self.keys), _POINT: _point(position, spread_ties)}
+        sliced = (
+            rows.withColumns(place)
+            .join(F.broadcast(self.cuts), _GROUP, "left")
+            .withColumns({SLICE: F.lit(0), LAST_SLICE: or_default(F.array_size(_CUTS))})
         )
         # A binary search, unrolled so that it stays within generated code.
         for step in (1 << power for power in reversed(range(self.most_cuts.bit_length()))):
             passed = f"get({_CUTS}, {SLICE} + {step - 1}) <= {_POINT}"
             sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {step}, 0)"))
         # A filter pushed down through these steps would double in size at each. None passes here.
-        return sliced.drop(_CUTS, _POINT).withColumn(SLICE, computed_once(F.col(SLICE)))
-
-    def with_narrowest_slice(self, rows: DataFrame, into: str) -> DataFrame:
-        """Add the least distance between a group's distinct boundaries; null below two of them."""
-        if not self:
-            return rows.withColumn(into, F.lit(None).cast("long"))
-        positions = F.col(f"{_CUTS}.position")
-        widths = F.transform(positions, lambda start, i: F.get(_CUTS, i + 1)["position"] - start)
-        narrowest = F.array_min(F.array_remove(widths, 0)).alias(into)
-        return self._join(rows, self.cuts.select(_GROUP, narrowest))
-
-    def _join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
-        grouped = rows.withColumn(_GROUP, _group_hash(self.keys))
-        return grouped.join(F.broadcast(per_group), _GROUP, "left").drop(_GROUP)
+        return sliced.drop(_GROUP, _CUTS, _POINT).withColumn(SLICE, computed_once(F.col(SLICE)))

@@ -20,7 +20,7 @@ from larder.shop.features import (
     daily_customer_snapshots,
     product_snapshot,
 )
-from larder.shop.tables import CUSTOMERS, HISTORIES, PRODUCTS, TRANSACTIONS
+from larder.shop.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS, read_history
 from larder.shop.views import CUSTOMER_HISTORY, PRODUCT_HISTORY, REGISTRY, SPENDING
 from larder.store import FeatureStore
 
@@ -89,7 +89,7 @@ def new_feature_backfill(
     The features that were already stored keep their values. Of restated rows the last one stays.
     """
     identity = [*CUSTOMER_HISTORY.keys, CUSTOMER_HISTORY.event_time]
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     last_week = replace(PURCHASES, category=None, window=WEEK, recent=None)
     spend = trailing_at_times(TRANSACTIONS.read(spark, data_dir), last_week, history).select(
         *identity, round_half_even(or_default("window_sum"), 4).alias("total_spend_7d")

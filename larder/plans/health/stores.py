@@ -22,7 +22,6 @@ from larder.shop.endpoints import CUSTOMER_ENDPOINT, PRODUCT_ENDPOINT, Endpoint
 from larder.shop.rules import KEY_DIGITS
 from larder.shop.tables import (
     CUSTOMERS,
-    HISTORIES,
     LABELS,
     PRODUCTS,
     PUSHES,
@@ -31,6 +30,7 @@ from larder.shop.tables import (
     goes_offline,
     history_as_pushes,
     read_histories,
+    read_history,
 )
 from larder.shop.views import (
     CATALOG,
@@ -72,7 +72,7 @@ def freshness_report(
 ) -> DataFrame:
     """How old each feature source's newest row is, and whether the store as a whole is healthy."""
     views = SPENDING, CATALOG
-    readers = {view: partial(HISTORIES[view.source].read, spark, data_dir) for view in views}
+    readers = {view: partial(read_history, spark, data_dir, view.source) for view in views}
     return freshness(spark, readers, as_of, max_age)
 
 
@@ -82,7 +82,7 @@ def feature_expiry_gaps(
     """The periods in which an entity's features had expired, which a backfill has to repair."""
     gaps = []
     for source in (CUSTOMER_HISTORY, PRODUCT_HISTORY):
-        history = HISTORIES[source].read(spark, data_dir)
+        history = read_history(spark, data_dir, source)
         found = expiry_gaps(history, REGISTRY.views_of(source), as_of)
         gaps.append(found.withColumnRenamed(source.keys[0], "entity_id"))
     return union_all(gaps).select("feature_view", "entity_id", "gap_start", "gap_end", "still_open")
@@ -90,7 +90,7 @@ def feature_expiry_gaps(
 
 def online_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The share of all customers whom an up-to-date online store can serve a value."""
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     answers = lookup_features(
         CUSTOMERS.read(spark, data_dir),
         REGISTRY.select(SPENDING.refs(PROBE.name)),
@@ -108,7 +108,7 @@ def null_cause_report(
     materialization_lag: timedelta = timedelta(minutes=15),
 ) -> DataFrame:
     """Say of each customer whose lookup is null: new, expired, not materialized or stored null."""
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     last_run = as_of - materialization_lag
     written = history.where(within(CUSTOMER_HISTORY.created_time, None, last_run))
     offline = newest_rows(history, CUSTOMER_HISTORY, as_of)

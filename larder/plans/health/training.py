@@ -19,7 +19,7 @@ from larder.monitoring.training_sets import (
 from larder.operators.joins import union_all
 from larder.plans.training.sets import fraud_service_training_set
 from larder.session import side_by_side
-from larder.shop.tables import HISTORIES, LABELS, read_histories
+from larder.shop.tables import LABELS, read_histories, read_history
 from larder.shop.views import CATALOG, CUSTOMER_HISTORY, PRODUCT_HISTORY, PROFILE, SPENDING
 
 
@@ -36,14 +36,14 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer feature's nulls in a training set: unmatched, expired or stored as null."""
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     return null_counts_by_cause(LABELS.read(spark, data_dir), history, (SPENDING, PROFILE))
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find labels whose features were written only afterwards, and what was known at the time."""
     spine = LABELS.read(spark, data_dir).select("label_id", "customer_id", "event_timestamp")
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     return (
         leakage(spine, history, Feature(SPENDING, "total_spend_30d"))
         .withColumnsRenamed({"joined_value": "joined_spend", "known_value": "known_spend"})
@@ -58,7 +58,7 @@ def ttl_coverage_sweep(
     labels = LABELS.read(spark, data_dir)
 
     def sweep(source: FeatureSource) -> DataFrame:
-        report = coverage_by_ttl(labels, HISTORIES[source].read(spark, data_dir), source, ttl_hours)
+        report = coverage_by_ttl(labels, read_history(spark, data_dir, source), source, ttl_hours)
         return report.select(F.lit(source.entities[0].name).alias("feature_table"), "*")
 
     sources = CUSTOMER_HISTORY, PRODUCT_HISTORY

@@ -23,7 +23,7 @@ from larder.session import cut_lineage, side_by_side
 from larder.shop import AS_OF, SEED
 from larder.shop.tables import CUSTOMERS, LABELS
 from larder.shop.views import CUSTOMER_HISTORY, FRAUD_SERVICE, REGISTRY, RISK, SPENDING
-from larder.sources.versioned import Versions
+from larder.sources.versions import Versions
 from larder.store import FeatureStore
 
 _SEGMENT = "customer_segment"
@@ -60,7 +60,7 @@ def deploy_model(
     folder = store.model_folder(FRAUD_SERVICE.name)
 
     def train() -> None:
-        if retrain or not Versions(folder).current():
+        if retrain or not Versions(folder).finished():
             examples = _labelled_examples(store.spark, data_dir)
             ForestModel.train(examples, INPUTS, "is_fraud", "label_id").save(folder)
 

@@ -15,7 +15,7 @@ from larder.quality.drift import baseline_profile, bin_counts, density_drift, sh
 from larder.schemas import STRING
 from larder.session import cut_lineage
 from larder.shop import DRIFT_BASELINE
-from larder.shop.tables import HISTORIES
+from larder.shop.tables import read_history
 from larder.shop.views import CUSTOMER_HISTORY, PROFILE, SPENDING
 
 NUMERIC_FEATURES = [f.name for f in (*SPENDING.schema, *PROFILE.schema) if f.dataType != STRING]
@@ -29,7 +29,7 @@ def psi_drift(
     current: date = date(2025, 6, 29),
 ) -> DataFrame:
     """Compare one date's spending features with a baseline date's, by PSI over bin densities."""
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     before, now = (history.where(on_date("event_timestamp", day)) for day in (baseline, current))
     report = density_drift(before, now, SPENDING.schema.names)
     return report.withColumn("psi", round_half_even(F.col("psi"), 4))
@@ -39,7 +39,7 @@ def daily_drift_series(
     spark: SparkSession, data_dir: str, *, baseline: date = DRIFT_BASELINE
 ) -> DataFrame:
     """Each numeric customer feature's PSI against a baseline date, day by day, over bin shares."""
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     before = history.where(on_date("event_timestamp", baseline))
     profile = cut_lineage(baseline_profile(before, NUMERIC_FEATURES))
     dated = history.withColumn("event_date", utc_date("event_timestamp"))
@@ -49,7 +49,7 @@ def daily_drift_series(
 
 def weekly_feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric customer feature's exact moments, extremes and quantiles per week."""
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     weekly = history.withColumn("week_start", week_start("event_timestamp"))
     values = feature_values(weekly, NUMERIC_FEATURES, ["week_start"])
     described = exact_distribution(values, ["week_start", "feature_name"], "value")
@@ -58,7 +58,7 @@ def weekly_feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric customer feature's approximate quantiles per day, from small sketches."""
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     dated = history.withColumn("event_date", utc_date("event_timestamp"))
     values = feature_values(dated, NUMERIC_FEATURES, ["event_date"]).dropna(subset="value")
     return approx_distribution(values, ["event_date", "feature_name"], "value", (1, 50, 95, 99))

@@ -25,7 +25,7 @@ from larder.shop.rules import (
     TRANSACTION_FAULTS,
     customer_feature_rules,
 )
-from larder.shop.tables import CUSTOMERS, HISTORIES, TRANSACTIONS
+from larder.shop.tables import CUSTOMERS, TRANSACTIONS, read_history
 from larder.shop.views import CUSTOMER_HISTORY
 
 
@@ -49,7 +49,7 @@ def customer_feature_suite(
     spark: SparkSession, data_dir: str, *, as_of: datetime = CHECKED_AT
 ) -> DataFrame:
     """Check stored customer features for range, consistency, freshness and distribution."""
-    history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir, allow_missing=True)
+    history = read_history(spark, data_dir, CUSTOMER_HISTORY, allow_missing=True)
     return with_verdict(validate(history, customer_feature_rules(as_of))).select(
         "rule_name", "column_name", "unexpected_count", "observed_value", "success", "suite_success"
     )
@@ -64,7 +64,7 @@ def raw_transaction_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every daily customer snapshot, a missing one too, the verdict PASS, WARN or FAIL."""
     verdicts = snapshot_verdicts(
-        HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir),
+        read_history(spark, data_dir, CUSTOMER_HISTORY),
         CUSTOMER_HISTORY.event_time,
         [*GATES[CUSTOMER_HISTORY], *CUSTOMER_WARNINGS],
         CUSTOMER_SMOKE_CHECK,

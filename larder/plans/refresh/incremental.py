@@ -14,7 +14,7 @@ from larder.functions.numbers import or_default, round_half_even
 from larder.functions.times import DAY, HOUR, in_trailing_window, instant, since, utc, within
 from larder.operators.incremental import refresh_changed
 from larder.operators.trailing import summarize
-from larder.quality.validation import first_fault
+from larder.quality.validation import split_faulty
 from larder.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from larder.shop import AS_OF
 from larder.shop.features import PURCHASES, customer_snapshot
@@ -22,7 +22,7 @@ from larder.shop.rules import TRANSACTION_CONSTRAINTS
 from larder.shop.tables import CUSTOMERS, HISTORIES, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY, REGISTRY
 from larder.sources.dated import DatedTable
-from larder.sources.versioned import KeyedTable
+from larder.sources.tables import KeyedTable
 from larder.store import FeatureStore
 
 DAILY_RUNS = (AS_OF - 2 * DAY, AS_OF - DAY, AS_OF)
@@ -94,7 +94,7 @@ def late_buffer_refresh(
     store = FeatureStore(spark, REGISTRY, store_dir)
     table = DatedTable(store.root / "offline" / "hourly_spending", HOURLY_SCHEMA)
     cursor = store.cursor("hourly_spending")
-    if cursor.read() is None:
+    if run_times and cursor.read() is None:
         cursor.advance(run_times[0] - HOUR)
     transactions = TRANSACTIONS.read(spark, data_dir)
     for run_at in run_times:
@@ -152,10 +152,9 @@ def transactions_upsert(
     table = KeyedTable(
         store.root / "transactions", TRANSACTIONS.schema, ["transaction_id"], CORRECTION_ORDER
     )
-    reason = first_fault(TRANSACTION_CONSTRAINTS)
-    deliveries = TRANSACTIONS.read(spark, data_dir).withColumn("reason", reason)
-    store.quarantine("transaction_constraints").replace(deliveries.where("reason IS NOT NULL"))
-    for load in loads_by_arrival(deliveries.where("reason IS NULL"), cutoffs):
+    accepted, rejected = split_faulty(TRANSACTIONS.read(spark, data_dir), TRANSACTION_CONSTRAINTS)
+    store.quarantine("transaction_constraints").replace(rejected)
+    for load in loads_by_arrival(accepted, cutoffs):
         table.merge_small(load)
     return table.read()
 

@@ -26,7 +26,7 @@ from larder.shop.endpoints import (
     Endpoint,
     batch_endpoint,
 )
-from larder.shop.tables import CUSTOMERS, HISTORIES, REQUESTS
+from larder.shop.tables import CUSTOMERS, REQUESTS, read_history
 from larder.shop.views import (
     CATALOG,
     CHURN_SERVICE,
@@ -44,7 +44,7 @@ def catch_up(
 
     def materialize(source: FeatureSource) -> None:
         ttl = longest_ttl(store.registry.views_of(source))
-        history = HISTORIES[source].read(store.spark, data_dir)
+        history = read_history(store.spark, data_dir, source)
         store.materialize(source, None if ttl is None else as_of - ttl, as_of, history)
 
     sources = store.registry.select(features).by_source
@@ -74,7 +74,7 @@ def online_lookup(
     *,
     store_dir: str | None = None,
     as_of: datetime = AS_OF,
-    features: str | Sequence[str] = CHURN_SERVICE.name,
+    features: Sequence[str] = (CHURN_SERVICE.name,),
 ) -> DataFrame:
     """What the online store serves for every known customer, as a batch scorer would fetch it."""
     store = FeatureStore(spark, REGISTRY, store_dir)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from larder.definitions import OnDemandView, Registry
 from larder.functions.times import DAY, WEEK, age_hours, floor_time, micros, utc
 from larder.operators.daily import trailing_on_event_days
-from larder.operators.joins import join_back
 from larder.operators.retrieval import Provenance, point_in_time_features
 from larder.plans.features.snapshots import BACKFILL_DAYS, feature_backfill
 from larder.plans.training.spines import transaction_spine
@@ -217,7 +216,7 @@ def transaction_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = transactions.withColumn("midnight", floor_time("event_timestamp", DAY))
     signals = risk_signals({"transaction_amount": F.col("amount"), **{n: F.col(n) for n in names}})
     return (
-        join_back(dated, snapshots, ["customer_id", "midnight"])
+        dated.join(snapshots, ["customer_id", "midnight"], "left")
         .select("transaction_id", "customer_id", "event_timestamp", "amount", *names)
         .withColumns(signals)
     )

@@ -10,9 +10,10 @@ from pyspark.sql.types import ArrayType
 
 from larder.definitions import FeatureSource
 from larder.operators.joins import union_all
-from larder.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, extend, schema
+from larder.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, conform, extend, schema
 from larder.shop.views import CUSTOMER_HISTORY, PUSHED_HISTORY, REGISTRY, SPENDING
 from larder.sources.files import InputTable
+from larder.store import FeatureStore
 
 TRANSACTIONS = InputTable(
     "raw_transactions",
@@ -89,11 +90,24 @@ HISTORIES = {
 }
 
 
+def read_history(
+    spark: SparkSession, data_dir: str, source: FeatureSource, *, allow_missing: bool = False
+) -> DataFrame:
+    """A source's feature history: the delivered table, unless ``data_dir`` is a store with one.
+
+    Jobs that share one folder for their data and their store thus build on each other.
+    """
+    stored = FeatureStore(spark, REGISTRY, data_dir).offline(source)
+    if stored.exists():
+        return conform(stored.read(), stored.schema, source.name)
+    return HISTORIES[source].read(spark, data_dir, allow_missing=allow_missing)
+
+
 def read_histories(
     spark: SparkSession, data_dir: str, sources: Iterable[FeatureSource]
 ) -> dict[FeatureSource, DataFrame]:
-    """The feature history of each source, as it lies in ``data_dir``."""
-    return {source: HISTORIES[source].read(spark, data_dir) for source in sources}
+    """The feature history of each source."""
+    return {source: read_history(spark, data_dir, source) for source in sources}
 
 
 def goes_offline() -> Column:
@@ -103,6 +117,6 @@ def goes_offline() -> Column:
 
 def history_as_pushes(spark: SparkSession, data_dir: str, *pushes: DataFrame) -> DataFrame:
     """The batch rows of the spending features, which have no ``push_id``, and any ``pushes``."""
-    batch = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+    batch = read_history(spark, data_dir, CUSTOMER_HISTORY)
     rows = union_all([batch.withColumn("push_id", F.lit(None).cast(LONG)), *pushes])
     return rows.select(PUSHED_HISTORY.schema_with([SPENDING]).names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -15,6 +15,7 @@ from larder.operators.joins import filter_by
 from larder.operators.latest import latest_per_key
 from larder.schemas import DATE, conform, empty_table, extend
 from larder.sources.folders import Folder
+from larder.sources.versions import VERSION, Versions
 
 # What Spark calls the partition of the rows without a date.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -22,11 +23,15 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_NAMED_RANGE = 366 * DAY
 
 
+def _dates(first: date, last: date) -> list[date]:
+    return [first + i * DAY for i in range((last - first).days + 1)]
+
+
 @dataclass(frozen=True, eq=False)
 class DatedTable:
-    """Rows in one folder per UTC date of their ``time`` column, which any Parquet reader can use.
+    """Rows in one folder per UTC date of their ``time`` column.
 
-    Every write touches only the dates it is about. One job at a time may write to a table.
+    A write touches only the dates that it is about, and takes effect on all of them at once.
     """
 
     folder: Folder
@@ -34,16 +39,25 @@ class DatedTable:
     time: str = "event_timestamp"
     date_column: str = "snapshot_date"
 
+    @property
+    def versions(self) -> Versions:
+        """The writes to this table."""
+        return Versions(self.folder)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self.versions.finished())
+
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows whose time is in a range that includes both ends, with their date.
 
-        Only the dates in the range are scanned.
+        Only the dates in the range are scanned. Later writes do not disturb the result.
         """
         first, last = (None if time is None else as_utc(time).date() for time in (start, end))
         if first and last and last - first <= _LONGEST_NAMED_RANGE:
-            rows = self._on(first + i * DAY for i in range((last - first).days + 1))
+            rows = self._on(_dates(first, last))
         else:
-            rows = self._scan([self.folder] if self.folder.exists() else [])
+            rows = self._scan("*")
             rows = rows.where(F.col(self.date_column) >= utc_date(start)) if start else rows
             rows = rows.where(F.col(self.date_column) <= utc_date(end)) if end else rows
         return rows.where(within(self.time, start, end))
@@ -52,26 +66,18 @@ class DatedTable:
         """Replace the rows stamped ``at``. Other snapshots stay, those of the same date too."""
         day = as_utc(at).date()
         if not self._partition(day).exists() or self.read(at, at).isEmpty():
-            self._write(rows, "append", one_date=True)
+            self._write(rows, replaces=False, days=[day])
             return
         others = self._on([day]).where(F.col(self.time) != instant(at))
         self.replace_range(self._conformed(rows).union(self._conformed(others)), day, day)
 
     def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
         """Make ``rows`` all there is from ``first`` to ``last``; dates without any end up empty."""
-        days = [first + i * DAY for i in range((last - first).days + 1)]
-        files = f"{self._pattern(days)}/*.parquet"
-        before = set(self.folder.find(files))
-        self._write(rows, "overwrite", one_date=first == last)
-        # Each write gives its files new names, so a surviving file marks a date without new rows.
-        survivors = before.intersection(self.folder.find(files)) if before else ()
-        for name in {path.split("/")[0] for path in survivors}:
-            nothing = empty_table(self.folder.spark, self.schema)
-            nothing.write.mode("overwrite").parquet((self.folder / name).path)
+        self._write(rows, replaces=True, days=_dates(first, last))
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace each date that ``rows`` has rows for."""
-        self._write(rows, "overwrite")
+        self._write(rows, replaces=True)
 
     def upsert(self, rows: DataFrame, identity: Sequence[str], order: Sequence[str]) -> None:
         """Keep the greatest row by ``order`` per ``identity``, which must include the time."""
@@ -81,31 +87,29 @@ class DatedTable:
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """Append one row for each ``identity`` not stored yet. Equal ones must share their time.
 
-        The table is its own record of what it has seen. Redeliveries and the replay of a write
-        that stopped halfway add nothing, however long after they come.
+        The table is its own record of what it has seen, so redeliveries and replays add nothing,
+        however long after they come.
         """
         spans = self._spans_of(rows)
         times = [time for span in spans.values() for time in span if time is not None]
         start, end = from_micros(min(times, default=0)), from_micros(max(times, default=0))
         stored = self._on(spans).where(within(self.time, start, end) | F.isnull(self.time))
         distinct = self._conformed(rows).dropDuplicates(list(identity))
-        self._write(filter_by(distinct, stored.select(*identity), "left_anti"), "append")
+        self._write(filter_by(distinct, stored.select(*identity), "left_anti"), replaces=False)
 
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
 
-    def _pattern(self, days: Iterable[date | None]) -> str:
-        return self.date_column + "={" + ",".join(str(day or _UNDATED) for day in days) + "}"
-
-    def _on(self, days: Iterable[date | None]) -> DataFrame:
-        return self._scan([self.folder / name for name in self.folder.find(self._pattern(days))])
+    def _on(self, days: Collection[date | None]) -> DataFrame:
+        return self._scan("{" + ",".join(str(day or _UNDATED) for day in days) + "}")
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+    def _scan(self, date_glob: str) -> DataFrame:
         spark, declared = self.folder.spark, extend(self.schema, **{self.date_column: DATE})
+        folders = self.versions.current(f"{self.date_column}={date_glob}")
         if not folders:
             return empty_table(spark, declared)
         reader = spark.read.schema(declared).option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders))
+        return reader.parquet(*(folder.path for folder in folders)).drop(VERSION)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, self.folder.path, keep_nan=True)
@@ -115,16 +119,20 @@ class DatedTable:
 
         The calendar bounds this, and as literals it prunes the scan of the stored rows.
         """
-        if not self.folder.exists():
+        if not self.exists():
             return {}
         time = epoch_micros(self.time)
         per_date = rows.groupBy(utc_date(self.time)).agg(F.min(time), F.max(time))
         return {day: (first, last) for day, first, last in per_date.collect()}
 
-    def _write(self, rows: DataFrame, mode: str, *, one_date: bool = False) -> None:
+    def _write(self, rows: DataFrame, *, replaces: bool, days: Collection[date] = ()) -> None:
+        """Write a version of the dates that ``rows`` has, and of ``days`` even if it has none."""
         dated = self._conformed(rows).withColumn(self.date_column, utc_date(self.time))
-        if not one_date:
+        if len(days) != 1:
             # Few files for a small date, while a large one is still spread over many tasks.
             dated = dated.hint("rebalance", self.date_column)
-        writer = dated.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.date_column).parquet(self.folder.path)
+        with self.versions.new(replaces=replaces) as version:
+            writer = dated.withColumn(VERSION, F.lit(version.name)).write.mode("append")
+            writer.partitionBy(self.date_column, VERSION).parquet(self.folder.path)
+            for day in days:
+                version.within(self._partition(day)).make()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from larder.schemas import TIMESTAMP, conform, schema
+from larder.settings import MAX_BATCH_BYTES
 from larder.sources.folders import Folder
 
 
@@ -43,21 +44,13 @@ class InputTable:
         wanted = present if allow_missing else self.schema
         return conform(rows, wanted, self.name, keep_nan=keep_nan)
 
-    def stream(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        *,
-        keep_nan: bool = False,
-        files_per_batch: int | None = None,
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, *, keep_nan: bool = False) -> DataFrame:
         """The same rows as a stream, which also picks up files that arrive later."""
         location = Folder(spark, self.path(data_dir))
         single_file = location.is_file()
         has_data = single_file or location.find("[^_.]*")
         reader = spark.readStream.schema(self._found(spark, data_dir) if has_data else self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.value(spark))
         # A stream reads a folder or a pattern, so a lone file is named by a pattern.
         path = f"{location.path[:-1]}[{location.path[-1]}]" if single_file else location.path
         return conform(reader.parquet(path), self.schema, self.name, keep_nan=keep_nan)

@@ -17,10 +17,6 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _located(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def exists(self) -> bool:
         """Whether anything is at this path."""
         files, path = self._located()
@@ -34,9 +30,19 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The paths below this one that match a glob pattern, relative to it and sorted."""
         files, path = (self / pattern)._located()
+        statuses = files.globStatus(path)
+        if not statuses:
+            return []
+        # As one string, the paths come from the JVM in one call instead of several each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        found = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in files.globStatus(path) or ())
-        return sorted("/".join(match.split("/")[-depth:]) for match in found)
+        return sorted("/".join(match.split("/")[-depth:]) for match in found.split("\n"))
+
+    def make(self) -> None:
+        """Create a folder at this path, unless there is one."""
+        files, path = self._located()
+        files.mkdirs(path)
 
     def touch(self) -> None:
         """Create an empty file at this path, unless there is one."""
@@ -47,3 +53,10 @@ class Folder:
         """Delete this folder. Only for one that the running job made itself."""
         files, path = self._located()
         files.delete(path, True)
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    def _located(self):
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

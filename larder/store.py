@@ -15,9 +15,11 @@ from larder.operators.joins import all_present
 from larder.operators.retrieval import lookup_features, point_in_time_features
 from larder.schemas import TIMESTAMP, conform, extend
 from larder.session import new_work_folder
+from larder.sources.cursor import Cursor
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
-from larder.sources.versioned import Cursor, KeyedTable, VersionedTable
+from larder.sources.tables import KeyedTable, VersionedTable
+from larder.sources.versions import FINISHED, Versions
 
 MATERIALIZED_AT = "materialized_at"
 
@@ -69,6 +71,12 @@ class FeatureStore:
         """Where the versions of a trained model are kept."""
         return self.root / "models" / name
 
+    def superseded(self) -> list[str]:
+        """The folders of all replaced and abandoned writes, for a retention job to delete."""
+        marks = [mark for depth in (1, 2, 3) for mark in self.root.find("*/" * depth + FINISHED)]
+        tables = (Versions(self.root / mark.removesuffix(FINISHED)) for mark in marks)
+        return sorted(path for table in tables for path in table.superseded())
+
     def materialize(
         self,
         source: FeatureSource,
@@ -79,13 +87,11 @@ class FeatureStore:
         """Merge each entity's newest row in ``[start, end]`` into the online table.
 
         An older row never replaces a newer one, and entities without a row in the range keep
-        theirs. ``history`` defaults to the store's own.
+        theirs. A row with the stored one's times does replace it, so that a snapshot that was
+        computed again gets served. ``history`` defaults to the store's own.
         """
-        if not self._online_views(source):
-            return
         history = self.offline(source).read(start, end) if history is None else history
-        rows = self._served_rows(source, history, end)
-        self.online(source).merge(rows.where(within(source.event_time, start, end)))
+        self._merge_range(source, history, start, end, replace_ties=True)
 
     def materialize_incremental(
         self, source: FeatureSource, end: datetime, history: DataFrame | None = None
@@ -97,7 +103,7 @@ class FeatureStore:
             return
         history = self.offline(source).read(start, end) if history is None else history
         written = or_default(within(source.created_time, None, end), True)
-        self.materialize(source, start, end, history.where(written))
+        self._merge_range(source, history.where(written), start, end, replace_ties=False)
         cursor.advance(end)
 
     def push(self, source: FeatureSource, rows: DataFrame, keep: Column | None = None) -> None:
@@ -128,6 +134,20 @@ class FeatureStore:
     def _online_views(self, source: FeatureSource) -> list[FeatureView]:
         return [view for view in self.registry.views_of(source) if view.online]
 
+    def _merge_range(
+        self,
+        source: FeatureSource,
+        history: DataFrame,
+        start: datetime | None,
+        end: datetime | None,
+        *,
+        replace_ties: bool,
+    ) -> None:
+        if self._online_views(source):
+            rows = self._served_rows(source, history, end)
+            in_range = rows.where(within(source.event_time, start, end))
+            self.online(source).merge(in_range, replace_ties=replace_ties)
+
     def _served_rows(
         self, source: FeatureSource, rows: DataFrame, at: datetime | None
     ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions.numbers import round_doubles
 from larder.functions.times import in_trailing_window, period_number, within
-from larder.operators.joins import union_all
+from larder.operators.joins import KeySet
 from larder.operators.trailing import Activity, summarize
 from larder.schemas import STRING, TIMESTAMP, schema
 from larder.shop import AS_OF
@@ -25,7 +25,7 @@ from larder.shop.features import PURCHASES, spending_features
 from larder.shop.tables import TRANSACTIONS
 from larder.shop.views import REGISTRY, SPENDING
 from larder.sources.folders import Folder
-from larder.sources.versioned import Versions
+from larder.sources.tables import VersionedTable
 from larder.store import FeatureStore
 from larder.streaming.sinks import ResultTable, drain, each_batch
 
@@ -43,36 +43,34 @@ def trailing_stream(
     that have left their entity's window.
     """
     usable = activity.usable(events).select(*activity.grain, activity.time, activity.value)
-    versions, reader = Versions(folder / "events"), folder.spark.read.schema(usable.schema)
+    remembered = VersionedTable(folder / "events", usable.schema)
+    spans = {
+        span: in_trailing_window(activity.time, _END, length)
+        for span, length in activity.spans.items()
+    }
 
-    def remembered() -> list[DataFrame]:
-        return [reader.parquet(version.path) for version in versions.current()]
+    def newest_windows(rows: DataFrame) -> DataFrame:
+        return summarize(_in_newest_window(rows, activity), activity, **spans)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if versions.accepts_changes():
-            versions.commit(batch.write.parquet, whole=False, label=label)
+        if remembered.is_due_for_rewrite():
+            still_needed = _in_newest_window(remembered.read().unionByName(batch), activity)
+            remembered.replace(still_needed, batch_id)
         else:
-            kept = _in_newest_window(union_all([*remembered(), batch]), activity).drop(_END)
-            versions.commit(kept.write.parquet, label=label)
-        windows = _in_newest_window(union_all(remembered()), activity, entities_of=batch)
-        spans = {
-            span: in_trailing_window(activity.time, _END, length)
-            for span, length in activity.spans.items()
-        }
-        emit(summarize(windows, activity, **spans), batch_id)
+            remembered.append(batch, batch_id)
+        if batch_id == 0:
+            windows = newest_windows(remembered.read())
+        else:
+            windows = KeySet.of(batch, activity.keys).aggregate(remembered.read(), newest_windows)
+        emit(windows, batch_id)
 
     return each_batch(usable, folder, handle)
 
 
-def _in_newest_window(
-    events: DataFrame, activity: Activity, entities_of: DataFrame | None = None
-) -> DataFrame:
+def _in_newest_window(events: DataFrame, activity: Activity) -> DataFrame:
     """The events in the window that ends at their entity's newest one."""
     keys = list(activity.keys)
     ends = events.groupBy(*keys).agg(F.max(activity.time).alias(_END))
-    if entities_of is not None:
-        ends = ends.join(entities_of.select(*keys).distinct(), keys, "left_semi")
     # A window overlaps two periods of its own length. With the period in the join's key, the join
     # shares its shuffle with neither aggregation, which leaves Spark free to split a hot key.
     last_period = period_number(_END, activity.window)

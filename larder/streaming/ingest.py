@@ -10,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.functions.numbers import or_default, round_half_even
 from larder.functions.times import HOUR, not_expired, utc_date
+from larder.schemas import DATE, extend
 from larder.session import side_by_side
 from larder.shop.tables import TRANSACTIONS
 from larder.shop.views import REGISTRY
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
+from larder.sources.tables import VersionedTable
 from larder.store import FeatureStore
-from larder.streaming.sinks import BatchLog, checkpointed, drain, each_batch
+from larder.streaming.sinks import checkpointed, drain, each_batch
 
 
 def ingest_by_date(events: DataFrame, time: str, folder: Folder) -> DataStreamWriter:
@@ -37,7 +39,8 @@ def stream_transaction_ingest(
     arrivals = TRANSACTIONS.stream(spark, data_dir, keep_nan=True)
     drain(ingest_by_date(arrivals, "event_timestamp", folder))
 
-    stored = DatedTable(folder / "table", TRANSACTIONS.schema, date_column="event_date").read()
+    reader = spark.read.schema(extend(TRANSACTIONS.schema, event_date=DATE))
+    stored = reader.parquet((folder / "table").path)
     amounts = F.sum(F.nanvl("amount", F.lit(None)))
     return stored.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -48,7 +51,11 @@ def stream_transaction_ingest(
 
 
 def split_by_lateness(
-    transactions: DataFrame, on_time: DatedTable, late: BatchLog, folder: Folder, limit: timedelta
+    transactions: DataFrame,
+    on_time: DatedTable,
+    late: VersionedTable,
+    folder: Folder,
+    limit: timedelta,
 ) -> DataStreamWriter:
     """Store each on-time transaction once, however often it comes, and log all other rows.
 
@@ -76,6 +83,6 @@ def stream_late_transactions(
     transactions = TRANSACTIONS.stream(spark, data_dir)
     content = transactions.drop("created_timestamp").schema
     on_time = DatedTable(folder / "on_time", content, date_column="event_date")
-    late = BatchLog(folder / "late", TRANSACTIONS.schema)
+    late = VersionedTable(folder / "late", TRANSACTIONS.schema)
     drain(split_by_lateness(transactions, on_time, late, folder, limit))
     return on_time.read().drop("event_date")

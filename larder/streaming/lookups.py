@@ -14,11 +14,12 @@ from larder.definitions import longest_ttl
 from larder.functions.times import period_number
 from larder.operators.extent import TimeExtent
 from larder.operators.joins import all_present, join_back, union_all
+from larder.operators.latest import latest_per_key
 from larder.operators.requests import entity_rows, open_requests
 from larder.operators.retrieval import point_in_time_features
 from larder.plans.models.fraud import deploy_model, score_customers
 from larder.plans.serving.lookups import catch_up
-from larder.schemas import DOUBLE, LONG, STRING, schema
+from larder.schemas import DOUBLE, LONG, STRING, extend, schema
 from larder.session import side_by_side
 from larder.shop import AS_OF
 from larder.shop.endpoints import FRAUD_ENDPOINT
@@ -26,8 +27,9 @@ from larder.shop.tables import PUSHES, REQUESTS, TRANSACTIONS
 from larder.shop.views import PUSH_REGISTRY, REGISTRY, RISK
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
+from larder.sources.tables import VersionedTable
 from larder.store import FeatureStore
-from larder.streaming.sinks import BatchLog, drain, each_batch
+from larder.streaming.sinks import BATCH_ID, drain, each_batch
 
 FRESH_ANSWER = StructType(
     [
@@ -39,13 +41,13 @@ FRESH_ANSWER = StructType(
 
 def enrich_stream(
     rows: DataFrame, folder: Folder, enrich: Callable[[DataFrame], DataFrame]
-) -> tuple[DataStreamWriter, BatchLog]:
+) -> tuple[DataStreamWriter, VersionedTable]:
     """A writer that logs ``enrich`` of every batch, and that log.
 
     A stream-static join would fix the static side's files when the stream starts. Calling
     ``enrich`` per batch lets it see each refresh of the tables that it reads.
     """
-    log = BatchLog(folder / "output", enrich(rows).schema)
+    log = VersionedTable(folder / "output", enrich(rows).schema)
     return each_batch(rows, folder, lambda batch, number: log.append(enrich(batch), number)), log
 
 
@@ -153,9 +155,13 @@ def stream_fresh_lookup(
     """Answer streamed fraud requests from streamed pushes, each as of its own time."""
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
     folder = store.stream_folder("fresh_lookup")
-    answers = BatchLog(folder / "answers", FRESH_ANSWER)
+    answers = VersionedTable(folder / "answers", extend(FRESH_ANSWER, **{BATCH_ID: LONG}))
+
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        answers.append(rows.withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
+
     received = REQUESTS.stream(spark, data_dir)
     requests = entity_rows(open_requests(received, FRAUD_ENDPOINT.path, FRAUD_ENDPOINT.payload))
     pushes = PUSHES.stream(spark, data_dir)
-    drain(answer_from_pushes(requests, pushes, store, RISK.refs(), folder, answers.append))
-    return answers.read_latest(["request_id"])
+    drain(answer_from_pushes(requests, pushes, store, RISK.refs(), folder, emit))
+    return latest_per_key(answers.read(), ["request_id"], [BATCH_ID]).drop(BATCH_ID)

@@ -21,7 +21,7 @@ from larder.quality.drift import baseline_profile, bin_counts, share_drift
 from larder.quality.validation import breaks_any
 from larder.shop import DRIFT_BASELINE
 from larder.shop.rules import TRANSACTION_FAULTS
-from larder.shop.tables import HISTORIES, PUSHES, SERVER_LOG, TRANSACTIONS
+from larder.shop.tables import PUSHES, SERVER_LOG, TRANSACTIONS, read_history
 from larder.shop.views import CUSTOMER_HISTORY, REGISTRY
 from larder.sources.folders import Folder
 from larder.store import FeatureStore
@@ -96,7 +96,7 @@ def stream_drift_monitor(
     # The stream's counts belong to these bins, so a restart must not take the baseline anew.
     stored = store.report(f"drift_baseline_{baseline}")
     if not stored.exists():
-        history = HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir)
+        history = read_history(spark, data_dir, CUSTOMER_HISTORY)
         snapshot = history.where(on_date("event_timestamp", baseline))
         stored.replace(baseline_profile(snapshot, WATCHED_FEATURES))
     profile = stored.read()

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from larder.operators.latest import latest_per_key
-from larder.schemas import LONG, empty_table, extend
+from larder.schemas import LONG, extend
 from larder.sources.folders import Folder
-from larder.sources.versioned import KeyedTable
+from larder.sources.tables import KeyedTable
 
 BATCH_ID = "batch_id"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch saves its changes instead of a snapshot of the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows for a metric takes a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def checkpointed(stream: DataFrame, folder: Folder) -> DataStreamWriter:
@@ -41,45 +46,18 @@ def drain(writer: DataStreamWriter) -> None:
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started within keep their state in RocksDB, unless the session has a choice.
+    """Have streams started within keep their state in RocksDB. The session's own choices stay.
 
     Spark's default store holds all state on the executors' heap.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
-@dataclass(frozen=True, eq=False)
-class BatchLog:
-    """Rows appended in one folder per batch, so that a replay replaces its first attempt."""
-
-    folder: Folder
-    schema: StructType
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        path = (self.folder / f"{BATCH_ID}={batch_id}").path
-        rows.select(self.schema.names).write.mode("overwrite").parquet(path)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._stored().drop(BATCH_ID)
-
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that had one."""
-        return latest_per_key(self._stored(), keys, [BATCH_ID]).drop(BATCH_ID)
-
-    def _stored(self) -> DataFrame:
-        spark, schema = self.folder.spark, extend(self.schema, **{BATCH_ID: LONG})
-        if not self.folder.exists():
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(self.folder.path)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 class ResultTable:

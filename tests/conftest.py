@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from larder.operators.skew import MIN_SLICE_ROWS_SETTING
 from larder.session import build_session
+from larder.settings import MAX_FRAME_ROWS, MIN_SLICE_ROWS
 from larder.shop import tables
 from tests.support import ALL_TABLES, deliver, sample_rows
 
@@ -64,8 +64,9 @@ def settings(spark):
 
 @pytest.fixture(params=["whole", "sliced"])
 def any_slicing(request, settings):
-    """Runs a test as it is, and again with even tiny groups cut into slices."""
-    with settings({MIN_SLICE_ROWS_SETTING: "1"} if request.param == "sliced" else {}):
+    """Runs a test as it is, and again with even tiny groups cut into slices or blocks."""
+    as_if_hot = {MIN_SLICE_ROWS.key: "1", MAX_FRAME_ROWS.key: "1"}
+    with settings(as_if_hot if request.param == "sliced" else {}):
         yield
 
 

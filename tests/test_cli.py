@@ -1,8 +1,10 @@
 """The command line."""
 
+from typing import get_type_hints
+
 import pytest
 
-from larder.cli import main
+from larder.cli import OPTION_FORMS, find_jobs, main
 from tests.support import at, data_dir, tuples
 
 
@@ -30,3 +32,36 @@ def test_help_lists_the_jobs_and_a_writing_job_needs_a_store(capsys):
     with pytest.raises(SystemExit):
         main(["staged_feature_run", "--data-dir", "anywhere"])
     assert "--store-dir" in capsys.readouterr().err
+
+
+def test_time_ranges_reach_the_job(spark, tmp_path):
+    folders = [f"--data-dir={data_dir('sf0.001')}", f"--store-dir={tmp_path}"]
+    options = ["--ranges", "2025-06-03/2025-06-04", f"--output={tmp_path / 'result'}"]
+    assert main(["materialize_online", *folders, *options]) == 0
+    times = tuples(spark.read.parquet(str(tmp_path / "result")), "event_timestamp")
+    assert at("2025-06-03") <= times[0][0] <= times[-1][0] <= at("2025-06-04")
+
+
+def test_a_duration_reaches_the_job(spark):
+    options = ["--as-of", "2025-08-01", "--max-age", "40d"]
+    assert main(["freshness_report", "--data-dir", data_dir("sf0.001"), *options]) == 0
+
+
+@pytest.mark.parametrize(
+    "job, option, message",
+    [
+        ("late_buffer_refresh", "--buffer=soon", "invalid duration"),
+        ("materialize_online", "--ranges=2025-06-04/2025-06-03", "invalid time_range"),
+        ("training_set", "--features=nowhere:price", "unknown view"),
+    ],
+)
+def test_a_bad_option_is_explained(spark, capsys, tmp_path, job, option, message):
+    with pytest.raises(SystemExit, match="2"):
+        main([job, f"--data-dir={data_dir('sf0.001')}", f"--store-dir={tmp_path}", option])
+    assert message in capsys.readouterr().err
+
+
+def test_only_options_that_are_code_cannot_be_given():
+    hints = (get_type_hints(job).items() for job in find_jobs().values())
+    formless = {name for job in hints for name, kind in job if kind not in OPTION_FORMS}
+    assert formless == {"spark", "store_dir", "return", "rules", "view"}

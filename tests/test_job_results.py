@@ -3,7 +3,7 @@
 import pytest
 
 from larder.cli import find_jobs
-from larder.operators.skew import MIN_SLICE_ROWS_SETTING
+from larder.settings import MAX_FRAME_ROWS, MIN_SLICE_ROWS
 from tests.support import STATEMENTS, assert_matches_sql, plan_of
 
 JOBS = find_jobs()
@@ -11,7 +11,7 @@ JOBS = find_jobs()
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_on_rough_data_with_hot_keys_sliced(spark, settings, rough_dir, name):
-    with settings({MIN_SLICE_ROWS_SETTING: "5"}):
+    with settings({MIN_SLICE_ROWS.key: "5", MAX_FRAME_ROWS.key: "5"}):
         result = JOBS[name](spark, rough_dir)
         assert_matches_sql(result, name, rough_dir)
     plan = plan_of(result)

@@ -3,8 +3,8 @@
 import pytest
 
 from larder.functions.times import DAY, HOUR
-from larder.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from larder.plans.features.snapshots import customer_features, feature_backfill
+from larder.plans.health.stores import freshness_report
 from larder.plans.refresh.gated import (
     gated_feature_refresh,
     last_good_materialize,
@@ -16,11 +16,13 @@ from larder.plans.refresh.incremental import (
     transactions_upsert,
 )
 from larder.plans.refresh.staged import STAGES, staged_feature_run
-from larder.plans.training.sets import backfilled_training_set
+from larder.plans.serving.lookups import online_lookup
+from larder.plans.training.sets import backfilled_training_set, training_set
+from larder.settings import MAX_BROADCAST_BYTES
 from larder.shop import AS_OF
 from larder.shop.tables import CUSTOMERS, HISTORIES, LABELS, PRODUCTS, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY, PRODUCT_HISTORY, REGISTRY
-from larder.sources.versioned import Cursor
+from larder.sources.cursor import Cursor
 from larder.store import FeatureStore
 from tests.support import assert_matches_sql, data_dir, deliver, tuples
 
@@ -89,7 +91,7 @@ def test_a_run_stopped_before_its_checkpoint_is_repeated_cleanly(
         raise InterruptedError
 
     runs = [AS_OF - 2 * DAY, AS_OF - DAY, AS_OF, AS_OF + DAY]
-    with settings({MAX_BROADCAST_BYTES_SETTING: broadcast_limit}):
+    with settings({MAX_BROADCAST_BYTES.key: broadcast_limit}):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(Cursor, "advance", stop)
             run(incremental_feature_refresh, store, shop, run_times=runs)
@@ -156,3 +158,17 @@ def test_failed_dates_are_recorded_with_their_rules(store, tmp_path):
     assert tuples(served, "entity_id", "probe_value", "rolled_back") == [("P1", 1, True)]
     failures = store.report("failed_product_feature_history").read()
     assert tuples(failures, "snapshot_date", "column_name") == [(AS_OF.date(), "price")]
+
+
+def test_jobs_that_share_a_folder_build_on_the_published_history(spark, shop):
+    store = FeatureStore(spark, REGISTRY, shop)
+    run(gated_feature_refresh, store, shop)
+    assert store.superseded() == []
+    deliver(shop, TRANSACTIONS, [purchase(3, "C00002", 1.0, AS_OF)])
+    run(gated_feature_refresh, store, shop)
+
+    fresh = tuples(freshness_report(spark, str(shop), as_of=AS_OF), "row_count", "view_status")
+    assert fresh == [(1, "FRESH"), (2, "FRESH")]
+    assert tuples(run(online_lookup, store, shop), "total_spend_30d") == [(10,), (21,)]
+    assert tuples(run(training_set, store, shop), "total_spend_30d") == [(None,), (21,), (21,)]
+    assert sum("/offline/" in path for path in store.superseded()) == 2

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from larder.operators.as_of import History, as_of_join
 from larder.operators.joins import join_back
 from larder.operators.latest import latest_per_key
-from larder.operators.skew import MIN_SLICE_ROWS_SETTING, SLICE, HotGroups
+from larder.operators.skew import SLICE, HotGroups
 from larder.plans.features.aggregates import product_window_features
 from larder.plans.quality.suites import customer_feature_suite
 from larder.plans.training.sets import fraud_service_training_set
+from larder.settings import MIN_SLICE_ROWS
 from tests.support import data_dir, plan_of
 
 ROWS = 90_000
@@ -26,7 +27,7 @@ def skewed(spark):
 )
 def test_no_slice_holds_much_of_a_hot_key(spark, settings, key, position):
     rows, position = skewed(spark).withColumn("key", F.expr(key)), F.expr(position)
-    with settings({MIN_SLICE_ROWS_SETTING: "100"}):
+    with settings({MIN_SLICE_ROWS.key: "100"}):
         hot = HotGroups.find(rows, ["key"], position)
     sizes = hot.slice(rows, position, spread_ties=True).groupBy("key", SLICE).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
@@ -38,7 +39,7 @@ def test_a_key_cut_into_thousands_of_slices_is_joined_right(spark, settings):
     ticks = spark.range(40_000).select(F.lit("hot").alias("key"), "id")
     spine = ticks.withColumn("event_timestamp", F.timestamp_seconds("id"))
     history = History(spine.where("id % 1000 = 0"), ["key"], "match", ["event_timestamp"])
-    with settings({MIN_SLICE_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "5000"}):
+    with settings({MIN_SLICE_ROWS.key: "1", "spark.sql.shuffle.partitions": "5000"}):
         joined = as_of_join(spine, history)
         assert joined.where("match.id = id - id % 1000").count() == 40_000
 

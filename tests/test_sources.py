@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from larder.errors import SchemaError
 from larder.functions.times import DAY, HOUR
-from larder.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from larder.plans.refresh.materialization import materialize_from_database
 from larder.schemas import LONG, STRING, TIMESTAMP, schema
 from larder.session import shared_folder
+from larder.settings import MAX_BROADCAST_BYTES
 from larder.shop import AS_OF
 from larder.shop.tables import CUSTOMERS, HISTORIES
 from larder.shop.views import PRODUCT_HISTORY
-from larder.sources import jdbc
+from larder.sources import jdbc, tables
+from larder.sources.cursor import Cursor
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
-from larder.sources.versioned import MAX_PENDING_CHANGES, Cursor, KeyedTable, VersionedTable
+from larder.sources.tables import MAX_PENDING_CHANGES, KeyedTable, VersionedTable
 from tests.support import at, deliver, plan_of, sample_rows, table, tuples
 
 ROW = schema(key=STRING, event_timestamp=TIMESTAMP, value=LONG)
@@ -68,11 +69,11 @@ def test_reading_a_range_skips_the_other_dates(spark, folder):
 def test_an_upsert_leaves_the_files_of_other_dates_alone(spark, folder):
     dated = DatedTable(folder, ROW)
     dated.replace_dates(table(spark, ROW, [("a", MONDAY, 1), ("b", MONDAY, 5), ("a", TUESDAY, 1)]))
-    untouched = folder.find("snapshot_date=2024-01-02/*.parquet")
+    untouched = folder.find("snapshot_date=2024-01-02/*/*.parquet")
     late = table(spark, ROW, [("a", MONDAY, 2), ("b", MONDAY, 4)])
     dated.upsert(late, ["key", "event_timestamp"], ["value"])
     assert tuples(dated.read(), "key", "value") == [("a", 1), ("a", 2), ("b", 5)]
-    assert untouched and folder.find("snapshot_date=2024-01-02/*.parquet") == untouched
+    assert untouched and folder.find("snapshot_date=2024-01-02/*/*.parquet") == untouched
 
 
 def test_appending_skips_stored_rows_even_with_nulls_in_them(spark, folder):
@@ -98,22 +99,55 @@ def test_a_write_that_fails_leaves_the_previous_table_readable(spark, folder):
 def test_small_merges_show_at_once_and_fold_in_later(spark, settings, folder, broadcast_limit):
     keyed = KeyedTable(folder, ROW, ["key"], ["event_timestamp"])
     keyed.merge_small(table(spark, ROW, [("still", MONDAY, -1), ("tied", MONDAY, -1)]))
-    with settings({MAX_BROADCAST_BYTES_SETTING: broadcast_limit}):
+    with settings({MAX_BROADCAST_BYTES.key: broadcast_limit}):
         for i in range(MAX_PENDING_CHANGES + 2):
             keyed.merge_small(table(spark, ROW, [(None, MONDAY + i * DAY, i), ("tied", MONDAY, i)]))
         assert tuples(keyed.read(), "key", "value") == [(None, i), ("still", -1), ("tied", -1)]
-    assert len(keyed.versions.current()) == 2
+    assert len(keyed.stored.versions.current()) == 2
 
 
-def test_a_run_removes_only_outdated_versions_of_its_own(spark, folder):
+def version_numbers(paths):
+    return [int(Path(path).name.removeprefix("version=")[:10]) for path in paths]
+
+
+def test_a_run_removes_only_outdated_versions_of_its_own(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
     rows = table(spark, ROW, [("a", MONDAY, 1)])
     VersionedTable(folder).replace(rows)
     later_run = VersionedTable(folder)
-    later_run.versions.GRACE_SECONDS = 0
     for _ in range(3):
         later_run.replace(rows)
-    assert [int(name[:10]) for name in folder.find("0*")] == [1, 3, 4]
-    assert [int(Path(path).name[:10]) for path in later_run.versions.superseded()] == [1, 3]
+    assert version_numbers(folder.find("version=*")) == [1, 4]
+    assert version_numbers(later_run.versions.superseded()) == [1]
+
+
+def test_a_replayed_batch_is_appended_once(spark, folder):
+    for batch_id in (0, 0, 1, 1):
+        VersionedTable(folder, ROW).append(table(spark, ROW, [("a", None, batch_id)]), batch_id)
+    assert tuples(VersionedTable(folder).read()) == [("a", None, 0), ("a", None, 1)]
+
+
+def test_dates_are_replaced_all_at_once_or_not_at_all(spark, folder, monkeypatch):
+    def stop(marker):
+        raise InterruptedError
+
+    def rows(value):
+        return table(spark, ROW, [("a", MONDAY, value), ("a", TUESDAY, value)])
+
+    dated = DatedTable(folder, ROW)
+    dated.replace_dates(rows(1))
+    earlier_reader = dated.read()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "touch", stop)
+        dated.replace_dates(rows(2))
+    assert tuples(dated.read(), "value") == [(1,), (1,)]
+    # A write that may still be running is not up for deletion.
+    assert dated.versions.superseded() == []
+
+    dated.replace_dates(rows(3))
+    assert tuples(dated.read(), "value") == [(3,), (3,)]
+    assert tuples(earlier_reader, "value") == [(1,), (1,)]
+    assert version_numbers(dated.versions.superseded()) == [1, 2, 1, 2]
 
 
 def test_a_cursor_only_moves_forward(folder):

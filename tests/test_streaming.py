@@ -11,11 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.cli import find_jobs
 from larder.functions.times import DAY, HOUR
+from larder.settings import MAX_BATCH_BYTES, MAX_BROADCAST_BYTES
 from larder.shop import AS_OF
 from larder.shop.tables import HISTORIES, PUSHES, REQUESTS, SERVER_LOG, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY
-from larder.sources import versioned
+from larder.sources import tables
 from larder.sources.folders import Folder
+from larder.sources.versions import Versions
 from tests.support import ALL_TABLES, STATEMENTS, assert_matches_sql, deliver, sql_result, tuples
 
 JOBS = find_jobs()
@@ -79,7 +81,7 @@ def test_a_stop_between_the_two_writes_of_a_push(run, rough_dir, tmp_path, monke
 
     next(arrivals(rough_dir, tmp_path, parts=1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
-        patch.setattr(versioned.KeyedTable, "merge_small", die)
+        patch.setattr(tables.KeyedTable, "merge_small", die)
         run("stream_push_both")
     assert_matches_sql(run("stream_push_both"), "stream_push_both", rough_dir)
 
@@ -102,20 +104,27 @@ def test_late_rows_go_to_the_side_output_and_a_wrong_clock_harms_no_other(spark,
     late = delivery("late", AS_OF, limit + timedelta(microseconds=1))
     deliver(tmp_path, TRANSACTIONS, [delivery("in time", AS_OF, limit), late])
     assert tuples(run("stream_late_transactions"), "transaction_id") == [("future",), ("in time",)]
-    side_output = spark.read.parquet(str(tmp_path / "store/streams/lateness/late"))
-    assert tuples(side_output, "transaction_id") == [("late",)]
+    side_output = Folder(spark, str(tmp_path / "store/streams/lateness/late"))
+    assert tuples(tables.VersionedTable(side_output).read(), "transaction_id") == [("late",)]
 
 
 def test_events_that_have_left_their_window_are_forgotten(spark, run, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 0)
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 0)
     for customer, days_ago in (("active", 31), ("idle", 90), ("active", 0), ("active", 30)):
         row = {"customer_id": customer, "amount": 1.0, "event_timestamp": AS_OF - days_ago * DAY}
         deliver(tmp_path, TRANSACTIONS, [row])
         features = run("stream_trailing_features")
     assert tuples(features, "customer_id", "total_spend_30d") == [("active", 2), ("idle", 1)]
     events = Folder(spark, str(tmp_path / "store/streams/trailing_features/events"))
-    [remembered] = versioned.Versions(events).current()
-    assert spark.read.parquet(remembered.path).count() == 3
+    assert tables.VersionedTable(events).read().count() == 3
+
+
+def test_a_backlog_is_worked_off_in_batches(spark, run, settings, rough_dir, tmp_path):
+    parts = list(arrivals(rough_dir, tmp_path, parts=3))
+    with settings({MAX_BATCH_BYTES.key: "1", MAX_BROADCAST_BYTES.key: "0"}):
+        assert_matches_sql(run("stream_trailing_features"), "stream_trailing_features", rough_dir)
+    events = Folder(spark, str(tmp_path / "store/streams/trailing_features/events"))
+    assert [version.batch_id for version in Versions(events).finished()] == parts
 
 
 def test_enrichment_sees_a_refreshed_online_table(run, tmp_path):

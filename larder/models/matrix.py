@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import or_default
+from larder.operators.joins import salted_join
 from larder.operators.ranks import number_values
 from larder.session import cut_lineage
 
@@ -47,7 +48,7 @@ class ModelInputs:
         filled = {name: or_default(F.col(name).cast("double")) for name in self.numbers}
         unknown = numbering.where(F.col(self.category) == UNKNOWN).select(self.encoded).scalar()
         return (
-            rows.join(numbering, self.category, "left")
+            salted_join(rows, numbering, [self.category])
             .withColumns({**filled, self.encoded: F.coalesce(self.encoded, unknown)})
             .drop(self.category)
         )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import or_default
 from larder.functions.times import epoch_micros, not_expired, within
 from larder.operators.extent import TimeExtent
-from larder.operators.joins import all_present, union_all
+from larder.operators.joins import all_present, narrowed_to, union_all
 from larder.operators.skew import LAST_SLICE, SLICE, HotGroups
 from larder.schemas import require_columns
 from larder.session import side_by_side
@@ -78,7 +78,7 @@ class _PlannedJoin:
         reach = asked.looking_back(history.max_age)
         rows = history.rows if isinstance(history.rows, DataFrame) else history.rows(*reach)
         require_columns(rows.columns, [*keys, *history.order], "the history")
-        rows = rows.where(within(event_time, *reach))
+        rows = narrowed_to(rows.where(within(event_time, *reach)), spine, keys)
         self.extent = TimeExtent.of(rows, event_time)
 
         # Doubling leaves room to put a spine row just behind the history rows of its instant.

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from larder.functions.moments import Moments
 from larder.functions.times import epoch_micros, floor_div, micros, within
 from larder.operators.extent import TimeExtent
-from larder.operators.joins import union_all
+from larder.operators.joins import salted_join, union_all
 from larder.operators.time_blocks import ASKED, TICK, block_width, trailing_by_blocks
 from larder.operators.trailing import Activity
 from larder.session import cut_lineage
 from larder.settings import MAX_FRAME_ROWS
 
-_ENTITY, _PEAK = "_entity", "_peak"
+_PEAK = "_peak"
 
 
 def trailing_at_times(
@@ -29,16 +29,16 @@ def trailing_at_times(
 
     Returns the window columns that ``trailing`` describes, but no lifetime ones.
     """
-    limit = MAX_FRAME_ROWS.value(events.sparkSession)
-    # The joins below are on a hash, so they share no shuffle with the windows and Spark is free
-    # to split a hot key in them. Two entities with the same hash merely take the same way.
-    rows = _timeline(events, activity, times).withColumn(_ENTITY, F.xxhash64(*activity.keys))
-    busy = cut_lineage(_peak_rows_per_window(rows, activity).where(F.col(_PEAK) > limit))
-
-    windows = _trailing_by_frames(rows.join(busy, _ENTITY, "left_anti"), activity)
-    if not busy.isEmpty():
-        width = block_width(activity, F.col(_PEAK), limit)
-        windows = windows.unionByName(trailing_by_blocks(rows.join(busy, _ENTITY), activity, width))
+    peak, limit = F.col(_PEAK), MAX_FRAME_ROWS.value(events.sparkSession)
+    rows = _timeline(events, activity, times)
+    busy = cut_lineage(_peak_rows_per_window(rows, activity).where(peak > limit))
+    if busy.isEmpty():
+        windows = _trailing_by_frames(rows, activity)
+    else:
+        marked, width = salted_join(rows, busy, activity.keys), block_width(activity, peak, limit)
+        by_frames = _trailing_by_frames(marked.where(peak.isNull()), activity)
+        by_blocks = trailing_by_blocks(marked.where(peak.isNotNull()), activity, width)
+        windows = by_frames.unionByName(by_blocks)
     return windows.withColumn(activity.time, F.timestamp_micros(TICK)).drop(TICK)
 
 
@@ -56,7 +56,8 @@ def _timeline(events: DataFrame, activity: Activity, times: DataFrame | None) ->
 def _peak_rows_per_window(rows: DataFrame, activity: Activity) -> DataFrame:
     """Each entity's rows in its fullest period of a window's length. A window overlaps two."""
     period = floor_div(F.col(TICK), micros(activity.window))
-    return rows.groupBy(_ENTITY, period).count().groupBy(_ENTITY).agg(F.max("count").alias(_PEAK))
+    per_period = rows.groupBy(*activity.keys, period).count()
+    return per_period.groupBy(*activity.keys).agg(F.max("count").alias(_PEAK))
 
 
 def _trailing_by_frames(rows: DataFrame, activity: Activity) -> DataFrame:

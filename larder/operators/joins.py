@@ -6,14 +6,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.skew import SLICE, HotGroups
 from larder.settings import MAX_BROADCAST_BYTES
 
 # What a row of a broadcast table takes up besides its values.
 _ROW_OVERHEAD_BYTES = 48
+# From this ratio of sizes on, an extra pass over the smaller table is cheap beside the larger.
+_FAR_LARGER = 50
 
 
 def all_present(names: Sequence[str]) -> Column:
@@ -32,16 +36,52 @@ def filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.alias("rows").join(keys.alias("keys"), same, how)
 
 
-def join_back(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
+    *,
+    spread_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to an aggregate by the same keys.
+    """Join ``rows``, of which any key may be hot, to a table with few rows per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    and an aggregate that is already partitioned by the keys gets none. Rebalancing the small
-    side gives it one.
+    If that table is too large for Spark to broadcast, the hot keys are spread over many tasks.
+    Adaptive execution cannot be left to do this: it measures compressed bytes, and so overlooks
+    a million copies of one row. ``spread_like`` is a cheaper table with the keys of ``rows``.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
+    keys = list(keys)
+    if rows.isStreaming or _estimated_bytes(lookup) <= _spark_broadcast_limit(rows.sparkSession):
+        return rows.join(lookup, keys, how)
+    hot = HotGroups.find(rows if spread_like is None else spread_like, keys, F.lit(0))
+    if not hot:
+        return rows.join(lookup, keys, how)
+    # A hot key is recognized by its hash, which depends on its type.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SLICE], how).drop(SLICE)
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` without the keys that ``rows`` lack, if that spares shuffling a far larger table.
+
+    A left join cannot broadcast its left side, however small that is. Its keys can be.
+    """
+    size = _estimated_bytes(table)
+    if rows.isStreaming or size <= MAX_BROADCAST_BYTES.value(rows.sparkSession):
+        return table
+    if size <= _FAR_LARGER * _estimated_bytes(rows):
+        return table
+    wanted = KeySet.of(rows, keys)
+    return wanted.matching(table) if wanted.fits_broadcast() else table
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size by which Spark chooses a kind of join, as ``explain("cost")`` shows it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _spark_broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True, eq=False)

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.joins import salted_join
 from larder.session import cut_lineage
 
-_RANK, _HEAT, _KEY_HASH, _IS_LATEST = "_rank", "_heat", "_key_hash", "_is_latest"
+_RANK, _HEAT, _IS_LATEST = "_rank", "_heat", "_is_latest"
+_KEY_HASH, _REPEATS = "_key_hash", "_repeats"
 
 
 def newest_first(order: Sequence[str]) -> list[Column]:
@@ -57,9 +59,11 @@ def split_superseded(
     is repeated are sorted and compared.
     """
     hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
-    repeated = cut_lineage(hashed.groupBy(_KEY_HASH).count().where("count > 1").select(_KEY_HASH))
-    single = hashed.join(repeated, _KEY_HASH, "left_anti").drop(_KEY_HASH)
-    rivals = hashed.join(repeated, _KEY_HASH, "left_semi").drop(_KEY_HASH)
+    counts = hashed.groupBy(_KEY_HASH).agg(F.count(F.lit(1)).alias(_REPEATS))
+    repeated = cut_lineage(counts.where(F.col(_REPEATS) > 1))
+    counted = salted_join(hashed, repeated, [_KEY_HASH])
+    single = counted.where(F.isnull(_REPEATS)).select(rows.columns)
+    rivals = counted.where(F.isnotnull(_REPEATS)).select(rows.columns)
     marked, is_latest = cut_lineage(mark_latest(rivals, keys, order, _IS_LATEST)), F.col(_IS_LATEST)
     winners, losers = (marked.where(side).drop(_IS_LATEST) for side in (is_latest, ~is_latest))
     return single.unionByName(winners), losers

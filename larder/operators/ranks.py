@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.moments import Moments
 from larder.functions.numbers import or_default
 from larder.functions.times import floor_div
+from larder.operators.joins import salted_join
 from larder.operators.skew import LAST_SLICE, SLICE, HotGroups
 from larder.session import cut_lineage
 
@@ -81,7 +82,7 @@ def with_percentile_rank(rows: DataFrame, column: str, into: str) -> DataFrame:
     percentiles = _ranked_values(rows, [], column).select(
         column, F.try_divide(mean_rank, F.col(TOTAL)).alias(into)
     )
-    return rows.join(percentiles, column, "left").select(*rows.columns, into)
+    return salted_join(rows, percentiles, [column]).select(*rows.columns, into)
 
 
 def number_values(rows: DataFrame, column: str, into: str) -> DataFrame:

@@ -18,6 +18,7 @@ from larder.definitions import Feature, FeatureSource, OnDemandView, Selection,
 from larder.errors import DefinitionError
 from larder.functions.times import Time, not_expired, within
 from larder.operators.as_of import History, HistoryRows, as_of_join
+from larder.operators.joins import narrowed_to, salted_join
 from larder.operators.latest import latest_per_key
 from larder.operators.on_demand import apply_on_demand
 from larder.schemas import TIMESTAMP, conform, extend
@@ -78,8 +79,9 @@ def lookup_features(
         values = F.struct(*(name for name in table.columns if name not in source.keys))
         max_age = longest_ttl(view for view, _ in features)
         valid = table.where(not_expired(source.event_time, as_of, max_age))
-        matches = valid.select(*source.keys, values.alias(_match_of(source)))
-        rows = rows.join(matches, source.keys, "left")
+        wanted = narrowed_to(valid, entities, source.keys)
+        matches = wanted.select(*source.keys, values.alias(_match_of(source)))
+        rows = salted_join(rows, matches, source.keys, spread_like=entities)
     return _project(rows, entities.columns, selection, as_of, provenance or {})
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ranks import BELOW, TOTAL, with_ranks
+from larder.session import shuffle_partitions
 
 _COPIES, _COPY, _DRAW, _BUCKET = "_copies", "_copy", "_draw", "_bucket"
 # The rows of the one table that sampling broadcasts.
@@ -22,7 +23,10 @@ def uniform(seed: int, *identity: Column | str) -> Column:
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows in ascending order of all columns, nulls last."""
-    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)
+    # Every task hands ``count`` rows to the last one, so a task per file split would be too many.
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.coalesce(tasks).orderBy(*map(F.asc_nulls_last, rows.columns)).limit(count)
 
 
 def exact_sample(rows: DataFrame, count: int, seed: int) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Cutting hot groups into ordered slices, so that a window over them runs in many tasks.
+"""Cutting hot groups into slices, so that a window or a join over them runs in many tasks.
 
-A window sends all rows of a key to one task, and adaptive execution only splits joins. The
-operators that scan a key's rows in order therefore partition by key *and slice*, and carry a
-summary from each slice into the later ones. Slice boundaries come from a sample. The sample
-decides only where a row is processed: every row is, and results are the same for any boundaries.
+A window sends all rows of a key to one task. The operators that scan a key's rows in order
+therefore partition by key *and slice*, and carry a summary from each slice into the later ones.
+A join needs no order, and copies its other side into every slice instead.
+
+Slice boundaries come from a sample. The sample decides only where a row is processed: every row
+is, and results are the same for any boundaries.
 """
 
 from __future__ import annotations
@@ -89,15 +91,32 @@ class HotGroups:
         """
         if not self:
             return rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
-        place = {_GROUP: _group_hash(self.keys), _POINT: _point(position, spread_ties)}
-        sliced = (
-            rows.withColumns(place)
-            .join(F.broadcast(self.cuts), _GROUP, "left")
-            .withColumns({SLICE: F.lit(0), LAST_SLICE: or_default(F.array_size(_CUTS))})
-        )
+        point = _point(position, spread_ties)
+        sliced = self._with_cuts(rows.withColumns({_POINT: point, SLICE: F.lit(0)}))
         # A binary search, unrolled so that it stays within generated code.
         for step in (1 << power for power in reversed(range(self.most_cuts.bit_length()))):
             passed = f"get({_CUTS}, {SLICE} + {step - 1}) <= {_POINT}"
             sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {step}, 0)"))
         # A filter pushed down through these steps would double in size at each. None passes here.
-        return sliced.drop(_GROUP, _CUTS, _POINT).withColumn(SLICE, computed_once(F.col(SLICE)))
+        return sliced.drop(_CUTS, _POINT).withColumn(SLICE, computed_once(F.col(SLICE)))
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Add a ``SLICE`` that deals a hot group's rows out over its slices, in no order."""
+        salt = F.pmod(F.spark_partition_id(), F.col(LAST_SLICE) + 1)
+        return self._with_last_slice(rows).withColumn(SLICE, salt).drop(LAST_SLICE)
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``SLICE`` of its group."""
+        every_slice = F.explode(F.sequence(F.lit(0), LAST_SLICE))
+        return self._with_last_slice(rows).withColumn(SLICE, every_slice).drop(LAST_SLICE)
+
+    def _with_last_slice(self, rows: DataFrame) -> DataFrame:
+        return self._with_cuts(rows).drop(_CUTS) if self else rows.withColumn(LAST_SLICE, F.lit(0))
+
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn(_GROUP, _group_hash(self.keys))
+            .join(F.broadcast(self.cuts), _GROUP, "left")
+            .withColumn(LAST_SLICE, or_default(F.array_size(_CUTS)))
+            .drop(_GROUP)
+        )

@@ -25,7 +25,11 @@ SALES = replace(PURCHASES, keys=("product_id",), recent=None)
 def customer_features_with_inactive(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The spending features of every known customer, with defaults for the inactive ones."""
+    """The spending features of every known customer, with defaults for the inactive ones.
+
+    For consumers that cannot take a missing row or a null. Someone who bought nothing in the last
+    30 days gets 999 days since their last purchase and 0 for everything else.
+    """
     windows = trailing_at(TRANSACTIONS.read(spark, data_dir), PURCHASES, as_of)
     everyone = CUSTOMERS.read(spark, data_dir).join(windows, "customer_id", "left")
     features = everyone.withColumns(spending_features(as_of))
@@ -33,14 +37,21 @@ def customer_features_with_inactive(
 
 
 def event_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's exact 30-day and 7-day features at every time they bought something."""
+    """Each customer's exact 30-day and 7-day features at every time they bought something.
+
+    Unlike a nightly snapshot, these are never hours old. There is one row per customer and instant,
+    and its windows include all purchases made at that instant.
+    """
     features = window_features()
     windows = trailing_at_times(TRANSACTIONS.read(spark, data_dir), PURCHASES)
     return windows.withColumns(features).select("customer_id", "event_timestamp", *features)
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time sales and purchases of every catalog product, unsold ones included."""
+    """The all-time sales and purchases of every catalog product, unsold ones included.
+
+    Refunds are negative amounts and lower the total. A purchase without an amount is not counted.
+    """
     transactions = TRANSACTIONS.read(spark, data_dir)
     sales = summarize(transactions, replace(SALES, category=None), lifetime=F.lit(True))
     return (
@@ -57,7 +68,11 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_window_features(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """A small 30-day feature set for every product that sold in that time."""
+    """A small 30-day feature set for every product that sold in that time.
+
+    It is the customer features' aggregation on another key. The catalog is not consulted, so a
+    product that it lacks gets a row too.
+    """
     month = Moments.read("window")
     return trailing_at(TRANSACTIONS.read(spark, data_dir), SALES, as_of).select(
         "product_id",
@@ -71,7 +86,10 @@ def product_window_features(
 def customer_product_features(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """30-day and lifetime features per customer and product, for per-user-per-item models."""
+    """30-day and lifetime features per customer and product, for per-user-per-item models.
+
+    Only pairs with a purchase in the last 30 days get a row.
+    """
     pairs = replace(SALES, keys=("customer_id", "product_id"), category=None)
     month, lifetime = Moments.read("window"), Moments.read("lifetime")
     return trailing_at(TRANSACTIONS.read(spark, data_dir), pairs, as_of, lifetime=True).select(
@@ -86,7 +104,11 @@ def customer_product_features(
 
 
 def entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every known customer's purchase count, mean, maximum and categories over all time."""
+    """Every known customer's purchase count, mean, maximum and categories over all time.
+
+    Purchases count whatever their time, also without one. A customer who never bought keeps a row,
+    with counts of 0.
+    """
     lifetime = Moments.read("lifetime")
     summaries = summarize(TRANSACTIONS.read(spark, data_dir), PURCHASES, lifetime=F.lit(True))
     return (
@@ -105,7 +127,11 @@ def entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, count: int = 3
 ) -> DataFrame:
-    """Each customer's most frequent categories, of which the first is the preferred one."""
+    """Each customer's most frequent categories, of which the first is the preferred one.
+
+    Purchases up to ``as_of`` count, with or without an amount. Of equally frequent categories the
+    first by code point ranks higher.
+    """
     ranked = trailing.top_categories(TRANSACTIONS.read(spark, data_dir), PURCHASES, as_of, count)
     purchases = F.col("event_count").alias("purchase_count")
     return ranked.select("customer_id", "category_rank", "merchant_category", purchases)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.numbers import or_default, round_half_even
 from larder.functions.times import DAY, WEEK, as_utc, midnight
@@ -30,7 +31,11 @@ BACKFILL_DAYS = 90
 def customer_features(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Compute and store the spending and profile features of every recently active customer."""
+    """Compute and store the spending and profile features of every recently active customer.
+
+    Active means having bought something in the 30 days up to ``as_of``. The snapshot goes to the
+    offline store stamped ``as_of``, in place of an earlier one of that instant, and is returned.
+    """
     transactions, customers = TRANSACTIONS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)
     history = FeatureStore(spark, REGISTRY, store_dir).offline(CUSTOMER_HISTORY)
     history.replace_snapshot(customer_snapshot(transactions, customers, as_of), as_of)
@@ -40,7 +45,11 @@ def customer_features(
 def product_features(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Compute and store every product's catalog features, its price's percentile among them."""
+    """Compute and store every product's catalog features, its price's percentile among them.
+
+    Equal prices share their mean rank, and a missing price counts as 0. The snapshot goes to the
+    offline store stamped ``as_of``, in place of an earlier one of that instant, and is returned.
+    """
     history = FeatureStore(spark, REGISTRY, store_dir).offline(PRODUCT_HISTORY)
     history.replace_snapshot(product_snapshot(PRODUCTS.read(spark, data_dir), as_of), as_of)
     return history.read(as_of, as_of).select(history.schema.names)
@@ -67,14 +76,21 @@ def feature_backfill(
     history = store.offline(CUSTOMER_HISTORY)
     history.replace_range(snapshots, first, last)
     stored = history.read(midnight(first), midnight(last))
-    store.materialize(CUSTOMER_HISTORY, midnight(first), midnight(last), stored)
+    # A customer's newest snapshot is the last of all, or the last before their window empties.
+    fading = F.col("days_since_last_transaction") >= PURCHASES.window.days - 1
+    candidates = stored.where((F.col(history.date_column) == last) | fading)
+    store.materialize(CUSTOMER_HISTORY, midnight(first), midnight(last), candidates)
     return stored.drop("created_timestamp", history.date_column)
 
 
 def approx_active_customers(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days_back: int = BACKFILL_DAYS
 ) -> DataFrame:
-    """Estimate how many customers each snapshot of a backfill will hold, before running it."""
+    """Estimate how many customers each snapshot of a backfill will hold, before running it.
+
+    Per date, the window's transactions are counted exactly and its customers to about one percent,
+    which takes one scan and next to no shuffle.
+    """
     last = as_utc(as_of).date()
     transactions = TRANSACTIONS.read(spark, data_dir)
     sizes = approx_active_entities(transactions, PURCHASES, last - days_back * DAY, last)

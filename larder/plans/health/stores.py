@@ -42,24 +42,28 @@ from larder.shop.views import (
     REGISTRY,
     SPENDING,
 )
+from larder.store import FeatureStore
 
 # The feature whose presence stands for a customer being served.
 PROBE = Feature(SPENDING, "total_spend_30d")
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, distinct entities and time range of the raw, label and feature tables."""
-    keys = {
-        TRANSACTIONS: "customer_id",
-        LABELS: "customer_id",
-        HISTORIES[CUSTOMER_HISTORY]: "customer_id",
-        HISTORIES[PRODUCT_HISTORY]: "product_id",
-        PUSHES: "customer_id",
-    }
-    lines = []
-    for table, key in keys.items():
-        extent = table_extent(table.read(spark, data_dir), key, "event_timestamp")
-        lines.append(extent.select(F.lit(table.name).alias("table_name"), "*"))
+    """The rows, distinct entities and time range of the raw, label and feature tables.
+
+    A quick look at what was delivered. Nothing is cleaned first, so a wrong clock shows up as an
+    implausible first or last event.
+    """
+    tables = [
+        (table.name, table.read(spark, data_dir), "customer_id")
+        for table in (TRANSACTIONS, LABELS, PUSHES)
+    ]
+    for source in (CUSTOMER_HISTORY, PRODUCT_HISTORY):
+        tables.append((source.name, read_history(spark, data_dir, source), source.keys[0]))
+    lines = [
+        table_extent(rows, key, "event_timestamp").select(F.lit(name).alias("table_name"), "*")
+        for name, rows, key in tables
+    ]
     return union_all(lines)
 
 
@@ -70,7 +74,11 @@ def freshness_report(
     as_of: datetime = CHECKED_AT,
     max_age: timedelta = 2 * HOUR,
 ) -> DataFrame:
-    """How old each feature source's newest row is, and whether the store as a whole is healthy."""
+    """How old each feature source's newest row is, and whether the store as a whole is healthy.
+
+    A source is STALE if that row is older than ``max_age`` or it has none, and ERROR if it cannot
+    be read. Either makes the store DEGRADED.
+    """
     views = SPENDING, CATALOG
     readers = {view: partial(read_history, spark, data_dir, view.source) for view in views}
     return freshness(spark, readers, as_of, max_age)
@@ -88,13 +96,24 @@ def feature_expiry_gaps(
     return union_all(gaps).select("feature_view", "entity_id", "gap_start", "gap_end", "still_open")
 
 
+def _online_customers(spark: SparkSession, data_dir: str, otherwise: DataFrame) -> DataFrame:
+    """The online customer table itself, if ``data_dir`` is a store that has one."""
+    online = FeatureStore(spark, REGISTRY, data_dir).online(CUSTOMER_HISTORY)
+    return online.read() if online.exists() else otherwise
+
+
 def online_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """The share of all customers whom an up-to-date online store can serve a value."""
+    """The share of all customers whom the online store can serve a value.
+
+    A customer is covered if their 30-day spend is present and has not expired at ``as_of``. The
+    store is HEALTHY only if more than 95% are.
+    """
     history = read_history(spark, data_dir, CUSTOMER_HISTORY)
+    up_to_date = newest_rows(history, CUSTOMER_HISTORY, as_of, SPENDING.ttl)
     answers = lookup_features(
         CUSTOMERS.read(spark, data_dir),
         REGISTRY.select(SPENDING.refs(PROBE.name)),
-        {CUSTOMER_HISTORY: newest_rows(history, CUSTOMER_HISTORY, as_of, SPENDING.ttl)},
+        {CUSTOMER_HISTORY: _online_customers(spark, data_dir, otherwise=up_to_date)},
         as_of,
     )
     return coverage(answers, PROBE.name)
@@ -107,12 +126,18 @@ def null_cause_report(
     as_of: datetime = AS_OF,
     materialization_lag: timedelta = timedelta(minutes=15),
 ) -> DataFrame:
-    """Say of each customer whose lookup is null: new, expired, not materialized or stored null."""
+    """Say of each customer whose lookup is null: new, expired, not materialized or stored null.
+
+    Each cause has its own remedy: a default, a pipeline run, a materialization or a fix upstream.
+    If ``data_dir`` holds no online table, one is assumed that knows the rows written until
+    ``materialization_lag`` before ``as_of``.
+    """
     history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     last_run = as_of - materialization_lag
     written = history.where(within(CUSTOMER_HISTORY.created_time, None, last_run))
     offline = newest_rows(history, CUSTOMER_HISTORY, as_of)
-    online = newest_rows(written, CUSTOMER_HISTORY, last_run)
+    lagging = newest_rows(written, CUSTOMER_HISTORY, last_run)
+    online = _online_customers(spark, data_dir, otherwise=lagging)
     return null_causes(CUSTOMERS.read(spark, data_dir), offline, online, PROBE, as_of)
 
 
@@ -134,7 +159,11 @@ def training_serving_skew(
 
 
 def feature_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per view, the share of nulls in what real lookups were served at the time they were made."""
+    """Per view, the share of nulls in what real lookups were served at the time they were made.
+
+    The logged customer and product requests are replayed against the rows that had been written by
+    then. Unlike coverage, this weighs an entity by how often it is asked for.
+    """
     requests = REQUESTS.read(spark, data_dir)
 
     def rates(endpoint: Endpoint) -> DataFrame:
@@ -154,7 +183,11 @@ def feature_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction keys that miss their dimension, and whether reformatting would repair them."""
+    """Transaction keys that miss their dimension, and whether reformatting would repair them.
+
+    Joins compare keys exactly, so ' c42' silently loses the features of 'C00042'. Each such key is
+    listed once, with the number of transactions that it affects.
+    """
     transactions, audits = TRANSACTIONS.read(spark, data_dir), []
     for entity, dimension, prefix in ((CUSTOMER, CUSTOMERS, "C"), (PRODUCT, PRODUCTS, "P")):
         known = dimension.read(spark, data_dir)
@@ -166,7 +199,11 @@ def entity_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(
     spark: SparkSession, data_dir: str, *, buffer_hours: Sequence[int] = (0, 1, 6, 24, 168)
 ) -> DataFrame:
-    """How many transactions an hourly incremental refresh would miss with each buffer size."""
+    """How many transactions an hourly incremental refresh would miss with each buffer size.
+
+    A refresh goes by event time, so it overlooks a row that arrives after the checkpoint, less the
+    buffer, has passed it. Use this to choose the buffer of ``late_buffer_refresh``.
+    """
     transactions = TRANSACTIONS.read(spark, data_dir)
     report = missed_by_buffer(
         transactions, "customer_id", "event_timestamp", "created_timestamp", buffer_hours

@@ -24,24 +24,39 @@ from larder.shop.views import CATALOG, CUSTOMER_HISTORY, PRODUCT_HISTORY, PROFIL
 
 
 def time_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the labels' time range with each view's: the first check for all-null features."""
+    """Compare the labels' time range with each view's: the first check for all-null features.
+
+    Labels before a view's first row, or after its last one has expired, can get no features
+    whatever their keys. Both kinds are counted.
+    """
     histories = read_histories(spark, data_dir, (CUSTOMER_HISTORY, PRODUCT_HISTORY))
     return range_overlap(LABELS.read(spark, data_dir), (SPENDING, PROFILE, CATALOG), histories)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in every column of the fraud service's training set, keys and signals included."""
+    """The nulls in every column of the fraud service's training set, keys and signals included.
+
+    See ``training_null_counts`` for why the stored features among them are null.
+    """
     return nulls_per_column(fraud_service_training_set(spark, data_dir))
 
 
 def training_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer feature's nulls in a training set: unmatched, expired or stored as null."""
+    """Each customer feature's nulls in a training set: unmatched, expired or stored as null.
+
+    Unmatched labels call for a backfill or a look at the keys, expired ones for a longer time to
+    live, and stored nulls for a fix in the pipeline.
+    """
     history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     return null_counts_by_cause(LABELS.read(spark, data_dir), history, (SPENDING, PROFILE))
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find labels whose features were written only afterwards, and what was known at the time."""
+    """Find labels whose features were written only afterwards, and what was known at the time.
+
+    A training set goes by event time, so it also takes late and restated rows that no lookup could
+    have served. A model trained on many of those looks better than it will be.
+    """
     spine = LABELS.read(spark, data_dir).select("label_id", "customer_id", "event_timestamp")
     history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     return (
@@ -54,7 +69,11 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ttl_coverage_sweep(
     spark: SparkSession, data_dir: str, *, ttl_hours: Sequence[int] = (1, 6, 24, 48, 168)
 ) -> DataFrame:
-    """How the labels' coverage and the age of their features change with the time to live."""
+    """How the labels' coverage and the age of their features change with the time to live.
+
+    A longer one leaves fewer labels without features but serves staler values. One join per history
+    answers for all of ``ttl_hours``.
+    """
     labels = LABELS.read(spark, data_dir)
 
     def sweep(source: FeatureSource) -> DataFrame:

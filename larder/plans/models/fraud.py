@@ -90,26 +90,41 @@ def _predict(model: ForestModel, examples: DataFrame) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled training set as numbers only: missing ones are 0, the segment is numbered."""
+    """The labelled training set as numbers only: missing ones are 0, the segment is numbered.
+
+    This is what the classifier sees. Undecided labels are left out, and segments are numbered in
+    sorted order, with a missing one as 'unknown'.
+    """
     examples = _labelled_examples(spark, data_dir)
     matrix = INPUTS.matrix(examples, INPUTS.numbering(examples))
     return matrix.select("label_id", "is_fraud", *INPUTS.names)
 
 
 def fraud_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the classifier on four fifths of the labels and predict all of them."""
+    """Train the classifier on four fifths of the labels and predict all of them.
+
+    Each decided label comes back with its ``split``, its probability of fraud and a 0/1 prediction.
+    Only the 'test' rows say how the model does on payments that it has not seen.
+    """
     return _predict(*_train_with_holdout(spark, data_dir))
 
 
 def fraud_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the classifier and report precision, recall and F1 on the held-out fifth."""
+    """Train the classifier and report precision, recall and F1 on the held-out fifth.
+
+    Fraud is rare, so accuracy is high for any model. The row of class 1 is the one to watch.
+    """
     model, examples = _train_with_holdout(spark, data_dir)
     held_out = _predict(model, examples.where(F.col("split") == "test"))
     return classification_report(held_out, "is_fraud", "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the classifier and rank its inputs by importance."""
+    """Train the classifier and rank its inputs by importance.
+
+    An input's importance is its share of the impurity that the forest's splits remove, so one near
+    0 can be dropped from the model.
+    """
     model, _ = _train_with_holdout(spark, data_dir)
     return model.importances()
 
@@ -117,21 +132,33 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_customer_scoring(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Train and save the classifier, then score every customer from the online store."""
+    """Train and save the classifier, then score every customer from the online store.
+
+    The scores come from the model as loaded again, which shows that the saved one works. Where
+    ``has_features`` is false, the spending inputs were missing and the score rests on defaults.
+    """
     store = FeatureStore(spark, REGISTRY, store_dir)
     customers = CUSTOMERS.read(spark, data_dir).select("customer_id")
     return score_customers(customers, store, deploy_model(store, data_dir, as_of), as_of)
 
 
 def risk_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the high-value flag alone predicts fraud: the baseline that a model has to beat."""
+    """How well the high-value flag alone predicts fraud: the baseline that a model has to beat.
+
+    It has the rows and columns of ``fraud_model_report``, over all decided labels. A payment
+    without features is predicted not to be fraud.
+    """
     rule = "is_high_value_transaction"
     flagged = with_history(decided(LABELS.read(spark, data_dir)), data_dir, RISK.refs(rule))
     return classification_report(flagged, "is_fraud", rule)
 
 
 def risk_signal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each risk signal by itself ranks fraud first, as the area under its ROC curve."""
+    """How well each risk signal by itself ranks fraud first, as the area under its ROC curve.
+
+    0.5 is no better than chance and 1 is perfect. Labels for which a signal is null do not count
+    toward it.
+    """
     signals = with_history(decided(LABELS.read(spark, data_dir)), data_dir, RISK.refs())
     stored = cut_lineage(signals.select("is_fraud", *RISK.schema.names))
     values = feature_values(stored, RISK.schema.names, ["is_fraud"])

@@ -28,7 +28,11 @@ def psi_drift(
     baseline: date = DRIFT_BASELINE,
     current: date = date(2025, 6, 29),
 ) -> DataFrame:
-    """Compare one date's spending features with a baseline date's, by PSI over bin densities."""
+    """Compare one date's spending features with a baseline date's, by PSI over bin densities.
+
+    The population stability index is OK below 0.1, MONITOR below 0.25 and ALERT from there. Over
+    densities it shrinks as a feature's unit grows; ``daily_drift_series`` has no such bias.
+    """
     history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     before, now = (history.where(on_date("event_timestamp", day)) for day in (baseline, current))
     report = density_drift(before, now, SPENDING.schema.names)
@@ -38,7 +42,11 @@ def psi_drift(
 def daily_drift_series(
     spark: SparkSession, data_dir: str, *, baseline: date = DRIFT_BASELINE
 ) -> DataFrame:
-    """Each numeric customer feature's PSI against a baseline date, day by day, over bin shares."""
+    """Each numeric customer feature's PSI against a baseline date, day by day, over bin shares.
+
+    It shows when a shift began. The index has no unit, so features can be compared, and values
+    beyond the baseline's range count in the outer bins.
+    """
     history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     before = history.where(on_date("event_timestamp", baseline))
     profile = cut_lineage(baseline_profile(before, NUMERIC_FEATURES))
@@ -48,7 +56,11 @@ def daily_drift_series(
 
 
 def weekly_feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric customer feature's exact moments, extremes and quantiles per week."""
+    """Each numeric customer feature's exact moments, extremes and quantiles per week.
+
+    Weeks start on Monday. Every stored row counts, restated ones too, and missing values are
+    counted apart.
+    """
     history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     weekly = history.withColumn("week_start", week_start("event_timestamp"))
     values = feature_values(weekly, NUMERIC_FEATURES, ["week_start"])
@@ -57,7 +69,11 @@ def weekly_feature_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric customer feature's approximate quantiles per day, from small sketches."""
+    """Each numeric customer feature's approximate quantiles per day, from small sketches.
+
+    For histories too large to sort. Each quantile is a value that occurs, and its rank is off by at
+    most a thousandth of that day's values.
+    """
     history = read_history(spark, data_dir, CUSTOMER_HISTORY)
     dated = history.withColumn("event_date", utc_date("event_timestamp"))
     values = feature_values(dated, NUMERIC_FEATURES, ["event_date"]).dropna(subset="value")

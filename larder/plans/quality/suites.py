@@ -32,7 +32,11 @@ from larder.shop.views import CUSTOMER_HISTORY
 def raw_transaction_suite(
     spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = RAW_TRANSACTION_SUITE
 ) -> DataFrame:
-    """Check raw transactions against a list of rules; report each result and the verdict."""
+    """Check raw transactions against a list of rules; report each result and the verdict.
+
+    The standard rules cover required columns, nulls, the range of amounts, unique ids, the form of
+    customer ids and the known categories. A rule on a missing column fails instead of raising.
+    """
     transactions = TRANSACTIONS.read(spark, data_dir, allow_missing=True)
     return with_verdict(validate(transactions, rules)).select(
         "rule_name",
@@ -48,7 +52,11 @@ def raw_transaction_suite(
 def customer_feature_suite(
     spark: SparkSession, data_dir: str, *, as_of: datetime = CHECKED_AT
 ) -> DataFrame:
-    """Check stored customer features for range, consistency, freshness and distribution."""
+    """Check stored customer features for range, consistency, freshness and distribution.
+
+    Rules on rows report how many rows break them, and rules on a statistic the value observed. The
+    newest row must be at most a day before ``as_of`` and at most an hour after it.
+    """
     history = read_history(spark, data_dir, CUSTOMER_HISTORY, allow_missing=True)
     return with_verdict(validate(history, customer_feature_rules(as_of))).select(
         "rule_name", "column_name", "unexpected_count", "observed_value", "success", "suite_success"
@@ -56,13 +64,21 @@ def customer_feature_suite(
 
 
 def raw_transaction_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each raw transaction once per rule that it breaks, to look into a failed validation."""
+    """List each raw transaction once per rule that it breaks, to look into a failed validation.
+
+    Rows come back whole, with the rule's name. All rows of a repeated id are listed, not only the
+    later ones.
+    """
     rules = {**TRANSACTION_FAULTS, "repeated_id": Unique("transaction_id")}
     return violations(TRANSACTIONS.read(spark, data_dir), rules)
 
 
 def snapshot_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every daily customer snapshot, a missing one too, the verdict PASS, WARN or FAIL."""
+    """Give every daily customer snapshot, a missing one too, the verdict PASS, WARN or FAIL.
+
+    A date fails if it has a negative count or spend, or no spend at all. It is warned about if its
+    minimum, mean and maximum disagree or a deviation is negative.
+    """
     verdicts = snapshot_verdicts(
         read_history(spark, data_dir, CUSTOMER_HISTORY),
         CUSTOMER_HISTORY.event_time,

@@ -76,7 +76,10 @@ def online_lookup(
     as_of: datetime = AS_OF,
     features: Sequence[str] = (CHURN_SERVICE.name,),
 ) -> DataFrame:
-    """What the online store serves for every known customer, as a batch scorer would fetch it."""
+    """What the online store serves for every known customer, as a batch scorer would fetch it.
+
+    ``features`` holds service or ``view:feature`` names. Expired and unknown values are null.
+    """
     store = FeatureStore(spark, REGISTRY, store_dir)
     catch_up(store, data_dir, features, as_of)
     customers = CUSTOMERS.read(spark, data_dir).select("customer_id")
@@ -86,28 +89,44 @@ def online_lookup(
 def customer_lookup(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Answer all customer requests with five spending and three profile features."""
+    """Answer all customer requests with five spending and three profile features.
+
+    There is one row per requested id, numbered within its request. Unknown ids and values expired
+    at ``as_of`` give nulls, and faulty requests are quarantined.
+    """
     return answer_requests(spark, data_dir, CUSTOMER_ENDPOINT, store_dir, as_of)
 
 
 def product_lookup(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Answer all product requests with seven catalog features."""
+    """Answer all product requests with seven catalog features.
+
+    There is one row per requested id, numbered within its request. Unknown ids and values expired
+    at ``as_of`` give nulls, and faulty requests are quarantined.
+    """
     return answer_requests(spark, data_dir, PRODUCT_ENDPOINT, store_dir, as_of)
 
 
 def fraud_lookup(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Answer all fraud requests with stored spending features and the payment's risk signals."""
+    """Answer all fraud requests with stored spending features and the payment's risk signals.
+
+    The signals compare the requested amount with the customer's last 30 days. Without those
+    features the scores are null and the flags 0. Faulty requests are quarantined.
+    """
     return answer_requests(spark, data_dir, FRAUD_ENDPOINT, store_dir, as_of).drop("entity_index")
 
 
 def recommendation_service_lookup(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Answer batch requests for the recommendation service, pairing their lists by position."""
+    """Answer batch requests for the recommendation service, pairing their lists by position.
+
+    The n-th customer's profile comes with the n-th product's catalog features, and a miss on one
+    leaves the other. Requests with uneven lists or other faults are quarantined.
+    """
     endpoint = batch_endpoint(RECOMMENDATION_SERVICE.name)
     return answer_requests(spark, data_dir, endpoint, store_dir, as_of)
 
@@ -115,7 +134,11 @@ def recommendation_service_lookup(
 def fraud_service_lookup(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Answer batch requests for the fraud service with all its stored and on-demand features."""
+    """Answer batch requests for the fraud service with all its stored and on-demand features.
+
+    Each position in a request's parallel lists is one payment and gives one row. A request that
+    lacks a list which the service declares is quarantined, like any other faulty one.
+    """
     endpoint = batch_endpoint(FRAUD_SERVICE.name)
     return answer_requests(spark, data_dir, endpoint, store_dir, as_of).drop("merchant_category")
 
@@ -123,7 +146,11 @@ def fraud_service_lookup(
 def lookup_responses(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """One JSON response per product request, with its entities in the order they were asked for."""
+    """One JSON response per product request, with its entities in the order they were asked for.
+
+    A response has ``features``, an object per requested id, and ``metadata``. Missing values are
+    spelled as null, so that clients always find the same members.
+    """
     answers = product_lookup(spark, data_dir, store_dir=store_dir, as_of=as_of)
     columns = answers.drop("request_id", "entity_index").columns
     return pack_responses(answers, columns, {"feature_view": CATALOG.name})
@@ -132,7 +159,11 @@ def lookup_responses(
 def request_validation(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Give every request a verdict by its endpoint's schema, and quarantine the faulty ones."""
+    """Give every request a verdict by its endpoint's schema, and quarantine the faulty ones.
+
+    The verdict is 'ok' or the first fault found: unknown_endpoint, bad_json, bad_fields,
+    uneven_lists or unknown_service. No value is converted, so an amount sent as text is a fault.
+    """
     checked = cut_lineage(check_requests(REQUESTS.read(spark, data_dir), PAYLOADS))
     store = FeatureStore(spark, REGISTRY, store_dir)
     store.quarantine("requests").replace(faulty_requests(checked))

@@ -1,7 +1,8 @@
-"""Which features are in use, so that a team can tell what is safe to change or retire."""
+"""Which features exist and are in use: what a team can reuse, and what it can safely retire."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,37 @@ from pyspark.sql import functions as F
 
 from larder.definitions import Feature, Selection
 from larder.functions.numbers import or_default
+from larder.monitoring.catalog import describe_features, search
 from larder.operators.joins import union_all
 from larder.operators.requests import open_requests
 from larder.operators.reshape import aggregate_lines
+from larder.shop import AS_OF
 from larder.shop.endpoints import ENDPOINTS
-from larder.shop.tables import REQUESTS
+from larder.shop.tables import REQUESTS, read_histories
 from larder.shop.views import REGISTRY
 
 
+def feature_catalog(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, keyword: str = ""
+) -> DataFrame:
+    """List or search the stored features, with their owners and how many entities have them.
+
+    The counts tell whether a feature is kept up well enough to build on. ``keyword`` is looked
+    for in names, entities, services, tags and descriptions.
+    """
+    histories = read_histories(spark, data_dir, REGISTRY.sources)
+    return search(describe_features(REGISTRY, histories, as_of), keyword)
+
+
 def _needed_by(selection: Selection) -> set[Feature]:
     return {*selection.features, *chain(*selection.on_demand.values())}
 
 
 def feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per registered feature, how many services need it and how much traffic has read it."""
+    """Per registered feature, how many services need it and how much traffic has read it.
+
+    A stored feature also counts as needed and read where it only feeds an on-demand one.
+    """
     requests = REQUESTS.read(spark, data_dir)
     sizes = [
         open_requests(requests, endpoint.path, endpoint.payload).select(

@@ -20,14 +20,20 @@ INCIDENT_MS = 50
 
 
 def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Served requests by method, endpoint and status."""
+    """Served requests by method, endpoint and status.
+
+    Requests without a status form a group of their own, so the counts add up to all requests.
+    """
     labels = "http_method", "endpoint", "status_code"
     requests = once_each(SERVER_LOG.read(spark, data_dir), *labels)
     return requests.groupBy(*labels).agg(F.count(F.lit(1)).alias("request_count"))
 
 
 def online_store_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Online store errors by type and hour, with the running total that a counter would show."""
+    """Online store errors by type and hour, with the running total that a counter would show.
+
+    Hours without an error of a type have no row for it.
+    """
     failed = SERVER_LOG.read(spark, data_dir).where(F.col("error_type").isNotNull())
     errors = once_each(failed, "error_type", "logged_at")
     counts = hourly_counter(errors, ["error_type"], "logged_at")
@@ -35,7 +41,11 @@ def online_store_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative histogram of request durations per method and endpoint."""
+    """The cumulative histogram of request durations per method and endpoint.
+
+    Each bucket counts the requests at or below its bound in seconds, and '+Inf' all of them, which
+    is the form that dashboards expect. Missing and negative durations are left out.
+    """
     labels = "http_method", "endpoint"
     requests = once_each(_timed_lines(spark, data_dir), *labels, "duration_seconds")
     histogram = cumulative_histogram(requests, labels, "duration_seconds", REQUEST_BOUNDS)
@@ -43,7 +53,10 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative histogram of online store fetch times per feature view."""
+    """The cumulative histogram of online store fetch times per feature view.
+
+    A lookup reads each of its views separately, so this shows which view makes it slow.
+    """
     lookups = SERVER_LOG.read(spark, data_dir).where(F.array_size("fetches") > 0)
     fetches = once_each(lookups, "fetches").select(F.inline("fetches"))
     usable = fetches.where(F.col("feature_view").isNotNull() & is_timed())
@@ -52,7 +65,11 @@ def fetch_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each endpoint's exact mean, median, 95th and 99th percentile latency."""
+    """Each endpoint's exact mean, median, 95th and 99th percentile latency.
+
+    Latencies are in milliseconds. The median is interpolated; the other two are the nearest
+    observed value by rank. Missing and negative durations are left out.
+    """
     lines = _timed_lines(spark, data_dir)
     requests = once_each(lines, "endpoint", "ms")
     return exact_distribution(requests, ["endpoint"], "ms", spread_like=lines).select(
@@ -66,7 +83,11 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def on_demand_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median latency of successful lookups by batch size, with and without on-demand work."""
+    """The median latency of successful lookups by batch size, with and without on-demand work.
+
+    The difference between the two medians is what computing features at request time costs. It is
+    null for a batch size that was seen only one way.
+    """
     groups = ["num_entities", "includes_on_demand"]
     lines = _timed_lines(spark, data_dir).where((F.col("status_code") == 200) & all_present(groups))
     medians = exact_distribution(once_each(lines, *groups, "ms"), groups, "ms", spread_like=lines)
@@ -79,7 +100,10 @@ def on_demand_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hourly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate latency percentiles per endpoint and hour, to spot incidents in a large log."""
+    """Approximate latency percentiles per endpoint and hour, to spot incidents in a large log.
+
+    An hour is an ``incident`` if its 95th percentile is above 50 milliseconds.
+    """
     hour = floor_time("logged_at", HOUR).alias("hour_start")
     requests = once_each(_timed_lines(spark, data_dir), "endpoint", hour, "ms")
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from larder.definitions import OnDemandView, Registry
 from larder.functions.times import DAY, WEEK, age_hours, floor_time, micros, utc
 from larder.operators.daily import trailing_on_event_days
+from larder.operators.joins import salted_join
 from larder.operators.retrieval import Provenance, point_in_time_features
 from larder.plans.features.snapshots import BACKFILL_DAYS, feature_backfill
 from larder.plans.training.spines import transaction_spine
@@ -99,7 +100,11 @@ def training_set(
     store_dir: str | None = None,
     features: Sequence[str] = TRANSACTION_FEATURES,
 ) -> DataFrame:
-    """Join features to every transaction as they stood at its time, and save the result."""
+    """Join features to every transaction as they stood at its time, and save the result.
+
+    No transaction is dropped: one without a valid feature row gets nulls. The saved set takes the
+    place of the one before, and is returned.
+    """
     rows = with_history(transaction_spine(TRANSACTIONS.read(spark, data_dir)), data_dir, features)
     return FeatureStore(spark, REGISTRY, store_dir).training_set("transactions").replace(rows)
 
@@ -111,7 +116,11 @@ def labelled_training_set(
     store_dir: str | None = None,
     features: Sequence[str] = FRAUD_MODEL_FEATURES,
 ) -> DataFrame:
-    """Join the fraud model's features to the reviewed payments, and save the result."""
+    """Join the fraud model's features to the reviewed payments, and save the result.
+
+    Each payment gets the values that held at its own time, the spending ones for up to a day and
+    the profile ones for up to a week. The saved set takes the place of the one before.
+    """
     labels = LABELS.read(spark, data_dir)
     spine = labels.select("label_id", "customer_id", "event_timestamp", "is_fraud")
     rows = with_history(spine, data_dir, features)
@@ -119,7 +128,11 @@ def labelled_training_set(
 
 
 def fraud_service_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole fraud service, on-demand risk signals included, for the reviewed payments."""
+    """The whole fraud service, on-demand risk signals included, for the reviewed payments.
+
+    The signals are computed from each payment's own amount by the code that answers lookups, so a
+    model is trained on exactly what it will be served.
+    """
     spine = LABELS.read(spark, data_dir).drop("product_id")
     return with_history(spine, data_dir, FRAUD_SERVICE.name).drop("merchant_category")
 
@@ -143,7 +156,11 @@ def backfilled_training_set(
 
 
 def recommendation_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer's profile and the product's catalog features for every purchase."""
+    """The customer's profile and the product's catalog features for every purchase.
+
+    Each side is matched on its own key as of the purchase's time, so a miss on one leaves the
+    other.
+    """
     transactions = TRANSACTIONS.read(spark, data_dir)
     spine = transactions.select("transaction_id", "customer_id", "product_id", "event_timestamp")
     return with_history(spine, data_dir, RECOMMENDATION_SERVICE.name)
@@ -156,7 +173,11 @@ def churn_training_set(
     first_week: datetime = utc(2025, 6, 2),
     last_week: datetime = utc(2025, 6, 30),
 ) -> DataFrame:
-    """Every customer's spending and profile features at the start of each week."""
+    """Every customer's spending and profile features at the start of each week.
+
+    The churn service reuses the fraud model's views. Every known customer gets a row per week, with
+    nulls where nothing was valid then.
+    """
     starts = F.sequence(*(F.lit(micros(value)) for value in (first_week, last_week, WEEK)))
     weeks = F.explode(F.transform(starts, lambda start: F.timestamp_micros(start)))
     spine = CUSTOMERS.read(spark, data_dir).select("customer_id", weeks.alias("event_timestamp"))
@@ -164,7 +185,11 @@ def churn_training_set(
 
 
 def composite_key_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The affinity between each reviewed payment's customer and product, however old it is."""
+    """The affinity between each reviewed payment's customer and product, however old it is.
+
+    Both keys have to match. The view never expires, so ``feature_timestamp`` says how old each
+    match is.
+    """
     spine = LABELS.read(spark, data_dir).select("label_id", *PAIR_HISTORY.keys, "event_timestamp")
     provenance = {"feature_timestamp": (PAIR_HISTORY, PAIR_HISTORY.event_time)}
     rows = with_history(spine, data_dir, AFFINITY.refs(), provenance=provenance)
@@ -172,7 +197,11 @@ def composite_key_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pushed_history_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending features for the reviewed payments, from batch rows and kept pushes together."""
+    """Spending features for the reviewed payments, from batch rows and kept pushes together.
+
+    Whichever row is newest wins, and a push wins a tie. ``push_id`` tells where the values came
+    from and is null for a batch row. Pushes meant for the online store only are left out.
+    """
     history = history_as_pushes(spark, data_dir, PUSHES.read(spark, data_dir).where(goes_offline()))
     rows = point_in_time_features(
         LABELS.read(spark, data_dir).select("label_id", "customer_id", "event_timestamp"),
@@ -189,7 +218,11 @@ def pushed_history_training_set(spark: SparkSession, data_dir: str) -> DataFrame
 def on_demand_view(
     spark: SparkSession, data_dir: str, *, view: OnDemandView = PURCHASE_CONTEXT
 ) -> DataFrame:
-    """Try an on-demand view on the reviewed payments. Its stored inputs are not returned."""
+    """Try an on-demand view on the reviewed payments. Its stored inputs are not returned.
+
+    Pass your own ``view`` to see what it would compute before adding it to a service. The job fails
+    if its transform does not give the columns that it declares.
+    """
     labels = LABELS.read(spark, data_dir)
     rows = with_history(labels, data_dir, view.refs(), registry=REGISTRY.with_view(view))
     return rows.select("label_id", *view.schema.names)
@@ -216,7 +249,7 @@ def transaction_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = transactions.withColumn("midnight", floor_time("event_timestamp", DAY))
     signals = risk_signals({"transaction_amount": F.col("amount"), **{n: F.col(n) for n in names}})
     return (
-        dated.join(snapshots, ["customer_id", "midnight"], "left")
+        salted_join(dated, snapshots, ["customer_id", "midnight"])
         .select("transaction_id", "customer_id", "event_timestamp", "amount", *names)
         .withColumns(signals)
     )

@@ -23,20 +23,31 @@ def decided(labels: DataFrame) -> DataFrame:
 
 
 def spine_limit(spark: SparkSession, data_dir: str, *, count: int = 5_000) -> DataFrame:
-    """The first transactions by id, as a small spine that is the same on every run."""
+    """The first transactions by id, as a small spine that is the same on every run.
+
+    Good for trying a retrieval out. It is not representative; ``spine_sample`` is.
+    """
     return sampling.first_rows(transaction_spine(TRANSACTIONS.read(spark, data_dir)), count)
 
 
 def spine_sample(
     spark: SparkSession, data_dir: str, *, count: int = 2_000, seed: int = SEED
 ) -> DataFrame:
-    """A repeatable uniform sample of an exact number of transactions, as a spine."""
+    """A repeatable uniform sample of an exact number of transactions, as a spine.
+
+    Every row has the same chance, each copy of a repeated one too. The sample depends on the rows
+    and the seed, never on their order or files.
+    """
     return sampling.exact_sample(transaction_spine(TRANSACTIONS.read(spark, data_dir)), count, seed)
 
 
 def stratified_split(
     spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Split the labelled events into train and test rows, keeping the classes' proportions."""
+    """Split the labelled events into train and test rows, keeping the classes' proportions.
+
+    Fraud is rare, so a plain draw could leave the test rows with too little of it. Undecided labels
+    are left out, and the same labels and seed always give the same split.
+    """
     labels = LABELS.read(spark, data_dir).select("label_id", "is_fraud").dropna(subset="is_fraud")
     return sampling.stratified_split(labels, "is_fraud", ["label_id"], test_share, seed)

@@ -66,6 +66,7 @@ PUSHES = InputTable(
 REQUESTS = InputTable(
     "feature_requests",
     schema(request_id=LONG, requested_at=TIMESTAMP, endpoint=STRING, payload=STRING),
+    spread_by="request_id",
 )
 
 SERVER_LOG = InputTable(

@@ -24,6 +24,7 @@ PRODUCT_HISTORY = FeatureSource("product_feature_history", (PRODUCT,))
 PAIR_HISTORY = FeatureSource("pair_feature_history", (CUSTOMER, PRODUCT))
 PUSHED_HISTORY = FeatureSource("pushed_feature_history", (CUSTOMER,), sequence="push_id")
 
+# A view's tags name who maintains it, who answers for its data, and how much depends on it.
 SPENDING = FeatureView(
     "customer_transaction_features",
     CUSTOMER_HISTORY,
@@ -40,6 +41,7 @@ SPENDING = FeatureView(
         spend_trend_7d_vs_30d=DOUBLE,
     ),
     ttl=DAY,
+    tags={"team": "ml-platform", "owner": "data-engineering", "tier": "critical"},
     description="What a customer bought in the last month and week.",
 )
 
@@ -55,6 +57,7 @@ PROFILE = FeatureView(
         avg_order_value=DOUBLE,
     ),
     ttl=WEEK,
+    tags={"team": "ml-platform", "owner": "data-engineering", "tier": "standard"},
     description="Who a customer is and what they have bought since they signed up.",
 )
 
@@ -72,6 +75,7 @@ CATALOG = FeatureView(
         price_percentile=DOUBLE,
     ),
     ttl=DAY,
+    tags={"team": "ml-platform", "owner": "product-team", "tier": "standard"},
     description="A product's listing, and how its price compares with the rest of the catalog.",
 )
 

@@ -11,16 +11,23 @@ from larder.schemas import TIMESTAMP, conform, schema
 from larder.settings import MAX_BATCH_BYTES
 from larder.sources.folders import Folder
 
+# The usual size of a Parquet row group, which no scan can divide among tasks.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True, eq=False)
 class InputTable:
     """The file or folder ``<name>.parquet`` in a data folder.
 
     Spark fills a declared column that the files lack with nulls. These readers fail instead.
+
+    If the rows are costly to process, ``spread_by`` names a unique column. A table too small for
+    its scan to occupy all cores is then dealt out over them by that column.
     """
 
     name: str
     schema: StructType
+    spread_by: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in ``data_dir``."""
@@ -42,7 +49,12 @@ class InputTable:
         present = StructType([field for field in self.schema if field.name in found.names])
         rows = spark.read.schema(found).parquet(self.path(data_dir))
         wanted = present if allow_missing else self.schema
-        return conform(rows, wanted, self.name, keep_nan=keep_nan)
+        rows = conform(rows, wanted, self.name, keep_nan=keep_nan)
+        if self.spread_by in wanted.names:
+            cores = spark.sparkContext.defaultParallelism
+            if Folder(spark, self.path(data_dir)).size_bytes() < cores * _ROW_GROUP_BYTES:
+                return rows.repartition(cores, self.spread_by)
+        return rows
 
     def stream(self, spark: SparkSession, data_dir: str, *, keep_nan: bool = False) -> DataFrame:
         """The same rows as a stream, which also picks up files that arrive later."""

@@ -27,6 +27,11 @@ class Folder:
         files, path = self._located()
         return files.isFile(path)
 
+    def size_bytes(self) -> int:
+        """The size of the file at this path, or of all files below it."""
+        files, path = self._located()
+        return files.getContentSummary(path).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this one that match a glob pattern, relative to it and sorted."""
         files, path = (self / pattern)._located()

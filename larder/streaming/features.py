@@ -16,8 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from larder.functions.numbers import round_doubles
-from larder.functions.times import in_trailing_window, period_number, within
-from larder.operators.joins import KeySet
+from larder.functions.times import in_trailing_window, within
+from larder.operators.joins import KeySet, salted_join
 from larder.operators.trailing import Activity, summarize
 from larder.schemas import STRING, TIMESTAMP, schema
 from larder.shop import AS_OF
@@ -69,18 +69,9 @@ def trailing_stream(
 
 def _in_newest_window(events: DataFrame, activity: Activity) -> DataFrame:
     """The events in the window that ends at their entity's newest one."""
-    keys = list(activity.keys)
-    ends = events.groupBy(*keys).agg(F.max(activity.time).alias(_END))
-    # A window overlaps two periods of its own length. With the period in the join's key, the join
-    # shares its shuffle with neither aggregation, which leaves Spark free to split a hot key.
-    last_period = period_number(_END, activity.window)
-    ends = ends.withColumn(_PERIOD, F.explode(F.array(last_period - 1, last_period)))
-    return (
-        events.withColumn(_PERIOD, period_number(activity.time, activity.window))
-        .join(ends, [*keys, _PERIOD])
-        .where(in_trailing_window(activity.time, _END, activity.window))
-        .drop(_PERIOD)
-    )
+    ends = events.groupBy(*activity.keys).agg(F.max(activity.time).alias(_END))
+    with_ends = salted_join(events, ends, activity.keys, "inner")
+    return with_ends.where(in_trailing_window(activity.time, _END, activity.window))
 
 
 def stream_trailing_features(

@@ -34,7 +34,11 @@ def ingest_by_date(events: DataFrame, time: str, folder: Folder) -> DataStreamWr
 def stream_transaction_ingest(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Load the transaction files not seen before, unchanged, and sum up each stored date."""
+    """Load the transaction files not seen before, unchanged, and sum up each stored date.
+
+    Every row is stored exactly once under its event date, however late it is. Rows that the input
+    repeats stay repeated, and a run without new files changes nothing.
+    """
     folder = FeatureStore(spark, REGISTRY, store_dir).stream_folder("transactions")
     arrivals = TRANSACTIONS.stream(spark, data_dir, keep_nan=True)
     drain(ingest_by_date(arrivals, "event_timestamp", folder))
@@ -78,7 +82,11 @@ def split_by_lateness(
 def stream_late_transactions(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, limit: timedelta = HOUR
 ) -> DataFrame:
-    """Drop redelivered transactions, set late ones aside, and return the rest."""
+    """Drop redelivered transactions, set late ones aside, and return the rest.
+
+    A row is late if it arrived more than ``limit`` after it happened, or lacks an id or either
+    time. A correction differs from its original in some value, and so is kept beside it.
+    """
     folder = FeatureStore(spark, REGISTRY, store_dir).stream_folder("lateness")
     transactions = TRANSACTIONS.stream(spark, data_dir)
     content = transactions.drop("created_timestamp").schema

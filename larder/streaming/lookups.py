@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from larder.definitions import longest_ttl
 from larder.functions.times import period_number
 from larder.operators.extent import TimeExtent
-from larder.operators.joins import all_present, join_back, union_all
+from larder.operators.joins import all_present, salted_join, union_all
 from larder.operators.latest import latest_per_key
 from larder.operators.requests import entity_rows, open_requests
 from larder.operators.retrieval import point_in_time_features
@@ -54,7 +54,11 @@ def enrich_stream(
 def stream_risk_enrichment(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Add the customer's online spending features and the risk signals to each transaction."""
+    """Add the customer's online spending features and the risk signals to each transaction.
+
+    Every batch reads the online table anew, so it sees a refresh at once. Features are those valid
+    at ``as_of``, whatever the transaction's own time.
+    """
     store = FeatureStore(spark, REGISTRY, store_dir)
     catch_up(store, data_dir, FRAUD_ENDPOINT.features, as_of)
 
@@ -73,7 +77,10 @@ def stream_risk_enrichment(
 def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Score each transaction with the saved fraud model and its customer's online features."""
+    """Score each transaction with the saved fraud model and its customer's online features.
+
+    A model is trained only if the store has none yet, so a restart keeps scoring with the same one.
+    """
     store = FeatureStore(spark, REGISTRY, store_dir)
     model = deploy_model(store, data_dir, as_of, retrain=False)
 
@@ -83,7 +90,7 @@ def stream_fraud_scoring(
         payer = F.struct("customer_id").alias("payer")
         scores = score_customers(batch.select("customer_id").distinct(), store, model, as_of)
         per_payer = scores.select(payer, "fraud_probability")
-        return join_back(batch.select("*", payer), per_payer, ["payer"]).drop("payer")
+        return salted_join(batch.select("*", payer), per_payer, ["payer"]).drop("payer")
 
     transactions = TRANSACTIONS.stream(spark, data_dir).select("transaction_id", "customer_id")
     writer, scored = enrich_stream(transactions, store.stream_folder("fraud_scoring"), score)
@@ -114,11 +121,11 @@ def answer_from_pushes(
         extent = TimeExtent.of(new_pushes, source.event_time)
         period = period_number(source.event_time, ttl)
         periods = F.explode(F.array(period, period + 1)).alias("period")
-        valid_in = new_pushes.select(*source.keys, periods)
+        valid_in = new_pushes.select(*source.keys, periods).distinct()
         earlier = asked.read(*extent.looking_ahead(ttl)).select(
             *requests.columns, period_number("requested_at", ttl).alias("period")
         )
-        return join_back(earlier, valid_in.distinct(), valid_in.columns, "left_semi").drop("period")
+        return salted_join(earlier, valid_in, valid_in.columns, "left_semi").drop("period")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -152,7 +159,11 @@ def answer_from_pushes(
 def stream_fresh_lookup(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Answer streamed fraud requests from streamed pushes, each as of its own time."""
+    """Answer streamed fraud requests from streamed pushes, each as of its own time.
+
+    A request gets the risk signals of its customer's newest push in the day before it. If such a
+    push arrives only later, the answer is revised. Returns each request's final answer.
+    """
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
     folder = store.stream_folder("fresh_lookup")
     answers = VersionedTable(folder / "answers", extend(FRESH_ANSWER, **{BATCH_ID: LONG}))

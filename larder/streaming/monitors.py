@@ -66,7 +66,11 @@ def run_report(report: DataFrame, keys: Sequence[str], folder: Folder) -> DataFr
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Count the faults of arriving transactions per hour of arrival."""
+    """Count the faults of arriving transactions per hour of arrival.
+
+    An hour is a ``success`` if none of its rows has a fault. Rows without an arrival time are
+    counted under a null hour.
+    """
     rules = TRANSACTION_FAULTS.items()
     failed = F.count_if(breaks_any(rule for _, rule in rules))
     report = (
@@ -91,7 +95,11 @@ def stream_drift_monitor(
     baseline: date = DRIFT_BASELINE,
     horizon: timedelta | None = None,
 ) -> DataFrame:
-    """Follow the PSI of pushed features against a stored baseline, day by day."""
+    """Follow the PSI of pushed features against a stored baseline, day by day.
+
+    Each push counts once, on the date of its event time. The baseline's bins are saved on the first
+    run and kept for all later ones.
+    """
     store = FeatureStore(spark, REGISTRY, store_dir)
     # The stream's counts belong to these bins, so a restart must not take the baseline anew.
     stored = store.report(f"drift_baseline_{baseline}")
@@ -117,7 +125,11 @@ def stream_serving_metrics(
     store_dir: str | None = None,
     horizon: timedelta | None = None,
 ) -> DataFrame:
-    """Follow each endpoint's traffic, errors and latency goal in 15-minute windows."""
+    """Follow each endpoint's traffic, errors and latency goal in 15-minute windows.
+
+    Errors are statuses from 500 up. A window meets the goal if at most one in twenty of its
+    requests took 15 milliseconds or more. A line that was shipped again counts once.
+    """
     columns = "log_id", "logged_at", "endpoint", "status_code", "duration_seconds"
     lines = SERVER_LOG.stream(spark, data_dir).select(*columns)
     requests = first_deliveries(lines, "log_id", "logged_at", horizon)

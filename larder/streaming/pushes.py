@@ -28,7 +28,11 @@ def push_stream(
 def stream_push_online(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Upsert pushes into the online table; late or repeated ones never undo newer values."""
+    """Upsert pushes into the online table; late or repeated ones never undo newer values.
+
+    A new table is first filled from the batch history. The offline store is never written, whatever
+    a push's mode. Returns the online table.
+    """
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
     online = store.online(PUSHED_HISTORY)
     if not online.exists():
@@ -40,7 +44,11 @@ def stream_push_online(
 def stream_push_both(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Send pushes online and, where their mode asks, to the history once; return both stores."""
+    """Send pushes online and, where their mode asks, to the history once; return both stores.
+
+    Keeping a push lets later training sets see what was served. Both writes can be repeated, so a
+    stop between them loses and doubles nothing.
+    """
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
     drain(push_stream(PUSHES.stream(spark, data_dir), store, PUSHED_HISTORY, goes_offline()))
     tables = {"offline": store.offline(PUSHED_HISTORY), "online": store.online(PUSHED_HISTORY)}

@@ -8,10 +8,17 @@ from tests.support import STATEMENTS, assert_matches_sql, plan_of
 
 JOBS = find_jobs()
 
+# Makes the jobs take the ways that they take on large tables with hot keys.
+AS_IF_LARGE = {
+    MIN_SLICE_ROWS.key: "5",
+    MAX_FRAME_ROWS.key: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_on_rough_data_with_hot_keys_sliced(spark, settings, rough_dir, name):
-    with settings({MIN_SLICE_ROWS.key: "5", MAX_FRAME_ROWS.key: "5"}):
+    with settings(AS_IF_LARGE):
         result = JOBS[name](spark, rough_dir)
         assert_matches_sql(result, name, rough_dir)
     plan = plan_of(result)

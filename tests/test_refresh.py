@@ -4,7 +4,7 @@ import pytest
 
 from larder.functions.times import DAY, HOUR
 from larder.plans.features.snapshots import customer_features, feature_backfill
-from larder.plans.health.stores import freshness_report
+from larder.plans.health.stores import freshness_report, null_cause_report, online_coverage
 from larder.plans.refresh.gated import (
     gated_feature_refresh,
     last_good_materialize,
@@ -172,3 +172,20 @@ def test_jobs_that_share_a_folder_build_on_the_published_history(spark, shop):
     assert tuples(run(online_lookup, store, shop), "total_spend_30d") == [(10,), (21,)]
     assert tuples(run(training_set, store, shop), "total_spend_30d") == [(None,), (21,), (21,)]
     assert sum("/offline/" in path for path in store.superseded()) == 2
+
+
+def test_health_checks_notice_an_online_table_that_has_fallen_behind(spark, shop):
+    store = FeatureStore(spark, REGISTRY, shop)
+    run(gated_feature_refresh, store, shop, as_of=AS_OF - DAY)
+    run(customer_features, store, shop)
+    assert tuples(online_coverage(spark, str(shop))) == [(2, 1, 50, "DEGRADED")]
+    causes = tuples(null_cause_report(spark, str(shop)), "customer_id", "null_cause")
+    assert causes == [("C00002", "not_materialized")]
+
+
+def test_a_backfill_serves_a_lapsed_customer_their_last_snapshot(store, shop):
+    lapsed = AS_OF - 35 * DAY, AS_OF - 35 * DAY + HOUR, AS_OF - 35 * DAY - HOUR
+    deliver(shop, TRANSACTIONS, [purchase(i, f"L{i}", 1.0, time) for i, time in enumerate(lapsed)])
+    run(feature_backfill, store, shop, days_back=8)
+    served = tuples(store.online(CUSTOMER_HISTORY).read(), "customer_id", "event_timestamp")
+    assert [(AS_OF - time).days for _, time in served] == [0, 0, 5, 5, 6]

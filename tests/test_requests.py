@@ -4,13 +4,13 @@ import json
 
 from larder.operators.requests import check_requests, entity_rows, faulty_requests, open_requests
 from larder.plans.serving.lookups import lookup_responses, request_validation
-from larder.plans.serving.usage import feature_usage
+from larder.plans.serving.usage import feature_catalog, feature_usage
 from larder.shop import AS_OF
 from larder.shop.endpoints import PAYLOADS, batch_endpoint
 from larder.shop.tables import HISTORIES, REQUESTS
 from larder.shop.views import PRODUCT_HISTORY, REGISTRY
 from larder.store import FeatureStore
-from tests.support import at, deliver, table, tuples
+from tests.support import at, deliver, sql_result, table, tuples
 
 FRAUD = '{"customer_id": "C1", "merchant_category": "food", "transaction_amount": %s}'
 BATCH = '{"feature_service": %s, "entities": %s}'
@@ -107,6 +107,22 @@ def test_usage_counts_only_the_requests_that_read_a_feature(spark, tmp_path):
     assert usage["embedding"] == [0, 0, 0]
 
 
+def test_the_catalog_on_rough_data(spark, rough_dir):
+    sql = """
+        SELECT count(*) AS entities, count_if(event_timestamp >= '2025-06-30' AND NOT isnan(price))
+        FROM (
+            SELECT DISTINCT ON (product_id) * FROM product_feature_history
+            WHERE event_timestamp <= '2025-07-01'
+            ORDER BY event_timestamp DESC, created_timestamp DESC
+        )
+    """
+    [expected] = sql_result(sql, rough_dir).to_pylist()
+    catalog = feature_catalog(spark, rough_dir, keyword="product-team")
+    found = tuples(catalog, "feature_name", "entity_count", "valid_count")
+    assert len(found) == 8
+    assert ("price", *expected.values()) in found
+
+
 def test_responses_keep_order_repeats_nulls_and_text(spark, tmp_path):
     name, stamps = 'a "quoted"\n雑貨 %s \\', {"event_timestamp": AS_OF, "created_timestamp": AS_OF}
     history = [

@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.as_of import History, as_of_join
-from larder.operators.joins import join_back
+from larder.operators.event_time import trailing_at_times
+from larder.operators.joins import salted_join
 from larder.operators.latest import latest_per_key
 from larder.operators.skew import SLICE, HotGroups
+from larder.operators.trailing import Activity
 from larder.plans.features.aggregates import product_window_features
 from larder.plans.quality.suites import customer_feature_suite
 from larder.plans.training.sets import fraud_service_training_set
-from larder.settings import MIN_SLICE_ROWS
-from tests.support import data_dir, plan_of
+from larder.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
+from tests.support import assert_same_rows, data_dir, plan_of, tuples
 
 ROWS = 90_000
 
@@ -44,19 +46,51 @@ def test_a_key_cut_into_thousands_of_slices_is_joined_right(spark, settings):
         assert joined.where("match.id = id - id % 1000").count() == 40_000
 
 
-def test_joining_an_aggregate_back_lets_spark_split_the_hot_partition(spark, settings):
-    rows = skewed(spark).withColumn("padding", F.sha2(F.col("id").cast("string"), 512))
-    as_if_large = {
+@pytest.fixture
+def as_if_large(settings):
+    """Nothing is broadcast, and adaptive execution neither splits nor merges partitions."""
+    changed = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k",
+        MIN_SLICE_ROWS.key: "100",
     }
-    with settings(as_if_large):
-        joined = join_back(rows, rows.groupBy("key").count(), ["key"])
-        assert joined.toArrow().num_rows == ROWS
-    assert "skew=true" in plan_of(joined)
+    with settings(changed):
+        yield
+
+
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("key", ["key", "nullif(key, -1)"])
+def test_no_task_of_a_join_gets_much_of_one_rows_copies(spark, as_if_large, key):
+    rows = skewed(spark).select(F.expr(key).alias("key"))
+    lookup = spark.range(-1, ROWS, 2).select(F.col("id").cast("int").alias("key"), "id")
+    joined = salted_join(rows, lookup, ["key"])
+    assert largest_task(joined) < ROWS / 12
+    assert_same_rows(joined.toArrow(), rows.join(lookup, "key", "left").toArrow())
+
+
+def test_no_task_gets_much_of_a_busy_entitys_windows(spark, as_if_large):
+    minutes = F.timestamp_seconds(F.col("id") * 60)
+    events = skewed(spark).coalesce(12).withColumns({"time": minutes, "value": F.lit(1.0)})
+    windows = trailing_at_times(events, Activity(("key",), "time", "value", recent=None))
+    hot = windows.withColumn("task", F.spark_partition_id()).where("key = -1").toPandas()
+    assert hot["task"].value_counts().max() < ROWS / 12
+    # The hot entity has an event every three minutes, and a window includes both of its ends.
+    full = 30 * 24 * 20 + 1
+    assert sorted(hot["window_count"]) == [min(i + 1, full) for i in range(ROWS // 3)]
+
+
+def test_a_small_spine_filters_the_history_before_its_shuffle(spark, settings):
+    history = skewed(spark).withColumn("event_timestamp", F.timestamp_seconds("id"))
+    spine = spark.range(1, 4).select(F.col("id").alias("key"), F.timestamp_seconds(F.lit(ROWS)))
+    with settings({MAX_BROADCAST_BYTES.key: "1000"}):
+        versions = History(history, ["key"], "match", ["event_timestamp"])
+        joined = as_of_join(spine.toDF("key", "event_timestamp"), versions)
+    assert tuples(joined, "key", "match.id") == [(1, 1), (2, 2), (3, None)]
+    assert "LeftSemi, BuildRight" in plan_of(joined)
 
 
 def test_the_newest_row_is_picked_before_the_shuffle_too(spark):

@@ -19,6 +19,7 @@ from larder import (
     SchemaError,
 )
 from larder.functions.times import DAY
+from larder.monitoring.catalog import describe_features, search
 from larder.schemas import DOUBLE, LONG, STRING, schema
 from tests.support import at, table, tuples
 
@@ -71,6 +72,27 @@ def test_an_older_range_never_undoes_a_newer_one(store):
     assert served_trips(store) == [(1, 1800), (2, 3200)]
 
 
+def test_a_row_that_was_computed_again_replaces_the_served_one(spark, store):
+    store.materialize(SHIFTS, MARCH, MARCH)
+    history = store.offline(SHIFTS)
+    history.replace_snapshot(table(spark, history.schema, [(1, MARCH, MARCH, 40.0, 1750)]), MARCH)
+    store.materialize(SHIFTS, MARCH, MARCH)
+    assert served_trips(store) == [(1, 1750)]
+
+
+def test_the_catalog_counts_valid_values_and_finds_features_by_their_tags(store):
+    tagged = replace(TOTALS, tags={"team": "Fleet", "owner": "analytics", "tier": "standard"})
+    histories = {SHIFTS: store.offline(SHIFTS).read()}
+    catalog = describe_features(REGISTRY.with_view(tagged), histories, MARCH + DAY)
+    columns = "feature_name ttl_hours services fully_tagged entity_count valid_count".split()
+    assert tuples(catalog, *columns) == [
+        ("remark", None, "", False, 2, 2),
+        ("speed", 24, "", False, 2, 1),
+        ("trips", None, "dispatch", True, 2, 2),
+    ]
+    assert tuples(search(catalog, "FLEET"), "feature_name", "last_updated") == [("trips", MARCH)]
+
+
 def test_incremental_runs_resume_from_storage(spark, store):
     store.materialize_incremental(SHIFTS, FEBRUARY)
     for end in (MARCH, MARCH, JANUARY):

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from larder import plans, streaming
@@ -47,6 +48,13 @@ def find_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
+def whole_number(text: str) -> int:
+    """A number that is not negative, as every count, length and seed has to be."""
+    if int(text) < 0:
+        raise ValueError(f"{text} is negative")
+    return int(text)
+
+
 def time(text: str) -> datetime:
     """An ISO time, in UTC unless it names a zone, or ``now``."""
     return datetime.now(timezone.utc) if text == "now" else as_utc(datetime.fromisoformat(text))
@@ -70,13 +78,13 @@ def duration(text: str) -> timedelta:
 
 # How a job's keyword argument of each type is given on the command line.
 OPTION_FORMS = {
-    int: {"type": int, "metavar": "N"},
+    int: {"type": whole_number, "metavar": "N"},
     float: {"type": float, "metavar": "NUMBER"},
     str: {"metavar": "NAME"},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": time, "metavar": "TIME"},
     timedelta: {"type": duration, "metavar": "DURATION"},
-    Sequence[int]: {"type": int, "nargs": "+", "metavar": "N"},
+    Sequence[int]: {"type": whole_number, "nargs": "+", "metavar": "N"},
     Sequence[str]: {"nargs": "+", "metavar": "NAME"},
     Sequence[datetime]: {"type": time, "nargs": "*", "metavar": "TIME"},
     Sequence[tuple[datetime, datetime]]: {"type": time_range, "nargs": "+", "metavar": "TIME/TIME"},
@@ -88,6 +96,7 @@ def _add_job(commands, name: str, job: Job) -> None:
     about = inspect.getdoc(job)
     forms = "A TIME is ISO 8601, in UTC by default, or 'now'. A DURATION is like 45s, 90m, 2h, 7d."
     command = commands.add_parser(name, help=about.splitlines()[0], description=about, epilog=forms)
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.add_argument("--data-dir", required=True, help="the folder of the input tables")
     command.add_argument("--output", help="a new folder for the result; else it is previewed")
     types = get_type_hints(job)
@@ -109,7 +118,7 @@ def _spelled(value: object, separator: str = " ") -> str:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 1 if it reports a failed check, so a scheduler can alert."""
+    """Run one job. The exit code is 1 for a failed check and 2 for unusable options or input."""
     jobs = find_jobs()
     parser = argparse.ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -120,16 +129,20 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
+    spark = build_session(f"larder {name}")
     try:
-        result = jobs[name](build_session(f"larder {name}"), data_dir, **options)
-    except (DefinitionError, SchemaError) as error:
+        return _deliver(jobs[name](spark, data_dir, **options), output)
+    except (AnalysisException, DefinitionError, SchemaError) as error:
         parser.exit(2, f"larder {name}: {error}\n")
 
+
+def _deliver(result: DataFrame, output: str | None) -> int:
+    """Write or preview a result, and return 1 if it reports a failure."""
     failures = [FAILED_VERDICTS[column] for column in result.columns if column in FAILED_VERDICTS]
     if failures:
         result = cut_lineage(result)
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=40)
     return int(any(not result.where(failed).isEmpty() for failed in failures))

@@ -34,6 +34,9 @@ class FeatureSource:
 
     ``event_time`` says when a row's values held and ``created_time`` when it was written. The
     optional ``sequence`` is a number that decides between rows that tie in both.
+
+    A source of pushed rows may name the ``batch_source`` that supplies the same features, under
+    the same keys and time columns, on a schedule. A store then uses the newer row of the two.
     """
 
     name: str
@@ -41,6 +44,7 @@ class FeatureSource:
     event_time: str = "event_timestamp"
     created_time: str = "created_timestamp"
     sequence: str | None = None
+    batch_source: FeatureSource | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -174,9 +178,9 @@ class Registry:
         return list(dict.fromkeys(view.source for view in stored))
 
     def views_of(self, source: FeatureSource) -> list[FeatureView]:
-        """The stored views that read ``source``."""
+        """The stored views that read ``source``, directly or behind their pushed rows."""
         stored = (view for view in self.views.values() if isinstance(view, FeatureView))
-        return [view for view in stored if view.source == source]
+        return [view for view in stored if source in (view.source, view.source.batch_source)]
 
     def with_view(self, view: FeatureView | OnDemandView) -> Registry:
         """The same definitions with one more view, or with another version of one."""

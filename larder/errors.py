@@ -6,4 +6,4 @@ class SchemaError(ValueError):
 
 
 class DefinitionError(ValueError):
-    """A view, service or feature name is unknown, ambiguous or used where it cannot be."""
+    """A view, service, feature or stage is unknown, ambiguous or used where it cannot be."""

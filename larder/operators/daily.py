@@ -68,37 +68,12 @@ def trailing_daily(events: DataFrame, activity: Activity, first: date, last: dat
 def trailing_on_event_days(events: DataFrame, activity: Activity) -> DataFrame:
     """One row per entity and day on which it has an event, as things stood when the day began.
 
-    A day whose window is empty gets no row. There are no lifetime columns.
+    A day whose window is empty gets no row.
     """
-    # The slot after a midnight reports on it, so an event at midnight also leaves a blank there.
-    own_slot, slot = _slot(activity.time), F.col(_SLOT)
-    contents = [name for name in (activity.time, activity.value, activity.category) if name]
-    padded = (
-        activity.usable(events)
-        .withColumn(_SLOT, F.explode(F.sequence(own_slot, own_slot.bitwiseOR(1))))
-        .withColumns({name: F.when(slot == own_slot, F.col(name)) for name in contents})
-    )
-
+    partials = _partials(activity.usable(events), activity, _slot(activity.time))
     in_order = Window.partitionBy(*activity.keys).orderBy(_SLOT)
-    frames = {
-        span: in_order.rangeBetween(-1 - _slots_in(length), -1)
-        for span, length in activity.spans.items()
-    }
-    columns = [F.max("last_event").over(frames["window"]).alias("last_event")]
-    for span, frame in frames.items():
-        columns += Moments.read(_PART).merged(frame).named(span)
-    if activity.category:
-        so_far = in_order.rangeBetween(Window.unboundedPreceding, -1)
-        open_runs = F.sum(F.col("_opens") - F.col("_closes")).over(so_far)
-        closed_runs = F.sum("_closes").over(frames["window"])
-        columns.append((open_runs + closed_runs).alias("window_categories"))
-    return (
-        _partials(padded, activity, slot)
-        .select(*activity.keys, _SLOT, *columns)
-        .where((slot.bitwiseAND(1) == 1) & F.col("last_event").isNotNull())
-        .withColumn(activity.time, F.timestamp_micros(_day_of(slot) * micros(DAY)))
-        .drop(_SLOT)
-    )
+    in_reach = in_order.rangeBetween(Window.currentRow, _slots_in(activity.window) + 1)
+    return _at_midnights(partials, activity, F.collect_set(_day_of(F.col(_SLOT))).over(in_reach))
 
 
 def _partials(events: DataFrame, activity: Activity, slot: Column) -> DataFrame:
@@ -142,7 +117,10 @@ def _at_midnights(partials: DataFrame, activity: Activity, days: Column) -> Data
     # The copy without a day stays a row of its own, for the running values.
     copies = (
         partials.repartition(shuffle_partitions(partials.sparkSession), *keys)
-        .withColumn(_DAY, F.explode_outer(F.array_append(days, F.lit(None).cast("long"))))
+        # An entity's sums stay in the processor's cache if its partials come together.
+        .sortWithinPartitions(*keys, _SLOT)
+        .withColumn(_DAY, days)
+        .withColumn(_DAY, F.explode_outer(F.array_append(day, F.lit(None).cast("long"))))
         .withColumn(_AT, F.coalesce(day * 2, F.col(_SLOT)))
     )
     age = F.col(_AT) - F.col(_SLOT)

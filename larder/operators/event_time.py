@@ -27,7 +27,8 @@ def trailing_at_times(
 ) -> DataFrame:
     """One row per distinct entity and time in ``times``, or in ``events`` if none are given.
 
-    Returns the window columns that ``trailing`` describes, but no lifetime ones.
+    Returns the window columns that ``trailing`` describes, without the lifetime ones and
+    ``last_event``.
     """
     peak, limit = F.col(_PEAK), MAX_FRAME_ROWS.value(events.sparkSession)
     rows = _timeline(events, activity, times)

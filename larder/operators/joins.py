@@ -57,7 +57,8 @@ def salted_join(
     if not hot:
         return rows.join(lookup, keys, how)
     # A hot key is recognized by its hash, which depends on its type.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    types = dict(rows.dtypes)
+    lookup = lookup.withColumns({key: F.col(key).cast(types[key]) for key in keys})
     return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SLICE], how).drop(SLICE)
 
 

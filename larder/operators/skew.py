@@ -67,8 +67,8 @@ class HotGroups:
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         points = F.sort_array(F.collect_list(_POINT))
         cuts = (
-            rows.select(_group_hash(keys).alias(_GROUP), _point(position, True).alias(_POINT))
-            .sample(stride / slice_rows, seed=0)
+            rows.sample(stride / slice_rows, seed=0)
+            .select(_group_hash(keys).alias(_GROUP), _point(position, True).alias(_POINT))
             .groupBy(_GROUP)
             .agg(F.filter(points, lambda _, i: (i > 0) & (i % stride == 0)).alias(_CUTS))
             .where(F.size(_CUTS) > 0)

@@ -14,15 +14,14 @@ from larder.models.evaluation import area_under_roc, classification_report
 from larder.models.forest import ForestModel
 from larder.models.matrix import ModelInputs
 from larder.operators.reshape import feature_values
-from larder.operators.retrieval import lookup_features
 from larder.operators.sampling import stratified_split
-from larder.plans.serving.lookups import catch_up
+from larder.plans.serving.lookups import ensure_online, serving_store
 from larder.plans.training.sets import FRAUD_MODEL_FEATURES, with_history
 from larder.plans.training.spines import TEST_SHARE, decided
 from larder.session import cut_lineage, side_by_side
 from larder.shop import AS_OF, SEED
 from larder.shop.tables import CUSTOMERS, LABELS
-from larder.shop.views import CUSTOMER_HISTORY, FRAUD_SERVICE, REGISTRY, RISK, SPENDING
+from larder.shop.views import FRAUD_SERVICE, REGISTRY, RISK, SPENDING
 from larder.sources.versions import Versions
 from larder.store import FeatureStore
 
@@ -53,7 +52,7 @@ def _train_with_holdout(spark: SparkSession, data_dir: str) -> tuple[ForestModel
 def deploy_model(
     store: FeatureStore, data_dir: str, as_of: datetime, *, retrain: bool = True
 ) -> ForestModel:
-    """Train on all labels, save the model and materialize its inputs; return it as loaded again.
+    """Train on all labels, save the model and have its inputs online; return it as loaded again.
 
     Without ``retrain``, a model that the store already has is kept.
     """
@@ -64,7 +63,7 @@ def deploy_model(
             examples = _labelled_examples(store.spark, data_dir)
             ForestModel.train(examples, INPUTS, "is_fraud", "label_id").save(folder)
 
-    materialize = partial(catch_up, store, data_dir, FRAUD_MODEL_FEATURES, as_of)
+    materialize = partial(ensure_online, store, data_dir, FRAUD_MODEL_FEATURES, as_of)
     side_by_side(store.spark, train, materialize)
     return ForestModel.load(folder, INPUTS)
 
@@ -73,13 +72,9 @@ def score_customers(
     customers: DataFrame, store: FeatureStore, model: ForestModel, as_of: datetime
 ) -> DataFrame:
     """Add ``has_features`` and ``fraud_probability`` from the online store as it is now."""
-    served = lookup_features(
-        customers,
-        store.registry.select(FRAUD_MODEL_FEATURES),
-        {CUSTOMER_HISTORY: store.online(CUSTOMER_HISTORY).read()},
-        as_of,
-        provenance={"has_features": (CUSTOMER_HISTORY, CUSTOMER_HISTORY.event_time)},
-    )
+    source = store.registry.views[SPENDING.name].source
+    provenance = {"has_features": (source, source.event_time)}
+    served = store.online_features(customers, FRAUD_MODEL_FEATURES, as_of, provenance=provenance)
     current = or_default(not_expired("has_features", as_of, SPENDING.ttl), False)
     return model.score(served.withColumn("has_features", current), "fraud_probability")
 
@@ -137,7 +132,7 @@ def fraud_customer_scoring(
     The scores come from the model as loaded again, which shows that the saved one works. Where
     ``has_features`` is false, the spending inputs were missing and the score rests on defaults.
     """
-    store = FeatureStore(spark, REGISTRY, store_dir)
+    store = serving_store(spark, store_dir)
     customers = CUSTOMERS.read(spark, data_dir).select("customer_id")
     return score_customers(customers, store, deploy_model(store, data_dir, as_of), as_of)
 

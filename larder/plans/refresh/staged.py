@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.definitions import FeatureSource
+from larder.errors import DefinitionError
 from larder.functions.numbers import or_default
 from larder.operators.joins import union_all
 from larder.plans.refresh.materialization import LOOK_BACK
@@ -35,7 +36,7 @@ _SUMMARIZED = {
 
 
 def compute(store: FeatureStore, data_dir: str, as_of: datetime) -> None:
-    """Add the snapshots at ``as_of`` to the offline store. The first run imports the history."""
+    """Add the snapshots at ``as_of`` to the offline store. The first run imports any history."""
     spark = store.spark
 
     def snapshot(source: FeatureSource) -> DataFrame:
@@ -46,7 +47,7 @@ def compute(store: FeatureStore, data_dir: str, as_of: datetime) -> None:
 
     def write(source: FeatureSource) -> None:
         history, imported = store.offline(source), store.cursor(f"import_{source.name}")
-        if imported.read() is None:
+        if imported.read() is None and HISTORIES[source].exists(spark, data_dir):
             history.replace_dates(HISTORIES[source].read(spark, data_dir))
             imported.advance(as_of)
         history.replace_snapshot(snapshot(source), as_of)
@@ -79,7 +80,7 @@ def staged_feature_run(
 ) -> DataFrame:
     """Run compute, materialize, training or all three, and summarize the stored tables."""
     if stage != "all" and stage not in STAGES:
-        raise ValueError(f"unknown stage {stage!r}; there are: {', '.join(STAGES)}, all")
+        raise DefinitionError(f"unknown stage {stage!r}; there are: {', '.join(STAGES)}, all")
     store = FeatureStore(spark, REGISTRY, store_dir)
     for name, run in STAGES.items():
         if stage in (name, "all"):

@@ -31,31 +31,43 @@ from larder.shop.views import (
     CATALOG,
     CHURN_SERVICE,
     FRAUD_SERVICE,
+    PUSH_REGISTRY,
+    PUSHED_HISTORY,
     RECOMMENDATION_SERVICE,
     REGISTRY,
 )
 from larder.store import FeatureStore
 
 
-def catch_up(
+def serving_store(spark: SparkSession, store_dir: str | None) -> FeatureStore:
+    """The store to look features up in. If it has taken pushes, those are served as well."""
+    store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
+    has_pushes = store.online(PUSHED_HISTORY).exists()
+    return store if has_pushes else FeatureStore(spark, REGISTRY, store.root.path)
+
+
+def ensure_online(
     store: FeatureStore, data_dir: str, features: str | Sequence[str], as_of: datetime
 ) -> None:
-    """Materialize what can still be served at ``as_of``, for the sources that ``features`` use."""
+    """Give a new store the online tables that ``features`` need, with what is valid at ``as_of``.
+
+    A table that exists is left to the refresh jobs, which may have held rows back on purpose.
+    """
 
     def materialize(source: FeatureSource) -> None:
         ttl = longest_ttl(store.registry.views_of(source))
         history = read_history(store.spark, data_dir, source)
         store.materialize(source, None if ttl is None else as_of - ttl, as_of, history)
 
-    sources = store.registry.select(features).by_source
-    side_by_side(store.spark, *(partial(materialize, source) for source in sources))
+    missing = [s for s in REGISTRY.select(features).by_source if not store.online(s).exists()]
+    side_by_side(store.spark, *(partial(materialize, source) for source in missing))
 
 
 def answer_requests(
     spark: SparkSession, data_dir: str, endpoint: Endpoint, store_dir: str | None, as_of: datetime
 ) -> DataFrame:
     """One row per entity that an endpoint was asked about. Faulty requests are quarantined."""
-    store = FeatureStore(spark, REGISTRY, store_dir)
+    store = serving_store(spark, store_dir)
 
     def screen() -> DataFrame:
         requests = REQUESTS.read(spark, data_dir)
@@ -63,8 +75,8 @@ def answer_requests(
         store.quarantine(f"{endpoint.name}_requests").replace(faulty_requests(opened))
         return entity_rows(opened).drop("requested_at")
 
-    refresh = partial(catch_up, store, data_dir, endpoint.features, as_of)
-    entities, _ = side_by_side(spark, screen, refresh)
+    fill = partial(ensure_online, store, data_dir, endpoint.features, as_of)
+    entities, _ = side_by_side(spark, screen, fill)
     return store.online_features(entities, endpoint.features, as_of)
 
 
@@ -80,8 +92,8 @@ def online_lookup(
 
     ``features`` holds service or ``view:feature`` names. Expired and unknown values are null.
     """
-    store = FeatureStore(spark, REGISTRY, store_dir)
-    catch_up(store, data_dir, features, as_of)
+    store = serving_store(spark, store_dir)
+    ensure_online(store, data_dir, features, as_of)
     customers = CUSTOMERS.read(spark, data_dir).select("customer_id")
     return store.online_features(customers, features, as_of)
 

@@ -22,7 +22,9 @@ PRODUCT = Entity("product", ("product_id",))
 CUSTOMER_HISTORY = FeatureSource("customer_feature_history", (CUSTOMER,))
 PRODUCT_HISTORY = FeatureSource("product_feature_history", (PRODUCT,))
 PAIR_HISTORY = FeatureSource("pair_feature_history", (CUSTOMER, PRODUCT))
-PUSHED_HISTORY = FeatureSource("pushed_feature_history", (CUSTOMER,), sequence="push_id")
+PUSHED_HISTORY = FeatureSource(
+    "pushed_feature_history", (CUSTOMER,), sequence="push_id", batch_source=CUSTOMER_HISTORY
+)
 
 # A view's tags name who maintains it, who answers for its data, and how much depends on it.
 SPENDING = FeatureView(

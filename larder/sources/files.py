@@ -33,6 +33,10 @@ class InputTable:
         """Where the table lies in ``data_dir``."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether the table has been delivered to ``data_dir``."""
+        return Folder(spark, self.path(data_dir)).exists()
+
     def read(
         self,
         spark: SparkSession,

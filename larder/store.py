@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from larder.definitions import FeatureSource, FeatureView, Registry
 from larder.functions.numbers import or_default
 from larder.functions.times import as_utc, instant, within
-from larder.operators.joins import all_present
-from larder.operators.retrieval import lookup_features, point_in_time_features
+from larder.operators.joins import all_present, union_all
+from larder.operators.latest import latest_per_key
+from larder.operators.retrieval import Provenance, lookup_features, point_in_time_features
 from larder.schemas import TIMESTAMP, conform, extend
 from larder.session import new_work_folder
 from larder.sources.cursor import Cursor
@@ -120,16 +122,34 @@ class FeatureStore:
     def historical_features(self, spine: DataFrame, features: str | Sequence[str]) -> DataFrame:
         """Add a service's features, or ``view:feature`` names, as of each ``event_timestamp``."""
         selection = self.registry.select(features)
-        histories = {source: self.offline(source).read for source in selection.by_source}
+        histories = {source: partial(self._history, source) for source in selection.by_source}
         return point_in_time_features(spine, selection, histories)
 
     def online_features(
-        self, entities: DataFrame, features: str | Sequence[str], as_of: datetime
+        self,
+        entities: DataFrame,
+        features: str | Sequence[str],
+        as_of: datetime,
+        *,
+        provenance: Provenance | None = None,
     ) -> DataFrame:
         """Add a service's features, or ``view:feature`` names, as served at ``as_of``."""
         selection = self.registry.select(features)
-        tables = {source: self.online(source).read() for source in selection.by_source}
-        return lookup_features(entities, selection, tables, as_of)
+        tables = {source: self._newest_online(source) for source in selection.by_source}
+        return lookup_features(entities, selection, tables, as_of, provenance=provenance)
+
+    def _history(
+        self, source: FeatureSource, start: datetime | None, end: datetime | None
+    ) -> DataFrame:
+        parts = filter(None, (source, source.batch_source))
+        return union_all([self.offline(part).read(start, end) for part in parts])
+
+    def _newest_online(self, source: FeatureSource) -> DataFrame:
+        own = self.online(source).read()
+        if source.batch_source is None:
+            return own
+        both = union_all([own, self.online(source.batch_source).read()])
+        return latest_per_key(both, source.keys, [*source.order, MATERIALIZED_AT])
 
     def _online_views(self, source: FeatureSource) -> list[FeatureView]:
         return [view for view in self.registry.views_of(source) if view.online]

@@ -18,13 +18,13 @@ from larder.operators.latest import latest_per_key
 from larder.operators.requests import entity_rows, open_requests
 from larder.operators.retrieval import point_in_time_features
 from larder.plans.models.fraud import deploy_model, score_customers
-from larder.plans.serving.lookups import catch_up
+from larder.plans.serving.lookups import ensure_online, serving_store
 from larder.schemas import DOUBLE, LONG, STRING, extend, schema
 from larder.session import side_by_side
 from larder.shop import AS_OF
 from larder.shop.endpoints import FRAUD_ENDPOINT
 from larder.shop.tables import PUSHES, REQUESTS, TRANSACTIONS
-from larder.shop.views import PUSH_REGISTRY, REGISTRY, RISK
+from larder.shop.views import PUSH_REGISTRY, RISK
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
 from larder.sources.tables import VersionedTable
@@ -59,8 +59,8 @@ def stream_risk_enrichment(
     Every batch reads the online table anew, so it sees a refresh at once. Features are those valid
     at ``as_of``, whatever the transaction's own time.
     """
-    store = FeatureStore(spark, REGISTRY, store_dir)
-    catch_up(store, data_dir, FRAUD_ENDPOINT.features, as_of)
+    store = serving_store(spark, store_dir)
+    ensure_online(store, data_dir, FRAUD_ENDPOINT.features, as_of)
 
     def enrich(batch: DataFrame) -> DataFrame:
         requests = batch.withColumn("transaction_amount", F.col("amount"))
@@ -81,7 +81,7 @@ def stream_fraud_scoring(
 
     A model is trained only if the store has none yet, so a restart keeps scoring with the same one.
     """
-    store = FeatureStore(spark, REGISTRY, store_dir)
+    store = serving_store(spark, store_dir)
     model = deploy_model(store, data_dir, as_of, retrain=False)
 
     def score(batch: DataFrame) -> DataFrame:

@@ -52,6 +52,8 @@ def test_a_duration_reaches_the_job(spark):
     [
         ("late_buffer_refresh", "--buffer=soon", "invalid duration"),
         ("materialize_online", "--ranges=2025-06-04/2025-06-03", "invalid time_range"),
+        ("feature_backfill", "--days-back=-1", "invalid whole_number"),
+        ("customer_features", "--data-dir=nowhere", "does not exist"),
         ("training_set", "--features=nowhere:price", "unknown view"),
     ],
 )

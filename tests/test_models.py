@@ -11,6 +11,7 @@ from larder.models.forest import ForestModel, ForestSettings
 from larder.models.matrix import ModelInputs
 from larder.models.ranking import CohortRanker
 from larder.plans.models import fraud, recommendation
+from larder.shop.tables import LABELS
 from larder.sources.folders import Folder
 from tests.support import data_dir, records, table, tuples
 
@@ -91,6 +92,24 @@ def test_the_fraud_model_ranks_held_out_payments_well(spark):
     assert classification_report(held_out, "is_fraud", "prediction").collect()[1]["f1_score"] > 0.3
 
 
+def test_the_fraud_model_finds_fraud_in_the_largest_sample(spark):
+    report = fraud.fraud_model_report(spark, data_dir("sf0.1"))
+    f1 = dict(tuples(report, "row_name", "f1_score"))["1"]
+    assert f1 >= 0.3
+
+
+def test_customer_scores_rank_their_fraudulent_payments_first(spark):
+    scores = fraud.fraud_customer_scoring(spark, data_dir("sf0.01"))
+    labelled = LABELS.read(spark, data_dir("sf0.01")).join(scores, "customer_id")
+    auc = area_under_roc(labelled, "is_fraud", "fraud_probability").first()["roc_auc"]
+    assert auc >= 0.7
+
+
+def test_the_segment_is_not_a_leading_input(spark):
+    ranked = fraud.feature_importance(spark, data_dir("sf0.01"))
+    assert dict(tuples(ranked, "feature_name", "importance_rank"))[fraud.INPUTS.encoded] > 3
+
+
 def test_fraud_report_and_importances_on_rough_data(spark, rough_dir):
     support = dict(tuples(fraud.fraud_model_report(spark, rough_dir), "row_name", "support"))
     labelled = fraud.feature_matrix(spark, rough_dir).count()

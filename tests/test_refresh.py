@@ -16,11 +16,11 @@ from larder.plans.refresh.incremental import (
     transactions_upsert,
 )
 from larder.plans.refresh.staged import STAGES, staged_feature_run
-from larder.plans.serving.lookups import online_lookup
+from larder.plans.serving.lookups import online_lookup, product_lookup
 from larder.plans.training.sets import backfilled_training_set, training_set
 from larder.settings import MAX_BROADCAST_BYTES
 from larder.shop import AS_OF
-from larder.shop.tables import CUSTOMERS, HISTORIES, LABELS, PRODUCTS, TRANSACTIONS
+from larder.shop.tables import CUSTOMERS, HISTORIES, LABELS, PRODUCTS, REQUESTS, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY, PRODUCT_HISTORY, REGISTRY
 from larder.sources.cursor import Cursor
 from larder.store import FeatureStore
@@ -57,6 +57,11 @@ def test_stages_run_singly_and_twice_give_what_one_run_gives(store):
     assert_matches_sql(summary, "staged_feature_run", data_dir("sf0.001"))
 
 
+def test_a_shop_without_any_history_can_make_its_first_run(store, shop):
+    sizes = dict(tuples(run(staged_feature_run, store, shop), "table_name", "row_count"))
+    assert (sizes["online_customers"], sizes["online_products"], sizes["training_set"]) == (2, 1, 2)
+
+
 def test_one_failing_table_keeps_both_from_being_published(store, shop):
     assert set(tuples(run(gated_feature_refresh, store, shop), "published")) == {(True,)}
     deliver(shop, PRODUCTS, [{"product_id": "P00002", "base_price": -1.0}])
@@ -159,6 +164,10 @@ def test_failed_dates_are_recorded_with_their_rules(store, tmp_path):
     failures = store.report("failed_product_feature_history").read()
     assert tuples(failures, "snapshot_date", "column_name") == [(AS_OF.date(), "price")]
 
+    # A lookup must not bring the rows that were held back online after all.
+    deliver(tmp_path, REQUESTS, [(1, AS_OF, "/features/product", '{"product_ids": ["P1"]}')])
+    assert tuples(run(product_lookup, store, tmp_path), "price") == [(1,)]
+
 
 def test_jobs_that_share_a_folder_build_on_the_published_history(spark, shop):
     store = FeatureStore(spark, REGISTRY, shop)

@@ -1,12 +1,13 @@
 """Checking, unpacking and answering JSON requests. All payloads are made up for the tests."""
 
 import json
+import random
 
 from larder.operators.requests import check_requests, entity_rows, faulty_requests, open_requests
 from larder.plans.serving.lookups import lookup_responses, request_validation
 from larder.plans.serving.usage import feature_catalog, feature_usage
 from larder.shop import AS_OF
-from larder.shop.endpoints import PAYLOADS, batch_endpoint
+from larder.shop.endpoints import BATCH_SERVICES, PAYLOADS, batch_endpoint
 from larder.shop.tables import HISTORIES, REQUESTS
 from larder.shop.views import PRODUCT_HISTORY, REGISTRY
 from larder.store import FeatureStore
@@ -66,6 +67,49 @@ def test_verdicts(spark):
     assert [(*CASES[i][:2], *rest) for i, *rest in found] == CASES
 
 
+def verdict_in_python(path, text):
+    try:
+        # int() refuses NaN and Infinity, which are not JSON.
+        members = json.loads(text, parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(members, dict):
+        return "bad_json"
+
+    def has(name, *kinds):
+        return type(members.get(name)) in kinds
+
+    if path == "fraud":
+        texts = has("customer_id", str) and has("merchant_category", str)
+        return "ok" if texts and has("transaction_amount", int, float) else "bad_fields"
+    if path != "batch":
+        ids = f"{path}_ids"
+        return "ok" if has(ids, list) and set(map(type, members[ids])) == {str} else "bad_fields"
+    if not (has("feature_service", str) and has("entities", dict)):
+        return "bad_fields"
+    lists = members["entities"].values()
+    if not set(map(type, lists)) <= {list}:
+        return "bad_fields"
+    if len(set(map(len, lists))) != 1:
+        return "uneven_lists"
+    return "ok" if members["feature_service"] in BATCH_SERVICES else "unknown_service"
+
+
+def test_verdicts_on_randomly_damaged_payloads(spark):
+    dice = random.Random(12)
+    pieces = [*'{}[]",:\\ \n\t\f\0\ufeff.-e01é😀', "", "null", "1e999", '"x"', "\\ud800", "/**/"]
+    originals = [(path, text) for path, text, *_ in CASES[1:] if text]
+    cases = []
+    for path, text in dice.choices(originals, k=20_000):
+        for _ in range(dice.randint(1, 2)):
+            start = dice.randint(0, len(text))
+            text = text[:start] + dice.choice(pieces) + text[start + dice.choice([0, 0, 1, 3]) :]
+        cases.append((path, text))
+    checked = check_requests(table(spark, REQUESTS.schema, request_rows(cases)), PAYLOADS)
+    found = tuples(checked, "request_id", "verdict")
+    assert [(cases[i], got) for i, got in found if got != verdict_in_python(*cases[i])] == []
+
+
 def test_faulty_requests_are_quarantined_with_their_payload(spark, tmp_path):
     deliver(tmp_path, REQUESTS, request_rows(CASES))
     request_validation(spark, str(tmp_path), store_dir=tmp_path / "store")

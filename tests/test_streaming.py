@@ -10,14 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.cli import find_jobs
-from larder.functions.times import DAY, HOUR
-from larder.settings import MAX_BATCH_BYTES, MAX_BROADCAST_BYTES
+from larder.functions.times import DAY, HOUR, instant
+from larder.settings import MAX_BATCH_BYTES, MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from larder.shop import AS_OF
-from larder.shop.tables import HISTORIES, PUSHES, REQUESTS, SERVER_LOG, TRANSACTIONS
-from larder.shop.views import CUSTOMER_HISTORY
+from larder.shop.tables import CUSTOMERS, HISTORIES, PUSHES, REQUESTS, SERVER_LOG, TRANSACTIONS
+from larder.shop.views import CUSTOMER_HISTORY, PUSH_REGISTRY, SPENDING
 from larder.sources import tables
 from larder.sources.folders import Folder
 from larder.sources.versions import Versions
+from larder.store import FeatureStore
 from tests.support import ALL_TABLES, STATEMENTS, assert_matches_sql, deliver, sql_result, tuples
 
 JOBS = find_jobs()
@@ -132,11 +133,33 @@ def test_enrichment_sees_a_refreshed_online_table(run, tmp_path):
         row = {"customer_id": "C1", **dict.fromkeys(CUSTOMER_HISTORY.order, written)}
         deliver(tmp_path, HISTORIES[CUSTOMER_HISTORY], [{**row, "customer_segment": name}])
         deliver(tmp_path, TRANSACTIONS, [{"transaction_id": name, "customer_id": "C1"}])
+        run("materialize_online", ranges=[(written, written)])
         enriched = run("stream_risk_enrichment")
     found = tuples(enriched, "transaction_id", "customer_segment")
     assert found == [("first", "first"), ("second", "second")]
 
 
+def test_the_newer_of_a_pushed_and_a_batch_row_is_served_and_trained_on(spark, run, tmp_path):
+    def row(customer, hours_ago, spend, **more):
+        stamps = dict.fromkeys(CUSTOMER_HISTORY.order, AS_OF - hours_ago * HOUR)
+        return {"customer_id": customer, "total_spend_30d": spend, **stamps, **more}
+
+    nightly = [row(customer, 2, 1.0, customer_segment="budget") for customer in ("C1", "C2")]
+    pushes = [row("C1", 1, 2.0, push_id=1), row("C2", 3, 2.0, push_id=2)]
+    deliver(tmp_path, CUSTOMERS, [{"customer_id": "C1"}, {"customer_id": "C2"}])
+    deliver(tmp_path, HISTORIES[CUSTOMER_HISTORY], nightly)
+    deliver(tmp_path, PUSHES, [{**push, "push_mode": "ONLINE_AND_OFFLINE"} for push in pushes])
+    run("stream_push_both")
+    served = tuples(run("online_lookup"), "customer_id", "total_spend_30d", "customer_segment")
+    assert served == [("C1", 2, "budget"), ("C2", 1, "budget")]
+
+    run("offline_history_restatement", cutoffs=[])
+    store = FeatureStore(spark, PUSH_REGISTRY, tmp_path / "store")
+    spine = CUSTOMERS.read(spark, tmp_path).withColumn("event_timestamp", instant(AS_OF))
+    trained = store.historical_features(spine, SPENDING.refs("total_spend_30d"))
+    assert tuples(trained, "customer_id", "total_spend_30d") == [("C1", 2), ("C2", 1)]
+
+
 def test_a_horizon_trades_very_late_lines_for_bounded_state(run, tmp_path):
     def line(number, time):
         return {"log_id": number, "logged_at": time, "endpoint": "/health"}
@@ -147,13 +170,17 @@ def test_a_horizon_trades_very_late_lines_for_bounded_state(run, tmp_path):
     assert tuples(metrics, "window_start", "request_count") == [(AS_OF, 2)]
 
 
-def test_streamed_scores_are_the_saved_models_across_a_replay(run, crash, rough_dir, tmp_path):
+def test_streamed_scores_are_the_saved_models_across_a_replay(
+    run, crash, settings, rough_dir, tmp_path
+):
+    as_if_large = {MIN_SLICE_ROWS.key: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for part in arrivals(rough_dir, tmp_path, parts=2):
         if part == 0:
             known = tuples(run("fraud_customer_scoring"), "customer_id", "fraud_probability")
         else:
             crash("stream_fraud_scoring")
-        scored = tuples(run("stream_fraud_scoring"), "customer_id", "fraud_probability")
+        with settings(as_if_large if part == 0 else {}):
+            scored = tuples(run("stream_fraud_scoring"), "customer_id", "fraud_probability")
     assert len(scored) == len(pq.read_table(TRANSACTIONS.path(rough_dir)))
     assert all(0 <= probability <= 1 for _, probability in scored)
     scores = dict(scored) | dict(known)

@@ -88,8 +88,8 @@ class BacktrackingBpe(ByteLevelVocabulary):
             return pa.array([text.decode(errors="replace") for text in raw])
         return texts
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        return pa.array(map(self._encode_chunk, chunks), pa.list_(pa.int32()))
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._encode_chunk, chunks.to_pylist()), pa.list_(pa.int32()))
 
     def _encode_chunk(self, chunk: str) -> list[int]:
         ids = []

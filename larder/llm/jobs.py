@@ -5,17 +5,62 @@ Texts and ids are returned as digests, so that two runs over a large corpus are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe
+from larder.llm.decontamination import flag_contaminated
+from larder.llm.fertility import judge_quality
+from larder.llm.html_text import extract_main_text
+from larder.llm.jaccard import similarity_classes
+from larder.llm.shingles import Similarity
 from larder.llm.substrings import remove_repeats
-from larder.llm.tables import DOCUMENTS
+from larder.llm.tables import BENCHMARK, BLOCKED_URLS, DOCUMENTS, LABELS, PAGES
+from larder.llm.text_counts import COUNTS
 from larder.llm.token_shards import read_token_shards, write_token_shards
-from larder.llm.vocabularies import BYTE_BPE, ByteLevelVocabulary, vocabulary_file
+from larder.llm.toxicity import score_toxicity
+from larder.llm.toxicity_training import fit_toxicity_model
+from larder.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
+from larder.llm.vocabularies import (
+    BYTE_BPE,
+    PIECE_BPE,
+    ByteLevelVocabulary,
+    PieceVocabulary,
+    vocabulary_file,
+)
+from larder.llm.warc import read_archives, write_archives
 from larder.session import new_work_folder
 
 END_OF_DOCUMENT = 2
+# The pages carry no time of capture, which every archive record needs.
+CAPTURED_AT = datetime(2025, 7, 1)
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+
+_NOT_ONE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+
+
+def held_out() -> Column:
+    """Whether a document is in the third whose labels are kept back to judge a model by."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return LABELS.read(spark, data_dir).where(~held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a lexicon from two thirds of the labels, and score every document for abuse."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "n_hits")
 
 
 def bpe_round_trip(
@@ -33,9 +78,9 @@ def bpe_round_trip(
 
 def substring_dedup(spark: SparkSession, data_dir: str, *, min_words: int = 35) -> DataFrame:
     """Remove repeated passages, and return each document's counts and a digest of its words."""
-    single_spaced = F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _NOT_ONE_SPACE, " "))
     return remove_repeats(DOCUMENTS.read(spark, data_dir), min_words).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )
 
 
@@ -53,3 +98,57 @@ def token_shard_round_trip(
     return read_token_shards(spark, shard_dir, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the rules, and by the list of addresses if there is one."""
+    blocked = BLOCKED_URLS.read(spark, data_dir) if BLOCKED_URLS.exists(spark, data_dir) else None
+    judged = judge_urls(PAGES.read(spark, data_dir), rule_table(spark, URL_RULES), blocked)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds text of the benchmark, and how much."""
+    flagged = flag_contaminated(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    return flagged.select("doc_id", "contaminated", "n_items", "longest_overlap")
+
+
+def warc_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    archive_dir: str | None = None,
+    captured_at: datetime = CAPTURED_AT,
+) -> DataFrame:
+    """Write the pages as WARC archives, and describe each page's record as read back."""
+    archive_dir = archive_dir or new_work_folder(spark)
+    write_archives(PAGES.read(spark, data_dir), archive_dir, captured_at)
+    return read_archives(spark, archive_dir).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status"
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = PAGES.read(spark, data_dir)
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def jaccard_components(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, percent: int = 90
+) -> DataFrame:
+    """Give every document the smallest id that a chain of near copies leads to."""
+    return similarity_classes(DOCUMENTS.read(spark, data_dir), Similarity(shingle_words, percent))
+
+
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Keep or reject every document by its repetition and by how two tokenizers take it."""
+    vocabularies = {
+        "bytes": ByteLevelVocabulary(vocabulary_file(BYTE_BPE, tokenizer_dir)),
+        "pieces": PieceVocabulary(vocabulary_file(PIECE_BPE, tokenizer_dir)),
+    }
+    judged = judge_quality(DOCUMENTS.read(spark, data_dir), vocabularies)
+    first = "doc_id", *COUNTS, "base_failed", "kept"
+    return judged.select(*first, *(name for name in judged.columns if name not in first))

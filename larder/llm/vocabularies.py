@@ -18,13 +18,12 @@ import sentencepiece
 import tokenizers
 
 from larder.llm.arrays import list_parts, lists_from, offsets_of, string_parts, strings_from
+from larder.llm.memo import Memo
 from larder.llm.words import is_space
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 
-# A worker remembers the ids of so many chunks, or of so many bytes of them, at most.
-_KNOWN_CHUNKS, _KNOWN_BYTES = 2**19, 2**24
 _MAYBE_SPACE, _NOT_SPACE, _LETTER, _NEVER = range(4)
 
 
@@ -39,10 +38,6 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class Vocabulary(ABC):
     """A tokenizer to broadcast. It holds its file's content, so executors need no copy of it."""
 
-    def __init__(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts."""
         data, text_offsets = string_parts(texts)
@@ -52,6 +47,7 @@ class Vocabulary(ABC):
         ids, offsets = list_parts(self._ids_of(strings_from(data, cuts)))
         return lists_from(ids, offsets[cuts.searchsorted(text_offsets)])
 
+    @property
     @abstractmethod
     def is_byte(self) -> np.ndarray:
         """For each id, whether it stands for raw bytes for want of a token for their character."""
@@ -61,20 +57,12 @@ class Vocabulary(ABC):
         """Places in UTF-8 bytes before which a text can be cut without changing its ids."""
 
     @abstractmethod
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each chunk."""
 
-    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
-        # A dictionary lists values as they first appear, so known chunks keep their places.
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        new_ids = self._encode_chunks(coded.dictionary[known:].to_pylist())
-        ids = pa.concat_arrays([self._known_ids, new_ids])
-        keep = len(ids)
-        if keep > _KNOWN_CHUNKS or coded.dictionary.nbytes > _KNOWN_BYTES:
-            keep = known // 2
-        self._known, self._known_ids = coded.dictionary[:keep], ids[:keep]
-        return ids.take(coded.indices[known:])
+    @cached_property
+    def _ids_of(self) -> Memo:
+        return Memo(self._encode_chunks)
 
 
 class ByteLevelVocabulary(Vocabulary):
@@ -84,7 +72,6 @@ class ByteLevelVocabulary(Vocabulary):
     """
 
     def __init__(self, path: str | Path) -> None:
-        super().__init__()
         self.definition = Path(path).read_text(encoding="utf-8")
         parsed = json.loads(self.definition)
         _require_plain_byte_level(parsed, path)
@@ -93,6 +80,7 @@ class ByteLevelVocabulary(Vocabulary):
         spelled |= {i: token.encode() for token, i in self.special_ids.items()}
         self.token_bytes = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)])
 
+    @cached_property
     def is_byte(self) -> np.ndarray:
         tokens = self.token_bytes.to_pylist()
         return np.array([token.decode(errors="ignore").encode() != token for token in tokens])
@@ -102,10 +90,10 @@ class ByteLevelVocabulary(Vocabulary):
         before = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
         return places[_character_endings()[before] >= self._needed_before[data[places]]]
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(chunks), 1024):
-            some = chunks[start : start + 1024]
+            some = chunks[start : start + 1024].to_pylist()
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
             parts.append(lists_from(np.array(found.ids, np.int32), offsets_of(counts)))
@@ -132,7 +120,6 @@ class PieceVocabulary(Vocabulary):
     """A SentencePiece model with byte fallback that keeps white space and splits words at it."""
 
     def __init__(self, path: str | Path) -> None:
-        super().__init__()
         self.model = Path(path).read_bytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -141,6 +128,7 @@ class PieceVocabulary(Vocabulary):
         spaced = pc.binary_replace_slice(texts, 0, 0, " ")
         return super().encode(pc.if_else(pc.equal(texts, ""), texts, spaced))
 
+    @cached_property
     def is_byte(self) -> np.ndarray:
         processor = self._processor
         return np.array([processor.is_byte(i) for i in range(processor.get_piece_size())])
@@ -149,8 +137,9 @@ class PieceVocabulary(Vocabulary):
         # 0x81 is the last byte of U+2581, which the model takes for a space too.
         return np.flatnonzero((data[1:] == 0x20) & (data[:-1] != 0x20) & (data[:-1] != 0x81)) + 1
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        found = self._processor.encode([chunk[1:] for chunk in chunks], num_threads=1)
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        unspaced = [chunk[1:] for chunk in chunks.to_pylist()]
+        found = self._processor.encode(unspaced, num_threads=1)
         lone_space = [self._processor.piece_to_id("\u2581")]
         return pa.array([ids or lone_space for ids in found], pa.list_(pa.int32()))
 

@@ -38,13 +38,15 @@ class QualityRules:
 
     A band reaches ``fence`` times the distance between the quartiles beyond them, and at least
     ``margin`` times the larger of the upper quartile and 1. It is measured on the texts that did
-    not fail at once, and needs ``min_documents`` of them.
+    not fail at once, and needs ``min_documents`` of them. Short texts vary more by chance, so
+    their band reaches further, by the root of ``1 + steady_words / n_words``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 3.0
-    margin: float = 0.08
+    fence: float = 1.5
+    margin: float = 0.03
+    steady_words: int = 600
     min_documents: int = 20
 
 
@@ -72,9 +74,12 @@ def judge_quality(
     for key in peers:
         judged = salted_join(judged, bands.toDF(key, f"{key}_bands"), [key], spread_like=grouped)
     band_of = F.coalesce(*(f"{key}_bands" for key in peers))
+    leeway = F.sqrt(1 + F.try_divide(F.lit(rules.steady_words), "n_words"))
 
     def strays(column: str, measure: str) -> Column:
-        low, high = F.col(column) < band_of[column]["low"], F.col(column) > band_of[column]["high"]
+        value, band = F.col(column), band_of[column]
+        reach = band["reach"] * leeway
+        low, high = value < band["lower"] - reach, value > band["upper"] + reach
         return {"chars_per_token": low | high, "byte_share": high, "entropy": low}[measure]
 
     def agreed(measure: str) -> Column:
@@ -142,7 +147,7 @@ def _bands(
     reached = F.sum("count").over(same.orderBy("step")) / F.sum("count").over(same)
     lower, upper = (F.min(F.when(F.col("reached") >= q, F.col("step"))) for q in (0.25, 0.75))
     reach = F.greatest(rules.fence * (upper - lower), rules.margin * upper, F.lit(rules.margin))
-    band = F.struct((lower - reach).alias("low"), (upper + reach).alias("high"))
+    band = F.struct(lower.alias("lower"), upper.alias("upper"), reach.alias("reach"))
     return (
         steps.withColumn("reached", reached)
         .groupBy("peers", "column")

@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import changes
@@ -18,12 +18,14 @@ from larder.llm.tasks import map_texts, text_or_empty
 from larder.llm.toxicity import ToxicityModel, logistic, term_forms
 from larder.llm.words import Words
 
-# Bounds each of the model's two word lists, and so what is fetched and broadcast.
+# Bounds each list of words that is learned, and so what is fetched and broadcast.
 MAX_LISTED_WORDS = 100_000
 # At least this share of the examples with a term are toxic.
 _LEAST_PRECISION = 0.7
 # On average a term is at least this share of the suspicious words of its toxic examples.
 _LEAST_CREDIT = 0.04
+# Words that begin with so many equal letters are taken for forms of one word.
+_STEM_LETTERS = 4
 # How firmly the coefficients are held to their defaults, as a number of examples would.
 _PRIOR_STRENGTH = 1.0
 
@@ -59,7 +61,8 @@ def fit_toxicity_model(
         .groupBy("text")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    model = ToxicityModel(_responsible_terms(examples, _suspicious_words(counts, base_rate)))
+    terms = _responsible_terms(examples, _suspicious_words(counts, base_rate))
+    model = ToxicityModel(terms | _related_words(counts, terms))
     model = replace(model, harmless=_harmless_words(counts, model))
     return replace(model, coefficients=_fit_coefficients(examples, model))
 
@@ -82,11 +85,16 @@ def _count_forms(examples: pa.RecordBatch) -> dict:
     }
 
 
+def _precision() -> Column:
+    """The toxic share of a word's examples, had it one more clean one."""
+    return F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
+
+
 def _suspicious_words(counts: DataFrame, base_rate: float) -> pa.Table:
     """The words whose examples are toxic too often for chance, among as many words as there are."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    precision = toxic / (toxic + clean + 1)
-    surprise = toxic * F.log(precision / base_rate) + clean * F.log((1 - precision) / (1 - base_rate))
+    toxic, clean, precision = F.col("toxic"), F.col("clean"), _precision()
+    surprise = toxic * F.log(precision / base_rate)
+    surprise += clean * F.log((1 - precision) / (1 - base_rate))
     return (
         counts.where(F.length("text").between(1, MAX_TERM_LENGTH))
         .where((precision >= _LEAST_PRECISION) & (surprise >= math.log1p(counts.count())))
@@ -124,6 +132,18 @@ def _responsible_terms(examples: DataFrame, suspicious: pa.Table) -> dict[str, f
     return dict(zip(terms["text"].to_pylist(), terms["precision"].to_pylist()))
 
 
+def _related_words(counts: DataFrame, terms: dict[str, float]) -> dict[str, float]:
+    """The other forms of the terms. They are few, so it is enough that they are mostly toxic."""
+    stems = pa.array({term[:_STEM_LETTERS] for term in terms}, pa.string())
+    known = F.broadcast(counts.sparkSession.createDataFrame(pa.table({"stem": stems})))
+    related = (
+        counts.where((F.col("toxic") > F.col("clean")) & (F.length("text") <= MAX_TERM_LENGTH))
+        .join(known, F.substring("text", 1, _STEM_LETTERS) == F.col("stem"), "left_semi")
+        .select("text", _precision().alias("precision"))
+    )
+    return dict(related.orderBy(F.desc("precision"), "text").limit(MAX_LISTED_WORDS).collect())
+
+
 def _harmless_words(counts: DataFrame, model: ToxicityModel) -> frozenset[str]:
     """The words of clean examples that would be taken for misspelled terms.
 

@@ -13,7 +13,6 @@ import json
 from functools import cached_property
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -40,8 +39,8 @@ class PairTable(dict):
         self._origin: dict[int, tuple[int, int, int]] = {}
         products = {merged for _, _, merged in merges}
         for rank, (left, right, merged) in enumerate(merges):
-            parts_arise = all(part in self._origin or part not in products for part in (left, right))
-            if parts_arise and self._seam_holds(left, right, rank):
+            possible = all(part in self._origin or part not in products for part in (left, right))
+            if possible and self._seam_holds(left, right, rank):
                 self._origin.setdefault(merged, (rank, left, right))
 
     def arises(self, token: int) -> bool:

@@ -127,7 +127,7 @@ class _Texts:
         self.offsets = offsets_of(counted)[words.offsets]
 
     def seeds(self, mask: str) -> np.ndarray:
-        """The hash of the words that a mask picks at each place. Those across texts never verify."""
+        """The hash of the words that a mask picks at each place, even across two texts."""
         hashes = np.zeros(max(len(self.words) - len(mask) + 1, 0), np.uint64)
         for place in _picked(mask):
             hashes *= np.uint64(0x9E3779B97F4A7C15)
@@ -170,7 +170,8 @@ class _Index:
         first, counts = runs(gaps, shift, row, item)
         start, stop, shift, row = start[first], stop[first + counts - 1], shift[first], row[first]
         lengths = stop - start
-        differ = texts.words[ranges(start, lengths)] != self.items.words[ranges(start + shift, lengths)]
+        ours, theirs = ranges(start, lengths), ranges(start + shift, lengths)
+        differ = texts.words[ours] != self.items.words[theirs]
         return {
             **{name: batch[name].take(row) for name in (*KEY, "doc_id")},
             "item_id": self.ids.take(item[first]),

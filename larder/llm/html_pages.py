@@ -205,7 +205,7 @@ def _role(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
 
 def _unescape_long(text: str) -> str:
     """Python refuses to read a number of thousands of digits, which is no character anyway."""
-    return unescape(re.sub(r"&#[0-9]{1000,};?", "�", text))
+    return unescape(re.sub(r"&#[0-9]{1000,};?", "\ufffd", text))
 
 
 def _token(parent: Element, name: str) -> int:

@@ -61,7 +61,8 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_support: float) -> Da
 
 def _ordered_classes(occurrences: DataFrame, classed: DataFrame) -> DataFrame:
     members = classed.select("token", "host", "vector")
-    placed = salted_join(occurrences.select("page", "token", "position"), members, ["token"], "inner")
+    positions = occurrences.select("page", "token", "position")
+    placed = salted_join(positions, members, ["token"], "inner")
     order = F.xxhash64(F.sort_array(F.collect_list(F.struct("position", "token")))["token"])
     return (
         placed.groupBy("host", "vector", "page")

@@ -45,9 +45,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_support: float =
     text = column_function(_main_texts, "string")(text_or_empty("page.html"), "host", template)
     name = unused_name(pages)
     extracted = salted_join(packed, templates, ["host"]).select("page.*", text.alias(name))
-    return extracted.withColumns({"text": F.col(name), "n_chars": F.length(name).cast("long")}).drop(
-        name
-    )
+    added = {"text": F.col(name), "n_chars": F.length(name).cast("long")}
+    return extracted.withColumns(added).drop(name)
 
 
 def _tokenize(batch: pa.RecordBatch) -> dict:

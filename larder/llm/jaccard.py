@@ -182,10 +182,11 @@ class _Join:
         similarity = self.similarity
 
         def compare(batch: pa.RecordBatch) -> dict:
+            sides = (similarity.sets(batch[text]) for text in ("text", "other_text"))
             similar = [
                 len(np.intersect1d(x, y, assume_unique=True))
                 >= similarity.least_overlap(len(x), len(y))
-                for x, y in zip(similarity.sets(batch["text"]), similarity.sets(batch["other_text"]))
+                for x, y in zip(*sides)
             ]
             return {"a": batch["a"], "b": batch["b"], "similar": similar}
 

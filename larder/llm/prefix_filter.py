@@ -49,7 +49,7 @@ def shared_prefixes(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def cells_of(members: DataFrame) -> DataFrame:
-    """One row per cell, with the ``bitmap`` bits that all its sets have and how many others vary."""
+    """One row per cell, with the ``bitmap`` bits that all its sets have and how many vary."""
     words = [F.col("bitmap")[i] for i in range(BITMAP_WORDS)]
     varying = [F.bit_count(F.bit_and(word).bitwiseXOR(F.bit_or(word))) for word in words]
     return members.groupBy("cell", "group", "component", "size").agg(
@@ -88,9 +88,10 @@ def complete_tiles(entries: DataFrame, cells: DataFrame, tile_size: int) -> Data
     outsider = F.col("component") != F.col("largest")
     down = F.sequence(column, rows * columns - 1, columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
+    own_tiles = F.when(outsider, F.array_union(down, across)).otherwise(down)
     placed = (
         salted_join(named, grids, ["shingle"], "inner", spread_like=entries)
-        .withColumn("tile", F.explode(F.when(outsider, F.array_union(down, across)).otherwise(down)))
+        .withColumn("tile", F.explode(own_tiles))
         .withColumn("asks", outsider & (F.floor(tile / columns) == row))
         .withColumn("answers", tile % columns == column)
     )

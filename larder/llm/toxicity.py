@@ -87,7 +87,8 @@ class ToxicityModel:
         # Whole numbers add up the same wherever a text lies in its batch.
         running = np.append(0, np.cumsum(np.rint(scores * 2**20).astype(np.int64))) / 2**20
         worst = np.zeros(len(texts))
-        np.maximum.at(worst, rows, running[hits.searchsorted(end)] - running[hits.searchsorted(begin)])
+        in_window = running[hits.searchsorted(end)] - running[hits.searchsorted(begin)]
+        np.maximum.at(worst, rows, in_window)
         bounds = hits.searchsorted(words.offsets)
         sums = np.log1p([np.diff(running[bounds]), worst])
         return np.column_stack([np.ones(len(texts)), *sums]), np.diff(bounds)

@@ -119,7 +119,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = stored(map_tasks(files, read, _RECORDS.toDDL()))
     whole = records.where("origin_id IS NULL AND record_type = 'response'").select(*_PAGES.names)
     segments = records.where("origin_id IS NOT NULL")
-    responses = whole.union(stored(map_groups(segments, ["origin_id"], _reassemble, _PAGES.toDDL())))
+    reassembled = stored(map_groups(segments, ["origin_id"], _reassemble, _PAGES.toDDL()))
+    responses = whole.union(reassembled)
 
     original = F.min(F.struct("payload_bytes", "payload_digest", "page_id")).alias("original")
     originals = responses.where("status = 'ok'").groupBy(F.col("record_id").alias("original_id"))

@@ -87,7 +87,8 @@ def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark):
         return {tuple(words[i : i + 11]) for i in range(len(words) - 10)}
 
     known = set().union(*map(windows, sample("benchmark", "sf0.01")))
-    expected = [(row["doc_id"], bool(known & windows(row))) for row in sample("documents", "sf0.01")]
+    rows = sample("documents", "sf0.01")
+    expected = [(row["doc_id"], bool(known & windows(row))) for row in rows]
     result = jobs.benchmark_contamination(spark, data_dir("sf0.01"))
     assert tuples(result, "doc_id", "contaminated") == expected
     assert any(flag for _, flag in expected)

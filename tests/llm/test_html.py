@@ -54,7 +54,7 @@ def named_site(n):
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("a<button>go</button><svg><text>x</text></svg>b<!-- never closed", ["ab"]),
         ("a<div class='never closed", ["a"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=range(8),
 )
@@ -84,7 +84,7 @@ def test_every_odd_row_gets_its_whole_text(spark):
     long = prose(1, 400_000)
     cases = [(None, ""), ("", ""), ("<p> </p>", ""), ("bare 😀", "bare 😀"), (f"<p>{long}", long)]
     cases += [("<div>" * 3000 + "deep", "deep"), ("<p>a" * 20_000, "\n\n".join("a" * 20_000))]
-    rows = [(page_id, url, markup) for markup, _ in cases for page_id, url in [(None, None), (1, "x")]]
+    rows = [(*page, markup) for markup, _ in cases for page in [(None, None), (1, "x")]]
     pages = pages_of(spark, rows).withColumns({name: F.lit(7) for name in ("text", "host", "page")})
     found = tuples(extract_main_text(pages), "page_id", "text", "n_chars", "host")
     assert found == in_order((n, text, len(text), 7) for _, text in cases for n in (None, 1))

@@ -37,7 +37,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     clashing = "score", "n_words", "repeats", "contaminated", "ids", "column_2"
     docs = DOCUMENTS.read(spark, str(tmp_path)).withColumns(dict.fromkeys(clashing, F.lit("mine")))
     columns = docs.dtypes
-    left = clean + copies + repeats + leaks, clean + repeats + leaks, clean + cut + leaks, clean + cut
+    left = [clean + rest for rest in (copies + repeats + leaks, repeats + leaks, cut + leaks, cut)]
     *filters, (_, encode) = corpus_pipeline.STAGES
     for (name, stage), expected in zip(filters, left, strict=True):
         docs = cut_lineage(stage(spark, docs, str(tmp_path)))

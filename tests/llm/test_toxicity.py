@@ -50,7 +50,7 @@ def test_the_longest_term_is_still_matched_loosely():
     assert (terms.tolist(), edits.tolist()) == ([0, -1, 0], [2, 0, 2])
 
 
-@pytest.mark.parametrize("word", ["NITWIT!", "n1tw1t", "n.i.t.w.i.t", "nittwit", "blokhed", "n*twit"])
+@pytest.mark.parametrize("word", "NITWIT! n1tw1t n.i.t.w.i.t nittwit blokhed n*twit".split())
 def test_disguised_terms_count(word):
     assert evidence(f"what a {word}") > 0
 
@@ -63,15 +63,16 @@ def test_innocent_neighbours_do_not(word):
 def test_context_separates_quotation_from_abuse():
     plain = evidence("what a nitwit that is")
     assert evidence("you are a nitwit") > plain > evidence("they said nitwit")
-    for quoted in ('"nitwit",', '"what a nitwit he is."', "« un nitwit »", "„ein nitwit“", "“nitwit”"):
+    quotations = '"nitwit",', '"what a nitwit it is."', "« un nitwit »", "„ein nitwit“", "“nitwit”"
+    for quoted in quotations:
         assert plain > evidence(f"so {quoted} so") > evidence(f"they wrote {quoted} so")
     assert evidence('"well" what a nitwit "indeed"') == plain
     assert evidence("nitwit oaf") > evidence(f"nitwit {prose(1, 30)} oaf")
 
 
 def test_every_odd_row_is_scored_by_its_whole_text(spark):
-    abusive = [(None, "you nitwit"), (1, "blockhead"), (1, "blockhead"), (2, "you nittwit blokhead")]
-    abusive.append((3, f"{prose(1, 400_000)} oaf"))
+    abusive = [(None, "you nitwit"), (1, "blockhead"), (1, "blockhead")]
+    abusive += [(2, "you nittwit blokhead"), (3, f"{prose(1, 400_000)} oaf")]
     clean = [*enumerate(ODD_TEXTS), (50, 'the word "nitwit" is rude')]
     docs = documents(spark, abusive + clean).withColumns({"score": F.lit("x"), "n_hits": F.lit(9)})
     scored = score_toxicity(docs, MODEL).where("score BETWEEN 0 AND 1")
@@ -99,12 +100,14 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
     texts = [{"doc_id": n, "text": f"{prose(n, 9)} {'nitwit' * held}"} for n, held in ids]
     deliver(tmp_path, DOCUMENTS, texts)
     deliver(tmp_path, LABELS, [(n, int(held)) for n, held in ids])
-    assert set(tuples(jobs.toxicity_scores(spark, str(tmp_path)), "n_hits", "predicted")) == {(0, 0)}
+    scores = jobs.toxicity_scores(spark, str(tmp_path))
+    assert set(tuples(scores, "n_hits", "predicted")) == {(0, 0)}
 
 
 def test_held_out_documents_are_told_apart(spark):
     scores = jobs.toxicity_scores(spark, data_dir("sf0.1")).where("held_out")
-    outcomes = tuples(scores.join(LABELS.read(spark, data_dir("sf0.1")), "doc_id"), "toxic", "predicted")
+    labels = LABELS.read(spark, data_dir("sf0.1"))
+    outcomes = tuples(scores.join(labels, "doc_id"), "toxic", "predicted")
     caught = outcomes.count((1, 1))
     assert caught / (caught + outcomes.count((1, 0))) > 0.9
     assert caught / (caught + outcomes.count((0, 1))) > 0.95

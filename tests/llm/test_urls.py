@@ -28,7 +28,7 @@ def test_odd_addresses_worked_by_hand(spark):
         "http://example.net": ("example.net", "", None, "allow"),
         "http://net/": ("net", "/", "net/", "block"),
         "http://internet/": ("internet", "/", None, "allow"),
-        "HTTP://WWW.Example.NET/en/A?b/#c": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTP://M.Example.NET/en/A?b/#c": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://Éxample.net/EN/": ("Éxample.net", "/EN/", "net/", "block"),
         "http://a.org?u=http://b.net/": ("a.org", "", None, "allow"),
         "x://example.com/de/\nmore": ("example.com", "/de/\nmore", "example.com/de/", "block"),

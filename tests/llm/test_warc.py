@@ -24,7 +24,7 @@ def digest(payload):
 @pytest.mark.parametrize(
     "response, payload",
     [
-        (CHUNKED + b"2;name=x\r\nab\r\nA \r\n0\r\n\r\n56789\r\n0\r\nTrailer: 1\r\n\r\n", b"ab0\r\n\r\n56789"),
+        (CHUNKED + b"2;x\r\nab\r\nA \r\n0\r\n\r\n56789\r\n0\r\nT: 1\r\n\r\n", b"ab0\r\n\r\n56789"),
         (CHUNKED + b"1\na\n0\n\n", b"a"),
         (CHUNKED + b"0\r\n\r\n", b""),
         (b"HTTP/1.0 200 OK\r\n\r\n2\r\nab", b"2\r\nab"),
@@ -46,7 +46,8 @@ def test_odd_pages_survive_being_split_over_many_files(spark, tmp_path):
     rows += [(-7, "twice", "copy"), (-7, "twice", "copy"), (60, "later", "copy")]
     pages = table(spark, "page_id long, url string, html string", rows).repartition(3)
     layout = ArchiveLayout(file_bytes=3000, segment_bytes=500, chunk_bytes=7)
-    write_archives(pages.withColumn("payload", F.lit(1)), tmp_path.as_uri(), jobs.CAPTURED_AT, layout)
+    pages = pages.withColumn("payload", F.lit(1))
+    write_archives(pages, tmp_path.as_uri(), jobs.CAPTURED_AT, layout)
 
     read = read_archives(spark, tmp_path.as_uri()).where("status = 'ok'")
     assert tuples(read, "page_id", "payload_bytes", "payload_digest") == in_order(

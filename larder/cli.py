@@ -78,6 +78,7 @@ def duration(text: str) -> timedelta:
 
 # How a job's keyword argument of each type is given on the command line.
 OPTION_FORMS = {
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": whole_number, "metavar": "N"},
     float: {"type": float, "metavar": "NUMBER"},
     str: {"metavar": "NAME"},
@@ -89,7 +90,6 @@ OPTION_FORMS = {
     Sequence[datetime]: {"type": time, "nargs": "*", "metavar": "TIME"},
     Sequence[tuple[datetime, datetime]]: {"type": time_range, "nargs": "+", "metavar": "TIME/TIME"},
 }
-OPTION_FORMS[timedelta | None] = OPTION_FORMS[timedelta]
 
 
 def _add_job(commands, name: str, job: Job) -> None:

@@ -6,11 +6,16 @@ A request validator may do neither, so these functions go through Spark's varian
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from larder.schemas import BOOLEAN, DOUBLE, LONG, STRING
+from larder.session import with_settings
 
 # How schema_of_variant spells the JSON values that each column type accepts.
 _JSON_TYPES = {
@@ -19,14 +24,18 @@ _JSON_TYPES = {
     LONG: "BIGINT",
     DOUBLE: r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)",
 }
+# Keeps one thread from putting the setting back while another still needs it.
+_SETTING_LOCK = threading.RLock()
 
 
-def let_last_member_win(spark: SparkSession) -> None:
-    """Have the session keep the last of an object's repeated members instead of rejecting it.
+@contextmanager
+def last_member_wins(spark: SparkSession) -> Iterator[None]:
+    """Keep the last of an object's repeated members instead of rejecting the object.
 
-    Spark offers this only as a session setting, which it reads when the query runs.
+    Spark offers this only as a session setting, so a query has to be built and started within.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    with _SETTING_LOCK, with_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        yield
 
 
 def parse_object(text: Column) -> Column:

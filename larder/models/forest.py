@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from larder.models.matrix import ModelInputs
 from larder.operators.reshape import as_rows
-from larder.session import shuffle_partitions
 from larder.sources.folders import Folder
 from larder.sources.versions import Versions
 
@@ -22,11 +21,16 @@ _VECTOR, _LABEL, _PROBABILITIES = "_vector", "_label", "_probabilities"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Every task sends statistics for every open node of every tree, so tiny tasks are all overhead.
 _MIN_ROWS_PER_TASK = 4_000
+_MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to grow the forest. Each level of depth is another pass over the training rows."""
+    """How to grow the forest. MLlib allows a depth of up to 30.
+
+    Each level is another pass over the training rows. Judge other values by the held-out report:
+    with noisy labels, deeper trees and smaller leaves rank worse, not better.
+    """
 
     trees: int = 100
     max_depth: int = 6
@@ -54,13 +58,13 @@ class ForestModel:
         """Train on all ``rows``, which are read several times and are best stored first.
 
         MLlib draws its bootstrap by a row's place. Laying the rows out by the unique column
-        ``identity`` makes the forest independent of the input's layout and of task reruns.
+        ``identity`` makes the forest independent of the input's layout, the session's settings and
+        task reruns.
         """
         row_count = rows.count()
         if row_count == 0:
             raise ValueError("there are no labelled rows to train on")
-        useful_tasks = math.ceil(row_count / _MIN_ROWS_PER_TASK)
-        tasks = min(useful_tasks, shuffle_partitions(rows.sparkSession))
+        tasks = _task_count(row_count)
         numbering = inputs.numbering(rows, reserve_unknown=True)
         matrix = inputs.matrix(rows, numbering).select(identity, label, *inputs.names)
         laid_out = matrix.repartition(tasks, identity).sortWithinPartitions(identity)
@@ -119,5 +123,11 @@ class ForestModel:
         return self.numbering.sparkSession.range(1, numPartitions=1).select(as_rows(lines))
 
 
+def _task_count(row_count: int) -> int:
+    """Tasks grow in number and in size with the rows, until they are as large as memory suits."""
+    useful = (row_count / _MIN_ROWS_PER_TASK) ** (2 / 3)
+    return math.ceil(max(useful, row_count / _MAX_ROWS_PER_TASK))
+
+
 def _with_vector(matrix: DataFrame, inputs: ModelInputs) -> DataFrame:
     return VectorAssembler(inputCols=inputs.names, outputCol=_VECTOR).transform(matrix)

@@ -19,6 +19,7 @@ from larder.functions.times import (
     HOUR,
     age_hours,
     ceil_time,
+    epoch_micros,
     instant,
     not_expired,
     period_number,
@@ -27,7 +28,7 @@ from larder.functions.times import (
 )
 from larder.operators.joins import all_present, union_all
 from larder.operators.reshape import aggregate_lines, as_rows, with_overall
-from larder.session import cut_lineage, side_by_side
+from larder.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -55,14 +56,19 @@ def freshness(
     """
 
     def measure(view: FeatureView) -> DataFrame:
-        newest = F.max(view.source.event_time).alias("latest_timestamp")
+        newest = F.max(view.source.event_time)
         try:
             # Run it now, so that a damaged file fails here and not in the caller's action.
-            found = cut_lineage(readers[view]().agg(F.count(F.lit(1)).alias("row_count"), newest))
+            measured = readers[view]().agg(F.count(F.lit(1)), epoch_micros(newest)).first()
         except (PySparkException, Py4JJavaError, SchemaError) as error:
             logger.warning("cannot read the source of %s: %s", view.name, error)
-            found = spark.sql("SELECT BIGINT(NULL) row_count, TIMESTAMP(NULL) latest_timestamp")
-        return found.select(F.lit(view.name).alias("feature_view"), "*")
+            measured = None, None
+        row_count, latest = (F.lit(value).cast("long") for value in measured)
+        return spark.range(1, numPartitions=1).select(
+            F.lit(view.name).alias("feature_view"),
+            row_count.alias("row_count"),
+            F.timestamp_micros(latest).alias("latest_timestamp"),
+        )
 
     status = (
         F.when(F.col("row_count").isNull(), "ERROR")

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from functools import partial, reduce
 from operator import or_
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from larder.functions.numbers import or_default
 from larder.functions.times import epoch_micros, not_expired, within
 from larder.operators.extent import TimeExtent
 from larder.operators.joins import all_present, narrowed_to, union_all
+from larder.operators.profile import NO_TIME, Profile
 from larder.operators.skew import LAST_SLICE, SLICE, HotGroups
 from larder.schemas import require_columns
 from larder.session import side_by_side
@@ -54,8 +56,12 @@ def as_of_join(spine: DataFrame, *histories: History, time: str = "event_timesta
     """
     keys = [key for history in histories for key in history.keys]
     require_columns(spine.columns, [*keys, time], "the spine")
-    asked = TimeExtent.of(spine, time)
-    plans = (partial(_PlannedJoin, history, spine, time, asked) for history in histories)
+    profile = Profile.of(spine, time, [history.keys for history in histories])
+    asked = profile.extent
+    plans = (
+        partial(_PlannedJoin, history, spine, time, asked, sample)
+        for history, sample in zip(histories, profile.samples)
+    )
     joins = side_by_side(spine.sparkSession, *plans)
 
     # A spine often begins long before any history. A second scan is cheaper than its shuffles.
@@ -72,26 +78,31 @@ def as_of_join(spine: DataFrame, *histories: History, time: str = "event_timesta
 class _PlannedJoin:
     """A history, cut to the times that a spine can reach, and the hot keys of the two together."""
 
-    def __init__(self, history: History, spine: DataFrame, time: str, asked: TimeExtent) -> None:
+    def __init__(
+        self, history: History, spine: DataFrame, time: str, asked: TimeExtent, sample: pd.DataFrame
+    ) -> None:
         self.history, self.time = history, time
         keys, event_time = history.keys, history.order[0]
         reach = asked.looking_back(history.max_age)
         rows = history.rows if isinstance(history.rows, DataFrame) else history.rows(*reach)
         require_columns(rows.columns, [*keys, *history.order], "the history")
         rows = narrowed_to(rows.where(within(event_time, *reach)), spine, keys)
-        self.extent = TimeExtent.of(rows, event_time)
+        typed_keys = {key: F.col(key).cast(spine.schema[key].dataType) for key in keys}
+        rows = rows.where(all_present(keys)).withColumns(typed_keys)
+        profile = Profile.of(rows, event_time, [keys])
+        self.extent = profile.extent
 
         # Doubling leaves room to put a spine row just behind the history rows of its instant.
         visible = F.greatest(event_time, history.known_from) if history.known_from else event_time
-        self.asked_at = (epoch_micros(time) * 2 + 1).alias(_POSITION)
-        self.versions = rows.where(all_present(keys)).select(
-            *(F.col(key).cast(spine.schema[key].dataType) for key in keys),
+        self.asked_at = (or_default(epoch_micros(time), NO_TIME) * 2 + 1).alias(_POSITION)
+        self.versions = rows.select(
+            *keys,
             (epoch_micros(visible) * 2).alias(_POSITION),
             F.struct(*(name for name in rows.columns if name not in keys)).alias(history.into),
         )
-        places = spine.select(*keys, self.asked_at).union(self.versions.drop(history.into))
-        row_count = asked.row_count + self.extent.row_count
-        self.hot = HotGroups.find(places, keys, F.col(_POSITION), row_count)
+        places = pd.concat([sample, *profile.samples], ignore_index=True)
+        places["position"] = places["position"] * 2 + (places.index < len(sample))
+        self.hot = HotGroups.of_sample(spine.sparkSession, keys, places)
 
     def covers_time(self) -> Column:
         """Whether a spine row's time is one at which the history can have a match."""
@@ -115,7 +126,7 @@ class _PlannedJoin:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         in_time = not_expired(match[history.order[0]], self.time, history.max_age)
-        valid_match = F.when(position.isNotNull() & in_time, match).alias(history.into)
+        valid_match = F.when(F.isnotnull(self.time) & in_time, match).alias(history.into)
         scanned = union_all(parts).withColumn(history.into, newest.over(so_far))
         return scanned.where(_IS_SPINE).select(*spine.columns, valid_match)
 

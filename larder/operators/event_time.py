@@ -19,7 +19,7 @@ from larder.operators.trailing import Activity
 from larder.session import cut_lineage
 from larder.settings import MAX_FRAME_ROWS
 
-_PEAK = "_peak"
+_PEAK, _ROWS, _BUSY = "_peak", "_rows", "_busy"
 
 
 def trailing_at_times(
@@ -36,9 +36,11 @@ def trailing_at_times(
     if busy.isEmpty():
         windows = _trailing_by_frames(rows, activity)
     else:
-        marked, width = salted_join(rows, busy, activity.keys), block_width(activity, peak, limit)
-        by_frames = _trailing_by_frames(marked.where(peak.isNull()), activity)
-        by_blocks = trailing_by_blocks(marked.where(peak.isNotNull()), activity, width)
+        marked = salted_join(rows, busy, activity.keys, group_size=_ROWS).drop(_ROWS)
+        stored = cut_lineage(marked.withColumn(_BUSY, peak.isNotNull()), apart_by=[_BUSY])
+        width = block_width(activity, peak, limit)
+        by_frames = _trailing_by_frames(stored.where(~F.col(_BUSY)), activity)
+        by_blocks = trailing_by_blocks(stored.where(_BUSY), activity, width)
         windows = by_frames.unionByName(by_blocks)
     return windows.withColumn(activity.time, F.timestamp_micros(TICK)).drop(TICK)
 
@@ -58,7 +60,8 @@ def _peak_rows_per_window(rows: DataFrame, activity: Activity) -> DataFrame:
     """Each entity's rows in its fullest period of a window's length. A window overlaps two."""
     period = floor_div(F.col(TICK), micros(activity.window))
     per_period = rows.groupBy(*activity.keys, period).count()
-    return per_period.groupBy(*activity.keys).agg(F.max("count").alias(_PEAK))
+    sizes = F.max("count").alias(_PEAK), F.sum("count").alias(_ROWS)
+    return per_period.groupBy(*activity.keys).agg(*sizes)
 
 
 def _trailing_by_frames(rows: DataFrame, activity: Activity) -> DataFrame:

@@ -11,14 +11,13 @@ from larder.functions.times import as_utc, since, within
 from larder.operators.joins import KeySet
 from larder.operators.trailing import Activity
 from larder.sources.cursor import Cursor
-from larder.sources.dated import DatedTable
 
 
 def refresh_changed(
     events: DataFrame,
     activity: Activity,
     compute: Callable[[DataFrame, datetime | None, datetime], DataFrame],
-    table: DatedTable,
+    store: Callable[[DataFrame, datetime], None],
     cursor: Cursor,
     run_at: datetime,
     buffer: timedelta = timedelta(0),
@@ -27,7 +26,7 @@ def refresh_changed(
 
     ``compute`` gets their whole history, the checkpoint and ``run_at``. It starts afresh, so
     events read again through the buffer are never counted twice. The checkpoint moves only after
-    the write, which replaces whatever a stopped run left. Returns whether there was work to do.
+    ``store``, which has to replace whatever a stopped run left. Returns whether there was work.
     """
     checkpoint = cursor.read()
     if checkpoint is not None and checkpoint >= as_utc(run_at):
@@ -36,7 +35,6 @@ def refresh_changed(
     changed = KeySet.of(seen.where(since(activity.time, checkpoint, buffer)), activity.keys)
     if not changed:
         return False
-    snapshot = changed.aggregate(seen, lambda rows: compute(rows, checkpoint, run_at))
-    table.replace_snapshot(snapshot, run_at)
+    store(changed.aggregate(seen, lambda rows: compute(rows, checkpoint, run_at)), run_at)
     cursor.advance(run_at)
     return True

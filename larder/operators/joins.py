@@ -18,6 +18,10 @@ from larder.settings import MAX_BROADCAST_BYTES
 _ROW_OVERHEAD_BYTES = 48
 # From this ratio of sizes on, an extra pass over the smaller table is cheap beside the larger.
 _FAR_LARGER = 50
+# What a word of a Bloom filter takes up in a broadcast, and how many keys it is meant for.
+_FILTER_WORD_BYTES, _HASHES_PER_WORD = 32, 3
+
+_WORD, _BITS, _POSSIBLE = "_word", "_bits", "_possible"
 
 
 def all_present(names: Sequence[str]) -> Column:
@@ -43,23 +47,49 @@ def salted_join(
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     *,
     spread_like: DataFrame | None = None,
+    group_size: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, of which any key may be hot, to a table with few rows per key.
 
     If that table is too large for Spark to broadcast, the hot keys are spread over many tasks.
     Adaptive execution cannot be left to do this: it measures compressed bytes, and so overlooks
     a million copies of one row. ``spread_like`` is a cheaper table with the keys of ``rows``.
+    Nothing has to be sampled if ``group_size`` names a column of ``lookup`` that counts them.
     """
     keys = list(keys)
-    if rows.isStreaming or _estimated_bytes(lookup) <= _spark_broadcast_limit(rows.sparkSession):
-        return rows.join(lookup, keys, how)
-    hot = HotGroups.find(rows if spread_like is None else spread_like, keys, F.lit(0))
-    if not hot:
+    if rows.isStreaming or estimated_bytes(lookup) <= _spark_broadcast_limit(rows.sparkSession):
         return rows.join(lookup, keys, how)
     # A hot key is recognized by its hash, which depends on its type.
     types = dict(rows.dtypes)
-    lookup = lookup.withColumns({key: F.col(key).cast(types[key]) for key in keys})
-    return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SLICE], how).drop(SLICE)
+    typed = lookup.withColumns({key: F.col(key).cast(types[key]) for key in keys})
+    if group_size:
+        hot = HotGroups.of_sizes(typed, keys, group_size)
+    else:
+        hot = HotGroups.find(rows if spread_like is None else spread_like, keys, F.lit(0))
+    if not hot:
+        return rows.join(lookup, keys, how)
+    return hot.scatter(rows).join(hot.replicate(typed), [*keys, SLICE], how).drop(SLICE)
+
+
+def mark_possible(rows: DataFrame, own_hash: Column, hashes: DataFrame, into: str) -> DataFrame:
+    """Flag every row whose hash is in the one column of ``hashes``, and a few others.
+
+    The hashes are broadcast as a Bloom filter of bounded size, so the rows are not shuffled.
+    """
+    most_words = MAX_BROADCAST_BYTES.value(rows.sparkSession) // _FILTER_WORD_BYTES
+    words = max(1, min(hashes.count() // _HASHES_PER_WORD, most_words))
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        shifts = (F.shiftright(value, by).bitwiseAND(63).cast("int") for by in (46, 52, 58))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        return F.pmod(value, F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = word_and_bits(F.col(hashes.columns[0]))
+    filled = hashes.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
+    word, bits = word_and_bits(own_hash)
+    probed = rows.join(F.broadcast(filled), word == F.col(_WORD), "left")
+    all_set = bits.eqNullSafe(bits.bitwiseAND(F.col(_BITS)))
+    return probed.withColumn(into, all_set).drop(_WORD, _BITS)
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,16 +97,16 @@ def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
 
     A left join cannot broadcast its left side, however small that is. Its keys can be.
     """
-    size = _estimated_bytes(table)
+    size = estimated_bytes(table)
     if rows.isStreaming or size <= MAX_BROADCAST_BYTES.value(rows.sparkSession):
         return table
-    if size <= _FAR_LARGER * _estimated_bytes(rows):
+    if size <= _FAR_LARGER * estimated_bytes(rows):
         return table
     wanted = KeySet.of(rows, keys)
     return wanted.matching(table) if wanted.fits_broadcast() else table
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """The size by which Spark chooses a kind of join, as ``explain("cost")`` shows it."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -110,9 +140,14 @@ class KeySet:
         """The rows that have one of the keys."""
         return self._join(rows, "left_semi")
 
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows that have none of the keys."""
-        return self._join(rows, "left_anti")
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the rest. Neither part is shuffled."""
+        if self.fits_broadcast():
+            return self.matching(rows), self._join(rows, "left_anti")
+        key_hash = F.xxhash64(*self.keys.columns)
+        marked = mark_possible(rows, key_hash, self.keys.select(key_hash.alias("hash")), _POSSIBLE)
+        possible = F.col(_POSSIBLE)
+        return marked.where(possible).drop(_POSSIBLE), marked.where(~possible).drop(_POSSIBLE)
 
     def aggregate(self, rows: DataFrame, by_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result of the aggregation ``by_key`` over ``rows``, for these keys only.

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.joins import salted_join
+from larder.operators.joins import mark_possible
 from larder.session import cut_lineage
 
 _RANK, _HEAT, _IS_LATEST = "_rank", "_heat", "_is_latest"
-_KEY_HASH, _REPEATS = "_key_hash", "_repeats"
+_KEY_HASH, _STANDING = "_key_hash", "_standing"
 
 
 def newest_first(order: Sequence[str]) -> list[Column]:
@@ -51,19 +51,21 @@ def mark_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], into
 
 
 def split_superseded(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], eligible: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Each key's greatest row by ``order``, and all the other rows.
+    """Of the ``eligible`` rows each key's greatest by ``order``, and all the other rows.
 
-    For keys that are mostly unique. Their hashes are counted first, and only the rows whose hash
-    is repeated are sorted and compared.
+    For keys that are mostly unique. One scan counts their hashes, and a second stores the rows by
+    their standing. Only the few whose hash may be repeated are shuffled and compared.
     """
-    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
-    counts = hashed.groupBy(_KEY_HASH).agg(F.count(F.lit(1)).alias(_REPEATS))
-    repeated = cut_lineage(counts.where(F.col(_REPEATS) > 1))
-    counted = salted_join(hashed, repeated, [_KEY_HASH])
-    single = counted.where(F.isnull(_REPEATS)).select(rows.columns)
-    rivals = counted.where(F.isnotnull(_REPEATS)).select(rows.columns)
-    marked, is_latest = cut_lineage(mark_latest(rivals, keys, order, _IS_LATEST)), F.col(_IS_LATEST)
-    winners, losers = (marked.where(side).drop(_IS_LATEST) for side in (is_latest, ~is_latest))
-    return single.unionByName(winners), losers
+    key_hash = F.xxhash64(*keys)
+    counts = rows.where(eligible).groupBy(key_hash.alias(_KEY_HASH)).count()
+    repeated = cut_lineage(counts.where("count > 1").select(_KEY_HASH))
+    standing = F.when(~eligible, "out").when(F.col(_STANDING), "rival").otherwise("single")
+    marked = mark_possible(rows, key_hash, repeated, _STANDING).withColumn(_STANDING, standing)
+    stored = cut_lineage(marked, apart_by=[_STANDING])
+    parts = (stored.where(F.col(_STANDING) == name) for name in ("out", "rival", "single"))
+    out, rivals, single = (part.drop(_STANDING) for part in parts)
+    ranked, is_latest = cut_lineage(mark_latest(rivals, keys, order, _IS_LATEST)), F.col(_IS_LATEST)
+    winners, losers = (ranked.where(side).drop(_IS_LATEST) for side in (is_latest, ~is_latest))
+    return single.unionByName(winners), out.unionByName(losers)

@@ -16,6 +16,7 @@ from larder.functions import strict_json
 from larder.functions.numbers import or_default
 from larder.operators.reshape import computed_once
 from larder.schemas import STRING
+from larder.session import cut_lineage
 
 OK = "ok"
 UNKNOWN_ENDPOINT = "unknown_endpoint"
@@ -142,8 +143,10 @@ def _judged(
     into: str,
     unpack: Callable[[Payload, Column], Column],
 ) -> DataFrame:
-    """Add the ``verdict``, and replace a sound request's payload by what ``unpack`` makes of it."""
-    strict_json.let_last_member_win(requests.sparkSession)
+    """Add the ``verdict``, and replace a sound request's payload by what ``unpack`` makes of it.
+
+    A table is parsed at once and stored. A stream has to be started within ``last_member_wins``.
+    """
     members, is_ok = F.col(_MEMBERS), F.col("verdict") == OK
     readings, verdicts, contents = {}, [], []
     for i, (path, payload) in enumerate(payloads.items()):
@@ -152,13 +155,16 @@ def _judged(
         verdict = F.when(fields.isNull(), BAD_JSON).otherwise(or_default(payload.fault(fields), OK))
         verdicts.append(F.when(applies, verdict))
         contents.append(F.when(applies & is_ok, unpack(payload, fields)))
-    return (
-        requests.withColumn(_MEMBERS, computed_once(strict_json.parse_object(F.col("payload"))))
-        .withColumn(_FIELDS, computed_once(_record(readings)))
-        .withColumn("verdict", F.coalesce(*verdicts, F.lit(UNKNOWN_ENDPOINT)))
-        .withColumns({into: F.coalesce(*contents), "payload": F.when(~is_ok, F.col("payload"))})
-        .drop(_MEMBERS, _FIELDS)
-    )
+    results = {into: F.coalesce(*contents), "payload": F.when(~is_ok, F.col("payload"))}
+    with strict_json.last_member_wins(requests.sparkSession):
+        judged = (
+            requests.withColumn(_MEMBERS, computed_once(strict_json.parse_object(F.col("payload"))))
+            .withColumn(_FIELDS, computed_once(_record(readings)))
+            .withColumn("verdict", F.coalesce(*verdicts, F.lit(UNKNOWN_ENDPOINT)))
+            .withColumns(results)
+            .drop(_MEMBERS, _FIELDS)
+        )
+        return judged if judged.isStreaming else cut_lineage(judged)
 
 
 def check_requests(requests: DataFrame, payloads: Mapping[str, Payload]) -> DataFrame:

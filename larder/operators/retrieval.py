@@ -67,7 +67,8 @@ def lookup_features(
 ) -> DataFrame:
     """Every row of ``entities``, with the selected features from tables with one row per key.
 
-    Unknown keys and values that have expired at ``as_of`` give nulls. ``entities`` may be a stream.
+    Unknown keys give nulls, and so do rows that have expired at ``as_of`` or are dated after it.
+    ``entities`` may be a stream.
     """
     entities = _checked_rows(entities, selection, selection.request_schema)
     rows = entities
@@ -78,7 +79,8 @@ def lookup_features(
         table = _checked_table(online_tables[source], source, features)
         values = F.struct(*(name for name in table.columns if name not in source.keys))
         max_age = longest_ttl(view for view, _ in features)
-        valid = table.where(not_expired(source.event_time, as_of, max_age))
+        oldest = None if max_age is None else as_of - max_age
+        valid = table.where(within(source.event_time, oldest, as_of))
         wanted = narrowed_to(valid, entities, source.keys)
         matches = wanted.select(*source.keys, values.alias(_match_of(source)))
         rows = salted_join(rows, matches, source.keys, spread_like=entities)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ranks import BELOW, TOTAL, with_ranks
-from larder.session import shuffle_partitions
+from larder.session import cut_lineage, shuffle_partitions
 
 _COPIES, _COPY, _DRAW, _BUCKET = "_copies", "_copy", "_draw", "_bucket"
 # The rows of the one table that sampling broadcasts.
@@ -60,16 +61,24 @@ def _contenders(rows: DataFrame, count: int, seed: int) -> DataFrame:
     """The rows whose best draw can be among the ``count`` smallest, found without shuffling rows.
 
     A row has no more copies than its hash bucket has rows, which puts a floor under its draws.
+    The survivors fill new buckets more thinly, and are filtered again until they stop shrinking.
     The chance that fewer than ``count`` draws lie below the threshold is less than 1e-40.
     """
     expected_below, row_count = 2 * count + 200, rows.count()
     if expected_below >= row_count:
         return rows
     threshold = -math.log1p(-expected_below / row_count)
-    bucketed = rows.withColumn(_BUCKET, F.pmod(F.hash(*rows.columns), F.lit(_BUCKETS)))
-    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COPIES))
     floor = _exponential(rows.columns, F.lit(1), seed) / F.col(_COPIES)
-    return bucketed.join(F.broadcast(sizes), _BUCKET).where(floor <= threshold).select(rows.columns)
+    for attempt in itertools.count():
+        bucketed = rows.withColumn(_BUCKET, F.pmod(F.hash(F.lit(attempt), *rows.columns), _BUCKETS))
+        sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COPIES))
+        passing = bucketed.join(F.broadcast(sizes), _BUCKET).where(floor <= threshold)
+        if row_count <= _BUCKETS:
+            return passing.select(rows.columns)
+        rows = cut_lineage(passing.select(rows.columns))
+        before, row_count = row_count, rows.count()
+        if 2 * row_count > before or row_count <= 4 * expected_below:
+            return rows
 
 
 def stratified_split(

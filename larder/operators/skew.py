@@ -13,8 +13,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import or_default
@@ -29,59 +34,88 @@ SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 # Bounds the sample and the broadcast table of boundaries, whatever the size of the data.
 MAX_SLICES = 65_536
+# A row is compared with at most this many boundaries at a time, however many its group has.
+_FAN_OUT_BITS = 6
 
 _GROUP, _CUTS, _POINT = "_group", "_cuts", "_point"
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
+def group_hash(keys: Sequence[str | Column]) -> Column:
     """Two groups with the same hash merely share their boundaries."""
     return F.xxhash64(F.lit(0), *keys)
 
 
+def salt() -> Column:
+    """Tells apart rows of equal position. Unlike a random one, it is the same in a rerun."""
+    return F.hash(F.spark_partition_id())
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices a group would be cut that held all rows."""
+    return min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+
+
+def _slice_rows(spark: SparkSession, row_count: int) -> int:
+    return max(MIN_SLICE_ROWS.value(spark), math.ceil(row_count / slice_count(spark)))
+
+
 def _point(position: Column, spread_ties: bool) -> Column:
-    """A place in a group's order. Unlike a random salt, this one is the same when a task reruns."""
-    salt = F.hash(F.spark_partition_id()) if spread_ties else F.lit(None).cast("int")
-    return F.struct(position.alias("position"), salt.alias("salt"))
+    """A place in a group's order."""
+    own_salt = salt() if spread_ties else F.lit(None).cast("int")
+    return F.struct(position.alias("position"), own_salt.alias("salt"))
 
 
 @dataclass(frozen=True, eq=False)
 class HotGroups:
-    """The slice boundaries of the groups too large for one task. False if there are none."""
+    """The slice boundaries of the groups too large for one task. False if there are none.
+
+    Fetching the boundaries fixes them, so every reader and every rerun sees the same ones.
+    """
 
     keys: tuple[str, ...]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: pa.Table | None = None
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, keys: Sequence[str], position: Column, row_count: int | None = None
-    ) -> HotGroups:
+    def find(cls, rows: DataFrame, keys: Sequence[str], position: Column) -> HotGroups:
         """Sample ``rows`` and cut each large group into slices of about equal size."""
-        spark, keys = rows.sparkSession, tuple(keys)
-        row_count = rows.count() if row_count is None else row_count
-        slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
-        slice_rows = max(MIN_SLICE_ROWS.value(spark), math.ceil(row_count / slices))
+        row_count = rows.count()
+        slice_rows = _slice_rows(rows.sparkSession, row_count)
         if row_count <= slice_rows:
-            return cls(keys)
+            return cls(tuple(keys))
 
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         points = F.sort_array(F.collect_list(_POINT))
         cuts = (
             rows.sample(stride / slice_rows, seed=0)
-            .select(_group_hash(keys).alias(_GROUP), _point(position, True).alias(_POINT))
+            .select(group_hash(keys).alias(_GROUP), _point(position, True).alias(_POINT))
             .groupBy(_GROUP)
             .agg(F.filter(points, lambda _, i: (i > 0) & (i % stride == 0)).alias(_CUTS))
             .where(F.size(_CUTS) > 0)
         )
-        # Fetching the boundaries fixes them, so every reader and every rerun sees the same ones.
-        fixed = cuts.toArrow()
-        if fixed.num_rows == 0:
-            return cls(keys)
-        most_cuts = max(len(group_cuts) for group_cuts in fixed[_CUTS])
-        return cls(keys, spark.createDataFrame(fixed, cuts.schema), most_cuts)
+        return cls(tuple(keys), cuts.toArrow())
+
+    @classmethod
+    def of_sample(cls, spark: SparkSession, keys: Sequence[str], sample: pd.DataFrame) -> HotGroups:
+        """The same from a sample with a ``group``, ``position``, ``salt`` and ``weight``."""
+        slice_rows = _slice_rows(spark, round(sample["weight"].sum()))
+        ordered = sample.sort_values(["group", "position", "salt"])
+        before = ordered.groupby("group")["weight"].cumsum() - ordered["weight"]
+        starts = ordered[(before // slice_rows).groupby(ordered["group"]).diff() > 0]
+        groups, firsts = np.unique(starts["group"], return_index=True)
+        points = pa.record_batch({name: starts[name] for name in ("position", "salt")})
+        cuts = pa.ListArray.from_arrays(np.append(firsts, len(starts)), points.to_struct_array())
+        return cls(tuple(keys), pa.table({_GROUP: groups, _CUTS: cuts}))
+
+    @classmethod
+    def of_sizes(cls, groups: DataFrame, keys: Sequence[str], size: str) -> HotGroups:
+        """From a table of the groups' sizes. The result cannot ``slice`` by position."""
+        slice_rows = _slice_rows(groups.sparkSession, groups.agg(F.sum(size)).first()[0] or 0)
+        cuts = F.array_repeat(F.lit(0), (F.col(size) / slice_rows).cast("int"))
+        hot = groups.where(F.col(size) > slice_rows)
+        return cls(tuple(keys), hot.select(group_hash(keys), cuts).toDF(_GROUP, _CUTS).toArrow())
 
     def __bool__(self) -> bool:
-        return self.cuts is not None
+        return self.cuts is not None and self.cuts.num_rows > 0
 
     def slice(self, rows: DataFrame, position: Column, *, spread_ties: bool = False) -> DataFrame:
         """Add ``SLICE``, which never falls as ``position`` grows, and the group's ``LAST_SLICE``.
@@ -89,21 +123,29 @@ class HotGroups:
         Rows of equal position share the lowest slice that they can be in, unless ``spread_ties``
         lets them use them all. A group that is not hot is the single slice 0.
         """
+        sliced = self._with_last_slice(rows).withColumn(SLICE, F.lit(0))
         if not self:
-            return rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
-        point = _point(position, spread_ties)
-        sliced = self._with_cuts(rows.withColumns({_POINT: point, SLICE: F.lit(0)}))
-        # A binary search, unrolled so that it stays within generated code.
-        for step in (1 << power for power in reversed(range(self.most_cuts.bit_length()))):
-            passed = f"get({_CUTS}, {SLICE} + {step - 1}) <= {_POINT}"
-            sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {step}, 0)"))
-        # A filter pushed down through these steps would double in size at each. None passes here.
-        return sliced.drop(_CUTS, _POINT).withColumn(SLICE, computed_once(F.col(SLICE)))
+            return sliced
+        place = {_GROUP: group_hash(self.keys), _POINT: _point(position, spread_ties)}
+        sliced = sliced.withColumns(place)
+        # A search tree. Each level joins the few boundaries around the row, and a binary search
+        # among them is unrolled so that it stays within generated code.
+        bits = pc.max(pc.list_value_length(self.cuts[_CUTS])).as_py().bit_length()
+        for low in reversed(range(0, bits, _FAN_OUT_BITS)):
+            level = rows.sparkSession.createDataFrame(self._level(1 << low))
+            sliced = sliced.join(F.broadcast(level), [_GROUP, SLICE], "left")
+            for power in reversed(range(min(_FAN_OUT_BITS, bits - low))):
+                index = f"({SLICE} >> {low}) % {1 << _FAN_OUT_BITS} + {(1 << power) - 1}"
+                step = f"if(get({_CUTS}, {index}) <= {_POINT}, {1 << low + power}, 0)"
+                sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + {step}"))
+            # A filter pushed down through these steps would double in size at each. None passes.
+            sliced = sliced.drop(_CUTS).withColumn(SLICE, computed_once(F.col(SLICE)))
+        return sliced.drop(_GROUP, _POINT)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a ``SLICE`` that deals a hot group's rows out over its slices, in no order."""
-        salt = F.pmod(F.spark_partition_id(), F.col(LAST_SLICE) + 1)
-        return self._with_last_slice(rows).withColumn(SLICE, salt).drop(LAST_SLICE)
+        own_slice = F.pmod(F.spark_partition_id(), F.col(LAST_SLICE) + 1)
+        return self._with_last_slice(rows).withColumn(SLICE, own_slice).drop(LAST_SLICE)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``SLICE`` of its group."""
@@ -111,12 +153,26 @@ class HotGroups:
         return self._with_last_slice(rows).withColumn(SLICE, every_slice).drop(LAST_SLICE)
 
     def _with_last_slice(self, rows: DataFrame) -> DataFrame:
-        return self._with_cuts(rows).drop(_CUTS) if self else rows.withColumn(LAST_SLICE, F.lit(0))
-
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        if not self:
+            return rows.withColumn(LAST_SLICE, F.lit(0))
+        counts = {_GROUP: self.cuts[_GROUP], LAST_SLICE: pc.list_value_length(self.cuts[_CUTS])}
         return (
-            rows.withColumn(_GROUP, _group_hash(self.keys))
-            .join(F.broadcast(self.cuts), _GROUP, "left")
-            .withColumn(LAST_SLICE, or_default(F.array_size(_CUTS)))
+            rows.withColumn(_GROUP, group_hash(self.keys))
+            .join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(counts))), _GROUP, "left")
+            .withColumn(LAST_SLICE, or_default(LAST_SLICE))
             .drop(_GROUP)
         )
+
+    def _level(self, stride: int) -> pa.Table:
+        """For each group and slice at which a search can stand, every ``stride``-th cut ahead."""
+        lists, width = self.cuts[_CUTS].combine_chunks(), stride << _FAN_OUT_BITS
+        nodes = [
+            (row, first - start, range(first + stride - 1, min(first + width - 1, stop), stride))
+            for row, (start, stop) in enumerate(pairwise(lists.offsets.to_pylist()))
+            for first in range(start, stop, width)
+        ]
+        rows, slices, places = zip(*nodes)
+        picked = pa.array(map(list, places), pa.list_(pa.int32()))
+        cuts = pa.ListArray.from_arrays(picked.offsets, lists.values.take(picked.values))
+        groups = self.cuts[_GROUP].take(list(rows))
+        return pa.table({_GROUP: groups, SLICE: pa.array(slices, pa.int32()), _CUTS: cuts})

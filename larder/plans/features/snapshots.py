@@ -13,15 +13,16 @@ from larder.functions.times import DAY, WEEK, as_utc, midnight
 from larder.operators.daily import approx_active_entities
 from larder.operators.event_time import trailing_at_times
 from larder.operators.latest import latest_per_key
-from larder.schemas import DOUBLE, extend
+from larder.schemas import DOUBLE
 from larder.shop import AS_OF
 from larder.shop.features import (
     PURCHASES,
+    WEEKLY_SPEND,
     customer_snapshot,
     daily_customer_snapshots,
     product_snapshot,
 )
-from larder.shop.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS, read_history
+from larder.shop.tables import CUSTOMERS, HISTORIES, PRODUCTS, TRANSACTIONS, open_store
 from larder.shop.views import CUSTOMER_HISTORY, PRODUCT_HISTORY, REGISTRY, SPENDING
 from larder.store import FeatureStore
 
@@ -39,7 +40,7 @@ def customer_features(
     transactions, customers = TRANSACTIONS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)
     history = FeatureStore(spark, REGISTRY, store_dir).offline(CUSTOMER_HISTORY)
     history.replace_snapshot(customer_snapshot(transactions, customers, as_of), as_of)
-    return history.read(as_of, as_of).select(history.schema.names)
+    return history.read(as_of, as_of).select(HISTORIES[CUSTOMER_HISTORY].schema.names)
 
 
 def product_features(
@@ -103,16 +104,20 @@ def new_feature_backfill(
     """Add ``total_spend_7d`` to the spending view, computed for every row of its history.
 
     The features that were already stored keep their values. Of restated rows the last one stays.
+    The store remembers the feature: new snapshots have it, and it can be trained on, materialized
+    and served like any other.
     """
+    store = open_store(spark, data_dir, store_dir)
     identity = [*CUSTOMER_HISTORY.keys, CUSTOMER_HISTORY.event_time]
-    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
+    history = store.history(CUSTOMER_HISTORY).drop(WEEKLY_SPEND)
     last_week = replace(PURCHASES, category=None, window=WEEK, recent=None)
     spend = trailing_at_times(TRANSACTIONS.read(spark, data_dir), last_week, history).select(
-        *identity, round_half_even(or_default("window_sum"), 4).alias("total_spend_7d")
+        *identity, round_half_even(or_default("window_sum"), 4).alias(WEEKLY_SPEND)
     )
     widened = latest_per_key(history, identity, ["created_timestamp"]).join(spend, identity)
 
-    view = replace(SPENDING, schema=extend(SPENDING.schema, total_spend_7d=DOUBLE))
-    table = FeatureStore(spark, REGISTRY.with_view(view), store_dir).offline(CUSTOMER_HISTORY)
+    store.add_feature(SPENDING.name, WEEKLY_SPEND, DOUBLE)
+    table = store.offline(CUSTOMER_HISTORY)
     table.replace_dates(widened)
-    return table.read().select(*identity, "total_spend_30d", "total_spend_7d")
+    store.imported(CUSTOMER_HISTORY).touch()
+    return table.read().select(*identity, "total_spend_30d", WEEKLY_SPEND)

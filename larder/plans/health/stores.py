@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.definitions import Feature
+from larder.definitions import Feature, FeatureSource
 from larder.functions.times import HOUR, within
 from larder.monitoring.coverage import coverage, disagreements, null_causes, null_rate, orphan_keys
 from larder.monitoring.freshness import expiry_gaps, freshness, missed_by_buffer, table_extent
@@ -29,6 +29,7 @@ from larder.shop.tables import (
     TRANSACTIONS,
     goes_offline,
     history_as_pushes,
+    open_store,
     read_histories,
     read_history,
 )
@@ -96,26 +97,27 @@ def feature_expiry_gaps(
     return union_all(gaps).select("feature_view", "entity_id", "gap_start", "gap_end", "still_open")
 
 
-def _online_customers(spark: SparkSession, data_dir: str, otherwise: DataFrame) -> DataFrame:
-    """The online customer table itself, if ``data_dir`` is a store that has one."""
-    online = FeatureStore(spark, REGISTRY, data_dir).online(CUSTOMER_HISTORY)
-    return online.read() if online.exists() else otherwise
+def _spending_store(spark: SparkSession, data_dir: str) -> tuple[FeatureStore, FeatureSource, bool]:
+    """``data_dir`` as a store, the source of its spending features, and whether it serves them."""
+    store = open_store(spark, data_dir, data_dir)
+    source = store.registry.views[SPENDING.name].source
+    return store, source, store.online(source).exists()
 
 
 def online_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The share of all customers whom the online store can serve a value.
 
     A customer is covered if their 30-day spend is present and has not expired at ``as_of``. The
-    store is HEALTHY only if more than 95% are.
+    store is HEALTHY only if more than 95% are. If ``data_dir`` holds no online table, one that is
+    up to date is assumed.
     """
-    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
-    up_to_date = newest_rows(history, CUSTOMER_HISTORY, as_of, SPENDING.ttl)
-    answers = lookup_features(
-        CUSTOMERS.read(spark, data_dir),
-        REGISTRY.select(SPENDING.refs(PROBE.name)),
-        {CUSTOMER_HISTORY: _online_customers(spark, data_dir, otherwise=up_to_date)},
-        as_of,
-    )
+    store, source, is_online = _spending_store(spark, data_dir)
+    if is_online:
+        served = store.served(source, as_of)
+    else:
+        served = newest_rows(store.history(source), source, as_of, SPENDING.ttl)
+    probe = store.registry.select(SPENDING.refs(PROBE.name))
+    answers = lookup_features(CUSTOMERS.read(spark, data_dir), probe, {source: served}, as_of)
     return coverage(answers, PROBE.name)
 
 
@@ -132,13 +134,16 @@ def null_cause_report(
     If ``data_dir`` holds no online table, one is assumed that knows the rows written until
     ``materialization_lag`` before ``as_of``.
     """
-    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
-    last_run = as_of - materialization_lag
-    written = history.where(within(CUSTOMER_HISTORY.created_time, None, last_run))
-    offline = newest_rows(history, CUSTOMER_HISTORY, as_of)
-    lagging = newest_rows(written, CUSTOMER_HISTORY, last_run)
-    online = _online_customers(spark, data_dir, otherwise=lagging)
-    return null_causes(CUSTOMERS.read(spark, data_dir), offline, online, PROBE, as_of)
+    store, source, is_online = _spending_store(spark, data_dir)
+    history = store.history(source)
+    if is_online:
+        served = store.served(source, as_of)
+    else:
+        last_run = as_of - materialization_lag
+        written = history.where(within(source.created_time, None, last_run))
+        served = newest_rows(written, source, last_run)
+    offline = newest_rows(history, source, as_of)
+    return null_causes(CUSTOMERS.read(spark, data_dir), offline, served, PROBE, as_of)
 
 
 def training_serving_skew(
@@ -146,13 +151,17 @@ def training_serving_skew(
 ) -> DataFrame:
     """Per feature, the customers who are served another value than a training set would show.
 
-    The two part ways because some pushes reach only the online store.
+    The two part ways when the online table falls behind, and because some pushes reach only it. If
+    ``data_dir`` holds no online table, both sides are what all delivered pushes would make them.
     """
-    pushes = PUSHES.read(spark, data_dir)
-    offline, online = (
-        newest_rows(history_as_pushes(spark, data_dir, kept), PUSHED_HISTORY, as_of, SPENDING.ttl)
-        for kept in (pushes.where(goes_offline()), pushes)
-    )
+    store, source, is_online = _spending_store(spark, data_dir)
+    if is_online:
+        sides = store.history(source), store.served(source, as_of)
+    else:
+        source, pushes = PUSHED_HISTORY, PUSHES.read(spark, data_dir)
+        kept = pushes.where(goes_offline())
+        sides = history_as_pushes(spark, data_dir, kept), history_as_pushes(spark, data_dir, pushes)
+    offline, online = (newest_rows(rows, source, as_of, SPENDING.ttl) for rows in sides)
     customers = CUSTOMERS.read(spark, data_dir).select("customer_id")
     report = disagreements(customers, offline, online, SPENDING.schema.names)
     return report.withColumnRenamed("entity_count", "customer_count")

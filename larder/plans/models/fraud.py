@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import flag, or_default
 from larder.functions.times import not_expired
 from larder.models.evaluation import area_under_roc, classification_report
-from larder.models.forest import ForestModel
+from larder.models.forest import ForestModel, ForestSettings
 from larder.models.matrix import ModelInputs
 from larder.operators.reshape import feature_values
 from larder.operators.sampling import stratified_split
-from larder.plans.serving.lookups import ensure_online, serving_store
+from larder.plans.serving.lookups import ensure_online
 from larder.plans.training.sets import FRAUD_MODEL_FEATURES, with_history
 from larder.plans.training.spines import TEST_SHARE, decided
 from larder.session import cut_lineage, side_by_side
 from larder.shop import AS_OF, SEED
-from larder.shop.tables import CUSTOMERS, LABELS
+from larder.shop.tables import CUSTOMERS, LABELS, open_store
 from larder.shop.views import FRAUD_SERVICE, REGISTRY, RISK, SPENDING
 from larder.sources.versions import Versions
 from larder.store import FeatureStore
@@ -41,16 +41,24 @@ def _labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(rows.select("label_id", "is_fraud", *INPUTS.numbers, INPUTS.category))
 
 
-def _train_with_holdout(spark: SparkSession, data_dir: str) -> tuple[ForestModel, DataFrame]:
+def _train_with_holdout(
+    spark: SparkSession, data_dir: str, max_depth: int, min_leaf_rows: int
+) -> tuple[ForestModel, DataFrame]:
     """A model trained on the 'train' rows alone, and all examples with their ``split``."""
     examples = _labelled_examples(spark, data_dir)
     split = cut_lineage(stratified_split(examples, "is_fraud", ["label_id"], TEST_SHARE, SEED))
     training_rows = split.where(F.col("split") == "train")
-    return ForestModel.train(training_rows, INPUTS, "is_fraud", "label_id"), split
+    settings = ForestSettings(max_depth=max_depth, min_leaf_rows=min_leaf_rows)
+    return ForestModel.train(training_rows, INPUTS, "is_fraud", "label_id", settings), split
 
 
 def deploy_model(
-    store: FeatureStore, data_dir: str, as_of: datetime, *, retrain: bool = True
+    store: FeatureStore,
+    data_dir: str,
+    as_of: datetime,
+    settings: ForestSettings,
+    *,
+    retrain: bool = True,
 ) -> ForestModel:
     """Train on all labels, save the model and have its inputs online; return it as loaded again.
 
@@ -61,9 +69,9 @@ def deploy_model(
     def train() -> None:
         if retrain or not Versions(folder).finished():
             examples = _labelled_examples(store.spark, data_dir)
-            ForestModel.train(examples, INPUTS, "is_fraud", "label_id").save(folder)
+            ForestModel.train(examples, INPUTS, "is_fraud", "label_id", settings).save(folder)
 
-    materialize = partial(ensure_online, store, data_dir, FRAUD_MODEL_FEATURES, as_of)
+    materialize = partial(ensure_online, store, FRAUD_MODEL_FEATURES, as_of)
     side_by_side(store.spark, train, materialize)
     return ForestModel.load(folder, INPUTS)
 
@@ -95,46 +103,71 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.select("label_id", "is_fraud", *INPUTS.names)
 
 
-def fraud_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_model_training(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_depth: int = ForestSettings.max_depth,
+    min_leaf_rows: int = ForestSettings.min_leaf_rows,
+) -> DataFrame:
     """Train the classifier on four fifths of the labels and predict all of them.
 
     Each decided label comes back with its ``split``, its probability of fraud and a 0/1 prediction.
     Only the 'test' rows say how the model does on payments that it has not seen.
     """
-    return _predict(*_train_with_holdout(spark, data_dir))
+    return _predict(*_train_with_holdout(spark, data_dir, max_depth, min_leaf_rows))
 
 
-def fraud_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_depth: int = ForestSettings.max_depth,
+    min_leaf_rows: int = ForestSettings.min_leaf_rows,
+) -> DataFrame:
     """Train the classifier and report precision, recall and F1 on the held-out fifth.
 
     Fraud is rare, so accuracy is high for any model. The row of class 1 is the one to watch.
     """
-    model, examples = _train_with_holdout(spark, data_dir)
+    model, examples = _train_with_holdout(spark, data_dir, max_depth, min_leaf_rows)
     held_out = _predict(model, examples.where(F.col("split") == "test"))
     return classification_report(held_out, "is_fraud", "prediction")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_depth: int = ForestSettings.max_depth,
+    min_leaf_rows: int = ForestSettings.min_leaf_rows,
+) -> DataFrame:
     """Train the classifier and rank its inputs by importance.
 
     An input's importance is its share of the impurity that the forest's splits remove, so one near
     0 can be dropped from the model.
     """
-    model, _ = _train_with_holdout(spark, data_dir)
+    model, _ = _train_with_holdout(spark, data_dir, max_depth, min_leaf_rows)
     return model.importances()
 
 
 def fraud_customer_scoring(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    max_depth: int = ForestSettings.max_depth,
+    min_leaf_rows: int = ForestSettings.min_leaf_rows,
 ) -> DataFrame:
     """Train and save the classifier, then score every customer from the online store.
 
     The scores come from the model as loaded again, which shows that the saved one works. Where
     ``has_features`` is false, the spending inputs were missing and the score rests on defaults.
     """
-    store = serving_store(spark, store_dir)
+    store = open_store(spark, data_dir, store_dir)
     customers = CUSTOMERS.read(spark, data_dir).select("customer_id")
-    return score_customers(customers, store, deploy_model(store, data_dir, as_of), as_of)
+    settings = ForestSettings(max_depth=max_depth, min_leaf_rows=min_leaf_rows)
+    return score_customers(customers, store, deploy_model(store, data_dir, as_of, settings), as_of)
 
 
 def risk_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

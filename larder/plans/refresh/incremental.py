@@ -57,18 +57,24 @@ def incremental_feature_refresh(
 ) -> DataFrame:
     """At each run time, recompute the customers who bought something since the run before.
 
-    The windows of the other customers keep ageing, so a full snapshot is still due now and then.
+    The rows of the other customers stay as they are. Their windows keep ageing, so a full snapshot
+    is still due now and then. Returns what the runs have stored.
     """
     store = FeatureStore(spark, REGISTRY, store_dir)
     history, cursor = store.offline(CUSTOMER_HISTORY), store.cursor("incremental_refresh")
+    runs = DatedTable(store.root / "runs" / "incremental", HISTORIES[CUSTOMER_HISTORY].schema)
     transactions, customers = TRANSACTIONS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)
 
     def recompute(rows: DataFrame, checkpoint: datetime | None, run_at: datetime) -> DataFrame:
         return customer_snapshot(rows, customers, run_at)
 
+    def publish(snapshot: DataFrame, run_at: datetime) -> None:
+        runs.replace_snapshot(snapshot, run_at)
+        history.replace_snapshot(runs.read(run_at, run_at), run_at, own_keys=True)
+
     for run_at in run_times:
-        refresh_changed(transactions, PURCHASES, recompute, history, cursor, run_at)
-    return history.read().select(
+        refresh_changed(transactions, PURCHASES, recompute, publish, cursor, run_at)
+    return runs.read().select(
         "customer_id",
         "event_timestamp",
         "total_transactions_30d",
@@ -100,7 +106,7 @@ def late_buffer_refresh(
     for run_at in run_times:
         arrived = transactions.where(or_default(within("created_timestamp", None, run_at), True))
         totals = partial(_hourly_totals, buffer=buffer)
-        refresh_changed(arrived, PURCHASES, totals, table, cursor, run_at, buffer)
+        refresh_changed(arrived, PURCHASES, totals, table.replace_snapshot, cursor, run_at, buffer)
     return table.read().select(HOURLY_SCHEMA.names)
 
 
@@ -153,7 +159,7 @@ def transactions_upsert(
         store.root / "transactions", TRANSACTIONS.schema, ["transaction_id"], CORRECTION_ORDER
     )
     accepted, rejected = split_faulty(TRANSACTIONS.read(spark, data_dir), TRANSACTION_CONSTRAINTS)
-    store.quarantine("transaction_constraints").replace(rejected)
+    store.quarantine("transaction_constraints").record(rejected, data_dir)
     for load in loads_by_arrival(accepted, cutoffs):
         table.merge_small(load)
     return table.read()
@@ -170,9 +176,11 @@ def offline_history_restatement(
 
     A load rewrites only the dates that it has rows for.
     """
-    table = FeatureStore(spark, REGISTRY, store_dir).offline(CUSTOMER_HISTORY)
+    store = FeatureStore(spark, REGISTRY, store_dir)
+    table = store.offline(CUSTOMER_HISTORY)
     for load in loads_by_arrival(HISTORIES[CUSTOMER_HISTORY].read(spark, data_dir), cutoffs):
         table.upsert(load, ["customer_id", "event_timestamp"], ["created_timestamp"])
+    store.imported(CUSTOMER_HISTORY).touch()
     return (
         table.read()
         .groupBy("snapshot_date")

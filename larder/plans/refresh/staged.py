@@ -22,8 +22,8 @@ from larder.plans.training.spines import transaction_spine
 from larder.session import side_by_side
 from larder.shop import AS_OF
 from larder.shop.features import customer_snapshot, product_snapshot
-from larder.shop.tables import CUSTOMERS, HISTORIES, PRODUCTS, TRANSACTIONS
-from larder.shop.views import CUSTOMER_HISTORY, PRODUCT_HISTORY, REGISTRY
+from larder.shop.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS, open_store
+from larder.shop.views import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from larder.store import FeatureStore
 
 TRAINING_SET = "transactions"
@@ -46,11 +46,8 @@ def compute(store: FeatureStore, data_dir: str, as_of: datetime) -> None:
         return customer_snapshot(transactions, CUSTOMERS.read(spark, data_dir), as_of)
 
     def write(source: FeatureSource) -> None:
-        history, imported = store.offline(source), store.cursor(f"import_{source.name}")
-        if imported.read() is None and HISTORIES[source].exists(spark, data_dir):
-            history.replace_dates(HISTORIES[source].read(spark, data_dir))
-            imported.advance(as_of)
-        history.replace_snapshot(snapshot(source), as_of)
+        store.import_history(source)
+        store.offline(source).replace_snapshot(snapshot(source), as_of)
 
     side_by_side(spark, *(partial(write, source) for source in _SUMMARIZED))
 
@@ -81,7 +78,7 @@ def staged_feature_run(
     """Run compute, materialize, training or all three, and summarize the stored tables."""
     if stage != "all" and stage not in STAGES:
         raise DefinitionError(f"unknown stage {stage!r}; there are: {', '.join(STAGES)}, all")
-    store = FeatureStore(spark, REGISTRY, store_dir)
+    store = open_store(spark, data_dir, store_dir, needs_history=False)
     for name, run in STAGES.items():
         if stage in (name, "all"):
             run(store, data_dir, as_of)

@@ -16,7 +16,7 @@ from larder.operators.requests import (
     open_requests,
     pack_responses,
 )
-from larder.session import cut_lineage, side_by_side
+from larder.session import side_by_side
 from larder.shop import AS_OF
 from larder.shop.endpoints import (
     CUSTOMER_ENDPOINT,
@@ -26,56 +26,50 @@ from larder.shop.endpoints import (
     Endpoint,
     batch_endpoint,
 )
-from larder.shop.tables import CUSTOMERS, REQUESTS, read_history
+from larder.shop.tables import CUSTOMERS, REQUESTS, open_store
 from larder.shop.views import (
     CATALOG,
     CHURN_SERVICE,
     FRAUD_SERVICE,
-    PUSH_REGISTRY,
-    PUSHED_HISTORY,
     RECOMMENDATION_SERVICE,
     REGISTRY,
 )
 from larder.store import FeatureStore
 
 
-def serving_store(spark: SparkSession, store_dir: str | None) -> FeatureStore:
-    """The store to look features up in. If it has taken pushes, those are served as well."""
-    store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
-    has_pushes = store.online(PUSHED_HISTORY).exists()
-    return store if has_pushes else FeatureStore(spark, REGISTRY, store.root.path)
+def ensure_online(store: FeatureStore, features: str | Sequence[str], as_of: datetime) -> None:
+    """Have the online tables that ``features`` need hold what is valid at ``as_of``.
 
-
-def ensure_online(
-    store: FeatureStore, data_dir: str, features: str | Sequence[str], as_of: datetime
-) -> None:
-    """Give a new store the online tables that ``features`` need, with what is valid at ``as_of``.
-
-    A table that exists is left to the refresh jobs, which may have held rows back on purpose.
+    A table that a refresh job began is left to those jobs. One that a lookup began is topped up by
+    each lookup of another time, and never with a date that failed its gate.
     """
 
-    def materialize(source: FeatureSource) -> None:
-        ttl = longest_ttl(store.registry.views_of(source))
-        history = read_history(store.spark, data_dir, source)
-        store.materialize(source, None if ttl is None else as_of - ttl, as_of, history)
+    def fill(source: FeatureSource) -> None:
+        name = f"lookups_fill_{source.name}"
+        ours, filled = store.mark(name), store.cursor(name)
+        if not store.online(source).exists():
+            ours.touch()
+        if ours.exists() and not filled.has_been_at(as_of):
+            ttl = longest_ttl(store.registry.views_of(source))
+            store.materialize(source, None if ttl is None else as_of - ttl, as_of, gated=True)
+            filled.advance(as_of)
 
-    missing = [s for s in REGISTRY.select(features).by_source if not store.online(s).exists()]
-    side_by_side(store.spark, *(partial(materialize, source) for source in missing))
+    sources = {s.batch_source or s for s in store.registry.select(features).by_source}
+    side_by_side(store.spark, *(partial(fill, source) for source in sources))
 
 
 def answer_requests(
     spark: SparkSession, data_dir: str, endpoint: Endpoint, store_dir: str | None, as_of: datetime
 ) -> DataFrame:
     """One row per entity that an endpoint was asked about. Faulty requests are quarantined."""
-    store = serving_store(spark, store_dir)
+    store = open_store(spark, data_dir, store_dir)
 
     def screen() -> DataFrame:
-        requests = REQUESTS.read(spark, data_dir)
-        opened = cut_lineage(open_requests(requests, endpoint.path, endpoint.payload))
-        store.quarantine(f"{endpoint.name}_requests").replace(faulty_requests(opened))
+        opened = open_requests(REQUESTS.read(spark, data_dir), endpoint.path, endpoint.payload)
+        store.quarantine(f"{endpoint.name}_requests").record(faulty_requests(opened), data_dir)
         return entity_rows(opened).drop("requested_at")
 
-    fill = partial(ensure_online, store, data_dir, endpoint.features, as_of)
+    fill = partial(ensure_online, store, endpoint.features, as_of)
     entities, _ = side_by_side(spark, screen, fill)
     return store.online_features(entities, endpoint.features, as_of)
 
@@ -92,8 +86,8 @@ def online_lookup(
 
     ``features`` holds service or ``view:feature`` names. Expired and unknown values are null.
     """
-    store = serving_store(spark, store_dir)
-    ensure_online(store, data_dir, features, as_of)
+    store = open_store(spark, data_dir, store_dir)
+    ensure_online(store, features, as_of)
     customers = CUSTOMERS.read(spark, data_dir).select("customer_id")
     return store.online_features(customers, features, as_of)
 
@@ -176,7 +170,7 @@ def request_validation(
     The verdict is 'ok' or the first fault found: unknown_endpoint, bad_json, bad_fields,
     uneven_lists or unknown_service. No value is converted, so an amount sent as text is a fault.
     """
-    checked = cut_lineage(check_requests(REQUESTS.read(spark, data_dir), PAYLOADS))
+    checked = check_requests(REQUESTS.read(spark, data_dir), PAYLOADS)
     store = FeatureStore(spark, REGISTRY, store_dir)
-    store.quarantine("requests").replace(faulty_requests(checked))
+    store.quarantine("requests").record(faulty_requests(checked), data_dir)
     return checked.select("request_id", "verdict", "num_entities")

@@ -27,7 +27,7 @@ from larder.shop.tables import (
     TRANSACTIONS,
     goes_offline,
     history_as_pushes,
-    read_histories,
+    open_store,
 )
 from larder.shop.views import (
     AFFINITY,
@@ -87,10 +87,12 @@ def with_history(
     registry: Registry = REGISTRY,
     provenance: Provenance | None = None,
 ) -> DataFrame:
-    """Join a service, or ``view:feature`` names, from the histories in ``data_dir`` to a spine."""
-    selection = registry.select(features)
-    histories = read_histories(spine.sparkSession, data_dir, selection.by_source)
-    return point_in_time_features(spine, selection, histories, provenance=provenance)
+    """Join a service, or ``view:feature`` names, from the histories in ``data_dir`` to a spine.
+
+    If that folder is also a store, its snapshots, kept pushes and added features count too.
+    """
+    store = open_store(spine.sparkSession, data_dir, data_dir, registry)
+    return store.historical_features(spine, features, provenance=provenance)
 
 
 def training_set(

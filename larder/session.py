@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources.folders import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -34,6 +37,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(
     app_name: str = "larder", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -89,18 +94,33 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/larder-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Have ``cut_lineage`` write to one new folder within the block, and remove that at its end."""
+    folder = new_work_folder(spark)
+    before = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(before)
+        Folder(spark, folder).remove()
+
+
+def cut_lineage(rows: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
 
-    As a Parquet table they can be read column by column, and the optimizer knows their size.
+    As a Parquet table they can be read column by column, and the optimizer knows their size. A
+    filter on the columns ``apart_by``, which must have few values, reads only the rows it keeps.
     """
-    path = new_work_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    scratch = _scratch_folder.get()
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_work_folder(rows.sparkSession)
+    rows.write.partitionBy(*apart_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent actions together, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

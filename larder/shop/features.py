@@ -24,6 +24,8 @@ PURCHASES = Activity(("customer_id",), "event_timestamp", "amount", "merchant_ca
 NO_RECENT_PURCHASE_DAYS = 999
 # The least monthly spend that the weekly trend is divided by.
 MIN_SPEND = 0.01
+# A feature that every snapshot has, and that a store keeps once it has been added to it.
+WEEKLY_SPEND = "total_spend_7d"
 
 
 def window_features() -> dict[str, Column]:
@@ -78,10 +80,12 @@ def daily_customer_snapshots(
 
 def _customer_rows(windows: DataFrame, customers: DataFrame, created_at: datetime) -> DataFrame:
     features = spending_features("event_timestamp") | profile_features("event_timestamp")
+    features[WEEKLY_SPEND] = or_default(Moments.read("recent").sum)
     rows = windows.join(customers, "customer_id", "left").withColumns(
         {**features, "created_timestamp": instant(created_at)}
     )
-    return round_doubles(rows.select(CUSTOMER_HISTORY.schema_with([SPENDING, PROFILE]).names))
+    declared = CUSTOMER_HISTORY.schema_with([SPENDING, PROFILE])
+    return round_doubles(rows.select(*declared.names, WEEKLY_SPEND))
 
 
 def product_snapshot(products: DataFrame, as_of: datetime) -> DataFrame:

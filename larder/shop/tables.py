@@ -10,9 +10,10 @@ from pyspark.sql.types import ArrayType
 
 from larder.definitions import FeatureSource
 from larder.operators.joins import union_all
-from larder.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, conform, extend, schema
-from larder.shop.views import CUSTOMER_HISTORY, PUSHED_HISTORY, REGISTRY, SPENDING
+from larder.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, extend, schema
+from larder.shop.views import CUSTOMER_HISTORY, PUSH_REGISTRY, PUSHED_HISTORY, REGISTRY, SPENDING
 from larder.sources.files import InputTable
+from larder.sources.folders import Folder
 from larder.store import FeatureStore
 
 TRANSACTIONS = InputTable(
@@ -91,17 +92,60 @@ HISTORIES = {
 }
 
 
+def open_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    registry: Registry = REGISTRY,
+    *,
+    needs_history: bool = True,
+) -> FeatureStore:
+    """The store as training, serving and the health checks all see it.
+
+    It inherits the histories in ``data_dir``. If it has taken pushes, they count as spending rows.
+    With ``needs_history``, reading a source that has neither delivered nor stored rows is an error.
+    """
+
+    def inherited(source: FeatureSource) -> DataFrame | None:
+        if source not in HISTORIES:
+            return None
+        shared = store.root.address() == Folder(spark, str(data_dir)).address()
+        if not shared and FeatureStore(spark, REGISTRY, data_dir).offline(source).exists():
+            return read_history(spark, data_dir, source)
+        if needs_history or HISTORIES[source].exists(spark, data_dir):
+            return _delivered(store, data_dir, source)
+        return None
+
+    store = FeatureStore(spark, registry, store_dir, inherited)
+    if store_dir and store.online(PUSHED_HISTORY).exists():
+        with_pushes = registry.with_view(PUSH_REGISTRY.views[SPENDING.name])
+        return FeatureStore(spark, with_pushes, store_dir, inherited)
+    return store
+
+
 def read_history(
     spark: SparkSession, data_dir: str, source: FeatureSource, *, allow_missing: bool = False
 ) -> DataFrame:
-    """A source's feature history: the delivered table, unless ``data_dir`` is a store with one.
+    """A source's batch history: the delivered table, and what is stored if ``data_dir`` is a store.
 
     Jobs that share one folder for their data and their store thus build on each other.
     """
-    stored = FeatureStore(spark, REGISTRY, data_dir).offline(source)
-    if stored.exists():
-        return conform(stored.read(), stored.schema, source.name)
-    return HISTORIES[source].read(spark, data_dir, allow_missing=allow_missing)
+
+    def inherited(source: FeatureSource) -> DataFrame | None:
+        return _delivered(store, data_dir, source, allow_missing=allow_missing)
+
+    store = FeatureStore(spark, REGISTRY, data_dir, inherited)
+    return store.history(source)
+
+
+def _delivered(
+    store: FeatureStore, data_dir: str, source: FeatureSource, *, allow_missing: bool = False
+) -> DataFrame | None:
+    """The delivered history, which may be absent only if the store has rows of its own."""
+    table = HISTORIES[source]
+    if not table.exists(store.spark, data_dir) and store.offline(source).exists():
+        return None
+    return table.read(store.spark, data_dir, allow_missing=allow_missing)
 
 
 def read_histories(

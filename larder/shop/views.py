@@ -43,7 +43,7 @@ SPENDING = FeatureView(
         spend_trend_7d_vs_30d=DOUBLE,
     ),
     ttl=DAY,
-    tags={"team": "ml-platform", "owner": "data-engineering", "tier": "critical"},
+    tags={"team": "payment-risk", "owner": "checkout", "tier": "blocks-payments"},
     description="What a customer bought in the last month and week.",
 )
 
@@ -59,7 +59,7 @@ PROFILE = FeatureView(
         avg_order_value=DOUBLE,
     ),
     ttl=WEEK,
-    tags={"team": "ml-platform", "owner": "data-engineering", "tier": "standard"},
+    tags={"team": "loyalty", "owner": "accounts", "tier": "best-effort"},
     description="Who a customer is and what they have bought since they signed up.",
 )
 
@@ -77,7 +77,7 @@ CATALOG = FeatureView(
         price_percentile=DOUBLE,
     ),
     ttl=DAY,
-    tags={"team": "ml-platform", "owner": "product-team", "tier": "standard"},
+    tags={"team": "discovery", "owner": "merchandising", "tier": "best-effort"},
     description="A product's listing, and how its price compares with the rest of the catalog.",
 )
 

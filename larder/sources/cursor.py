@@ -25,6 +25,10 @@ class Cursor:
         saved = self.folder.find("[0-9]*Z")
         return as_utc(datetime.strptime(saved[-1], _FORMAT)) if saved else None
 
+    def has_been_at(self, position: datetime) -> bool:
+        """Whether exactly this position was ever saved."""
+        return (self.folder / as_utc(position).strftime(_FORMAT)).exists()
+
     def advance(self, position: datetime) -> None:
         """Save ``position``. Call this only once the work up to it is stored."""
         (self.folder / as_utc(position).strftime(_FORMAT)).touch()

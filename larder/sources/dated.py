@@ -4,18 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.times import DAY, as_utc, epoch_micros, from_micros, instant, utc_date, within
+from larder.functions.ranges import any_of, few_ranges
+from larder.functions.times import (
+    DAY,
+    as_utc,
+    epoch_micros,
+    from_micros,
+    instant,
+    micros,
+    utc_date,
+    within,
+)
 from larder.operators.joins import filter_by
 from larder.operators.latest import latest_per_key
 from larder.schemas import DATE, conform, empty_table, extend
 from larder.sources.folders import Folder
-from larder.sources.versions import VERSION, Versions
+from larder.sources.versions import VERSION, Versions, fold_from, written_from
 
 # What Spark calls the partition of the rows without a date.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -31,15 +42,19 @@ def _dates(first: date, last: date) -> list[date]:
 class DatedTable:
     """Rows in one folder per UTC date of their ``time`` column.
 
-    A write touches only the dates that it is about, and takes effect on all of them at once.
+    A write touches only the dates that it is about, and takes effect on all of them at once. A
+    writer may leave out the ``optional`` columns. Its rows then keep the values that are stored
+    for their ``keys`` and time.
     """
 
     folder: Folder
     schema: StructType
     time: str = "event_timestamp"
     date_column: str = "snapshot_date"
+    keys: Sequence[str] = ()
+    optional: Sequence[str] = ()
 
-    @property
+    @cached_property
     def versions(self) -> Versions:
         """The writes to this table."""
         return Versions(self.folder)
@@ -55,63 +70,92 @@ class DatedTable:
         """
         first, last = (None if time is None else as_utc(time).date() for time in (start, end))
         if first and last and last - first <= _LONGEST_NAMED_RANGE:
-            rows = self._on(_dates(first, last))
+            rows = self.on(_dates(first, last))
         else:
-            rows = self._scan("*")
+            rows = self._scan(self.versions.current(f"{self.date_column}=*"))
             rows = rows.where(F.col(self.date_column) >= utc_date(start)) if start else rows
             rows = rows.where(F.col(self.date_column) <= utc_date(end)) if end else rows
         return rows.where(within(self.time, start, end))
 
-    def replace_snapshot(self, rows: DataFrame, at: datetime) -> None:
-        """Replace the rows stamped ``at``. Other snapshots stay, those of the same date too."""
+    def on(self, days: Collection[date | None]) -> DataFrame:
+        """The rows of some dates, however far apart. None stands for the rows without a time."""
+        return self._scan(self.versions.current(self._glob_of(days)))
+
+    def in_periods_of(self, rows: DataFrame, period: timedelta) -> DataFrame:
+        """On each date of ``rows``, the stored rows from their first period to their last.
+
+        A day has to be a whole number of periods.
+        """
+        spans, length = self._spans_of(rows), micros(period)
+        whole = [
+            (first // length * length, (last // length + 1) * length - 1)
+            for day, (first, last) in spans.items()
+            if day
+        ]
+        return self.on(spans).where(self._in_any(whole))
+
+    def replace_snapshot(self, rows: DataFrame, at: datetime, *, own_keys: bool = False) -> None:
+        """Replace the rows stamped ``at``, or with ``own_keys`` those that have a key of ``rows``.
+
+        Other snapshots stay, those of the same date too.
+        """
         day = as_utc(at).date()
         if not self._partition(day).exists() or self.read(at, at).isEmpty():
-            self._write(rows, replaces=False, days=[day])
+            self._add(rows, [day], only_day=day)
             return
-        others = self._on([day]).where(F.col(self.time) != instant(at))
+        if own_keys:
+            others = filter_by(self.on([day]), rows.select(*self.keys, self.time), "left_anti")
+        else:
+            others = self.on([day]).where(F.col(self.time) != instant(at))
         self.replace_range(self._conformed(rows).union(self._conformed(others)), day, day)
 
     def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
         """Make ``rows`` all there is from ``first`` to ``last``; dates without any end up empty."""
-        self._write(rows, replaces=True, days=_dates(first, last))
+        self._write(rows, since=0, days=_dates(first, last))
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace each date that ``rows`` has rows for."""
-        self._write(rows, replaces=True)
+        self._write(rows, since=0)
 
     def upsert(self, rows: DataFrame, identity: Sequence[str], order: Sequence[str]) -> None:
         """Keep the greatest row by ``order`` per ``identity``, which must include the time."""
-        merged = self._conformed(rows).union(self._conformed(self._on(self._spans_of(rows))))
+        merged = self._conformed(rows).union(self._conformed(self.on(self._spans_of(rows))))
         self.replace_dates(latest_per_key(merged, identity, order))
 
-    def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
-        """Append one row for each ``identity`` not stored yet. Equal ones must share their time.
+    def append_new(self, rows: DataFrame, identity: Sequence[str], *, once: bool = True) -> None:
+        """Append one row, or else all rows, of each ``identity`` that is not stored yet.
 
-        The table is its own record of what it has seen, so redeliveries and replays add nothing,
-        however long after they come.
+        Rows of one identity must share their time. The table is its own record of what it has
+        seen, so redeliveries and replays add nothing, however long after they come.
         """
         spans = self._spans_of(rows)
-        times = [time for span in spans.values() for time in span if time is not None]
-        start, end = from_micros(min(times, default=0)), from_micros(max(times, default=0))
-        stored = self._on(spans).where(within(self.time, start, end) | F.isnull(self.time))
-        distinct = self._conformed(rows).dropDuplicates(list(identity))
-        self._write(filter_by(distinct, stored.select(*identity), "left_anti"), replaces=False)
+        timed = [span for day, span in spans.items() if day]
+        stored = self.on(spans).where(self._in_any(timed) | F.isnull(self.time))
+        given = self._conformed(rows).dropDuplicates(list(identity)) if once else rows
+        self._add(filter_by(given, stored.select(*identity), "left_anti"), spans)
 
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
 
-    def _on(self, days: Collection[date | None]) -> DataFrame:
-        return self._scan("{" + ",".join(str(day or _UNDATED) for day in days) + "}")
+    def _glob_of(self, days: Collection[date | None]) -> str:
+        return f"{self.date_column}={{{','.join(str(day or _UNDATED) for day in days)}}}"
+
+    def _in_any(self, spans: Sequence[tuple[int, int]]) -> Column:
+        return any_of([within(self.time, *map(from_micros, span)) for span in few_ranges(spans)])
 
-    def _scan(self, date_glob: str) -> DataFrame:
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         spark, declared = self.folder.spark, extend(self.schema, **{self.date_column: DATE})
-        folders = self.versions.current(f"{self.date_column}={date_glob}")
         if not folders:
             return empty_table(spark, declared)
         reader = spark.read.schema(declared).option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).drop(VERSION)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
+        if left_out := [name for name in self.optional if name not in rows.columns]:
+            identity = [*self.keys, self.time]
+            values = (F.max(name).alias(name) for name in left_out)
+            stored = self.on(self._spans_of(rows)).groupBy(identity).agg(*values)
+            rows = rows.join(stored, identity, "left")
         return conform(rows, self.schema, self.folder.path, keep_nan=True)
 
     def _spans_of(self, rows: DataFrame) -> dict[date | None, tuple[int | None, int | None]]:
@@ -125,13 +169,24 @@ class DatedTable:
         per_date = rows.groupBy(utc_date(self.time)).agg(F.min(time), F.max(time))
         return {day: (first, last) for day, first, last in per_date.collect()}
 
-    def _write(self, rows: DataFrame, *, replaces: bool, days: Collection[date] = ()) -> None:
+    def _add(
+        self, rows: DataFrame, days: Collection[date | None], only_day: date | None = None
+    ) -> None:
+        """Append rows to their ``days``, and fold the small writes that have piled up on those."""
+        current = self.versions.current_by_partition(self._glob_of(days))
+        since = min(filter(None, map(fold_from, current)), default=None)
+        if since:
+            earlier = [folder for folders in current for folder in written_from(folders, since)]
+            rows = self._conformed(rows).union(self._conformed(self._scan(earlier)))
+        self._write(rows, since=since, days=[only_day] if only_day else [])
+
+    def _write(self, rows: DataFrame, *, since: int | None, days: Collection[date] = ()) -> None:
         """Write a version of the dates that ``rows`` has, and of ``days`` even if it has none."""
         dated = self._conformed(rows).withColumn(self.date_column, utc_date(self.time))
         if len(days) != 1:
             # Few files for a small date, while a large one is still spread over many tasks.
             dated = dated.hint("rebalance", self.date_column)
-        with self.versions.new(replaces=replaces) as version:
+        with self.versions.new(since=since) as version:
             writer = dated.withColumn(VERSION, F.lit(version.name)).write.mode("append")
             writer.partitionBy(self.date_column, VERSION).parquet(self.folder.path)
             for day in days:

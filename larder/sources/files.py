@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from larder.schemas import TIMESTAMP, conform, schema
 from larder.settings import MAX_BATCH_BYTES
 from larder.sources.folders import Folder
+from larder.sources.footers import lacking_in_any
 
 # The usual size of a Parquet row group, which no scan can divide among tasks.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -19,7 +20,7 @@ _ROW_GROUP_BYTES = 128 * 2**20
 class InputTable:
     """The file or folder ``<name>.parquet`` in a data folder.
 
-    Spark fills a declared column that the files lack with nulls. These readers fail instead.
+    Spark fills a declared column that a file lacks with nulls. These readers fail instead.
 
     If the rows are costly to process, ``spread_by`` names a unique column. A table too small for
     its scan to occupy all cores is then dealt out over them by that column.
@@ -72,8 +73,14 @@ class InputTable:
         return conform(reader.parquet(path), self.schema, self.name, keep_nan=keep_nan)
 
     def _found(self, spark: SparkSession, data_dir: str) -> StructType:
-        """The files' own schema, with zoneless timestamps read as the UTC instants they mean."""
-        found = spark.read.parquet(self.path(data_dir)).schema
-        kinds = {field.name: field.dataType for field in found}
+        """The columns that every file has, with zoneless timestamps read as UTC instants."""
+        rows = spark.read.parquet(self.path(data_dir))
+        files = rows.inputFiles()
+        lacking = set()
+        if len(files) > 1:
+            # A column by which the table is partitioned lies in the paths instead.
+            stored = [name for name in self.schema.names if f"/{name}=" not in files[0]]
+            lacking = lacking_in_any(spark, files, stored)
+        kinds = {field.name: field.dataType for field in rows.schema if field.name not in lacking}
         zoneless = [name for name, kind in kinds.items() if isinstance(kind, TimestampNTZType)]
         return schema(**kinds | dict.fromkeys(zoneless, TIMESTAMP))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,9 +16,19 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def at_uri(cls, spark: SparkSession, uri: str) -> Folder:
+        """The path that a percent-encoded URI names."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def address(self) -> str:
+        """The full name of this path, which is the same however it was spelled."""
+        files, path = self._located()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         files, path = self._located()
@@ -32,6 +44,14 @@ class Folder:
         files, path = self._located()
         return files.getContentSummary(path).getLength()
 
+    def parquet_columns(self) -> list[str]:
+        """The names of the columns of the Parquet file at this path."""
+        files, path = self._located()
+        source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+        opener = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(opener.open(source.fromPath(path, files.getConf()))) as reader:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this one that match a glob pattern, relative to it and sorted."""
         files, path = (self / pattern)._located()

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,39 +13,35 @@ from larder.operators.joins import KeySet, union_all
 from larder.operators.latest import latest_per_key
 from larder.schemas import conform, empty_table
 from larder.sources.folders import Folder
-from larder.sources.versions import Versions
-
-# How many additions a table that folds them into its rows may pile up before it is rewritten.
-MAX_PENDING_CHANGES = 8
-# How long readers get to finish with a version after a newer one has taken its place.
-GRACE_SECONDS = 6 * 3600
+from larder.sources.versions import Versions, fold_from, written_from
 
 _PRIORITY = "_priority"
 
+# Makes the rows of one write out of those of several, which it is given oldest first.
+Fold = Callable[[Sequence[DataFrame]], DataFrame]
+
 
 class VersionedTable:
     """A table that a failed write leaves as it was.
 
     A stream passes its ``batch_id`` with each write, so that a replayed batch is stored once.
-    So that it does not fill the disk, a long run removes the outdated versions that it wrote
-    itself. Those of earlier runs stay; ``Versions.superseded`` lists them.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | None = None) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | None = None,
+        write_options: Mapping[str, str] | None = None,
+    ) -> None:
         self.folder = folder
         self.schema = schema
         self.versions = Versions(folder)
-        self._own_current: list[Folder] = []
-        self._own_outdated_since: dict[Folder, float] = {}
+        self._write_options = write_options or {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.versions.finished())
 
-    def is_due_for_rewrite(self) -> bool:
-        """Whether the table is new, or has piled up enough additions to be worth folding."""
-        return not 0 < len(self.versions.current()) <= MAX_PENDING_CHANGES
-
     def read(self) -> DataFrame:
         """The contents as of now. Later writes do not disturb the returned DataFrame."""
         return self._scan(*self.versions.current())
@@ -56,12 +52,23 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the contents, and return them as stored."""
-        self._write(rows, batch_id, replaces=True)
+        self._write(rows, batch_id, since=0)
         return self._scan(*self.versions.current(), known_schema=rows.schema)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` to the contents."""
-        self._write(rows, batch_id, replaces=False)
+    def append(self, rows: DataFrame, batch_id: int | None = None, fold: Fold = union_all) -> None:
+        """Add ``rows`` to the contents, through ``fold``.
+
+        If small writes have piled up, the same write folds them in. So a table keeps a few
+        folders, however many batches it takes.
+        """
+        current = self.versions.current()
+        since = fold_from(current)
+        earlier = [] if since is None else written_from(current, since)
+        self._write(fold([*map(self._scan, earlier), self.conformed(rows)]), batch_id, since=since)
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns, if it declares any."""
+        return conform(rows, self.schema, self.folder.path, keep_nan=True) if self.schema else rows
 
     def _scan(self, *folders: Folder, known_schema: StructType | None = None) -> DataFrame:
         spark, schema = self.folder.spark, self.schema or known_schema
@@ -72,25 +79,12 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return empty_table(spark, schema)
 
-    def _write(self, rows: DataFrame, batch_id: int | None, *, replaces: bool) -> None:
+    def _write(self, rows: DataFrame, batch_id: int | None, *, since: int | None) -> None:
         if batch_id is not None and self.versions.has_batch(batch_id):
             return
-        if self.schema:
-            rows = conform(rows, self.schema, self.folder.path, keep_nan=True)
-        with self.versions.new(replaces=replaces, batch_id=batch_id) as version:
-            rows.write.parquet(version.within(self.folder).path)
-        if replaces:
-            self._retire_own_versions()
-        self._own_current.append(version.within(self.folder))
-
-    def _retire_own_versions(self) -> None:
-        now = time.monotonic()
-        self._own_outdated_since |= dict.fromkeys(self._own_current, now)
-        self._own_current = []
-        for folder, since in list(self._own_outdated_since.items()):
-            if now - since >= GRACE_SECONDS:
-                folder.remove()
-                del self._own_outdated_since[folder]
+        writer = self.conformed(rows).write.options(**self._write_options)
+        with self.versions.new(since=since, batch_id=batch_id) as version:
+            writer.parquet(version.within(self.folder).path)
 
 
 class KeyedTable:
@@ -113,34 +107,61 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later merges do not disturb the returned DataFrame."""
-        whole, *changes = self.stored.read_each_write() or [self.stored.read()]
-        if not changes:
-            return whole
-        changed = KeySet.of(union_all(changes), self.keys)
-        if not changed.fits_broadcast():
-            return self._newest([whole, *changes])
-        # Only the rows of the changed keys are shuffled.
-        return changed.others(whole).unionByName(self._newest([changed.matching(whole), *changes]))
-
-    def merge(self, rows: DataFrame, *, replace_ties: bool = False) -> None:
+        return self._updated(*self.stored.read_each_write() or [self.stored.read()])
+
+    def merge(
+        self,
+        rows: DataFrame,
+        *,
+        replace_ties: bool = False,
+        keep: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> None:
         """Upsert ``rows`` and rewrite the table, which makes the next reads a plain scan.
 
         With ``replace_ties`` they also replace stored rows that are equal to them by ``order``.
+        Stored rows that ``keep`` filters out are withdrawn in the same write.
         """
-        stored, given = self.stored.read_each_write(), self._conformed(rows)
+        stored, given = map(keep, self.stored.read_each_write()), self.stored.conformed(rows)
         self.stored.replace(self._newest([given, *stored] if replace_ties else [*stored, given]))
 
     def merge_small(self, rows: DataFrame) -> None:
-        """Upsert ``rows`` by writing only them, as suits a stream's batches."""
-        if self.stored.is_due_for_rewrite():
-            self.merge(rows)
-        else:
-            self.stored.append(self._newest([self._conformed(rows)]))
+        """Upsert ``rows`` by writing only them, as suits a stream's batches and a large table."""
+
+        def fold(writes: Sequence[DataFrame]) -> DataFrame:
+            return self._updated(*writes) if len(writes) > 1 else self._newest(writes)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema, self.stored.folder.path, keep_nan=True)
+        self.stored.append(rows, fold=fold)
+
+    def _updated(self, whole: DataFrame, *changes: DataFrame) -> DataFrame:
+        """A table of one row per key with its changes. Only the changed keys' rows are shuffled."""
+        if not changes:
+            return whole
+        affected, others = KeySet.of(union_all(changes), self.keys).divide(whole)
+        return others.unionByName(self._newest([affected, *changes]))
 
     def _newest(self, by_priority: Sequence[DataFrame]) -> DataFrame:
         ranked = [rows.withColumn(_PRIORITY, F.lit(-i)) for i, rows in enumerate(by_priority)]
         order = [*self.order, _PRIORITY]
         return latest_per_key(union_all(ranked), self.keys, order).drop(_PRIORITY)
+
+
+class Quarantine:
+    """The rows that were set aside, kept per folder that they were delivered in."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+        self.versions = Versions(folder)
+
+    def record(self, rows: DataFrame, delivery: str) -> None:
+        """Store a delivery's rejects in place of its earlier ones. Those of others stay."""
+        address = Folder(self.folder.spark, str(delivery)).address()
+        partition = self.folder / f"delivery={hashlib.sha256(address.encode()).hexdigest()[:16]}"
+        with self.versions.new() as version:
+            rows.write.parquet(version.within(partition).path)
+
+    def read(self) -> DataFrame:
+        """The rejects of all deliveries."""
+        folders = self.versions.current("delivery=*")
+        if not folders:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        return self.folder.spark.read.parquet(*(folder.path for folder in folders))

@@ -9,8 +9,9 @@ One job at a time may write to a table.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,13 +22,20 @@ logger = logging.getLogger(__name__)
 VERSION = "version"
 FINISHED = "_finished"
 
+# How many additions a table, or one partition of it, may pile up before some are folded into one.
+MAX_PENDING_CHANGES = 8
+# How long readers get to finish with a version after a newer one has taken its place.
+GRACE_SECONDS = 6 * 3600
+# A fold leaves a write alone that is this many times as large as all later ones together.
+_FAR_LARGER = 4
+
 
 @dataclass(frozen=True)
 class Version:
-    """One write. It either ``replaces`` what was there or adds to it."""
+    """One write. It takes the place of the writes numbered from ``since`` on, or else just adds."""
 
     number: int
-    replaces: bool
+    since: int | None
     # Keeps a write apart from the files that an earlier, failed attempt at it left behind.
     attempt: str
     # The batch that it stores, if it was made by a stream.
@@ -36,25 +44,52 @@ class Version:
     @property
     def name(self) -> str:
         """Such as ``0000000007-adds-9f3c01ab-6``. Names sort in the order of writing."""
-        name = f"{self.number:010d}-{'replaces' if self.replaces else 'adds'}-{self.attempt}"
+        effect = "adds" if self.since is None else f"replaces{self.since or ''}"
+        name = f"{self.number:010d}-{effect}-{self.attempt}"
         return name if self.batch_id is None else f"{name}-{self.batch_id}"
 
     @classmethod
     def named(cls, name: str) -> Version:
-        """The version with the given ``name``."""
-        number, effect, attempt, *batch_id = name.split("-")
-        return cls(int(number), effect == "replaces", attempt, *map(int, batch_id))
+        """The version with the given ``name``, or of the given folder."""
+        number, effect, attempt, *batch_id = name.rpartition(f"{VERSION}=")[2].split("-")
+        since = None if effect == "adds" else int(effect.removeprefix("replaces") or 0)
+        return cls(int(number), since, attempt, *map(int, batch_id))
 
     def within(self, parent: Folder) -> Folder:
         """This version's folder in a table, or in one partition of it."""
         return parent / f"{VERSION}={self.name}"
 
 
-@dataclass(frozen=True)
+def fold_from(current: Sequence[Folder]) -> int | None:
+    """If the writes in these folders have piled up, the number from which to fold them into one.
+
+    Small writes are folded among themselves until they are worth rewriting a large one for.
+    """
+    if len(current) <= MAX_PENDING_CHANGES:
+        return None
+    sizes, first = [folder.size_bytes() for folder in current], len(current) // 2
+    while first and sizes[first - 1] <= _FAR_LARGER * sum(sizes[first:]):
+        first -= 1
+    return Version.named(current[first].path).number
+
+
+def written_from(folders: Sequence[Folder], number: int) -> list[Folder]:
+    """Those of some versions' folders that were written from the write of this number on."""
+    return [folder for folder in folders if Version.named(folder.path).number >= number]
+
+
 class Versions:
-    """The writes to the table, or other thing, that is kept in ``folder``."""
+    """The writes to the table, or other thing, that is kept in ``folder``.
+
+    So that it does not fill the disk, a long run removes the outdated versions that it wrote
+    itself. Those of earlier runs stay, and ``superseded`` lists them.
+    """
 
-    folder: Folder
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+        self._own: set[Version] = set()
+        self._own_outdated_since: dict[Folder, float] = {}
+        self._tidied_at = time.monotonic()
 
     def finished(self) -> list[Version]:
         """The writes that count, oldest first."""
@@ -66,37 +101,72 @@ class Versions:
         return bool(finished) and finished[-1].batch_id == batch_id
 
     @contextmanager
-    def new(self, *, replaces: bool = True, batch_id: int | None = None) -> Iterator[Version]:
+    def new(self, *, since: int | None = 0, batch_id: int | None = None) -> Iterator[Version]:
         """A version to write, which counts once the ``with`` block has ended without an error."""
         number = max((version.number for version in self.finished()), default=0) + 1
-        version = Version(number, replaces, uuid.uuid4().hex[:8], batch_id)
+        version = Version(number, since, uuid.uuid4().hex[:8], batch_id)
         yield version
-        (self.folder / FINISHED / version.name).touch()
+        self._mark_of(version).touch()
         logger.info("wrote version %s of %s", version.name, self.folder.path)
+        self._own.add(version)
+        if time.monotonic() - self._tidied_at >= GRACE_SECONDS:
+            self._remove_own_outdated()
 
     def current(self, partitions: str | None = None) -> list[Folder]:
-        """The folders to read: the last replacing write and the additions since, oldest first.
+        """The folders to read, oldest first: those of the writes that no later one has replaced.
 
         For a partitioned table that is decided per folder that matches the glob ``partitions``.
         """
+        return [folder for folders in self.current_by_partition(partitions) for folder in folders]
+
+    def current_by_partition(self, partitions: str | None) -> list[list[Folder]]:
+        """The same folders, as one list per partition."""
         finished = set(self.finished())
         kept: dict[Folder, list[Version]] = {}
         for parent, version in self._written(partitions) if finished else ():
             if version in finished:
-                if version.replaces:
-                    kept.pop(parent, None)
-                kept.setdefault(parent, []).append(version)
-        return [version.within(parent) for parent in kept for version in kept[parent]]
+                since = version.number if version.since is None else version.since
+                kept[parent] = [*(v for v in kept.get(parent, ()) if v.number < since), version]
+        return [[version.within(parent) for version in kept[parent]] for parent in kept]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and abandoned writes, which no new reader uses."""
+        """What no new reader uses: the folders of replaced and abandoned writes.
+
+        Once those of a write are deleted, its mark is listed too.
+        """
+        *older, _ = self.finished() or [None]
+        marks = map(self._mark_of, set(older) - self._with_folders())
+        return sorted(unused.path for unused in (*self._unused_folders(), *marks))
+
+    def _unused_folders(self) -> set[Folder]:
         newest = max((version.number for version in self.finished()), default=0)
         unused = set()
         for partitions in (None, "*=*"):
             written = self._written(partitions)
             ended = {version.within(at) for at, version in written if version.number <= newest}
             unused |= ended.difference(self.current(partitions))
-        return sorted(folder.path for folder in unused)
+        return unused
+
+    def _with_folders(self) -> set[Version]:
+        return {version for partitions in (None, "*=*") for _, version in self._written(partitions)}
+
+    def _remove_own_outdated(self) -> None:
+        """Remove what this run wrote and has been outdated for the whole grace period."""
+        now = self._tidied_at = time.monotonic()
+        for folder in self._unused_folders():
+            if Version.named(folder.path) in self._own:
+                self._own_outdated_since.setdefault(folder, now)
+        for folder, since in list(self._own_outdated_since.items()):
+            if now - since >= GRACE_SECONDS:
+                folder.remove()
+                del self._own_outdated_since[folder]
+        gone = self._own - self._with_folders() - {self.finished()[-1]}
+        for version in gone:
+            self._mark_of(version).remove()
+        self._own -= gone
+
+    def _mark_of(self, version: Version) -> Folder:
+        return self.folder / FINISHED / version.name
 
     def _written(self, partitions: str | None) -> Iterator[tuple[Folder, Version]]:
         for path in self.folder.find(f"{partitions}/{VERSION}=*" if partitions else f"{VERSION}=*"):

@@ -2,43 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from larder.definitions import FeatureSource, FeatureView, Registry
+from larder.definitions import FeatureSource, FeatureView, Registry, longest_ttl
 from larder.functions.numbers import or_default
-from larder.functions.times import as_utc, instant, within
-from larder.operators.joins import all_present, union_all
+from larder.functions.times import as_utc, instant, utc_date, within
+from larder.operators.joins import all_present, filter_by, union_all
 from larder.operators.latest import latest_per_key
-from larder.operators.retrieval import Provenance, lookup_features, point_in_time_features
-from larder.schemas import TIMESTAMP, conform, extend
+from larder.operators.retrieval import (
+    Provenance,
+    lookup_features,
+    newest_rows,
+    point_in_time_features,
+)
+from larder.schemas import TIMESTAMP, conform, empty_table, extend
 from larder.session import new_work_folder
 from larder.sources.cursor import Cursor
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
-from larder.sources.tables import KeyedTable, VersionedTable
+from larder.sources.tables import KeyedTable, Quarantine, VersionedTable
 from larder.sources.versions import FINISHED, Versions
 
 MATERIALIZED_AT = "materialized_at"
 
 
 class FeatureStore:
-    """The stored tables of a registry. Without a ``root`` it starts empty in a new work folder."""
+    """The stored tables of a registry. Without a ``root`` it starts empty in a new work folder.
 
-    def __init__(self, spark: SparkSession, registry: Registry, root: str | None = None) -> None:
+    ``inherited`` gives the history that another system has left of a source, if any. Until that is
+    imported, it is read beside the store's own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        registry: Registry,
+        root: str | None = None,
+        inherited: Callable[[FeatureSource], DataFrame | None] = lambda source: None,
+    ) -> None:
         self.spark = spark
         self.registry = registry
         self.root = Folder(spark, str(root) if root else new_work_folder(spark))
+        self._inherited = inherited
+        self._added: dict[str, DataType] = {}
+        self._offline_tables: dict[FeatureSource, DatedTable] = {}
         self._online_tables: dict[FeatureSource, KeyedTable] = {}
+        for record in (self.root / "added_features").find("*/*/*") if root else ():
+            view, name, kind = map(unquote, record.split("/"))
+            if view in registry.views:
+                self._widen(view, name, DataType.fromDDL(kind))
+
+    def add_feature(self, view: str, name: str, kind: DataType) -> None:
+        """Give a view one more feature, for every job that opens this store from now on.
+
+        Jobs that do not compute it keep its stored values, and leave it null in new rows.
+        """
+        self._widen(view, name, kind)
+        record = "/".join(quote(part, safe="") for part in (view, name, kind.simpleString()))
+        (self.root / "added_features" / record).touch()
 
     def offline(self, source: FeatureSource) -> DatedTable:
-        """The full history of a source, laid out by snapshot date."""
-        schema = source.schema_with(self.registry.views_of(source))
-        return DatedTable(self.root / "offline" / source.name, schema, source.event_time)
+        """The store's own history of a source, laid out by snapshot date."""
+        if source not in self._offline_tables:
+            schema = source.schema_with(self.registry.views_of(source))
+            self._offline_tables[source] = DatedTable(
+                self.root / "offline" / source.name,
+                schema,
+                source.event_time,
+                keys=source.keys,
+                optional=[name for name in schema.names if name in self._added],
+            )
+        return self._offline_tables[source]
 
     def online(self, source: FeatureSource) -> KeyedTable:
         """Each entity's newest row, with the features of the views that are served online."""
@@ -53,9 +95,9 @@ class FeatureStore:
         """A saved training set."""
         return VersionedTable(self.root / "training_sets" / name)
 
-    def quarantine(self, name: str) -> VersionedTable:
+    def quarantine(self, name: str) -> Quarantine:
         """The rows that a job set aside, with its reasons."""
-        return VersionedTable(self.root / "quarantine" / name)
+        return Quarantine(self.root / "quarantine" / name)
 
     def report(self, name: str) -> VersionedTable:
         """A saved report."""
@@ -65,6 +107,10 @@ class FeatureStore:
         """The checkpoint of a recurring batch job."""
         return Cursor(self.root / "cursors" / name)
 
+    def mark(self, name: str) -> Folder:
+        """An empty file to ``touch`` once a step is done that is not to be repeated."""
+        return self.root / "marks" / name
+
     def stream_folder(self, name: str) -> Folder:
         """Where a streaming job keeps its checkpoint and its output."""
         return self.root / "streams" / name
@@ -79,21 +125,63 @@ class FeatureStore:
         tables = (Versions(self.root / mark.removesuffix(FINISHED)) for mark in marks)
         return sorted(path for table in tables for path in table.superseded())
 
+    def history(
+        self, source: FeatureSource, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """All that is known of a source in a time range: stored, inherited and batch rows.
+
+        A stored row hides the inherited ones of its entity and time.
+        """
+        table, parts = self.offline(source), []
+        if table.exists():
+            parts.append(conform(table.read(start, end), table.schema, source.name))
+        if (inherited := self._not_yet_imported(source)) is not None:
+            inherited = self._with_added(source, inherited)
+            inherited = inherited.where(within(source.event_time, start, end))
+            for own in parts:
+                hidden = own.select(*source.keys, source.event_time)
+                inherited = filter_by(inherited, hidden, "left_anti")
+            parts.append(inherited)
+        if not parts:
+            parts.append(empty_table(self.spark, table.schema))
+        if source.batch_source is None:
+            return union_all(parts)
+        batch_rows = self.history(source.batch_source, start, end)
+        return union_all([*parts, batch_rows]).select(table.schema.names)
+
+    def import_history(self, source: FeatureSource) -> None:
+        """Copy the inherited history beside the stored rows, unless that has been done."""
+        if (inherited := self._not_yet_imported(source)) is not None:
+            identity = [*source.keys, source.event_time]
+            self.offline(source).append_new(inherited, identity, once=False)
+            self.imported(source).touch()
+
+    def imported(self, source: FeatureSource) -> Folder:
+        """The mark that says that the store's own history holds all of the inherited one."""
+        return self.mark(f"imported_{source.name}")
+
+    def failed_dates(self, source: FeatureSource) -> VersionedTable:
+        """The report of each ``snapshot_date`` that failed its gate and is not to be served."""
+        return self.report(f"failed_{source.name}")
+
     def materialize(
         self,
         source: FeatureSource,
         start: datetime | None,
         end: datetime | None,
         history: DataFrame | None = None,
+        *,
+        gated: bool = False,
     ) -> None:
         """Merge each entity's newest row in ``[start, end]`` into the online table.
 
         An older row never replaces a newer one, and entities without a row in the range keep
         theirs. A row with the stored one's times does replace it, so that a snapshot that was
-        computed again gets served. ``history`` defaults to the store's own.
+        computed again gets served. ``history`` defaults to the store's. If ``gated``, rows of the
+        failed dates are left out, and withdrawn if they are being served.
         """
-        history = self.offline(source).read(start, end) if history is None else history
-        self._merge_range(source, history, start, end, replace_ties=True)
+        rows = self.history(source, start, end) if history is None else history
+        self._merge_range(source, rows, start, end, replace_ties=True, gated=gated)
 
     def materialize_incremental(
         self, source: FeatureSource, end: datetime, history: DataFrame | None = None
@@ -103,7 +191,7 @@ class FeatureStore:
         start = cursor.read()
         if start is not None and start >= as_utc(end):
             return
-        history = self.offline(source).read(start, end) if history is None else history
+        history = self.history(source, start, end) if history is None else history
         written = or_default(within(source.created_time, None, end), True)
         self._merge_range(source, history.where(written), start, end, replace_ties=False)
         cursor.advance(end)
@@ -119,11 +207,17 @@ class FeatureStore:
             self.offline(source).append_new(rows.where(keep), identity)
         self.online(source).merge_small(self._served_rows(source, rows, None))
 
-    def historical_features(self, spine: DataFrame, features: str | Sequence[str]) -> DataFrame:
+    def historical_features(
+        self,
+        spine: DataFrame,
+        features: str | Sequence[str],
+        *,
+        provenance: Provenance | None = None,
+    ) -> DataFrame:
         """Add a service's features, or ``view:feature`` names, as of each ``event_timestamp``."""
         selection = self.registry.select(features)
-        histories = {source: partial(self._history, source) for source in selection.by_source}
-        return point_in_time_features(spine, selection, histories)
+        histories = {source: partial(self.history, source) for source in selection.by_source}
+        return point_in_time_features(spine, selection, histories, provenance=provenance)
 
     def online_features(
         self,
@@ -135,21 +229,52 @@ class FeatureStore:
     ) -> DataFrame:
         """Add a service's features, or ``view:feature`` names, as served at ``as_of``."""
         selection = self.registry.select(features)
-        tables = {source: self._newest_online(source) for source in selection.by_source}
+        tables = {source: self.served(source, as_of) for source in selection.by_source}
         return lookup_features(entities, selection, tables, as_of, provenance=provenance)
 
-    def _history(
-        self, source: FeatureSource, start: datetime | None, end: datetime | None
-    ) -> DataFrame:
-        parts = filter(None, (source, source.batch_source))
-        return union_all([self.offline(part).read(start, end) for part in parts])
+    def served(self, source: FeatureSource, as_of: datetime) -> DataFrame:
+        """The row that each entity is served from at ``as_of``, be it pushed or from a batch.
 
-    def _newest_online(self, source: FeatureSource) -> DataFrame:
-        own = self.online(source).read()
+        An entity whose online row is dated later is served the history's row of that time.
+        """
+        parts = []
+        for part in filter(None, (source, source.batch_source)):
+            online = self.online(part).read()
+            parts.append(online.where(within(part.event_time, None, as_of)))
+            ahead = online.where(F.col(part.event_time) > instant(as_of)).select(*part.keys)
+            if not ahead.isEmpty():
+                ttl = longest_ttl(self._online_views(part))
+                history = self.history(part, None if ttl is None else as_of - ttl, as_of)
+                rows = self._served_rows(part, self._without_failed_dates(part, history), None)
+                parts.append(newest_rows(rows, part, as_of).join(ahead, part.keys, "left_semi"))
         if source.batch_source is None:
-            return own
-        both = union_all([own, self.online(source.batch_source).read()])
-        return latest_per_key(both, source.keys, [*source.order, MATERIALIZED_AT])
+            return union_all(parts)
+        return latest_per_key(union_all(parts), source.keys, [*source.order, MATERIALIZED_AT])
+
+    def _widen(self, view_name: str, name: str, kind: DataType) -> None:
+        view = self.registry.views[view_name]
+        if name not in view.schema.names:
+            widened = replace(view, schema=extend(view.schema, **{name: kind}))
+            self.registry = self.registry.with_view(widened)
+            self._added[name] = kind
+            self._offline_tables, self._online_tables = {}, {}
+
+    def _with_added(self, source: FeatureSource, rows: DataFrame) -> DataFrame:
+        """``rows`` with a null for each added feature that they lack."""
+        lacking = [name for name in self.offline(source).optional if name not in rows.columns]
+        nulls = {name: F.lit(None).cast(self._added[name]) for name in lacking}
+        return rows.withColumns(nulls) if nulls else rows
+
+    def _not_yet_imported(self, source: FeatureSource) -> DataFrame | None:
+        return None if self.imported(source).exists() else self._inherited(source)
+
+    def _without_failed_dates(self, source: FeatureSource, rows: DataFrame) -> DataFrame:
+        failed = self.failed_dates(source.batch_source or source)
+        if not failed.exists():
+            return rows
+        # At most one row per calendar date and rule.
+        dates = F.broadcast(failed.read().select(F.col("snapshot_date").alias("_failed")))
+        return rows.join(dates, utc_date(source.event_time) == F.col("_failed"), "left_anti")
 
     def _online_views(self, source: FeatureSource) -> list[FeatureView]:
         return [view for view in self.registry.views_of(source) if view.online]
@@ -162,18 +287,23 @@ class FeatureStore:
         end: datetime | None,
         *,
         replace_ties: bool,
+        gated: bool = False,
     ) -> None:
+        def keep(rows: DataFrame) -> DataFrame:
+            return self._without_failed_dates(source, rows) if gated else rows
+
         if self._online_views(source):
             rows = self._served_rows(source, history, end)
-            in_range = rows.where(within(source.event_time, start, end))
-            self.online(source).merge(in_range, replace_ties=replace_ties)
+            in_range = keep(rows.where(within(source.event_time, start, end)))
+            self.online(source).merge(in_range, replace_ties=replace_ties, keep=keep)
 
     def _served_rows(
         self, source: FeatureSource, rows: DataFrame, at: datetime | None
     ) -> DataFrame:
         stamp = F.lit(None).cast(TIMESTAMP) if at is None else instant(at)
+        served = source.schema_with(self._online_views(source))
         return (
-            conform(rows, source.schema_with(self._online_views(source)), source.name)
+            conform(self._with_added(source, rows), served, source.name)
             .where(all_present([*source.keys, source.event_time]))
             .withColumn(MATERIALIZED_AT, stamp)
         )

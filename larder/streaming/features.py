@@ -2,12 +2,13 @@
 
 Exact extremes and distinct counts need the events of each entity's window. Per-key operator
 state would put all of a hot entity's events in one task, so they are kept in a table instead,
-and each batch aggregates the windows it touches like any batch job.
+and each batch aggregates the windows it touches like any batch job. The table is sorted by a hash
+bucket of the entity and has small pages, so a batch reads only the pages of its own buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from larder.functions.numbers import round_doubles
-from larder.functions.times import in_trailing_window, within
-from larder.operators.joins import KeySet, salted_join
+from larder.functions.ranges import any_of, few_ranges
+from larder.functions.times import in_trailing_window, instant, within
+from larder.operators.joins import KeySet, salted_join, union_all
 from larder.operators.trailing import Activity, summarize
 from larder.schemas import STRING, TIMESTAMP, schema
+from larder.session import cut_lineage
 from larder.shop import AS_OF
 from larder.shop.features import PURCHASES, spending_features
 from larder.shop.tables import TRANSACTIONS
-from larder.shop.views import REGISTRY, SPENDING
+from larder.shop.views import PUSH_REGISTRY, PUSHED_HISTORY, SPENDING
 from larder.sources.folders import Folder
 from larder.sources.tables import VersionedTable
 from larder.store import FeatureStore
@@ -31,7 +34,10 @@ from larder.streaming.sinks import ResultTable, drain, each_batch
 
 FEATURE_ROW = StructType([*schema(customer_id=STRING, event_timestamp=TIMESTAMP), *SPENDING.schema])
 
-_END, _PERIOD = "_window_end", "_period"
+_END, _BUCKET = "_window_end", "_bucket"
+# Bounds the list of a batch's buckets that is fetched.
+_BUCKETS = 2**14
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 def trailing_stream(
@@ -39,30 +45,29 @@ def trailing_stream(
 ) -> DataStreamWriter:
     """Hand ``emit`` the window aggregates of each batch's entities, as of their newest event.
 
-    A batch only appends its events. Every few batches the table is rewritten without the events
-    that have left their entity's window.
+    A batch only appends its events. Whenever writes are folded into one, the events that have left
+    their entity's window are dropped.
     """
-    usable = activity.usable(events).select(*activity.grain, activity.time, activity.value)
-    remembered = VersionedTable(folder / "events", usable.schema)
+    bucket = F.pmod(F.xxhash64(*activity.keys), F.lit(_BUCKETS)).cast("int").alias(_BUCKET)
+    usable = activity.usable(events).select(*activity.grain, activity.time, activity.value, bucket)
+    remembered = VersionedTable(folder / "events", usable.schema, _SMALL_PAGES)
     spans = {
         span: in_trailing_window(activity.time, _END, length)
         for span, length in activity.spans.items()
     }
 
+    def fold(writes: Sequence[DataFrame]) -> DataFrame:
+        rows = _in_newest_window(union_all(writes), activity) if len(writes) > 1 else writes[0]
+        return rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+
     def newest_windows(rows: DataFrame) -> DataFrame:
-        return summarize(_in_newest_window(rows, activity), activity, **spans)
+        return summarize(_in_newest_window(cut_lineage(rows), activity), activity, **spans)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if remembered.is_due_for_rewrite():
-            still_needed = _in_newest_window(remembered.read().unionByName(batch), activity)
-            remembered.replace(still_needed, batch_id)
-        else:
-            remembered.append(batch, batch_id)
-        if batch_id == 0:
-            windows = newest_windows(remembered.read())
-        else:
-            windows = KeySet.of(batch, activity.keys).aggregate(remembered.read(), newest_windows)
-        emit(windows, batch_id)
+        remembered.append(batch, batch_id, fold)
+        buckets = few_ranges((b, b) for (b,) in batch.select(_BUCKET).distinct().collect())
+        near = remembered.read().where(any_of([F.col(_BUCKET).between(*span) for span in buckets]))
+        emit(KeySet.of(batch, activity.keys).aggregate(near, newest_windows), batch_id)
 
     return each_batch(usable, folder, handle)
 
@@ -75,19 +80,30 @@ def _in_newest_window(events: DataFrame, activity: Activity) -> DataFrame:
 
 
 def stream_trailing_features(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    push: bool = False,
 ) -> DataFrame:
-    """Keep each customer's spending features current, as rows ready to push.
+    """Keep each customer's spending features current, and with ``push`` send them online.
 
-    Transactions dated after ``as_of`` are ignored, so a wrong clock cannot empty a window.
+    Transactions dated after ``as_of`` are ignored, so a wrong clock cannot empty a window. A pushed
+    row is stamped as written at ``as_of``, and the number of its batch is its ``push_id``.
     """
-    folder = FeatureStore(spark, REGISTRY, store_dir).stream_folder("trailing_features")
+    store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
+    folder = store.stream_folder("trailing_features")
     results = ResultTable(folder / "results", FEATURE_ROW, PURCHASES.keys)
     columns = {"event_timestamp": F.col("last_event"), **spending_features("last_event")}
 
     def emit(windows: DataFrame, batch_id: int) -> None:
-        rows = windows.withColumns(columns).select(FEATURE_ROW.names)
-        results.update(round_doubles(rows), batch_id)
+        rows = round_doubles(windows.withColumns(columns).select(FEATURE_ROW.names))
+        if push:
+            rows = cut_lineage(rows)
+            stamps = {"created_timestamp": instant(as_of), "push_id": F.lit(batch_id)}
+            store.push(PUSHED_HISTORY, rows.withColumns(stamps))
+        results.update(rows, batch_id)
 
     transactions = TRANSACTIONS.stream(spark, data_dir).where(within(PURCHASES.time, None, as_of))
     drain(trailing_stream(transactions, PURCHASES, folder, emit))

@@ -11,25 +11,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from larder.definitions import longest_ttl
-from larder.functions.times import period_number
-from larder.operators.extent import TimeExtent
+from larder.functions.strict_json import last_member_wins
+from larder.functions.times import period_number, shift, utc_date
+from larder.models.forest import ForestSettings
 from larder.operators.joins import all_present, salted_join, union_all
-from larder.operators.latest import latest_per_key
 from larder.operators.requests import entity_rows, open_requests
 from larder.operators.retrieval import point_in_time_features
 from larder.plans.models.fraud import deploy_model, score_customers
-from larder.plans.serving.lookups import ensure_online, serving_store
-from larder.schemas import DOUBLE, LONG, STRING, extend, schema
+from larder.plans.serving.lookups import ensure_online
+from larder.schemas import DOUBLE, LONG, STRING, schema
 from larder.session import side_by_side
 from larder.shop import AS_OF
 from larder.shop.endpoints import FRAUD_ENDPOINT
-from larder.shop.tables import PUSHES, REQUESTS, TRANSACTIONS
+from larder.shop.tables import PUSHES, REQUESTS, TRANSACTIONS, open_store
 from larder.shop.views import PUSH_REGISTRY, RISK
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
 from larder.sources.tables import VersionedTable
 from larder.store import FeatureStore
-from larder.streaming.sinks import BATCH_ID, drain, each_batch
+from larder.streaming.sinks import ResultTable, drain, each_batch
 
 FRESH_ANSWER = StructType(
     [
@@ -59,8 +59,8 @@ def stream_risk_enrichment(
     Every batch reads the online table anew, so it sees a refresh at once. Features are those valid
     at ``as_of``, whatever the transaction's own time.
     """
-    store = serving_store(spark, store_dir)
-    ensure_online(store, data_dir, FRAUD_ENDPOINT.features, as_of)
+    store = open_store(spark, data_dir, store_dir)
+    ensure_online(store, FRAUD_ENDPOINT.features, as_of)
 
     def enrich(batch: DataFrame) -> DataFrame:
         requests = batch.withColumn("transaction_amount", F.col("amount"))
@@ -75,14 +75,21 @@ def stream_risk_enrichment(
 
 
 def stream_fraud_scoring(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    max_depth: int = ForestSettings.max_depth,
+    min_leaf_rows: int = ForestSettings.min_leaf_rows,
 ) -> DataFrame:
     """Score each transaction with the saved fraud model and its customer's online features.
 
     A model is trained only if the store has none yet, so a restart keeps scoring with the same one.
     """
-    store = serving_store(spark, store_dir)
-    model = deploy_model(store, data_dir, as_of, retrain=False)
+    store = open_store(spark, data_dir, store_dir)
+    settings = ForestSettings(max_depth=max_depth, min_leaf_rows=min_leaf_rows)
+    model = deploy_model(store, data_dir, as_of, settings, retrain=False)
 
     def score(batch: DataFrame) -> DataFrame:
         # The score depends on the customer alone, so the forest runs once for each. As a struct,
@@ -118,11 +125,12 @@ def answer_from_pushes(
     asked = DatedTable(folder / "requests", requests.schema, "requested_at", "request_date")
 
     def reopened_by(new_pushes: DataFrame) -> DataFrame:
-        extent = TimeExtent.of(new_pushes, source.event_time)
+        valid_on = F.sequence(utc_date(source.event_time), utc_date(shift(source.event_time, ttl)))
+        days = [day for (day,) in new_pushes.select(F.explode(valid_on)).distinct().collect()]
         period = period_number(source.event_time, ttl)
         periods = F.explode(F.array(period, period + 1)).alias("period")
         valid_in = new_pushes.select(*source.keys, periods).distinct()
-        earlier = asked.read(*extent.looking_ahead(ttl)).select(
+        earlier = asked.on(days).select(
             *requests.columns, period_number("requested_at", ttl).alias("period")
         )
         return salted_join(earlier, valid_in, valid_in.columns, "left_semi").drop("period")
@@ -166,13 +174,10 @@ def stream_fresh_lookup(
     """
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
     folder = store.stream_folder("fresh_lookup")
-    answers = VersionedTable(folder / "answers", extend(FRESH_ANSWER, **{BATCH_ID: LONG}))
-
-    def emit(rows: DataFrame, batch_id: int) -> None:
-        answers.append(rows.withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
-
+    answers = ResultTable(folder / "answers", FRESH_ANSWER, ["request_id"])
     received = REQUESTS.stream(spark, data_dir)
     requests = entity_rows(open_requests(received, FRAUD_ENDPOINT.path, FRAUD_ENDPOINT.payload))
     pushes = PUSHES.stream(spark, data_dir)
-    drain(answer_from_pushes(requests, pushes, store, RISK.refs(), folder, emit))
-    return latest_per_key(answers.read(), ["request_id"], [BATCH_ID]).drop(BATCH_ID)
+    with last_member_wins(spark):
+        drain(answer_from_pushes(requests, pushes, store, RISK.refs(), folder, answers.update))
+    return answers.read()

@@ -1,21 +1,18 @@
 """Running reports on streams: data quality, feature drift and service levels.
 
-These are streaming aggregations with one row of state per period. By default no row is ever too
-late. The two that must count a redelivered row once remember its id for that; give them a
-``horizon`` to forget ids, at the price of ignoring rows that arrive later than it.
+No row is ever too late. The two reports that must count a redelivered row once keep the rows in a
+dated table instead of operator state, and work out the periods that a batch touches from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import HOUR, floor_time, on_date, utc_date
+from larder.functions.times import DAY, HOUR, floor_time, on_date, utc_date
 from larder.monitoring.traffic import service_levels
 from larder.quality.drift import baseline_profile, bin_counts, share_drift
 from larder.quality.validation import breaks_any
@@ -23,9 +20,10 @@ from larder.shop import DRIFT_BASELINE
 from larder.shop.rules import TRANSACTION_FAULTS
 from larder.shop.tables import PUSHES, SERVER_LOG, TRANSACTIONS, read_history
 from larder.shop.views import CUSTOMER_HISTORY, REGISTRY
+from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
 from larder.store import FeatureStore
-from larder.streaming.sinks import ResultTable, drain, each_batch, state_on_disk
+from larder.streaming.sinks import ResultTable, drain, each_batch
 
 # The quality monitor's column for each fault.
 FAULT_COUNTERS = {
@@ -37,29 +35,34 @@ FAULT_COUNTERS = {
     "unknown_category": "bad_categories",
 }
 WATCHED_FEATURES = ("total_spend_30d", "avg_transaction_amount_30d", "total_transactions_30d")
+METRICS_PERIOD = timedelta(minutes=15)
 
 
-def first_deliveries(
-    stream: DataFrame, identity: str, time: str, horizon: timedelta | None = None
-) -> DataFrame:
-    """Each row of a stream once. With a ``horizon``, state is kept for that much event time."""
+def run_report(report: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
+    """Bring a streaming aggregation up to date with its input, and return all its rows."""
+    results = ResultTable(folder / "results", report.schema, keys)
+    drain(each_batch(report, folder, results.update))
+    return results.read()
 
-    # A streaming deduplication sends every copy of a row to one task, so they are thinned first.
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[identity]), batch[identity]))
 
-    stream = stream.mapInArrow(without_nearby_copies, stream.schema)
-    if horizon is not None:
-        stream = stream.withWatermark(time, f"{horizon.total_seconds():.0f} seconds")
-    return stream.dropDuplicates([identity, time])
+def run_report_on_distinct(
+    stream: DataFrame,
+    identity: str,
+    time: str,
+    period: timedelta,
+    report: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    folder: Folder,
+) -> DataFrame:
+    """The same for a ``report`` per ``period`` of ``time`` that counts each ``identity`` once."""
+    seen = DatedTable(folder / "seen", stream.schema, time, "seen_date")
+    results = ResultTable(folder / "results", report(stream).schema, keys)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen.append_new(batch, [identity, time])
+        results.update(report(seen.in_periods_of(batch, period)), batch_id)
 
-def run_report(report: DataFrame, keys: Sequence[str], folder: Folder) -> DataFrame:
-    """Bring a streaming aggregation up to date with its input, and return all its rows."""
-    results = ResultTable(folder / "results", report.schema, keys)
-    with state_on_disk(report.sparkSession):
-        drain(each_batch(report, folder, results.update))
+    drain(each_batch(stream.dropna(subset=time), folder, handle))
     return results.read()
 
 
@@ -93,7 +96,6 @@ def stream_drift_monitor(
     *,
     store_dir: str | None = None,
     baseline: date = DRIFT_BASELINE,
-    horizon: timedelta | None = None,
 ) -> DataFrame:
     """Follow the PSI of pushed features against a stored baseline, day by day.
 
@@ -109,21 +111,24 @@ def stream_drift_monitor(
         stored.replace(baseline_profile(snapshot, WATCHED_FEATURES))
     profile = stored.read()
 
-    watched = PUSHES.stream(spark, data_dir).select("push_id", "event_timestamp", *WATCHED_FEATURES)
-    timed = watched.dropna(subset="event_timestamp")
-    pushes = first_deliveries(timed, "push_id", "event_timestamp", horizon)
-    dated = pushes.withColumn("event_date", utc_date("event_timestamp"))
-    counts = bin_counts(dated, WATCHED_FEATURES, profile, ["event_date"])
-    folder = store.stream_folder(f"drift_monitor_{baseline}")
-    return share_drift(run_report(counts, ["event_date", "feature_name"], folder), profile)
+    def histograms(pushes: DataFrame) -> DataFrame:
+        dated = pushes.withColumn("event_date", utc_date("event_timestamp"))
+        return bin_counts(dated, WATCHED_FEATURES, profile, ["event_date"])
+
+    counts = run_report_on_distinct(
+        PUSHES.stream(spark, data_dir).select("push_id", "event_timestamp", *WATCHED_FEATURES),
+        identity="push_id",
+        time="event_timestamp",
+        period=DAY,
+        report=histograms,
+        keys=["event_date", "feature_name"],
+        folder=store.stream_folder(f"drift_monitor_{baseline}"),
+    )
+    return share_drift(counts, profile)
 
 
 def stream_serving_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    store_dir: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Follow each endpoint's traffic, errors and latency goal in 15-minute windows.
 
@@ -131,8 +136,12 @@ def stream_serving_metrics(
     requests took 15 milliseconds or more. A line that was shipped again counts once.
     """
     columns = "log_id", "logged_at", "endpoint", "status_code", "duration_seconds"
-    lines = SERVER_LOG.stream(spark, data_dir).select(*columns)
-    requests = first_deliveries(lines, "log_id", "logged_at", horizon)
-    report = service_levels(requests, timedelta(minutes=15))
-    folder = FeatureStore(spark, REGISTRY, store_dir).stream_folder("serving_metrics")
-    return run_report(report, ["window_start", "endpoint"], folder)
+    return run_report_on_distinct(
+        SERVER_LOG.stream(spark, data_dir).select(*columns),
+        identity="log_id",
+        time="logged_at",
+        period=METRICS_PERIOD,
+        report=lambda requests: service_levels(requests, METRICS_PERIOD),
+        keys=["window_start", "endpoint"],
+        folder=FeatureStore(spark, REGISTRY, store_dir).stream_folder("serving_metrics"),
+    )

@@ -30,13 +30,14 @@ def stream_push_online(
 ) -> DataFrame:
     """Upsert pushes into the online table; late or repeated ones never undo newer values.
 
-    A new table is first filled from the batch history. The offline store is never written, whatever
-    a push's mode. Returns the online table.
+    The first run also merges the batch history in. The offline store is never written, whatever a
+    push's mode. Returns the online table.
     """
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
-    online = store.online(PUSHED_HISTORY)
-    if not online.exists():
+    online, seeded = store.online(PUSHED_HISTORY), store.mark(f"seeded_{PUSHED_HISTORY.name}")
+    if not seeded.exists():
         store.materialize(PUSHED_HISTORY, None, None, history_as_pushes(spark, data_dir))
+        seeded.touch()
     drain(push_stream(PUSHES.stream(spark, data_dir), store, PUSHED_HISTORY))
     return online.read().drop(MATERIALIZED_AT)
 

@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from larder.schemas import LONG, extend
+from larder.session import scratch_space
 from larder.sources.folders import Folder
 from larder.sources.tables import KeyedTable
 
 BATCH_ID = "batch_id"
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # A batch saves its changes instead of a snapshot of the state.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows for a metric takes a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def checkpointed(stream: DataFrame, folder: Folder) -> DataStreamWriter:
     """A writer that records its progress in ``folder`` and resumes from there."""
@@ -35,29 +25,21 @@ def checkpointed(stream: DataFrame, folder: Folder) -> DataStreamWriter:
 def each_batch(
     stream: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands ``handle`` each batch's new or updated rows, at least once."""
-    return checkpointed(stream, folder).outputMode("update").foreachBatch(handle)
+    """A writer that hands ``handle`` each batch's new or updated rows, at least once.
 
+    The intermediate results of a batch are removed when it is done.
+    """
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process the input that is there now, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    def tidily(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(batch.sparkSession):
+            handle(batch, batch_id)
 
+    return checkpointed(stream, folder).outputMode("update").foreachBatch(tidily)
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started within keep their state in RocksDB. The session's own choices stay.
 
-    Spark's default store holds all state on the executors' heap.
-    """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def drain(writer: DataStreamWriter) -> None:
+    """Process the input that is there now, and stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 class ResultTable:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from larder.session import build_session
+from larder.session import build_session, with_settings
 from larder.settings import MAX_FRAME_ROWS, MIN_SLICE_ROWS
 from larder.shop import tables
 from tests.support import ALL_TABLES, deliver, sample_rows
@@ -47,19 +47,7 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-    return changed
+    return partial(with_settings, spark)
 
 
 @pytest.fixture(params=["whole", "sliced"])

@@ -50,6 +50,16 @@ def test_training_ignores_the_layout_and_saving_changes_nothing(spark, model, ex
     assert tuples(loaded.score(examples, "p")) == tuples(model.score(examples, "p"))
 
 
+def test_the_forest_is_the_same_under_any_shuffle_setting(settings, examples):
+    copies = examples.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(14))))
+    many, forests = copies.withColumn("id", F.col("id") * 15 + F.col("copy")), []
+    for partitions in "1", "7":
+        with settings({"spark.sql.shuffle.partitions": partitions}):
+            trained = ForestModel.train(many, INPUTS, "label", "id", SMALL)
+        forests.append(tuples(trained.importances()))
+    assert forests[0] == forests[1]
+
+
 def test_an_unseen_category_counts_as_missing(spark, model):
     rows = table(spark, EXAMPLE, [{"group": group} for group in ("new", None, "unknown", "a")])
     numbers = tuples(INPUTS.matrix(rows, model.numbering), "group_encoded", "signal")
@@ -122,15 +132,17 @@ def test_fraud_report_and_importances_on_rough_data(spark, rough_dir):
 @pytest.mark.parametrize("favourite_weight", [1.5, -1.5])
 def test_top_items_are_those_of_scoring_every_pair(spark, favourite_weight):
     dice, kinds = random.Random(6), ["a", "a", "a", "b", "c", None]
-    ranker = CohortRanker([[1.0, 0.5], [-2.0, 0.5]], favourite_weight, intercept=-0.25)
+    ranker = CohortRanker([[1.0, 0.5], [-2.0, 0.5]], favourite_weight, -0.25, habit_weight=0.5)
     items = [(i, dice.choice(kinds), [dice.randrange(8) / 4, dice.randrange(3)]) for i in range(80)]
     users = [(i, i % 2, kind) for i, kind in enumerate([*kinds, "unsold", "b", None])]
+    habits = {(user, item): dice.randrange(9) for user in range(6) for item in range(user, 80, 7)}
 
     expected = []
     for user, cohort, favourite in users:
         odds = {
             item: math.sumprod(ranker.trait_weights[cohort], traits)
             + favourite_weight * (kind is not None and kind == favourite)
+            + ranker.habit_weight * habits.get((user, item), 0)
             for item, kind, traits in items
         }
         best = sorted(odds, key=lambda item: (-odds[item], item))[:4]
@@ -139,7 +151,7 @@ def test_top_items_are_those_of_scoring_every_pair(spark, favourite_weight):
     found = ranker.top_items(
         table(spark, "user int, cohort int, favourite string", users),
         table(spark, "item int, category string, traits array<double>", items),
-        "item",
+        table(spark, "user int, item int, habit double", [(*k, v) for k, v in habits.items()]),
         count=4,
     )
     assert tuples(found, "user", "rank", "item") == expected
@@ -152,18 +164,22 @@ def test_the_ranker_learns_each_cohorts_taste(spark):
         odds = (3 * price if cohort else -3 * price) + 2 * (kind == "a") - 1
         rows.append((int(dice.random() < 1 / (1 + math.exp(-odds))), cohort, "a", kind, [price]))
     columns = "bought int, cohort int, favourite string, category string, traits array<double>"
-    ranker = CohortRanker.train(table(spark, columns, rows[:1_500]), 2, traits=1, tailored=1)
-    held_out = table(spark, columns, rows[1_500:]).withColumn("score", ranker.log_odds())
+    seen, unseen = (
+        table(spark, columns, part).withColumn("habit", F.lit(0.0))
+        for part in (rows[:1_500], rows[1_500:])
+    )
+    ranker = CohortRanker.train(seen, 2, traits=1, tailored=1)
+    held_out = unseen.withColumn("score", ranker.log_odds())
     assert area_under_roc(held_out, "bought", "score").first()["roc_auc"] > 0.8
     assert ranker.trait_weights[0][0] < 0 < min(ranker.trait_weights[1][0], ranker.favourite_weight)
 
 
-def test_recommendations_hold_far_more_later_purchases_than_chance(spark):
+def test_recommendations_hold_more_later_purchases_than_the_best_sellers(spark):
     report = recommendation.recommendation_report(spark, data_dir("sf0.01"))
-    rates = [rate for _, rate in tuples(report, "list_length", "hit_rate")]
-    assert rates == sorted(rates)
+    _, rates, baseline = zip(*tuples(report, "list_length", "hit_rate", "best_seller_hit_rate"))
+    assert list(rates) == sorted(rates)
     ten_of_two_hundred = 0.05
-    assert rates[-1] > 3 * ten_of_two_hundred
+    assert rates[-1] > baseline[-1] > 3 * ten_of_two_hundred
 
 
 def test_every_customer_gets_a_full_list_on_rough_data(spark, rough_dir):

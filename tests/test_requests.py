@@ -63,6 +63,7 @@ def request_rows(cases):
 
 def test_verdicts(spark):
     checked = check_requests(table(spark, REQUESTS.schema, request_rows(CASES)), PAYLOADS)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     found = tuples(checked, "request_id", "verdict", "num_entities")
     assert [(*CASES[i][:2], *rest) for i, *rest in found] == CASES
 
@@ -161,7 +162,7 @@ def test_the_catalog_on_rough_data(spark, rough_dir):
         )
     """
     [expected] = sql_result(sql, rough_dir).to_pylist()
-    catalog = feature_catalog(spark, rough_dir, keyword="product-team")
+    catalog = feature_catalog(spark, rough_dir, keyword="merchandising")
     found = tuples(catalog, "feature_name", "entity_count", "valid_count")
     assert len(found) == 8
     assert ("price", *expected.values()) in found

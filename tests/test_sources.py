@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from larder.errors import SchemaError
 from larder.functions.times import DAY, HOUR
+from larder.plans.quality.suites import raw_transaction_suite
 from larder.plans.refresh.materialization import materialize_from_database
 from larder.schemas import LONG, STRING, TIMESTAMP, schema
-from larder.session import shared_folder
+from larder.session import cut_lineage, scratch_space, shared_folder, side_by_side
 from larder.settings import MAX_BROADCAST_BYTES
 from larder.shop import AS_OF
-from larder.shop.tables import CUSTOMERS, HISTORIES
+from larder.shop.tables import CUSTOMERS, HISTORIES, TRANSACTIONS
 from larder.shop.views import PRODUCT_HISTORY
-from larder.sources import jdbc, tables
+from larder.sources import footers, jdbc, versions
 from larder.sources.cursor import Cursor
 from larder.sources.dated import DatedTable
 from larder.sources.folders import Folder
-from larder.sources.tables import MAX_PENDING_CHANGES, KeyedTable, VersionedTable
+from larder.sources.tables import KeyedTable, VersionedTable
+from larder.sources.versions import MAX_PENDING_CHANGES
 from tests.support import at, deliver, plan_of, sample_rows, table, tuples
 
 ROW = schema(key=STRING, event_timestamp=TIMESTAMP, value=LONG)
@@ -40,6 +42,19 @@ def test_a_missing_input_column_is_an_error_and_not_nulls(spark, tmp_path):
             read(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("few_files", [0, 64])
+def test_a_column_that_any_one_file_lacks_is_missing(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(footers, "FEW_FILES", few_files)
+    rows, landing = sample_rows(TRANSACTIONS), tmp_path / "two words"
+    for delivery in (rows, rows.drop_columns("amount"), rows):
+        deliver(landing, TRANSACTIONS, delivery)
+    for read in (TRANSACTIONS.read, TRANSACTIONS.stream):
+        with pytest.raises(SchemaError, match=r"lacks the column\(s\) amount$"):
+            read(spark, str(landing))
+    report = raw_transaction_suite(spark, str(landing)).where("column_name = 'amount'")
+    assert set(tuples(report, "success")) == {(False,)}
+
+
 def test_a_snapshot_replaces_only_itself(spark, folder):
     dated, noon = DatedTable(folder, ROW), MONDAY + 12 * HOUR
     for key, time in (("old", MONDAY), ("noon", noon), ("next", TUESDAY), ("new", MONDAY)):
@@ -106,18 +121,41 @@ def test_small_merges_show_at_once_and_fold_in_later(spark, settings, folder, br
     assert len(keyed.stored.versions.current()) == 2
 
 
+def test_many_small_writes_leave_few_folders_and_a_large_one_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PENDING_CHANGES", 2)
+    log, dated = VersionedTable(folder / "log", ROW), DatedTable(folder / "dated", ROW)
+    batches = [[(f"k{i}", MONDAY, i) for i in range(20_000)]]
+    batches += [[("small", day, i) for day in (MONDAY, TUESDAY)[: 1 + i % 2]] for i in range(6)]
+    for batch in batches:
+        log.append(table(spark, ROW, batch).coalesce(1))
+        dated.append_new(table(spark, ROW, batch), ROW.names)
+    for stored, partitions in (log, None), (dated, "snapshot_date=2024-01-01"):
+        current = version_numbers(found.path for found in stored.versions.current(partitions))
+        assert current[0] == 1 and len(current) <= 3
+        assert tuples(stored.read(), *ROW.names) == sorted(row for rows in batches for row in rows)
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    kept = cut_lineage(spark.range(1))
+    with scratch_space(spark):
+        (scratch,) = side_by_side(spark, lambda: cut_lineage(spark.range(1)))
+        path = scratch.inputFiles()[0]
+    assert not Folder(spark, path).exists() and kept.count() == 1
+
+
 def version_numbers(paths):
     return [int(Path(path).name.removeprefix("version=")[:10]) for path in paths]
 
 
 def test_a_run_removes_only_outdated_versions_of_its_own(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
+    monkeypatch.setattr(versions, "GRACE_SECONDS", 0)
     rows = table(spark, ROW, [("a", MONDAY, 1)])
     VersionedTable(folder).replace(rows)
     later_run = VersionedTable(folder)
     for _ in range(3):
         later_run.replace(rows)
     assert version_numbers(folder.find("version=*")) == [1, 4]
+    assert version_numbers(folder.find("_finished/[0-9]*")) == [1, 4]
     assert version_numbers(later_run.versions.superseded()) == [1]
 
 
@@ -184,3 +222,8 @@ def test_values_survive_a_database_however_the_read_is_divided(spark):
         database = jdbc.Database(url, connections=connections)
         assert tuples(jdbc.read_table(spark, database, "history")) == rows
     assert tuples(materialize_from_database(spark, database, "history")) == rows[:2]
+
+    history.write.jdbc(url, "without_shards")
+    for division in {}, {"divide_by": "days_since_launch", "bounds": (0, 100)}:
+        served = materialize_from_database(spark, database, "without_shards", **division)
+        assert tuples(served) == rows[:2]

@@ -15,7 +15,7 @@ from larder.settings import MAX_BATCH_BYTES, MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from larder.shop import AS_OF
 from larder.shop.tables import CUSTOMERS, HISTORIES, PUSHES, REQUESTS, SERVER_LOG, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY, PUSH_REGISTRY, SPENDING
-from larder.sources import tables
+from larder.sources import tables, versions
 from larder.sources.folders import Folder
 from larder.sources.versions import Versions
 from larder.store import FeatureStore
@@ -110,7 +110,7 @@ def test_late_rows_go_to_the_side_output_and_a_wrong_clock_harms_no_other(spark,
 
 
 def test_events_that_have_left_their_window_are_forgotten(spark, run, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 0)
+    monkeypatch.setattr(versions, "MAX_PENDING_CHANGES", 0)
     for customer, days_ago in (("active", 31), ("idle", 90), ("active", 0), ("active", 30)):
         row = {"customer_id": customer, "amount": 1.0, "event_timestamp": AS_OF - days_ago * DAY}
         deliver(tmp_path, TRANSACTIONS, [row])
@@ -160,14 +160,14 @@ def test_the_newer_of_a_pushed_and_a_batch_row_is_served_and_trained_on(spark, r
     assert tuples(trained, "customer_id", "total_spend_30d") == [("C1", 2), ("C2", 1)]
 
 
-def test_a_horizon_trades_very_late_lines_for_bounded_state(run, tmp_path):
-    def line(number, time):
-        return {"log_id": number, "logged_at": time, "endpoint": "/health"}
-
-    for lines in ([line(1, AS_OF)], [line(1, AS_OF), line(2, AS_OF), line(3, AS_OF - DAY)]):
-        deliver(tmp_path, SERVER_LOG, lines)
-        metrics = run("stream_serving_metrics", horizon=HOUR)
-    assert tuples(metrics, "window_start", "request_count") == [(AS_OF, 2)]
+def test_neither_a_future_clock_nor_a_long_delay_drops_a_line(run, tmp_path):
+    times = AS_OF + 400 * DAY, AS_OF + HOUR / 10, AS_OF, AS_OF - 400 * DAY
+    lines = [(number, time, "GET", "/health") for number, time in enumerate(times)]
+    for delivery in (lines[:2], lines[2:] * 2 + lines[:1]):
+        deliver(tmp_path, SERVER_LOG, delivery)
+        metrics = run("stream_serving_metrics")
+    counts = tuples(metrics, "window_start", "request_count")
+    assert counts == [(times[3], 1), (AS_OF, 2), (times[0], 1)]
 
 
 def test_streamed_scores_are_the_saved_models_across_a_replay(

@@ -96,7 +96,7 @@ def write_archives(
         _Writer(folder, date, layout).write,
         _FILES,
     )
-    written.write.parquet(manifest_path(folder))
+    stored(written).write.parquet(manifest_path(folder))
     return pages.sparkSession.read.schema(_FILES).parquet(manifest_path(folder))
 
 

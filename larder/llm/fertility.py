@@ -38,14 +38,14 @@ class QualityRules:
 
     A band reaches ``fence`` times the distance between the quartiles beyond them, and at least
     ``margin`` times the larger of the upper quartile and 1. It is measured on the texts that did
-    not fail at once, and needs ``min_documents`` of them. Short texts vary more by chance, so
-    their band reaches further, by the root of ``1 + steady_words / n_words``.
+    not fail at once, and needs ``min_documents`` of them. The two rates vary more by chance in
+    short texts, so there their bands reach further, by the root of ``1 + steady_words / n_words``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 1.5
-    margin: float = 0.03
+    fence: float = 1.0
+    margin: float = 0.02
     steady_words: int = 600
     min_documents: int = 20
 
@@ -78,7 +78,7 @@ def judge_quality(
 
     def strays(column: str, measure: str) -> Column:
         value, band = F.col(column), band_of[column]
-        reach = band["reach"] * leeway
+        reach = band["reach"] * (1 if measure == "entropy" else leeway)
         low, high = value < band["lower"] - reach, value > band["upper"] + reach
         return {"chars_per_token": low | high, "byte_share": high, "entropy": low}[measure]
 

@@ -30,6 +30,8 @@ THRESHOLD = 0.7
 CONTEXT_WORDS = 12
 # What a hit is multiplied by for each edit, and in each kind of context.
 PER_EDIT, QUOTED, REPORTED, ADDRESSED = 0.5, 0.25, 0.5, 2.0
+# A misspelling seldom changes the first letter, while a different word often does.
+OTHER_INITIAL = 0.25
 
 # Words that report speech or talk about a word, and words that address the reader, in English,
 # German, French and Spanish.
@@ -98,7 +100,12 @@ class ToxicityModel:
         words = forms.to_pylist()
         terms, edits = self._trie.nearest(words)
         weights = np.array([*self.terms.values(), 0.0])[terms] * PER_EDIT**edits
-        weights[[i for i in np.flatnonzero(weights) if words[i] in self.harmless]] = 0
+        spellings = list(self.terms)
+        for i in np.flatnonzero(weights):
+            if words[i] in self.harmless:
+                weights[i] = 0
+            elif words[i][0] != spellings[terms[i]][0]:
+                weights[i] *= OTHER_INITIAL
         return weights
 
     @cached_property

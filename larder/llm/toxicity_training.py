@@ -22,6 +22,8 @@ from larder.llm.words import Words
 MAX_LISTED_WORDS = 100_000
 # At least this share of the examples with a term are toxic.
 _LEAST_PRECISION = 0.7
+# About so many words may look suspicious by chance. They earn too little credit to stay.
+_CHANCE_WORDS = 20
 # On average a term is at least this share of the suspicious words of its toxic examples.
 _LEAST_CREDIT = 0.04
 # Words that begin with so many equal letters are taken for forms of one word.
@@ -95,9 +97,10 @@ def _suspicious_words(counts: DataFrame, base_rate: float) -> pa.Table:
     toxic, clean, precision = F.col("toxic"), F.col("clean"), _precision()
     surprise = toxic * F.log(precision / base_rate)
     surprise += clean * F.log((1 - precision) / (1 - base_rate))
+    least_surprise = math.log(max(counts.count() / _CHANCE_WORDS, _CHANCE_WORDS))
     return (
         counts.where(F.length("text").between(1, MAX_TERM_LENGTH))
-        .where((precision >= _LEAST_PRECISION) & (surprise >= math.log1p(counts.count())))
+        .where((precision >= _LEAST_PRECISION) & (surprise >= least_surprise))
         .select("text", precision.alias("precision"), (toxic / (clean + 1)).alias("odds"))
         .orderBy(F.desc("odds"), "text")
         .limit(MAX_LISTED_WORDS)

@@ -39,6 +39,7 @@ def column_function(compute: Callable[..., pa.Array], kind: str) -> Callable[...
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in portions(_weights(columns[0]), PORTION_BYTES):
                 yield compute(*(column[part] for column in columns)).cast(arrow_type)
+                _release_memory()
 
     # The mark only keeps the optimizer from running the function again for a filter on its result.
     return F.arrow_udf(over_batches, declared).asNondeterministic()
@@ -55,6 +56,7 @@ def map_tasks(
     def over_batches(batches: Batches) -> Batches:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(over_batches, declared)
 
@@ -111,6 +113,11 @@ def _weights(column: pa.Array) -> np.ndarray:
     return length(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
 
 
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, which would add to what NumPy takes in a reused worker."""
+    pa.default_memory_pool().release_unused()
+
+
 def _expose_library(spark: SparkSession) -> None:
     """Let Python workers import the library from a checkout that was never installed."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])

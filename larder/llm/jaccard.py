@@ -5,8 +5,8 @@ prefixes and filtered, and only the pairs that are left are expanded to their me
 on the whole texts.
 
 A thousand near copies have half a million links, of which a thousand connect them. So each group
-first tries two partners, and later sweeps pair only what is not yet connected, with more partners
-each time. The last sweep leaves no partner untried, so the components are those of all links.
+first tries two partners. Later sweeps return to the groups that had more, and pair only what is
+not yet connected. The last leaves no partner untried, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -15,18 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm import prefix_filter
 from larder.llm.bloom import possible_hits
 from larder.llm.components import connected_components
 from larder.llm.rows import KEY, key_columns, keyed_texts, stored, unused_name
-from larder.llm.shingles import BITMAP_WORDS, Similarity, summarize_sets
+from larder.llm.shingles import Similarity, differing_bits, summarize_sets
 from larder.llm.tasks import map_texts
-from larder.operators.joins import salted_join
+from larder.operators.joins import salted_join, union_all
 
-_FIRST_PARTNERS, _PARTNER_GROWTH = 2, 8
+_FIRST_PARTNERS, _PARTNER_GROWTH = 2, 16
 
 
 def similarity_classes(
@@ -61,7 +61,7 @@ def drop_near_duplicates(
     return distinct.join(staying.distinct(), names, "left_semi").drop(*names)
 
 
-def _precedence():
+def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)
 
 
@@ -69,28 +69,33 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFra
     """Each document with the ``first`` and the number of the ``documents`` in its component."""
     summaries = stored(summarize_sets(keyed_texts(docs, "doc_id"), similarity))
     worded = summaries.where("size > 0")
+    same_group = ["prefix_digest", "size"]
+    several = F.min("set_digest") != F.max("set_digest")
     groups = stored(
-        worded.groupBy("prefix_digest", "size")
+        worded.groupBy(same_group)
         .agg(
             F.first("prefix").alias("prefix"),
-            (F.min("set_digest") != F.max("set_digest")).alias("several"),
+            several.alias("several"),
+            F.when(several, F.first("bitmap")).alias("centre"),
         )
         .withColumn("group", F.monotonically_increasing_id())
     )
-    distinct = worded.groupBy("set_digest", "prefix_digest", "size").agg(
+    distinct = worded.groupBy("set_digest", *same_group).agg(
         F.first("bitmap").alias("bitmap"),
         F.min(_precedence()).alias("first"),
         F.count("*").alias("documents"),
     )
-    same_group = ["prefix_digest", "size"]
+    named = groups.select(*same_group, "group", "centre")
     sets = stored(
-        salted_join(
-            distinct, groups.select(*same_group, "group"), same_group, spread_like=worded
-        ).withColumn("node", F.monotonically_increasing_id())
+        salted_join(distinct, named, same_group, spread_like=worded)
+        .withColumn("drift", F.coalesce(differing_bits("centre", "bitmap"), F.lit(0)))
+        .withColumn("node", F.monotonically_increasing_id())
+        .drop("centre", "prefix_digest")
     )
     entries = stored(prefix_filter.shared_prefixes(groups, similarity))
-    members = _Join(keyed_texts(docs), sets, entries, similarity, tile_size).connected_members()
+    connected = _Join(keyed_texts(docs), sets, similarity, tile_size).components(entries)
 
+    members = stored(_in_components(sets, connected).drop("bitmap"))
     components = members.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("documents").alias("documents")
     )
@@ -99,72 +104,82 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFra
     return salted_join(rows, by_set, ["set_digest"])
 
 
+def _in_components(sets: DataFrame, connected: DataFrame) -> DataFrame:
+    joined = sets.join(connected, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
 @dataclass(frozen=True, eq=False)
 class _Join:
     """The stored inputs of the sweeps. Each distinct set is a ``node`` of the graph of links."""
 
     texts: DataFrame
     sets: DataFrame
-    entries: DataFrame
     similarity: Similarity
     tile_size: int
 
-    def connected_members(self) -> DataFrame:
-        """The sets, each with its ``component``."""
-        checked = self._verify(stored(_unordered(self._first_pairs())))
-        members = self._members(checked)
-        most, complete = _FIRST_PARTNERS, False
-        while not complete:
+    def components(self, entries: DataFrame) -> DataFrame:
+        """Each ``node`` that has a link, with its ``component``."""
+        pairs, entries = self._first_sweep(entries)
+        checked = self._verify(stored(_unordered(pairs)))
+        connected = connected_components(checked.where("similar"))
+        most = _FIRST_PARTNERS
+        while not (entries := stored(entries)).isEmpty():
             most *= _PARTNER_GROWTH
+            members = _in_components(self._sets_of(entries), connected)
+            members = stored(members.withColumn("cell", F.xxhash64("group", "component")))
             cells = stored(prefix_filter.cells_of(members))
-            tiles = prefix_filter.complete_tiles(self.entries, cells, self.tile_size)
+            tiles = prefix_filter.complete_tiles(entries, cells, self.tile_size)
             partners = stored(prefix_filter.likely_partners(tiles, self.similarity, most))
-            longest = partners.agg(F.max("rank")).first()[0]
-            if longest is None:
-                break
-            complete = longest < most
             pairs = _unordered(self._expand(partners, members))
             verified = self._verify(stored(pairs.join(checked, ["a", "b"], "left_anti")))
             checked = checked.union(verified)
             if not verified.where("similar").isEmpty():
-                members = self._members(checked)
-        return members
-
-    def _first_pairs(self) -> DataFrame:
-        """Each set with the leader of its group, and each leader with a few likely others."""
-        leader = F.min(F.struct("node", "bitmap"))
-        leaders = stored(
-            self.sets.groupBy("group", "size").agg(
-                leader["node"].alias("cell"),
-                leader["node"].alias("component"),
-                leader["bitmap"].alias("bitmap"),
-                F.lit(0).alias("slack"),
-            )
-        )
-        tiles = prefix_filter.scattered_tiles(self.entries, leaders, self.tile_size)
-        partners = prefix_filter.likely_partners(tiles, self.similarity, _FIRST_PARTNERS)
-        led = salted_join(self.sets.select("group", "node"), leaders, ["group"], "inner")
-        return led.select("node", "cell").union(partners.select("cell", "partner"))
-
-    def _members(self, checked: DataFrame) -> DataFrame:
-        components = connected_components(checked.where("similar"))
-        return stored(
-            self.sets.drop("prefix_digest")
-            .join(components, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-            .withColumn("cell", F.xxhash64("group", "component"))
-        )
+                connected = connected_components(checked.where("similar"))
+
+            cut_short = partners.where(F.col("rank") == most)
+            if cut_short.isEmpty():
+                break
+            theirs = entries.join(cells.join(cut_short, "cell"), "group", "left_semi")
+            open_buckets = theirs.select("shingle").distinct()
+            entries = salted_join(entries, open_buckets, ["shingle"], "left_semi")
+        return connected
+
+    def _first_sweep(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Pair each set with its group's leader, and each leader with a few likely others.
+
+        Also returns the entries that this leaves open. In a bucket that fits one tile, those of a
+        single set are closed if it had few partners and these were single sets too.
+        """
+        one_cell_each = dict.fromkeys(("cell", "component"), F.col("group"))
+        members = self._sets_of(entries).withColumns(one_cell_each)
+        groups = stored(prefix_filter.cells_of(members).withColumn("cell", F.col("leader")))
+        tiles = prefix_filter.scattered_tiles(entries, groups, self.tile_size)
+        partners = stored(prefix_filter.likely_partners(tiles, self.similarity, _FIRST_PARTNERS))
+
+        several = groups.where("slack > 0").select("group", "cell")
+        led = salted_join(self.sets.select("group", "node"), several, ["group"], "inner")
+        pairs = led.select("node", "cell").union(partners.select("cell", "partner"))
+
+        beside_several = partners.join(several.toDF("group", "partner"), "partner", "left_semi")
+        cut_short = partners.where(F.col("rank") == _FIRST_PARTNERS)
+        cells = union_all([rows.select("cell") for rows in (several, beside_several, cut_short)])
+        open_groups = groups.join(cells, "cell", "left_semi").select("group")
+        scattered = F.col("load") > self.tile_size
+        still_open = entries.where(~scattered).join(open_groups, "group", "left_semi")
+        return pairs, still_open.unionByName(entries.where(scattered))
+
+    def _sets_of(self, entries: DataFrame) -> DataFrame:
+        return salted_join(self.sets, entries.select("group"), ["group"], "left_semi")
 
     def _expand(self, partners: DataFrame, members: DataFrame) -> DataFrame:
-        """The pairs of members of each pair of cells whose own bitmaps are close enough."""
+        """The pairs of members of each pair of cells, unless their own bitmaps rule them out."""
         pairs = partners
         for cell, side in ("cell", "x"), ("partner", "y"):
             sets = members.select("cell", F.struct("node", "size", "bitmap")).toDF(cell, side)
             pairs = salted_join(pairs, sets, [cell], "inner", spread_like=partners)
         x, y, percent = F.col("x"), F.col("y"), self.similarity.percent
-        differing = sum(
-            F.bit_count(x["bitmap"][i].bitwiseXOR(y["bitmap"][i])) for i in range(BITMAP_WORDS)
-        )
+        differing = F.coalesce(differing_bits(x["bitmap"], y["bitmap"]), F.lit(0)).cast("long")
         close = differing * (100 + percent) <= (x["size"] + y["size"]) * (100 - percent)
         return pairs.where(close).select(x["node"], y["node"])
 

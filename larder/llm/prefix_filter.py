@@ -12,12 +12,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import changes, offsets_of, owners_of, portions, ranges, runs
+from larder.llm.arrays import changes, list_parts, offsets_of, owners_of, portions, ranges, runs
 from larder.llm.rows import stored
-from larder.llm.shingles import BITMAP_WORDS, Similarity
+from larder.llm.shingles import LEAST_BITMAP_WORDS, Similarity
 from larder.llm.tasks import map_groups, numbers
 from larder.operators.joins import salted_join
 
@@ -27,7 +28,8 @@ _PAIRS_AT_ONCE = 2**17
 def shared_prefixes(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``group``, prefix ``shingle`` and its ``position``, where another set could match.
 
-    ``load`` is about the number of groups in that shingle's bucket.
+    ``load`` is about the number of groups in that shingle's bucket. Near copies share most of
+    their prefix, so of the buckets that hold the very same groups only the earliest is kept.
     """
     entries = groups.select(
         "group", "size", "several", F.posexplode("prefix").alias("position", "shingle")
@@ -41,19 +43,28 @@ def shared_prefixes(groups: DataFrame, similarity: Similarity) -> DataFrame:
             F.sum(F.when(F.col("several"), 2).otherwise(1)).alias("load"),
             F.bool_or(early).alias("early"),
             (100 * F.min(size) >= percent * F.max(size)).alias("sizes_fit"),
+            F.min("position").alias("position"),
+            F.min("group").alias("first_group"),
+            F.bit_xor(F.xxhash64("group")).alias("all_groups"),
         )
         .where("early AND (load > 2 OR load = 2 AND sizes_fit)")
+        .groupBy("first_group", "all_groups", "load")
+        .agg(F.min_by("shingle", "position").alias("shingle"))
         .select("shingle", "load")
     )
     return salted_join(entries.drop("size", "several"), buckets, ["shingle"], "inner")
 
 
 def cells_of(members: DataFrame) -> DataFrame:
-    """One row per cell, with the ``bitmap`` bits that all its sets have and how many vary."""
-    words = [F.col("bitmap")[i] for i in range(BITMAP_WORDS)]
-    varying = [F.bit_count(F.bit_and(word).bitwiseXOR(F.bit_or(word))) for word in words]
+    """One row per cell, with a ``leader``, its ``bitmap``, and more ``slack`` than others differ.
+
+    The slack is 0 only for a single set. A set's ``drift`` is its distance from a fixed bitmap of
+    its group, which bounds its distance from the leader.
+    """
+    leader = F.min(F.struct("drift", "node", "bitmap"))
+    slack = F.when(F.count("*") > 1, F.min("drift") + F.max("drift") + 1).otherwise(0)
     return members.groupBy("cell", "group", "component", "size").agg(
-        F.array(*map(F.bit_and, words)).alias("bitmap"), sum(varying).alias("slack")
+        leader["node"].alias("leader"), leader["bitmap"].alias("bitmap"), slack.alias("slack")
     )
 
 
@@ -114,17 +125,17 @@ def _filter_pairs(similarity: Similarity, most: int, tiles: pa.RecordBatch) -> I
     cell, component, size, position, slack = numbers(
         tiles, "cell", "component", "size", "position", "slack"
     )
-    bitmap = tiles["bitmap"].flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+    bitmaps, offsets = list_parts(tiles["bitmap"])
+    bitmaps = bitmaps.to_numpy().view(np.uint64)
     remaining = size - position
-    for x, y in _meetings(tiles):
+    for x, y in _meetings(tiles, np.diff(offsets) // LEAST_BITMAP_WORDS):
         # At their first shared shingle, both sets need the whole overlap still ahead of them.
         needed = similarity.least_overlap(size[x], size[y])
         fit = (component[x] != component[y]) & (np.minimum(remaining[x], remaining[y]) >= needed)
         x, y, needed = x[fit], y[fit], needed[fit]
 
         allowed = size[x] + size[y] - 2 * needed
-        differing = np.bitwise_count(bitmap[x] ^ bitmap[y]).sum(axis=1, dtype=np.int64)
-        differing -= slack[x] + slack[y]
+        differing = _differing_bits(bitmaps, offsets, x, y) - slack[x] - slack[y]
         fit = differing <= allowed
         found = np.stack([cell[x], 4 * differing > 3 * allowed, cell[y]])[:, fit]
 
@@ -135,12 +146,26 @@ def _filter_pairs(similarity: Similarity, most: int, tiles: pa.RecordBatch) -> I
         yield {"cell": cells, "doubtful": doubtful == 1, "partner": partners}
 
 
-def _meetings(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _differing_bits(
+    words: np.ndarray, offsets: np.ndarray, x: np.ndarray, y: np.ndarray
+) -> np.ndarray:
+    """Compare the bitmaps of some pairs of rows. The longer is folded to the other's length."""
+    x_words, y_words = offsets[x + 1] - offsets[x], offsets[y + 1] - offsets[y]
+    differing, shapes = np.zeros(len(x), np.int64), x_words << 32 | y_words
+    for shape in np.unique(shapes):
+        pairs, lengths = np.flatnonzero(shapes == shape), divmod(shape, 2**32)
+        both = [sliding_window_view(words, n)[offsets[r[pairs]]] for r, n in zip((x, y), lengths)]
+        parts = np.concatenate(both, axis=1).reshape(len(pairs), -1, min(lengths))
+        differing[pairs] = np.bitwise_count(np.bitwise_xor.reduce(parts, axis=1)).sum(axis=1)
+    return differing
+
+
+def _meetings(tiles: pa.RecordBatch, cost: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each row that asks with each row of its tile that answers, a bounded number at a time."""
     _, lengths = runs(*numbers(tiles, "shingle", "tile"))
     tile_of = owners_of(lengths)
     asking, answering = map(np.flatnonzero, numbers(tiles, "asks", "answers"))
     answers = np.bincount(tile_of[answering], minlength=len(lengths))
     firsts, counts = offsets_of(answers)[tile_of[asking]], answers[tile_of[asking]]
-    for part in portions(counts, _PAIRS_AT_ONCE):
+    for part in portions(counts * cost[asking], _PAIRS_AT_ONCE):
         yield np.repeat(asking[part], counts[part]), answering[ranges(firsts[part], counts[part])]

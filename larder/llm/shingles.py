@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import changes, offsets_of, positions_in, runs
@@ -17,7 +17,7 @@ from larder.llm.rows import KEY, KEY_SCHEMA, most_frequent
 from larder.llm.tasks import Batches, map_tasks, map_texts, text_portions
 from larder.llm.words import Words, window_hashes
 
-BITMAP_WORDS = 16
+LEAST_BITMAP_WORDS = 16
 # Bounds the broadcast table of common shingles to 16 MiB. All others count as equally rare.
 MAX_COMMON_SHINGLES = 2**20
 _COUNTED_AT_ONCE = 2**22
@@ -59,6 +59,11 @@ class Similarity:
         """In any one order, two similar sets share one of so many of their first shingles."""
         return size * (100 - self.percent) // 100 + 1
 
+    def bitmap_bits(self, size: int) -> int:
+        """A power of two so large that unrelated sets differ in more bits than similar ones can."""
+        most_differing = 2 * (size - self.least_overlap(size, size))
+        return max(64 * LEAST_BITMAP_WORDS, 1 << (4 * most_differing).bit_length())
+
 
 def summarize_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per keyed text, its ``doc_id`` and its set's ``size``, ``prefix``, ``bitmap`` and digests.
@@ -85,7 +90,7 @@ def summarize_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "set_digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
             "prefix_digest": [xxhash.xxh3_128_digest(prefix) for prefix in prefixes],
             "prefix": [prefix.view(np.int64) for prefix in prefixes],
-            "bitmap": [_bitmap(shingles) for shingles in sets],
+            "bitmap": [_bitmap(found, similarity.bitmap_bits(len(found))) for found in sets],
         }
 
     return map_texts(
@@ -96,8 +101,13 @@ def summarize_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
-    bits = 64 * BITMAP_WORDS
+def differing_bits(bitmap: Column | str, other: Column | str) -> Column:
+    """In how many bits two bitmaps differ. Null unless they are of one length."""
+    counts = F.zip_with(bitmap, other, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
+def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
     flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
 

@@ -54,25 +54,39 @@ def test_odd_rows_chains_and_loose_clusters_match_brute_force(spark, width, perc
     texts += [edited(base, seed, 1 + seed % 4) for seed in range(120)]
     texts += [" ".join(prose(4, 400).split()[shift : shift + 100]) for shift in range(0, 300, 5)]
     texts += [prose(1000 + seed, 30 + seed % 9, vocabulary=2) for seed in range(60)]
+    texts += [" ".join(prose(5, 3000).split()[:size]) for size in (1100, 1200, 2350, 2500, 2900)]
     rows = [*enumerate(texts), (None, base), (None, "only null"), (4, "one"), (4, "not one")]
     result = similarity_classes(documents(spark, rows), Similarity(width, percent), tile_size=16)
     assert tuples(result) == in_order(brute_force(rows, width, percent))
 
 
-def test_near_copies_are_connected_without_comparing_all_pairs(spark, monkeypatch):
-    verified, verify = [], jaccard._Join._verify
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs whose texts are compared, for each sweep."""
+    counts, verify = [], jaccard._Join._verify
 
     def counting(join, pairs):
-        verified.append(pairs.count())
+        counts.append(pairs.count())
         return verify(join, pairs)
 
     monkeypatch.setattr(jaccard._Join, "_verify", counting)
+    return counts
+
+
+def test_near_copies_are_connected_without_comparing_all_pairs(spark, verified):
     rows = [(seed, edited(prose(1, 200), seed, 1)) for seed in range(1500)]
     result = similarity_classes(documents(spark, rows), tile_size=64)
     assert set(tuples(result, "component_id", "component_size")) == {(0, 1500)}
     assert sum(verified) < 4 * len(rows)
 
 
+def test_long_unrelated_texts_of_one_size_are_never_compared(spark, verified):
+    rows = [(seed, prose(seed, 12_000, vocabulary=100)) for seed in range(40)]
+    result = similarity_classes(documents(spark, rows, partitions=40), Similarity(3, 90))
+    assert set(tuples(result, "component_size")) == {(1,)}
+    assert sum(verified) == 0
+
+
 def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
     ten = "a b c d e f g h i j"
     rows = [(5, ten), (3, ten[:-4]), (9, ten[:-8]), (None, ten), (7, "x"), (7, "x"), (7, "y")]

@@ -8,8 +8,9 @@ import inspect
 import logging
 import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.errors import AnalysisException
@@ -35,16 +36,23 @@ FAILED_VERDICTS = {
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its public functions that need only a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.getfullargspec(function).args == ["spark", "data_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions that need only a session and a data folder."""
+    """All jobs of the feature store by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_public = function.__module__ == found.name and not name.startswith("_")
-                if is_public and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
@@ -104,6 +112,8 @@ def _add_job(commands, name: str, job: Job) -> None:
         flag = "--" + option.replace("_", "-")
         if option == "store_dir":
             command.add_argument(flag, required=True, help="the feature store's folder")
+        elif option.endswith("_dir"):
+            command.add_argument(flag, metavar="FOLDER")
         elif types[option] in OPTION_FORMS:
             shown = f"default: {_spelled(default)}"
             command.add_argument(flag, default=default, help=shown, **OPTION_FORMS[types[option]])
@@ -117,9 +127,9 @@ def _spelled(value: object, separator: str = " ") -> str:
     return f"{value:%Y-%m-%dT%H:%M}" if isinstance(value, datetime) else str(value)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit code is 1 for a failed check and 2 for unusable options or input."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():

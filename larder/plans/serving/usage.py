@@ -18,6 +18,7 @@ from larder.shop import AS_OF
 from larder.shop.endpoints import ENDPOINTS
 from larder.shop.tables import REQUESTS, read_histories
 from larder.shop.views import REGISTRY
+from larder.store import FeatureStore
 
 
 def feature_catalog(
@@ -28,8 +29,9 @@ def feature_catalog(
     The counts tell whether a feature is kept up well enough to build on. ``keyword`` is looked
     for in names, entities, services, tags and descriptions.
     """
-    histories = read_histories(spark, data_dir, REGISTRY.sources)
-    return search(describe_features(REGISTRY, histories, as_of), keyword)
+    registry = FeatureStore(spark, REGISTRY, data_dir).registry
+    histories = read_histories(spark, data_dir, registry.sources)
+    return search(describe_features(registry, histories, as_of), keyword)
 
 
 def _needed_by(selection: Selection) -> set[Feature]:

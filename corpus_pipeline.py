@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from larder.llm import bpe
 from larder.llm.decontamination import flag_contaminated
 from larder.llm.jaccard import drop_near_duplicates
-from larder.llm.jobs import training_labels
 from larder.llm.rows import stored
 from larder.llm.shingles import Similarity
 from larder.llm.substrings import remove_repeats
-from larder.llm.tables import BENCHMARK, DOCUMENTS
+from larder.llm.tables import BENCHMARK, DOCUMENTS, training_labels
 from larder.llm.toxicity import score_toxicity
 from larder.llm.toxicity_training import fit_toxicity_model
 from larder.llm.vocabularies import BYTE_BPE, vocabulary_file

@@ -27,6 +27,7 @@ from larder.llm.tasks import map_texts
 from larder.operators.joins import salted_join, union_all
 
 _FIRST_PARTNERS, _PARTNER_GROWTH = 2, 16
+_ALL_PARTNERS = 2**31 - 1
 
 
 def similarity_classes(
@@ -61,12 +62,28 @@ def drop_near_duplicates(
     return distinct.join(staying.distinct(), names, "left_semi").drop(*names)
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = 256
+) -> tuple[DataFrame, DataFrame]:
+    """Every link, and which documents it stands for. The cost follows the number of links.
+
+    Documents with equal sets are one ``node``. The first table has each pair of linked nodes ``a``
+    and ``b`` with their ``jaccard``, and the second each ``doc_id`` with its node, which is null
+    for a text without words. The numbers of the nodes hold for this call only.
+    """
+    summaries, sets, entries = _index(docs, similarity)
+    links = _Join(keyed_texts(docs), sets, similarity, tile_size).all_links(entries)
+    nodes = sets.select("set_digest", "node")
+    members = salted_join(summaries.select("doc_id", "set_digest"), nodes, ["set_digest"])
+    return links, members.drop("set_digest")
+
+
 def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)
 
 
-def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """Each document with the ``first`` and the number of the ``documents`` in its component."""
+def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the documents' summaries, their distinct sets, and the groups' shared prefixes."""
     summaries = stored(summarize_sets(keyed_texts(docs, "doc_id"), similarity))
     worded = summaries.where("size > 0")
     same_group = ["prefix_digest", "size"]
@@ -92,9 +109,13 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFra
         .withColumn("node", F.monotonically_increasing_id())
         .drop("centre", "prefix_digest")
     )
-    entries = stored(prefix_filter.shared_prefixes(groups, similarity))
-    connected = _Join(keyed_texts(docs), sets, similarity, tile_size).components(entries)
+    return summaries, sets, stored(prefix_filter.shared_prefixes(groups, similarity))
+
 
+def _classes(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+    """Each document with the ``first`` and the number of the ``documents`` in its component."""
+    summaries, sets, entries = _index(docs, similarity)
+    connected = _Join(keyed_texts(docs), sets, similarity, tile_size).components(entries)
     members = stored(_in_components(sets, connected).drop("bitmap"))
     components = members.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("documents").alias("documents")
@@ -127,24 +148,35 @@ class _Join:
         while not (entries := stored(entries)).isEmpty():
             most *= _PARTNER_GROWTH
             members = _in_components(self._sets_of(entries), connected)
-            members = stored(members.withColumn("cell", F.xxhash64("group", "component")))
-            cells = stored(prefix_filter.cells_of(members))
-            tiles = prefix_filter.complete_tiles(entries, cells, self.tile_size)
-            partners = stored(prefix_filter.likely_partners(tiles, self.similarity, most))
-            pairs = _unordered(self._expand(partners, members))
+            pairs, cut_short = self._sweep(entries, members, most)
             verified = self._verify(stored(pairs.join(checked, ["a", "b"], "left_anti")))
             checked = checked.union(verified)
             if not verified.where("similar").isEmpty():
                 connected = connected_components(checked.where("similar"))
-
-            cut_short = partners.where(F.col("rank") == most)
             if cut_short.isEmpty():
                 break
-            theirs = entries.join(cells.join(cut_short, "cell"), "group", "left_semi")
+            theirs = entries.join(cut_short, "group", "left_semi")
             open_buckets = theirs.select("shingle").distinct()
             entries = salted_join(entries, open_buckets, ["shingle"], "left_semi")
         return connected
 
+    def all_links(self, entries: DataFrame) -> DataFrame:
+        """Each pair of similar nodes, from one sweep that takes nothing as connected."""
+        members = self._sets_of(entries).withColumn("component", F.col("node"))
+        pairs, _ = self._sweep(entries, members, _ALL_PARTNERS)
+        return self._verify(stored(pairs)).where("similar").drop("similar")
+
+    def _sweep(
+        self, entries: DataFrame, members: DataFrame, most: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The likely pairs across components, and the cells that may have more than ``most``."""
+        members = stored(members.withColumn("cell", F.xxhash64("group", "component")))
+        cells = stored(prefix_filter.cells_of(members))
+        tiles = prefix_filter.complete_tiles(entries, cells, self.tile_size)
+        partners = stored(prefix_filter.likely_partners(tiles, self.similarity, most))
+        cut_short = cells.join(partners.where(F.col("rank") == most), "cell", "left_semi")
+        return _unordered(self._expand(partners, members)), cut_short.select("group")
+
     def _first_sweep(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Pair each set with its group's leader, and each leader with a few likely others.
 
@@ -186,7 +218,7 @@ class _Join:
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Whether each of some stored pairs is ``similar``. Only their own texts are shuffled."""
         if pairs.isEmpty():
-            return pairs.withColumn("similar", F.lit(False))
+            return pairs.withColumns({"jaccard": F.lit(0.0), "similar": F.lit(False)})
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = stored(self.sets.join(nodes, "node").select("node", "first.*"))
         texts = possible_hits(self.texts, wanted, KEY).dropDuplicates(list(KEY))
@@ -198,14 +230,17 @@ class _Join:
 
         def compare(batch: pa.RecordBatch) -> dict:
             sides = (similarity.sets(batch[text]) for text in ("text", "other_text"))
-            similar = [
-                len(np.intersect1d(x, y, assume_unique=True))
-                >= similarity.least_overlap(len(x), len(y))
-                for x, y in zip(*sides)
-            ]
-            return {"a": batch["a"], "b": batch["b"], "similar": similar}
-
-        return stored(map_texts(paired, compare, "a long, b long, similar boolean"))
+            size, other_size, shared = np.transpose(
+                [(len(x), len(y), len(np.intersect1d(x, y, True))) for x, y in zip(*sides)]
+            )
+            return {
+                "a": batch["a"],
+                "b": batch["b"],
+                "jaccard": shared / (size + other_size - shared),
+                "similar": shared >= similarity.least_overlap(size, other_size),
+            }
+
+        return stored(map_texts(paired, compare, "a long, b long, jaccard double, similar boolean"))
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:

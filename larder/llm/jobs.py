@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe
@@ -17,7 +17,7 @@ from larder.llm.html_text import extract_main_text
 from larder.llm.jaccard import similarity_classes
 from larder.llm.shingles import Similarity
 from larder.llm.substrings import remove_repeats
-from larder.llm.tables import BENCHMARK, BLOCKED_URLS, DOCUMENTS, LABELS, PAGES
+from larder.llm.tables import BENCHMARK, BLOCKED_URLS, DOCUMENTS, PAGES, held_out, training_labels
 from larder.llm.text_counts import COUNTS
 from larder.llm.token_shards import read_token_shards, write_token_shards
 from larder.llm.toxicity import score_toxicity
@@ -46,16 +46,6 @@ URL_RULES = (
 _NOT_ONE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
-def held_out() -> Column:
-    """Whether a document is in the third whose labels are kept back to judge a model by."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that a model may learn from."""
-    return LABELS.read(spark, data_dir).where(~held_out())
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a lexicon from two thirds of the labels, and score every document for abuse."""
     docs = DOCUMENTS.read(spark, data_dir)

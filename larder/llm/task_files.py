@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 
+# The stores that Hadoop and Arrow call by different names.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 def manifest_path(folder: str) -> str:
     """Where the table of a folder's files lies."""
@@ -40,6 +43,7 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
 
 
 def _located(folder: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(folder).scheme:
-        return fs.FileSystem.from_uri(folder.rstrip("/").replace(" ", "%20"))
+    if scheme := urlsplit(folder).scheme:
+        uri = _ARROW_SCHEMES.get(scheme, scheme) + folder[len(scheme) :]
+        return fs.FileSystem.from_uri(uri.rstrip("/").replace(" ", "%20"))
     return fs.LocalFileSystem(), os.path.abspath(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import jaccard, jobs
 from larder.llm.components import connected_components
-from larder.llm.jaccard import drop_near_duplicates, similarity_classes
+from larder.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from larder.llm.shingles import Similarity
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, sample, words_of
 from tests.support import data_dir, table, tuples
@@ -97,6 +97,21 @@ def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert tuples(kept, "doc_id", "text") == in_order(set(rows) - {(5, ten), (None, ten)})
 
 
+def test_every_link_is_listed_with_its_similarity(spark):
+    texts = [None, "a", "a", *(edited(prose(1, 30), seed, seed % 4) for seed in range(40))]
+    texts += [prose(seed, 12, vocabulary=9) for seed in range(40)]
+    links, members = similar_pairs(documents(spark, enumerate(texts)), Similarity(1, 80), 8)
+    nodes, sets = dict(tuples(members)), [set(words_of(text)) for text in texts]
+    assert (nodes[0], nodes[1]) == (None, nodes[2])
+    assert tuples(links) == sorted(
+        {
+            (*sorted((nodes[i], nodes[j])), len(x & y) / len(x | y))
+            for (i, x), (j, y) in combinations(enumerate(sets), 2)
+            if x != y and 100 * len(x & y) >= 80 * len(x | y)
+        }
+    )
+
+
 def test_components_are_found_across_many_tasks(spark):
     draw = random.Random(5)
     links = [(i, i + 1) for i in range(300)] + [(400, 401 + i) for i in range(300)]

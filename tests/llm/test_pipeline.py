@@ -1,22 +1,17 @@
 """The corpus pipeline on made-up documents with planted faults, and every job on empty tables."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from larder.cli import jobs_in
 from larder.llm import jobs
 from larder.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from larder.session import cut_lineage
 from tests.llm.corpus import ODD_TEXTS, edited, in_order, prose
 from tests.support import deliver, tuples
 
-JOBS = [
-    job
-    for _, job in inspect.getmembers(jobs, inspect.isfunction)
-    if inspect.getfullargspec(job).args == ["spark", "data_dir"]
-]
+JOBS = jobs_in(jobs).values()
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):

@@ -10,12 +10,14 @@ so a place that was given up is never tried again, and the time is linear in the
 from __future__ import annotations
 
 import json
+import unicodedata
 from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from larder.llm.arrays import list_parts, string_parts, strings_from, struct_of
 from larder.llm.rows import with_fields
@@ -29,6 +31,14 @@ _PIECE = regex.compile(
 _TABLE_ENTRIES = 2**18
 
 
+def _pieces(text: str) -> list[str]:
+    """Split a text. Only the tokenizer knows which of Unicode's newest letters it has heard of."""
+    if text.isprintable() or "Cn" not in map(unicodedata.category, text):
+        return _PIECE.findall(text)
+    spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    return [text[start:stop] for _, (start, stop) in spans]
+
+
 class PairTable(dict):
     """Whether two tokens are compatible. Of the billions of pairs, those met are filled in."""
 
@@ -70,7 +80,7 @@ class PairTable(dict):
 
 
 class BacktrackingBpe(ByteLevelVocabulary):
-    """Gives the ids and texts that the tokenizers library does, without calling it."""
+    """Gives the ids and texts that the tokenizers library does, without its encoder."""
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped."""
@@ -96,7 +106,7 @@ class BacktrackingBpe(ByteLevelVocabulary):
             if part in self.special_ids:
                 ids.append(self.special_ids[part])
             else:
-                for piece in _PIECE.findall(part):
+                for piece in _pieces(part):
                     ids += self._encode_piece(piece.encode().decode("latin-1"))
         return ids
 

@@ -29,7 +29,7 @@ PIECES = sentencepiece.SentencePieceProcessor(model_file=str(vocabulary_file(PIE
 BACKTRACKING, CHUNKED = bpe.BacktrackingBpe(PATH), ByteLevelVocabulary(PATH)
 CHUNKED_PIECES = PieceVocabulary(vocabulary_file(PIECE_BPE))
 
-FRAGMENTS = [*" \n\t'.,!-1aestéß×日\u00a0\u0085\u2003\x1c▁", "ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'.,!-1aestéß×日\u00a0\u0085\u2003\x1c▁", "\ua7ce", "ll", "the", "<|endoftext|>"]
 TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from larder import plans, streaming
 from larder.errors import DefinitionError, SchemaError
 from larder.functions.times import as_utc
-from larder.session import build_session, cut_lineage
+from larder.session import build_session, cut_lineage, scratch_space
 
 Job = Callable[..., DataFrame]
 
@@ -141,7 +141,8 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
     logging.getLogger("larder").setLevel(logging.INFO)
     spark = build_session(f"larder {name}")
     try:
-        return _deliver(jobs[name](spark, data_dir, **options), output)
+        with scratch_space(spark):
+            return _deliver(jobs[name](spark, data_dir, **options), output)
     except (AnalysisException, DefinitionError, SchemaError) as error:
         parser.exit(2, f"larder {name}: {error}\n")
 

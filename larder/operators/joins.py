@@ -152,10 +152,13 @@ class KeySet:
     def aggregate(self, rows: DataFrame, by_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The result of the aggregation ``by_key`` over ``rows``, for these keys only.
 
-        A small set is broadcast and filters the scan. A large one filters the aggregate instead,
-        so that raw rows are never shuffled by a key that may be hot.
+        A small set is broadcast and filters the scan. A large one filters the scan roughly and the
+        aggregate exactly, so that raw rows are never shuffled by a key that may be hot.
         """
-        return by_key(self.matching(rows)) if self.fits_broadcast() else self.matching(by_key(rows))
+        if self.fits_broadcast():
+            return by_key(self.matching(rows))
+        possible, _ = self.divide(rows)
+        return self.matching(by_key(possible))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self.keys) if self.fits_broadcast() else self.keys

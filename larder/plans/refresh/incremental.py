@@ -62,7 +62,7 @@ def incremental_feature_refresh(
     """
     store = FeatureStore(spark, REGISTRY, store_dir)
     history, cursor = store.offline(CUSTOMER_HISTORY), store.cursor("incremental_refresh")
-    runs = DatedTable(store.root / "runs" / "incremental", HISTORIES[CUSTOMER_HISTORY].schema)
+    runs = DatedTable(store.root / "runs" / "incremental", history.schema)
     transactions, customers = TRANSACTIONS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)
 
     def recompute(rows: DataFrame, checkpoint: datetime | None, run_at: datetime) -> DataFrame:

@@ -141,8 +141,8 @@ def test_customer_features_worked_by_hand(spark):
     snapshot = customer_snapshot(transactions, customers, now)
     first, second = tuples(snapshot.drop("event_timestamp", "created_timestamp"))
     assert first[:11] == ("C00001", 3, 90, 30, 60, 10, 26.4575, 2, 0, 0.2857, 0.8889)
-    assert first[11:] == (9, "budget", 200, 4, "books", 50)
-    assert second == ("C00002", 1, 5, 5, 5, 5, 0, 1, 19, 0, 0, None, None, 5, 1, "home", 5)
+    assert first[11:] == (9, "budget", 200, 4, "books", 50, 80)
+    assert second == ("C00002", 1, 5, 5, 5, 5, 0, 1, 19, 0, 0, None, None, 5, 1, "home", 5, 0)
 
     backfilled = daily_customer_snapshots(transactions, customers, now.date(), now.date(), now)
     assert_same_rows(backfilled.toArrow(), snapshot.toArrow())

@@ -92,8 +92,11 @@ def token_shard_round_trip(
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the rules, and by the list of addresses if there is one."""
-    blocked = BLOCKED_URLS.read(spark, data_dir) if BLOCKED_URLS.exists(spark, data_dir) else None
-    judged = judge_urls(PAGES.read(spark, data_dir), rule_table(spark, URL_RULES), blocked)
+    # These are plain scans, since checking the footers of very many files would start Python tasks.
+    pages, blocked = spark.read.parquet(PAGES.path(data_dir)), None
+    if BLOCKED_URLS.exists(spark, data_dir):
+        blocked = spark.read.parquet(BLOCKED_URLS.path(data_dir))
+    judged = judge_urls(pages, rule_table(spark, URL_RULES), blocked)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

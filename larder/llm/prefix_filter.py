@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import changes, list_parts, offsets_of, owners_of, portions, ranges, runs
+from larder.llm.bloom import possible_hits
 from larder.llm.rows import stored
 from larder.llm.shingles import LEAST_BITMAP_WORDS, Similarity
 from larder.llm.tasks import map_groups, numbers
@@ -52,7 +53,8 @@ def shared_prefixes(groups: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min_by("shingle", "position").alias("shingle"))
         .select("shingle", "load")
     )
-    return salted_join(entries.drop("size", "several"), buckets, ["shingle"], "inner")
+    likely = possible_hits(entries.drop("size", "several"), buckets, ["shingle"])
+    return salted_join(likely, buckets, ["shingle"], "inner", group_size="load")
 
 
 def cells_of(members: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import unicodedata
 from functools import cached_property
+from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -22,13 +24,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 from larder.llm.arrays import list_parts, string_parts, strings_from, struct_of
 from larder.llm.rows import with_fields
 from larder.llm.tasks import column_function, text_or_empty
-from larder.llm.vocabularies import ByteLevelVocabulary, spelled_bytes
+from larder.llm.vocabularies import ByteLevelVocabulary
 
 # The pieces into which byte-level tokenizers split a text before they merge anything.
 _PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_TABLE_ENTRIES = 2**18
+_TABLE_ENTRIES = 2**17
 
 
 def _pieces(text: str) -> list[str]:
@@ -42,7 +44,7 @@ def _pieces(text: str) -> list[str]:
 class PairTable(dict):
     """Whether two tokens are compatible. Of the billions of pairs, those met are filled in."""
 
-    def __init__(self, merges: list[tuple[int, int, int]]) -> None:
+    def __init__(self, merges: list[list[int]]) -> None:
         """``merges`` holds each rule's left, right and merged token, first rule first."""
         super().__init__()
         self._rank = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
@@ -82,6 +84,13 @@ class PairTable(dict):
 class BacktrackingBpe(ByteLevelVocabulary):
     """Gives the ids and texts that the tokenizers library does, without its encoder."""
 
+    def __init__(self, path: str | Path) -> None:
+        super().__init__(path)
+        model = json.loads(self.definition)["model"]
+        ids = model["vocab"]
+        rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+        self._merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in rules], np.int32)
+
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped."""
         ids, offsets = list_parts(id_lists)
@@ -133,15 +142,10 @@ class BacktrackingBpe(ByteLevelVocabulary):
 
     @cached_property
     def _tables(self) -> tuple[ahocorasick.Automaton, PairTable]:
-        model = json.loads(self.definition)["model"]
-        ids = model["vocab"]
-        rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
-        pairs = PairTable([(ids[left], ids[right], ids[left + right]) for left, right in rules])
-        automaton = ahocorasick.Automaton()
-        for spelling, token in ids.items():
+        pairs, automaton = PairTable(self._merges.tolist()), ahocorasick.Automaton()
+        for token, spelling in enumerate(self.token_bytes.to_pylist()):
             if len(spelling) == 1 or pairs.arises(token):
-                key = spelled_bytes(spelling).decode("latin-1")
-                automaton.add_word(key, (token, len(key)))
+                automaton.add_word(spelling.decode("latin-1"), (token, len(spelling)))
         automaton.make_automaton()
         return automaton, pairs
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A worker remembers so many strings, or so many bytes of them, at most.
 _MOST_STRINGS, _MOST_BYTES = 2**19, 2**24
@@ -19,11 +21,19 @@ class Memo:
         self._results: list[pa.Array] = []
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        # A dictionary lists values as they first appear, so known strings keep their places.
-        known = len(self._strings)
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        results = pa.concat_arrays([*self._results, self._compute(coded.dictionary[known:])])
-        full = len(results) > _MOST_STRINGS or coded.dictionary.nbytes > _MOST_BYTES
-        keep = known // 2 if full else len(results)
-        self._strings, self._results = coded.dictionary[:keep], [results[:keep]]
-        return results.take(coded.indices[known:])
+        coded = strings.dictionary_encode()
+        distinct, known = coded.dictionary, len(self._strings)
+        # Looking the many known strings up among the few given ones needs only a small hash table.
+        found = pc.index_in(self._strings, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = known + np.arange(len(unknown))
+
+        new = distinct.take(unknown)
+        everything = pa.concat_arrays([self._strings, new])
+        results = pa.concat_arrays([*self._results, self._compute(new)])
+        full = len(everything) > _MOST_STRINGS or everything.nbytes > _MOST_BYTES
+        keep = known // 2 if full else len(everything)
+        self._strings, self._results = everything[:keep], [results[:keep]]
+        return results.take(places).take(coded.indices)

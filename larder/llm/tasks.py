@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType
 from larder.llm.arrays import changes, portions
 
 # Working arrays are some twenty times the size of the text that they describe.
-PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 2**20
 _ROW_BYTES = 64
 
 Batches = Iterator[pa.RecordBatch]
@@ -114,8 +114,9 @@ def _weights(column: pa.Array) -> np.ndarray:
 
 
 def _release_memory() -> None:
-    """Arrow keeps what it has freed, which would add to what NumPy takes in a reused worker."""
+    """Arrow's allocator and NumPy's each keep what they have freed, which adds up in a worker."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _expose_library(spark: SparkSession) -> None:

@@ -76,7 +76,7 @@ class ByteLevelVocabulary(Vocabulary):
         parsed = json.loads(self.definition)
         _require_plain_byte_level(parsed, path)
         self.special_ids = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        spelled = {i: spelled_bytes(token) for token, i in parsed["model"]["vocab"].items()}
+        spelled = {i: _spelled_bytes(token) for token, i in parsed["model"]["vocab"].items()}
         spelled |= {i: token.encode() for token, i in self.special_ids.items()}
         self.token_bytes = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)])
 
@@ -148,7 +148,7 @@ class PieceVocabulary(Vocabulary):
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
 
-def spelled_bytes(token: str) -> bytes:
+def _spelled_bytes(token: str) -> bytes:
     """The bytes of a byte-level token, whose file spells the unprintable ones from U+0100 up."""
     return token.translate(_unprintable_bytes()).encode("latin-1")
 

@@ -18,15 +18,15 @@ from pyspark.sql.types import StructType
 
 from larder.functions.numbers import round_doubles
 from larder.functions.ranges import any_of, few_ranges
-from larder.functions.times import in_trailing_window, instant, within
+from larder.functions.times import epoch_micros, in_trailing_window, micros, within
 from larder.operators.joins import KeySet, salted_join, union_all
 from larder.operators.trailing import Activity, summarize
 from larder.schemas import STRING, TIMESTAMP, schema
 from larder.session import cut_lineage
 from larder.shop import AS_OF
 from larder.shop.features import PURCHASES, spending_features
-from larder.shop.tables import TRANSACTIONS
-from larder.shop.views import PUSH_REGISTRY, PUSHED_HISTORY, SPENDING
+from larder.shop.tables import TRANSACTIONS, open_store
+from larder.shop.views import CUSTOMER_HISTORY, PUSH_REGISTRY, PUSHED_HISTORY, SPENDING
 from larder.sources.folders import Folder
 from larder.sources.tables import VersionedTable
 from larder.store import FeatureStore
@@ -34,6 +34,9 @@ from larder.streaming.sinks import ResultTable, drain, each_batch
 
 FEATURE_ROW = StructType([*schema(customer_id=STRING, event_timestamp=TIMESTAMP), *SPENDING.schema])
 
+# Takes the rows of a batch and its number.
+Sink = Callable[[DataFrame, int], None]
+
 _END, _BUCKET = "_window_end", "_bucket"
 # Bounds the list of a batch's buckets that is fetched.
 _BUCKETS = 2**14
@@ -41,7 +44,7 @@ _SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 def trailing_stream(
-    events: DataFrame, activity: Activity, folder: Folder, emit: Callable[[DataFrame, int], None]
+    events: DataFrame, activity: Activity, folder: Folder, emit: Sink
 ) -> DataStreamWriter:
     """Hand ``emit`` the window aggregates of each batch's entities, as of their newest event.
 
@@ -89,22 +92,76 @@ def stream_trailing_features(
 ) -> DataFrame:
     """Keep each customer's spending features current, and with ``push`` send them online.
 
-    Transactions dated after ``as_of`` are ignored, so a wrong clock cannot empty a window. A pushed
-    row is stamped as written at ``as_of``, and the number of its batch is its ``push_id``.
+    Transactions dated after ``as_of`` are ignored, so a wrong clock cannot empty a window.
     """
     store = FeatureStore(spark, PUSH_REGISTRY, store_dir)
     folder = store.stream_folder("trailing_features")
     results = ResultTable(folder / "results", FEATURE_ROW, PURCHASES.keys)
-    columns = {"event_timestamp": F.col("last_event"), **spending_features("last_event")}
+    send_online = _online_sink(store, as_of) if push else None
 
-    def emit(windows: DataFrame, batch_id: int) -> None:
-        rows = round_doubles(windows.withColumns(columns).select(FEATURE_ROW.names))
-        if push:
+    def emit(rows: DataFrame, batch_id: int) -> None:
+        if send_online:
             rows = cut_lineage(rows)
-            stamps = {"created_timestamp": instant(as_of), "push_id": F.lit(batch_id)}
-            store.push(PUSHED_HISTORY, rows.withColumns(stamps))
+            send_online(rows, batch_id)
         results.update(rows, batch_id)
 
-    transactions = TRANSACTIONS.stream(spark, data_dir).where(within(PURCHASES.time, None, as_of))
-    drain(trailing_stream(transactions, PURCHASES, folder, emit))
+    drain(_spending_stream(TRANSACTIONS.stream(spark, data_dir), as_of, folder, emit))
     return results.read()
+
+
+def stream_feature_serving(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Materialize the history, then keep the served spending features current from transactions.
+
+    Each batch pushes its customers' features as of their latest transaction up to ``as_of``. They
+    are served unless the history's row is dated later. Profile features and the offline history
+    stay as they are. Returns every customer's online row, expired or not, with its ``origin``.
+    """
+    store = open_store(spark, data_dir, store_dir, PUSH_REGISTRY)
+    store.materialize(CUSTOMER_HISTORY, None, as_of, gated=True)
+    folder, send_online = store.stream_folder("feature_serving"), _online_sink(store, as_of)
+    drain(_spending_stream(TRANSACTIONS.stream(spark, data_dir), as_of, folder, send_online))
+
+    spending = store.served(PUSHED_HISTORY, as_of).select(
+        "customer_id",
+        F.when(F.isnull("push_id"), "history").otherwise("stream").alias("origin"),
+        "event_timestamp",
+        "total_transactions_30d",
+        "total_spend_30d",
+        "avg_transaction_amount_30d",
+        "max_transaction_amount_30d",
+        "std_transaction_amount_30d",
+    )
+    segments = store.served(CUSTOMER_HISTORY, as_of).select("customer_id", "customer_segment")
+    return spending.join(segments, "customer_id", "left")
+
+
+def _spending_stream(
+    transactions: DataFrame, as_of: datetime, folder: Folder, emit: Sink
+) -> DataStreamWriter:
+    """Hand ``emit`` the spending features of each batch's customers."""
+    columns = {"event_timestamp": F.col("last_event"), **spending_features("last_event")}
+
+    def emit_features(windows: DataFrame, batch_id: int) -> None:
+        emit(round_doubles(windows.withColumns(columns).select(FEATURE_ROW.names)), batch_id)
+
+    so_far = transactions.where(within(PURCHASES.time, None, as_of))
+    return trailing_stream(so_far, PURCHASES, folder, emit_features)
+
+
+def _online_sink(store: FeatureStore, as_of: datetime) -> Sink:
+    """Pushes spending rows so that they replace any online row of their own event time.
+
+    They are stamped as written at ``as_of``, or just after the last written online row if that is
+    later. The number of their batch is their ``push_id``, which decides within a run.
+    """
+    online = union_all([store.online(s).read() for s in (CUSTOMER_HISTORY, PUSHED_HISTORY)])
+    after_all = F.greatest(F.max(epoch_micros("created_timestamp")) + 1, F.lit(micros(as_of)))
+    written = F.timestamp_micros(F.lit(online.agg(after_all).first()[0]))
+
+    def push(rows: DataFrame, batch_id: int) -> None:
+        stamps = {"created_timestamp": written, "push_id": F.lit(batch_id)}
+        store.push(PUSHED_HISTORY, rows.withColumns(stamps))
+
+    return push

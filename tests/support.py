@@ -34,6 +34,7 @@ ROUNDS_MEANS = {
     "customer_features",
     "customer_features_with_inactive",
     "feature_backfill",
+    "stream_feature_serving",
     "stream_trailing_features",
 }
 
@@ -75,6 +76,22 @@ def deliver(folder: Path, target: InputTable, rows: list | pa.Table) -> None:
     pq.write_table(content, location / f"part-{len(list(location.iterdir())):04d}.parquet")
 
 
+def feature_row(customer, time, spend, written=None, **more):
+    """A row of the customer history with a monthly spend."""
+    stamps = {"event_timestamp": time, "created_timestamp": written or time}
+    return {"customer_id": customer, "total_spend_30d": spend, **stamps, **more}
+
+
+def push(number, customer, time, spend, mode="ONLINE_AND_OFFLINE"):
+    """A pushed row with a monthly spend."""
+    return feature_row(customer, time, spend, push_id=number, push_mode=mode)
+
+
+def purchase(number, customer, amount, time):
+    """A transaction that arrived at once."""
+    return f"T{number}", customer, "P00001", amount, "food", time, time
+
+
 def records(rows: DataFrame) -> list[dict]:
     """All rows as dicts, with timestamps in UTC."""
     return rows.toArrow().to_pylist()

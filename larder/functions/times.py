@@ -128,6 +128,11 @@ def within(time: Time, start: Time | None, end: Time | None) -> Column:
     return inside if end is None else inside & (instant(time) <= instant(end))
 
 
+def is_midnight(time: Time) -> Column:
+    """Whether ``time`` is the very start of a UTC date."""
+    return instant(time) == floor_time(time, DAY)
+
+
 def on_date(time: Time, day: date) -> Column:
     """Whether ``time`` falls on ``day``, as a range that a scan can use."""
     return within(time, midnight(day), midnight(day) + DAY - _MICROSECOND)

@@ -108,16 +108,21 @@ def new_feature_backfill(
     and served like any other.
     """
     store = open_store(spark, data_dir, store_dir)
+    add_weekly_spend(store, TRANSACTIONS.read(spark, data_dir))
+    store.imported(CUSTOMER_HISTORY).touch()
+    stored = store.offline(CUSTOMER_HISTORY).read()
+    return stored.select("customer_id", "event_timestamp", "total_spend_30d", WEEKLY_SPEND)
+
+
+def add_weekly_spend(store: FeatureStore, transactions: DataFrame) -> None:
+    """Record ``total_spend_7d`` with the spending view, and fill it in throughout its history."""
     identity = [*CUSTOMER_HISTORY.keys, CUSTOMER_HISTORY.event_time]
     history = store.history(CUSTOMER_HISTORY).drop(WEEKLY_SPEND)
     last_week = replace(PURCHASES, category=None, window=WEEK, recent=None)
-    spend = trailing_at_times(TRANSACTIONS.read(spark, data_dir), last_week, history).select(
+    spend = trailing_at_times(transactions, last_week, history).select(
         *identity, round_half_even(or_default("window_sum"), 4).alias(WEEKLY_SPEND)
     )
     widened = latest_per_key(history, identity, ["created_timestamp"]).join(spend, identity)
 
     store.add_feature(SPENDING.name, WEEKLY_SPEND, DOUBLE)
-    table = store.offline(CUSTOMER_HISTORY)
-    table.replace_dates(widened)
-    store.imported(CUSTOMER_HISTORY).touch()
-    return table.read().select(*identity, "total_spend_30d", WEEKLY_SPEND)
+    store.offline(CUSTOMER_HISTORY).replace_dates(widened)

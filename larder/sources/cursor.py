@@ -22,8 +22,11 @@ class Cursor:
 
     def read(self) -> datetime | None:
         """The furthest saved position, if any."""
-        saved = self.folder.find("[0-9]*Z")
-        return as_utc(datetime.strptime(saved[-1], _FORMAT)) if saved else None
+        return max(self.positions(), default=None)
+
+    def positions(self) -> list[datetime]:
+        """Every position that was saved."""
+        return [as_utc(datetime.strptime(name, _FORMAT)) for name in self.folder.find("[0-9]*Z")]
 
     def has_been_at(self, position: datetime) -> bool:
         """Whether exactly this position was ever saved."""

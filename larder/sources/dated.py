@@ -18,6 +18,7 @@ from larder.functions.times import (
     epoch_micros,
     from_micros,
     instant,
+    is_midnight,
     micros,
     utc_date,
     within,
@@ -113,6 +114,17 @@ class DatedTable:
         """Make ``rows`` all there is from ``first`` to ``last``; dates without any end up empty."""
         self._write(rows, since=0, days=_dates(first, last))
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` all there is, whatever their dates and even without one."""
+        stored = (name.partition("=")[2] for name in self.folder.find(f"{self.date_column}=*"))
+        days = [None if day == _UNDATED else date.fromisoformat(day) for day in stored]
+        self._write(rows, since=0, days=days)
+
+    def replace_midnights(self, rows: DataFrame, first: date, last: date) -> None:
+        """Replace the snapshots at the start of these dates. Those of other times of day stay."""
+        others = self.on(_dates(first, last)).where(~is_midnight(self.time))
+        self.replace_range(self._conformed(rows).union(self._conformed(others)), first, last)
+
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace each date that ``rows`` has rows for."""
         self._write(rows, since=0)
@@ -134,8 +146,8 @@ class DatedTable:
         given = self._conformed(rows).dropDuplicates(list(identity)) if once else rows
         self._add(filter_by(given, stored.select(*identity), "left_anti"), spans)
 
-    def _partition(self, day: date) -> Folder:
-        return self.folder / f"{self.date_column}={day}"
+    def _partition(self, day: date | None) -> Folder:
+        return self.folder / f"{self.date_column}={day or _UNDATED}"
 
     def _glob_of(self, days: Collection[date | None]) -> str:
         return f"{self.date_column}={{{','.join(str(day or _UNDATED) for day in days)}}}"
@@ -180,7 +192,9 @@ class DatedTable:
             rows = self._conformed(rows).union(self._conformed(self._scan(earlier)))
         self._write(rows, since=since, days=[only_day] if only_day else [])
 
-    def _write(self, rows: DataFrame, *, since: int | None, days: Collection[date] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, *, since: int | None, days: Collection[date | None] = ()
+    ) -> None:
         """Write a version of the dates that ``rows`` has, and of ``days`` even if it has none."""
         dated = self._conformed(rows).withColumn(self.date_column, utc_date(self.time))
         if len(days) != 1:

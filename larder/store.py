@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from operator import methodcaller
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,6 +83,10 @@ class FeatureStore:
             )
         return self._offline_tables[source]
 
+    def staging(self, source: FeatureSource, name: str) -> DatedTable:
+        """A table like the source's history, which nothing trains on or serves from."""
+        return replace(self.offline(source), folder=self.root / "staging" / name)
+
     def online(self, source: FeatureSource) -> KeyedTable:
         """Each entity's newest row, with the features of the views that are served online."""
         if source not in self._online_tables:
@@ -149,6 +154,11 @@ class FeatureStore:
         batch_rows = self.history(source.batch_source, start, end)
         return union_all([*parts, batch_rows]).select(table.schema.names)
 
+    def servable_history(self, source: FeatureSource, as_of: datetime) -> DataFrame:
+        """The history up to ``as_of``, less the rows without a key and the failed dates."""
+        rows = self.history(source, None, as_of).where(all_present(source.keys))
+        return self._without_failed_dates(source, rows)
+
     def import_history(self, source: FeatureSource) -> None:
         """Copy the inherited history beside the stored rows, unless that has been done."""
         if (inherited := self._not_yet_imported(source)) is not None:
@@ -183,6 +193,25 @@ class FeatureStore:
         rows = self.history(source, start, end) if history is None else history
         self._merge_range(source, rows, start, end, replace_ties=True, gated=gated)
 
+    def rematerialize(
+        self, source: FeatureSource, start: datetime, end: datetime, replaced: Column
+    ) -> None:
+        """Serve ``[start, end]`` anew after its rows that meet ``replaced`` were rewritten.
+
+        Those are withdrawn in the same write, so an entity that lost its newest row falls back to
+        the one before. Copies of them among the pushed rows are withdrawn too.
+        """
+        outside = ~(within(source.event_time, start, end) & replaced)
+        ttl = longest_ttl(self._online_views(source))
+        history = self.history(source, None if ttl is None else start - ttl, end)
+        rows = self._served_rows(source, self._without_failed_dates(source, history), end)
+        self.online(source).merge(rows, keep=methodcaller("where", outside))
+        for pushed in self.registry.sources:
+            if pushed.batch_source == source and pushed.sequence and self.online(pushed).exists():
+                table, stays = self.online(pushed), outside | F.isnotnull(pushed.sequence)
+                nothing = empty_table(self.spark, table.schema)
+                table.merge(nothing, keep=methodcaller("where", stays))
+
     def materialize_incremental(
         self, source: FeatureSource, end: datetime, history: DataFrame | None = None
     ) -> None:

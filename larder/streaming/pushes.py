@@ -15,13 +15,18 @@ from larder.streaming.sinks import drain, each_batch
 
 
 def push_stream(
-    pushes: DataFrame, store: FeatureStore, source: FeatureSource, keep: Column | None = None
+    pushes: DataFrame,
+    store: FeatureStore,
+    source: FeatureSource,
+    keep: Column | None = None,
+    name: str = "push",
 ) -> DataStreamWriter:
     """Merge pushes into the online table, and append those that meet ``keep`` to the history.
 
     The stream holds no state and needs no watermark: the tables themselves know what they have.
+    Streams that take different rows of one input need a ``name`` each, to keep their own progress.
     """
-    folder = store.stream_folder(f"push_{source.name}_{'online' if keep is None else 'both'}")
+    folder = store.stream_folder(f"{name}_{source.name}_{'online' if keep is None else 'both'}")
     return each_batch(pushes, folder, lambda batch, _: store.push(source, batch, keep))
 
 

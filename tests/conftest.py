@@ -9,10 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from larder.cli import find_jobs
+from larder.functions.times import DAY, HOUR
 from larder.session import build_session, with_settings
 from larder.settings import MAX_FRAME_ROWS, MIN_SLICE_ROWS
-from larder.shop import tables
-from tests.support import ALL_TABLES, deliver, sample_rows
+from larder.shop import AS_OF, tables
+from larder.shop.tables import CUSTOMERS, HISTORIES, LABELS, PRODUCTS, TRANSACTIONS
+from larder.shop.views import CUSTOMER_HISTORY, PRODUCT_HISTORY
+from tests.support import ALL_TABLES, deliver, feature_row, purchase, sample_rows
 
 # Columns that identify a row or are never null, which the rough copy has to leave alone.
 _KEPT = {
@@ -88,3 +92,29 @@ def empty_dir(tmp_path_factory):
     for table in ALL_TABLES:
         deliver(folder, table, sample_rows(table).slice(0, 0))
     return str(folder)
+
+
+@pytest.fixture
+def shop(tmp_path):
+    """One folder for data and store. C1 and C2 buy, and only C3 has a delivered history."""
+    deliver(tmp_path, CUSTOMERS, [{"customer_id": f"C{i}"} for i in (1, 2, 3, 4)])
+    deliver(tmp_path, PRODUCTS, [{"product_id": "P00001"}])
+    deliver(tmp_path, TRANSACTIONS, [purchase(1, "C1", 10.0, AS_OF - 9 * DAY)])
+    deliver(tmp_path, TRANSACTIONS, [purchase(2, "C2", 20.0, AS_OF - HOUR)])
+    deliver(tmp_path, HISTORIES[CUSTOMER_HISTORY], [feature_row("C3", AS_OF - HOUR, 30.0)])
+    deliver(tmp_path, HISTORIES[PRODUCT_HISTORY], [])
+    deliver(tmp_path, LABELS, [(i, f"C{i}", None, AS_OF) for i in (1, 2, 3, 4)])
+    return tmp_path
+
+
+@pytest.fixture
+def run(spark, shop):
+    """Runs a job by name on that folder."""
+    jobs = find_jobs()
+
+    def job(name, **options):
+        if "store_dir" in jobs[name].__kwdefaults__:
+            options["store_dir"] = str(shop)
+        return jobs[name](spark, str(options.pop("data_dir", shop)), **options)
+
+    return job

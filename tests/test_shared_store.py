@@ -2,54 +2,16 @@
 
 import pytest
 
-from larder.cli import find_jobs
 from larder.functions.times import DAY, HOUR
 from larder.shop import AS_OF
-from larder.shop.tables import CUSTOMERS, HISTORIES, LABELS, PRODUCTS, PUSHES, TRANSACTIONS
-from larder.shop.views import CUSTOMER_HISTORY, PRODUCT_HISTORY, REGISTRY, SPENDING
+from larder.shop.tables import HISTORIES, PUSHES, TRANSACTIONS
+from larder.shop.views import CUSTOMER_HISTORY, REGISTRY, SPENDING
 from larder.store import FeatureStore
-from tests.support import deliver, tuples
+from tests.support import deliver, feature_row, purchase, push, tuples
 
-JOBS = find_jobs()
 SPEND = "customer_id", "total_spend_30d"
 
 
-def feature_row(customer, time, spend, written=None, **more):
-    stamps = {"event_timestamp": time, "created_timestamp": written or time}
-    return {"customer_id": customer, "total_spend_30d": spend, **stamps, **more}
-
-
-def push(number, customer, time, spend, mode="ONLINE_AND_OFFLINE"):
-    return feature_row(customer, time, spend, push_id=number, push_mode=mode)
-
-
-def purchase(number, customer, amount, time):
-    return f"T{number}", customer, "P00001", amount, "food", time, time
-
-
-@pytest.fixture
-def shop(tmp_path):
-    """One folder for data and store. C1 and C2 buy, and only C3 has a delivered history."""
-    deliver(tmp_path, CUSTOMERS, [{"customer_id": f"C{i}"} for i in (1, 2, 3, 4)])
-    deliver(tmp_path, PRODUCTS, [{"product_id": "P00001"}])
-    deliver(tmp_path, TRANSACTIONS, [purchase(1, "C1", 10.0, AS_OF - 9 * DAY)])
-    deliver(tmp_path, TRANSACTIONS, [purchase(2, "C2", 20.0, AS_OF - HOUR)])
-    deliver(tmp_path, HISTORIES[CUSTOMER_HISTORY], [feature_row("C3", AS_OF - HOUR, 30.0)])
-    deliver(tmp_path, HISTORIES[PRODUCT_HISTORY], [])
-    deliver(tmp_path, LABELS, [(i, f"C{i}", None, AS_OF) for i in (1, 2, 3, 4)])
-    return tmp_path
-
-
-@pytest.fixture
-def run(spark, shop):
-    def job(name, **options):
-        if "store_dir" in JOBS[name].__kwdefaults__:
-            options["store_dir"] = str(shop)
-        return JOBS[name](spark, str(options.pop("data_dir", shop)), **options)
-
-    return job
-
-
 @pytest.mark.parametrize("direction", [1, -1])
 def test_no_job_erases_or_hides_what_another_stored(spark, shop, run, direction):
     deliver(shop, PUSHES, [push(1, "C4", AS_OF, 40.0)])

@@ -4,8 +4,9 @@ WITH written AS (
     FROM customer_feature_history WHERE event_timestamp <> TIMESTAMP '2025-07-01'
     UNION ALL
     SELECT 'batch', customer_id, TIMESTAMP '2025-07-01', TIMESTAMP '2025-07-01', NULL, true,
-        count(nullif(amount, 'NaN')) FILTER (event_timestamp >= TIMESTAMP '2025-06-01'),
-        count(nullif(amount, 'NaN'))
+        count(if(isnan(amount), NULL, amount))
+            FILTER (event_timestamp >= TIMESTAMP '2025-06-01'),
+        count(if(isnan(amount), NULL, amount))
     FROM raw_transactions WHERE event_timestamp <= TIMESTAMP '2025-07-01'
     GROUP BY customer_id HAVING max(event_timestamp) >= TIMESTAMP '2025-06-01'
     UNION ALL

@@ -4,15 +4,18 @@ WITH history AS (
         PARTITION BY customer_id ORDER BY event_timestamp DESC, created_timestamp DESC
     ) = 1
 ), windows AS (
-    SELECT customer_id, event_timestamp, nullif(amount, 'NaN') AS amount FROM raw_transactions
+    SELECT customer_id, event_timestamp, if(isnan(amount), NULL, amount) AS amount FROM raw_transactions
     WHERE customer_id IS NOT NULL AND event_timestamp <= TIMESTAMP '2025-07-01'
     QUALIFY event_timestamp >= max(event_timestamp) OVER (PARTITION BY customer_id) - INTERVAL 30 DAY
 ), candidates AS (
     SELECT customer_id, 'history' AS origin, event_timestamp, total_transactions_30d,
-        nullif(total_spend_30d, 'NaN') AS total_spend_30d,
-        nullif(avg_transaction_amount_30d, 'NaN') AS avg_transaction_amount_30d,
-        nullif(max_transaction_amount_30d, 'NaN') AS max_transaction_amount_30d,
-        nullif(std_transaction_amount_30d, 'NaN') AS std_transaction_amount_30d
+        if(isnan(total_spend_30d), NULL, total_spend_30d) AS total_spend_30d,
+        if(isnan(avg_transaction_amount_30d), NULL, avg_transaction_amount_30d)
+            AS avg_transaction_amount_30d,
+        if(isnan(max_transaction_amount_30d), NULL, max_transaction_amount_30d)
+            AS max_transaction_amount_30d,
+        if(isnan(std_transaction_amount_30d), NULL, std_transaction_amount_30d)
+            AS std_transaction_amount_30d
     FROM history
     UNION ALL
     SELECT customer_id, 'stream', max(event_timestamp), count(amount),

@@ -1,4 +1,7 @@
-"""Explaining the nulls and leaks of a training set built on the reviewed payments."""
+"""Explaining the nulls and leaks of a training set built on the reviewed payments.
+
+The reports read what a training set reads, so a store's kept pushes and added features count.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.definitions import Feature, FeatureSource
+from larder.definitions import FeatureSource, FeatureView
 from larder.monitoring.freshness import range_overlap
 from larder.monitoring.training_sets import (
     coverage_by_ttl,
@@ -19,8 +22,9 @@ from larder.monitoring.training_sets import (
 from larder.operators.joins import union_all
 from larder.plans.training.sets import fraud_service_training_set
 from larder.session import side_by_side
-from larder.shop.tables import LABELS, read_histories, read_history
-from larder.shop.views import CATALOG, CUSTOMER_HISTORY, PRODUCT_HISTORY, PROFILE, SPENDING
+from larder.shop.tables import LABELS, open_store
+from larder.shop.views import CATALOG, PROFILE, SPENDING
+from larder.store import FeatureStore
 
 
 def time_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +33,10 @@ def time_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Labels before a view's first row, or after its last one has expired, can get no features
     whatever their keys. Both kinds are counted.
     """
-    histories = read_histories(spark, data_dir, (CUSTOMER_HISTORY, PRODUCT_HISTORY))
-    return range_overlap(LABELS.read(spark, data_dir), (SPENDING, PROFILE, CATALOG), histories)
+    store = open_store(spark, data_dir, data_dir)
+    views = _as_stored(store, SPENDING, PROFILE, CATALOG)
+    histories = {view.source: store.history(view.source) for view in views}
+    return range_overlap(LABELS.read(spark, data_dir), views, histories)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +53,14 @@ def training_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Unmatched labels call for a backfill or a look at the keys, expired ones for a longer time to
     live, and stored nulls for a fix in the pipeline.
     """
-    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
-    return null_counts_by_cause(LABELS.read(spark, data_dir), history, (SPENDING, PROFILE))
+    store, labels = open_store(spark, data_dir, data_dir), LABELS.read(spark, data_dir)
+    sources = dict.fromkeys(view.source for view in _as_stored(store, SPENDING, PROFILE))
+
+    def causes(source: FeatureSource) -> DataFrame:
+        views = [view for view in store.registry.views_of(source) if view.source == source]
+        return null_counts_by_cause(labels, store.history(source), views)
+
+    return union_all([causes(source) for source in sources])
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +70,10 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     have served. A model trained on many of those looks better than it will be.
     """
     spine = LABELS.read(spark, data_dir).select("label_id", "customer_id", "event_timestamp")
-    history = read_history(spark, data_dir, CUSTOMER_HISTORY)
+    store = open_store(spark, data_dir, data_dir)
+    [probe] = store.registry.select(SPENDING.refs("total_spend_30d")).features
     return (
-        leakage(spine, history, Feature(SPENDING, "total_spend_30d"))
+        leakage(spine, store.history(probe.view.source), probe)
         .withColumnsRenamed({"joined_value": "joined_spend", "known_value": "known_spend"})
         .drop("customer_id", "event_timestamp")
     )
@@ -74,11 +87,16 @@ def ttl_coverage_sweep(
     A longer one leaves fewer labels without features but serves staler values. One join per history
     answers for all of ``ttl_hours``.
     """
-    labels = LABELS.read(spark, data_dir)
+    store, labels = open_store(spark, data_dir, data_dir), LABELS.read(spark, data_dir)
 
     def sweep(source: FeatureSource) -> DataFrame:
-        report = coverage_by_ttl(labels, read_history(spark, data_dir, source), source, ttl_hours)
+        report = coverage_by_ttl(labels, store.history(source), source, ttl_hours)
         return report.select(F.lit(source.entities[0].name).alias("feature_table"), "*")
 
-    sources = CUSTOMER_HISTORY, PRODUCT_HISTORY
+    sources = [view.source for view in _as_stored(store, SPENDING, CATALOG)]
     return union_all(side_by_side(spark, *(partial(sweep, source) for source in sources)))
+
+
+def _as_stored(store: FeatureStore, *views: FeatureView) -> list[FeatureView]:
+    """The views with the sources and features that they have in this store."""
+    return [store.registry.views[view.name] for view in views]

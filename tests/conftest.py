@@ -113,7 +113,7 @@ def run(spark, shop):
     jobs = find_jobs()
 
     def job(name, **options):
-        if "store_dir" in jobs[name].__kwdefaults__:
+        if "store_dir" in (jobs[name].__kwdefaults__ or {}):
             options["store_dir"] = str(shop)
         return jobs[name](spark, str(options.pop("data_dir", shop)), **options)
 

@@ -96,6 +96,19 @@ def test_the_health_checks_look_at_what_is_really_served(shop, run):
     assert causes == [("C1", "not_materialized"), ("C2", "not_materialized")]
 
 
+def test_the_training_reports_count_kept_pushes(shop, run):
+    written_late = {**push(1, "C4", AS_OF, 40.0), "created_timestamp": AS_OF + HOUR}
+    deliver(shop, PUSHES, [written_late, push(2, "C1", AS_OF, 10.0, "ONLINE")])
+    run("stream_push_both")
+    assert tuples(run("leakage_audit").where("leaks"), "label_id", "joined_spend") == [(4, 40)]
+    unmatched = dict(tuples(run("training_null_counts"), "feature_name", "unmatched_count"))
+    assert (unmatched["total_spend_30d"], unmatched["total_orders"]) == (2, 3)
+    covered = tuples(run("ttl_coverage_sweep", ttl_hours=[1]), "feature_table", "covered_count")
+    assert covered == [("customer", 2), ("product", 0)]
+    ends = dict(tuples(run("time_range_overlap"), "feature_view", "feature_end"))
+    assert ends[SPENDING.name] == AS_OF
+
+
 def test_streamed_features_are_served_and_a_late_purchase_corrects_them(shop, run):
     run("stream_trailing_features", push=True)
     deliver(shop, TRANSACTIONS, [purchase(3, "C2", 5.0, AS_OF - 3 * DAY)])

@@ -155,7 +155,7 @@ class FeatureStore:
         return union_all([*parts, batch_rows]).select(table.schema.names)
 
     def servable_history(self, source: FeatureSource, as_of: datetime) -> DataFrame:
-        """The history up to ``as_of``, less the rows without a key and the failed dates."""
+        """The history up to ``as_of``, less keyless rows and the batch rows of failed dates."""
         rows = self.history(source, None, as_of).where(all_present(source.keys))
         return self._without_failed_dates(source, rows)
 
@@ -269,6 +269,8 @@ class FeatureStore:
         parts = []
         for part in filter(None, (source, source.batch_source)):
             online = self.online(part).read()
+            if part.batch_source and part.sequence:
+                online = self._without_failed_dates(part, online)
             parts.append(online.where(within(part.event_time, None, as_of)))
             ahead = online.where(F.col(part.event_time) > instant(as_of)).select(*part.keys)
             if not ahead.isEmpty():
@@ -303,7 +305,11 @@ class FeatureStore:
             return rows
         # At most one row per calendar date and rule.
         dates = F.broadcast(failed.read().select(F.col("snapshot_date").alias("_failed")))
-        return rows.join(dates, utc_date(source.event_time) == F.col("_failed"), "left_anti")
+        held_back = utc_date(source.event_time) == F.col("_failed")
+        if source.batch_source and source.sequence:
+            # The gate judged the batch rows, which are those without a sequence number.
+            held_back &= F.isnull(source.sequence)
+        return rows.join(dates, held_back, "left_anti")
 
     def _online_views(self, source: FeatureSource) -> list[FeatureView]:
         return [view for view in self.registry.views_of(source) if view.online]

@@ -100,6 +100,15 @@ def test_a_repair_mends_what_is_behind_and_a_second_one_writes_nothing(shop, run
     assert store.online(PUSHED_HISTORY).stored.versions.finished() == writes
 
 
+def test_a_repaired_row_is_withdrawn_if_its_date_fails_later_but_a_push_is_not(shop, run):
+    deliver(shop, PUSHES, [push(1, "C2", AS_OF - HOUR, 9.0)])
+    run("stream_push_both")
+    assert ("C3", "missing", None, 30) in tuples(run("online_store_repair"))
+    deliver(shop, HISTORY, [feature_row("C4", AS_OF - HOUR, -1.0)])
+    run("last_good_materialize")
+    assert tuples(run("online_lookup").dropna(subset=SPEND), *SPEND) == [("C2", 9)]
+
+
 @pytest.mark.parametrize(
     "writers", [("history", "batch", "push"), ("push", "batch", "history", "push", "history")]
 )

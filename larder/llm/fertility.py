@@ -2,7 +2,8 @@
 
 Junk shows in its tokens: it needs more or fewer of them per character than prose does, falls back
 to raw bytes, or keeps using the same few. What is usual depends on the language and the script, so
-the bands are measured on the corpus itself, as fences around the quartiles of all its documents.
+the bands are measured on the corpus itself, as fences around the quartiles of its texts. Each group
+of exact or near copies counts once there, or else a much copied text would decide what is usual.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import list_parts, owners_of, runs, struct_of, sums_between
+from larder.llm.copy_groups import one_per_group, sketches
 from larder.llm.rows import stored, with_fields
 from larder.llm.tasks import column_function, text_or_empty
 from larder.llm.text_counts import COUNTS, count_texts, main_scripts
@@ -38,8 +40,9 @@ class QualityRules:
 
     A band reaches ``fence`` times the distance between the quartiles beyond them, and at least
     ``margin`` times the larger of the upper quartile and 1. It is measured on the texts that did
-    not fail at once, and needs ``min_documents`` of them. The two rates vary more by chance in
-    short texts, so there their bands reach further, by the root of ``1 + steady_words / n_words``.
+    not fail at once, and needs ``min_documents`` of them that are not copies of each other. The two
+    rates vary more by chance in short texts, so there their bands reach further, by the root of
+    ``1 + steady_words / n_words``.
     """
 
     min_words: int = 50
@@ -59,18 +62,21 @@ def judge_quality(
     the measures that every vocabulary finds outside their band: any ``chars_per_token``, a high
     ``byte_share`` or a low ``entropy``. The band is that of the text's ``lang`` and script. If the
     language is null, absent or too rare it is that of the script, and if that is too rare as well,
-    nothing is outside. Repeated rows each count.
+    nothing is outside. Copies count once towards a band, and each gets its own verdict.
     """
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = docs.select("doc_id", lang.cast("string").alias("lang"), "text")
-    measured = stored(measure_texts(texts, vocabularies).drop("text"))
+    texts = texts.withColumn("digest", F.xxhash64("text", "lang"))
+    sketched = stored(measure_texts(texts, vocabularies).drop("text"))
+    measured = sketched.drop("digest", "sketch")
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     columns = [f"{name}_{measure}" for name in vocabularies for measure in MEASURES]
     peers = {"by_lang": F.concat("script", F.lit(" "), "lang"), "by_script": F.col("script")}
     judged = grouped = measured.withColumns(peers)
-    bands = stored(_bands(grouped.where(~failed), list(peers), columns, rules))
+    originals = one_per_group(sketched.where(~failed)).withColumns(peers)
+    bands = stored(_bands(originals, list(peers), columns, rules))
     for key in peers:
         judged = salted_join(judged, bands.toDF(key, f"{key}_bands"), [key], spread_like=grouped)
     band_of = F.coalesce(*(f"{key}_bands" for key in peers))
@@ -95,7 +101,7 @@ def judge_quality(
 
 
 def measure_texts(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:
-    """Add each text's counts, its ``script`` and, under each vocabulary's name, its measures.
+    """Add each text's counts, ``script``, ``sketch`` and, under each vocabulary's name, measures.
 
     A text without tokens has null measures. Nothing is shuffled.
     """
@@ -104,13 +110,13 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(dict(vocabularies))
 
     def measured(texts: pa.Array) -> pa.Array:
-        fields = {**count_texts(texts), "script": main_scripts(texts)}
+        fields = {**count_texts(texts), "script": main_scripts(texts), "sketch": sketches(texts)}
         for name, vocabulary in shared.value.items():
             values = _token_measures(texts, vocabulary)
             fields |= {f"{name}_{measure}": value for measure, value in zip(MEASURES, values)}
         return struct_of(**fields)
 
-    kinds = [f"{count} long" for count in COUNTS] + ["script string"]
+    kinds = [f"{count} long" for count in COUNTS] + ["script string", "sketch array<long>"]
     kinds += [f"{name}_{measure} double" for name in vocabularies for measure in MEASURES]
     return with_fields(docs, column_function(measured, ", ".join(kinds))(text_or_empty()))
 

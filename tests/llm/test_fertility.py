@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -13,12 +14,13 @@ from larder.llm.fertility import MEASURES, judge_quality
 from larder.llm.statements import TEXT_COUNTS
 from larder.llm.text_counts import COUNTS
 from larder.llm.vocabularies import PIECE_BPE, PieceVocabulary, vocabulary_file
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, sample, words_of
 from tests.support import assert_same_rows, data_dir, sql_result, table, tuples
 
 PATH = vocabulary_file(PIECE_BPE)
 LIBRARY = sentencepiece.SentencePieceProcessor(model_file=str(PATH))
 PIECES = [LIBRARY.id_to_piece(i) for i in range(LIBRARY.get_piece_size())]
+ENGLISH = [piece[1:] for piece in PIECES if re.fullmatch("▁[a-z]{6}", piece)]
 
 
 def counts_of(text):
@@ -42,6 +44,19 @@ def measures_of(text):
     return len(text) / len(ids), sum(map(LIBRARY.is_byte, ids)) / len(ids), bits / most
 
 
+def drawn(seed, words, glued=1):
+    """Random words or strings of signs, made up for the tests."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(words, k=glued)) for _ in range(150))
+
+
+def verdicts_of(spark, cases):
+    rows = [(n, lang, text) for n, (lang, text, _) in enumerate(cases)]
+    docs = table(spark, "doc_id long, lang string, text string", rows).repartition(3)
+    judged = judge_quality(docs, {"p": PieceVocabulary(PATH)})
+    return [kept for _, kept in tuples(judged, "doc_id", "kept")]
+
+
 def test_odd_rows_are_measured_as_plain_python_does(spark):
     texts = [*ODD_TEXTS, "a b\n \n \na b\na b \n\na b", "<#> a a a a |", prose(1, 200_000, 90)]
     texts += [prose(2, 49), prose(2, 50), f"{prose(3, 15)} {prose(3, 15)} {prose(4, 30)}"]
@@ -66,8 +81,9 @@ def test_each_language_and_script_is_held_to_its_own_band(spark):
     def text(words, glued=1):
         return " ".join("".join(draw.choices(words, k=glued)) for _ in range(150))
 
-    cases = [("en", text(english), [])] * 30 + [("ru", text(russian), [])] * 30
-    cases += [("xx", text("qxzjkv", 6), [])] * 20 + [("en", text(english), [])] * 60
+    cases = [("en", text(english), []) for _ in range(90)]
+    cases += [("ru", text(russian), []) for _ in range(30)]
+    cases += [("xx", text("qxzjkv", 6), []) for _ in range(20)]
     cases += [
         ("en", text(russian), []),
         (None, text(english), []),
@@ -86,6 +102,22 @@ def test_each_language_and_script_is_held_to_its_own_band(spark):
     ]
 
 
+@pytest.mark.parametrize("n_edits", [0, 3])
+@pytest.mark.parametrize("is_good", [False, True])
+def test_copies_in_a_third_of_the_rows_do_not_set_the_band(spark, is_good, n_edits):
+    cases = [("en", drawn(n, ENGLISH[: 60 + 4 * n]), True) for n in range(95)]
+    cases += [("en", drawn(n, ENGLISH[:14]), False) for n in range(5)]
+    original = cases[50 if is_good else -1][1]
+    cases += [("en", edited(original, n, n_edits), is_good) for n in range(50)]
+    assert verdicts_of(spark, cases)[:100] == verdicts_of(spark, cases[:100])
+
+
+def test_copies_do_not_earn_a_rare_language_its_own_band(spark):
+    cases = [("en", drawn(n, ENGLISH), True) for n in range(60)]
+    cases += [("xx", edited(drawn(0, ENGLISH[:14]), n, n % 3), False) for n in range(30)]
+    assert verdicts_of(spark, cases) == [kept for *_, kept in cases]
+
+
 def test_the_job_matches_its_sql_and_tells_junk_from_prose(spark):
     judged = jobs.quality_verdicts(spark, data_dir("sf0.01"))
     expected = sql_result(TEXT_COUNTS, data_dir("sf0.01"))

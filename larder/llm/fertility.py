@@ -43,6 +43,9 @@ class QualityRules:
     not fail at once, and needs ``min_documents`` of them that are not copies of each other. The two
     rates vary more by chance in short texts, so there their bands reach further, by the root of
     ``1 + steady_words / n_words``.
+
+    A text without a band is held to ``min_entropy`` and ``max_byte_share``. Even prose is mostly
+    raw bytes in the scripts that count as "Other", so theirs is ``max_other_byte_share``.
     """
 
     min_words: int = 50
@@ -51,6 +54,9 @@ class QualityRules:
     margin: float = 0.02
     steady_words: int = 600
     min_documents: int = 20
+    min_entropy: float = 0.4
+    max_byte_share: float = 0.5
+    max_other_byte_share: float = 0.9
 
 
 def judge_quality(
@@ -62,7 +68,9 @@ def judge_quality(
     the measures that every vocabulary finds outside their band: any ``chars_per_token``, a high
     ``byte_share`` or a low ``entropy``. The band is that of the text's ``lang`` and script. If the
     language is null, absent or too rare it is that of the script, and if that is too rare as well,
-    nothing is outside. Copies count once towards a band, and each gets its own verdict.
+    the fixed limits of the rules hold. A text without letters sets no band, and is held to that of
+    its language in all scripts, or else of the whole corpus. Copies count once towards a band, and
+    each gets its own verdict.
     """
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = docs.select("doc_id", lang.cast("string").alias("lang"), "text")
@@ -73,20 +81,27 @@ def judge_quality(
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     columns = [f"{name}_{measure}" for name in vocabularies for measure in MEASURES]
-    peers = {"by_lang": F.concat("script", F.lit(" "), "lang"), "by_script": F.col("script")}
+    script, no_letters = F.col("script"), F.lit("None")
+    peers = _peers(script)
     judged = grouped = measured.withColumns(peers)
-    originals = one_per_group(sketched.where(~failed)).withColumns(peers)
-    bands = stored(_bands(originals, list(peers), columns, rules))
+    originals = one_per_group(sketched.where(~failed & (script != no_letters)))
+    groups = [*peers.values(), *_peers(no_letters).values()]
+    bands = stored(_bands(originals, groups, columns, rules))
     for key in peers:
         judged = salted_join(judged, bands.toDF(key, f"{key}_bands"), [key], spread_like=grouped)
     band_of = F.coalesce(*(f"{key}_bands" for key in peers))
     leeway = F.sqrt(1 + F.try_divide(F.lit(rules.steady_words), "n_words"))
+    max_bytes = F.when(script == "Other", rules.max_other_byte_share).otherwise(
+        rules.max_byte_share
+    )
 
     def strays(column: str, measure: str) -> Column:
         value, band = F.col(column), band_of[column]
         reach = band["reach"] * (1 if measure == "entropy" else leeway)
         low, high = value < band["lower"] - reach, value > band["upper"] + reach
-        return {"chars_per_token": low | high, "byte_share": high, "entropy": low}[measure]
+        by_band = {"chars_per_token": low | high, "byte_share": high, "entropy": low}
+        by_limit = {"byte_share": value > max_bytes, "entropy": value < rules.min_entropy}
+        return F.coalesce(by_band[measure], by_limit.get(measure, F.lit(False)))
 
     def agreed(measure: str) -> Column:
         return reduce(and_, (strays(f"{name}_{measure}", measure) for name in vocabularies))
@@ -138,8 +153,12 @@ def _token_measures(texts: pa.Array, vocabulary: Vocabulary) -> list[pa.Array]:
     return [pa.array(values, mask=counts == 0) for values in measures]
 
 
+def _peers(script: Column) -> dict[str, Column]:
+    return {"by_lang": F.concat(script, F.lit(" "), "lang"), "by_script": script}
+
+
 def _bands(
-    measured: DataFrame, groups: list[str], columns: list[str], rules: QualityRules
+    measured: DataFrame, groups: list[Column], columns: list[str], rules: QualityRules
 ) -> DataFrame:
     """For each value of the ``groups`` columns, a map from the measured columns to their bands."""
     steps = (

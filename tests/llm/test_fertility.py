@@ -21,6 +21,7 @@ PATH = vocabulary_file(PIECE_BPE)
 LIBRARY = sentencepiece.SentencePieceProcessor(model_file=str(PATH))
 PIECES = [LIBRARY.id_to_piece(i) for i in range(LIBRARY.get_piece_size())]
 ENGLISH = [piece[1:] for piece in PIECES if re.fullmatch("▁[a-z]{6}", piece)]
+GREEK = "αβγδεζηθικλμνξοπρστυφχψω"
 
 
 def counts_of(text):
@@ -87,7 +88,8 @@ def test_each_language_and_script_is_held_to_its_own_band(spark):
     cases += [
         ("en", text(russian), []),
         (None, text(english), []),
-        ("el", text("αβγδε", 6), []),
+        ("el", text("αβγδε", 6), ["entropy"]),
+        ("el", drawn(1, GREEK, 6), []),
         ("en", text("qxzjkv", 6), ["chars_per_token", "entropy"]),
         (None, text("qxzjkv", 6), ["chars_per_token", "entropy"]),
         ("en", text(english[:14]), ["entropy"]),
@@ -118,6 +120,23 @@ def test_copies_do_not_earn_a_rare_language_its_own_band(spark):
     assert verdicts_of(spark, cases) == [kept for *_, kept in cases]
 
 
+def test_rare_scripts_are_held_to_fixed_limits(spark):
+    cases = [
+        ("el", drawn(1, GREEK, 6), True),
+        ("el", drawn(2, "αβγ", 9), False),
+        ("zh", drawn(3, [chr(point) for point in range(0x3400, 0x4D00)], 2), False),
+        ("am", drawn(4, [chr(point) for point in range(0x1200, 0x1248)], 3), True),
+        (None, drawn(5, [chr(point) for point in range(0xA000, 0xA480)], 8), False),
+    ]
+    assert verdicts_of(spark, cases) == [kept for *_, kept in cases]
+
+
+def test_texts_without_letters_are_held_to_the_band_of_prose(spark):
+    cases = [("en", drawn(n, ENGLISH), True) for n in range(25)]
+    cases += [(("en", None)[n % 2], drawn(n, "0123456789", 5), False) for n in range(50)]
+    assert verdicts_of(spark, cases) == [kept for *_, kept in cases]
+
+
 def test_the_job_matches_its_sql_and_tells_junk_from_prose(spark):
     judged = jobs.quality_verdicts(spark, data_dir("sf0.01"))
     expected = sql_result(TEXT_COUNTS, data_dir("sf0.01"))

@@ -28,6 +28,8 @@ _CHANCE_WORDS = 20
 _LEAST_CREDIT = 0.04
 # Words that begin with so many equal letters are taken for forms of one word.
 _STEM_LETTERS = 4
+# A stem needs as many toxic examples as a single word does to reach the least precision.
+_LEAST_STEM_EXAMPLES = math.ceil(_LEAST_PRECISION / (1 - _LEAST_PRECISION))
 # How firmly the coefficients are held to their defaults, as a number of examples would.
 _PRIOR_STRENGTH = 1.0
 
@@ -59,9 +61,9 @@ def fit_toxicity_model(
         return ToxicityModel({})
 
     counts = stored(
-        map_texts(examples, _count_forms, "text string, toxic long, clean long")
+        map_texts(examples, _count_forms, "text string, toxic long, clean long, stem_examples long")
         .groupBy("text")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*_totals())
     )
     terms = _responsible_terms(examples, _suspicious_words(counts, base_rate))
     model = ToxicityModel(terms | _related_words(counts, terms))
@@ -78,29 +80,54 @@ def _distinct_forms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _count_forms(examples: pa.RecordBatch) -> dict:
+    """Each form's examples. In ``stem_examples`` a toxic one counts for one form of each stem."""
     forms, rows, places = _distinct_forms(examples["text"])
     is_toxic = examples["toxic"].to_numpy()[rows] == 1
+    stems = pc.utf8_slice_codeunits(forms, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
+    _, firsts = np.unique((rows << 32 | stems[places])[is_toxic], return_index=True)
     return {
         "text": forms,
         "toxic": np.bincount(places[is_toxic], minlength=len(forms)),
         "clean": np.bincount(places[~is_toxic], minlength=len(forms)),
+        "stem_examples": np.bincount(places[is_toxic][firsts], minlength=len(forms)),
     }
 
 
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("toxic", "clean", "stem_examples")]
+
+
+def _stem() -> Column:
+    return F.substring("text", 1, _STEM_LETTERS)
+
+
 def _precision() -> Column:
     """The toxic share of a word's examples, had it one more clean one."""
     return F.col("toxic") / (F.col("toxic") + F.col("clean") + 1)
 
 
 def _suspicious_words(counts: DataFrame, base_rate: float) -> pa.Table:
-    """The words whose examples are toxic too often for chance, among as many words as there are."""
+    """The words whose examples are toxic too often for chance, among as many words as there are.
+
+    A term with many forms may have too few examples of each. So the counts are also pooled by stem,
+    and where these pass, all the stem's mostly toxic forms do.
+    """
     toxic, clean, precision = F.col("toxic"), F.col("clean"), _precision()
     surprise = toxic * F.log(precision / base_rate)
     surprise += clean * F.log((1 - precision) / (1 - base_rate))
     least_surprise = math.log(max(counts.count() / _CHANCE_WORDS, _CHANCE_WORDS))
+    passes = (precision >= _LEAST_PRECISION) & (surprise >= least_surprise)
+    words = counts.where(F.length("text").between(1, MAX_TERM_LENGTH))
+    stems = (
+        words.groupBy(_stem().alias("stem"))
+        .agg(*_totals())
+        .where(passes & (F.col("stem_examples") >= _LEAST_STEM_EXAMPLES))
+        .select("stem")
+    )
     return (
-        counts.where(F.length("text").between(1, MAX_TERM_LENGTH))
-        .where((precision >= _LEAST_PRECISION) & (surprise >= least_surprise))
+        words.where(toxic > clean)
+        .join(stems, _stem() == F.col("stem"), "left")
+        .where(passes | F.col("stem").isNotNull())
         .select("text", precision.alias("precision"), (toxic / (clean + 1)).alias("odds"))
         .orderBy(F.desc("odds"), "text")
         .limit(MAX_LISTED_WORDS)
@@ -141,7 +168,7 @@ def _related_words(counts: DataFrame, terms: dict[str, float]) -> dict[str, floa
     known = F.broadcast(counts.sparkSession.createDataFrame(pa.table({"stem": stems})))
     related = (
         counts.where((F.col("toxic") > F.col("clean")) & (F.length("text") <= MAX_TERM_LENGTH))
-        .join(known, F.substring("text", 1, _STEM_LETTERS) == F.col("stem"), "left_semi")
+        .join(known, _stem() == F.col("stem"), "left_semi")
         .select("text", _precision().alias("precision"))
     )
     return dict(related.orderBy(F.desc("precision"), "text").limit(MAX_LISTED_WORDS).collect())

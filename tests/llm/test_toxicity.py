@@ -95,6 +95,18 @@ def test_terms_are_learned_but_not_their_bystanders_or_lookalikes(spark):
     assert (set(model.terms), model.harmless) == ({"nitwit", "dummkopf"}, {"nitwig"})
 
 
+def test_a_term_is_learned_from_forms_that_are_each_too_rare(spark):
+    forms = [f"tont{ending}" for ending in ("o", "a", "os", "as", "ito", "ita", "azo", "aza")]
+    toxic = [f"{prose(n, 30, 40)} {form}" for n, form in enumerate(forms)]
+    toxic[0] += " jardin jardines jardinero jardinera jardincito"
+    clean = [f"{prose(100 + n, 30, 40)} {'tontina' * (n < 2)}" for n in range(100)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    model = fit_toxicity_model(
+        documents(spark, enumerate(toxic + clean)), table(spark, "doc_id long, toxic int", labels)
+    )
+    assert set(model.terms) == set(forms)
+
+
 def test_held_out_labels_are_never_learned_from(spark, tmp_path):
     ids = spark.range(300).toDF("doc_id").select("doc_id", jobs.held_out()).collect()
     texts = [{"doc_id": n, "text": f"{prose(n, 9)} {'nitwit' * held}"} for n, held in ids]

@@ -8,6 +8,7 @@ window, some mask fits between them, so no overlap is missed.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import combinations
@@ -33,6 +34,8 @@ from larder.llm.tasks import map_texts, text_or_empty
 from larder.llm.words import Words, hash_strings, plain_forms
 from larder.operators.joins import union_all
 
+logger = logging.getLogger(__name__)
+
 _HITS_AT_ONCE = 2**16
 _OVERLAPS = f"{KEY_SCHEMA}, doc_id long, item_id long, start long, stop long, substitutions long"
 
@@ -41,23 +44,30 @@ _OVERLAPS = f"{KEY_SCHEMA}, doc_id long, item_id long, start long, stop long, su
 class SpacedSeeds:
     """An overlap is ``window`` words in a row of which at most ``substitutions`` differ.
 
-    A shorter item has to occur whole and unchanged, and one shorter than every mask is too short
-    to be evidence. In a mask, ``#`` is a word that counts and ``-`` one that does not.
+    A shorter item has to occur whole. From ``short_words`` on, one of its words may differ, which
+    takes the lighter ``short_masks`` to find. An item under ``least_words`` is too short to be
+    evidence. In a mask, ``#`` is a word that counts and ``-`` one that does not.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("######", "##--#-#--##")
+    short_words: int = 8
+    short_masks: tuple[str, ...] = ("#####", "###-###")
 
     def __post_init__(self) -> None:
-        placements = [
-            {shift + place for place in _picked(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks would miss a window whose words {replaced} differ")
+        _require_cover(self.masks, self.window, self.substitutions)
+        _require_cover(self.short_masks, self.short_words, self.short_substitutions)
+
+    @property
+    def short_substitutions(self) -> int:
+        """How many words of a short item may differ: one, unless a window allows none."""
+        return min(self.substitutions, 1)
+
+    @property
+    def least_words(self) -> int:
+        """The length of the shortest item that is searched for."""
+        return min(self.short_words, *map(len, self.masks))
 
 
 def find_overlaps(
@@ -68,6 +78,7 @@ def find_overlaps(
     Returns ``doc_id``, ``item_id``, the document's words from ``start`` up to ``stop``, and the
     ``substitutions`` among them. Words count by their letters and digits alone, in lower case, and
     those without any are skipped. Null and empty texts overlap nothing, and repeated items are one.
+    A warning says how many items were too short to search for.
 
     The items are broadcast in blocks of about ``block_bytes``, each of which costs one scan of the
     documents. These are never shuffled.
@@ -105,15 +116,21 @@ def _overlaps(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds, block_bytes
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
     texts = keyed_texts(docs, "doc_id").withColumn("doc_id", F.col("doc_id").cast("long"))
+    too_short = []
 
     def against(block: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = docs.sparkSession.sparkContext.broadcast(_Index(some.distinct().toArrow(), seeds))
+        built = _Index(some.distinct().toArrow(), seeds)
+        too_short.append(built.too_short)
+        index = docs.sparkSession.sparkContext.broadcast(built)
         found = stored(map_texts(texts, lambda batch: index.value.overlaps(batch), _OVERLAPS))
         index.unpersist()
         return found
 
-    return union_all([against(block) for block in range(blocks)])
+    overlaps = union_all([against(block) for block in range(blocks)])
+    if skipped := sum(too_short):
+        logger.warning("%d items under %d words were not searched for", skipped, seeds.least_words)
+    return overlaps
 
 
 class _Texts:
@@ -152,11 +169,17 @@ class _Index:
         self.rule = seeds
         self.ids = items["item_id"].combine_chunks()
         self.items = _Texts(items["text"].combine_chunks())
-        self.tables = {}
-        for mask in seeds.masks:
-            hashes = self.items.seeds(mask)
-            places = np.argsort(hashes).astype(np.int32)
-            self.tables[mask] = hashes[places], places
+        lengths = np.diff(self.items.offsets)
+        self.too_short = int(np.sum(lengths < seeds.least_words))
+        is_short = (lengths >= seeds.short_words) & (lengths < seeds.window)
+        self.tables = []
+        for masks, served in (seeds.masks, ~is_short), (seeds.short_masks, is_short):
+            for mask in masks if served.any() else ():
+                hashes = self.items.seeds(mask)
+                fitting = np.maximum(lengths - len(mask) + 1, 0) * served
+                places = ranges(self.items.offsets[:-1], fitting).astype(np.int32)
+                places = places[np.argsort(hashes[places])]
+                self.tables.append((mask, hashes[places], places))
 
     def overlaps(self, batch: pa.RecordBatch) -> dict:
         """The overlaps of some documents with these items."""
@@ -182,7 +205,7 @@ class _Index:
 
     def _hits(self, texts: _Texts):
         """The pairs of places with equal seeds, in the documents and in the items."""
-        for mask, (known, item_places) in self.tables.items():
+        for mask, known, item_places in self.tables:
             hashes = texts.seeds(mask)
             firsts = positions_in(known, hashes)
             places = np.flatnonzero(firsts >= 0)
@@ -202,7 +225,10 @@ class _Index:
 
         item_words = np.diff(self.items.offsets)[self.items.rows_at(item_places)]
         width = np.minimum(item_words, window)
-        allowed = np.where(width == window, self.rule.substitutions, 0)
+        allowed = np.select(
+            [width == window, width >= self.rule.short_words],
+            [self.rule.substitutions, self.rule.short_substitutions],
+        )
         until_end = np.take_along_axis(before, np.arange(window) + width[:, None], axis=1)
         hit, offset = np.nonzero(until_end - before[:, :window] <= allowed[:, None])
         start = places[hit] + shifts[offset]
@@ -213,6 +239,18 @@ def _picked(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
 
 
+def _require_cover(masks: tuple[str, ...], window: int, substitutions: int) -> None:
+    """Raise unless some mask fits between the replaced words of a window, wherever they lie."""
+    placements = [
+        {shift + place for place in _picked(mask)}
+        for mask in masks
+        for shift in range(window - len(mask) + 1)
+    ]
+    for replaced in combinations(range(window), substitutions):
+        if not any(placement.isdisjoint(replaced) for placement in placements):
+            raise ValueError(f"the masks would miss a window whose words {replaced} differ")
+
+
 def _distinct(windows: np.ndarray) -> np.ndarray:
     """The distinct columns, sorted by their last row first."""
     windows = windows[:, np.lexsort(windows)]

@@ -23,7 +23,7 @@ def plain(text):
 
 def covered_words(text, item):
     words, wanted = plain(text), plain(item)
-    width, allowed = (13, 2) if len(wanted) >= 13 else (len(wanted), 0)
+    width, allowed = (13, 2) if len(wanted) >= 13 else (len(wanted), int(len(wanted) >= 8))
     return {
         place
         for i in range(len(words) - width + 1 if width >= 6 else 0)
@@ -44,6 +44,25 @@ def test_any_two_replaced_words_are_tolerated_and_three_are_not(spark):
     assert tuples(found) == [(n, 7, 0, 13, 2) for n in range(78)]
 
 
+def test_items_of_eight_to_twelve_words_tolerate_any_one_replaced_word(spark):
+    items = {length: prose(length, length) for length in range(6, 13)}
+    rows, expected = [], []
+    for length, item in items.items():
+        for places in (found for n in range(3) for found in combinations(range(length), n)):
+            if len(places) <= (length >= 8):
+                expected.append((len(rows), length, 0, length, len(places)))
+            words = ("other" if i in places else word for i, word in enumerate(item.split()))
+            rows.append((len(rows), " ".join(words)))
+    assert tuples(find_overlaps(documents(spark, rows), items_of(spark, items.items()))) == expected
+
+
+def test_items_too_short_to_search_for_are_reported(spark, caplog):
+    items = items_of(spark, enumerate([prose(1, 5), "yes", None, prose(2, 6)]))
+    found = find_overlaps(documents(spark, [(1, prose(2, 6))]), items, block_bytes=50)
+    assert tuples(found) == [(1, 3, 0, 6, 0)]
+    assert "3 items under 6 words were not searched for" in caplog.messages
+
+
 @pytest.mark.parametrize("block_bytes", [400, 2**20])
 def test_overlaps_match_brute_force_in_any_number_of_blocks(spark, block_bytes):
     items = [prose(1, 40), prose(2, 8), prose(3, 5), prose(4, 30, 2), None, "", "la " * 20]
@@ -79,6 +98,8 @@ def test_every_odd_row_gets_its_own_flag(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("######",))
+    with pytest.raises(ValueError, match="would miss"):
+        SpacedSeeds(short_masks=("#####",))
 
 
 def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark):

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.models.growth import grow_forest
 from larder.models.matrix import ModelInputs
 from larder.operators.reshape import as_rows
 from larder.sources.folders import Folder
@@ -21,7 +22,8 @@ _VECTOR, _LABEL, _PROBABILITIES = "_vector", "_label", "_probabilities"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Every task sends statistics for every open node of every tree, so tiny tasks are all overhead.
 _MIN_ROWS_PER_TASK = 4_000
-_MAX_ROWS_PER_TASK = 500_000
+# MLlib's trainer walks each row down each tree at each level, which suits only so many rows.
+_MAX_WALKED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -59,18 +61,14 @@ class ForestModel:
 
         MLlib draws its bootstrap by a row's place. Laying the rows out by the unique column
         ``identity`` makes the forest independent of the input's layout, the session's settings and
-        task reruns.
+        task reruns. On a large table the trees are grown by ``grow_forest``, by the same rules
+        but with other random draws.
         """
         row_count = rows.count()
         if row_count == 0:
             raise ValueError("there are no labelled rows to train on")
-        tasks = _task_count(row_count)
         numbering = inputs.numbering(rows, reserve_unknown=True)
         matrix = inputs.matrix(rows, numbering).select(identity, label, *inputs.names)
-        laid_out = matrix.repartition(tasks, identity).sortWithinPartitions(identity)
-        examples = _with_vector(laid_out, inputs).select(
-            _VECTOR, F.col(label).cast("double").alias(_LABEL, metadata=_TWO_CLASSES)
-        )
         trainer = RandomForestClassifier(
             featuresCol=_VECTOR,
             labelCol=_LABEL,
@@ -82,6 +80,12 @@ class ForestModel:
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
         )
+        if row_count > _MAX_WALKED_ROWS:
+            template = trainer.fit(_examples(matrix.limit(1), inputs, label))
+            forest = grow_forest(template, matrix, inputs.names, label, identity, row_count)
+            return cls(inputs, numbering, forest)
+        laid_out = matrix.repartition(_task_count(row_count), identity)
+        examples = _examples(laid_out.sortWithinPartitions(identity), inputs, label)
         try:
             return cls(inputs, numbering, trainer.fit(examples.persist()))
         finally:
@@ -124,9 +128,13 @@ class ForestModel:
 
 
 def _task_count(row_count: int) -> int:
-    """Tasks grow in number and in size with the rows, until they are as large as memory suits."""
-    useful = (row_count / _MIN_ROWS_PER_TASK) ** (2 / 3)
-    return math.ceil(max(useful, row_count / _MAX_ROWS_PER_TASK))
+    """Tasks grow in number and in size with the rows."""
+    return math.ceil((row_count / _MIN_ROWS_PER_TASK) ** (2 / 3))
+
+
+def _examples(matrix: DataFrame, inputs: ModelInputs, label: str) -> DataFrame:
+    target = F.col(label).cast("double").alias(_LABEL, metadata=_TWO_CLASSES)
+    return _with_vector(matrix, inputs).select(_VECTOR, target)
 
 
 def _with_vector(matrix: DataFrame, inputs: ModelInputs) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Events are first reduced to one partial per entity and *slot*. Midnight of day ``d`` is slot
 ``2d`` and the rest of that day slot ``2d + 1``, so a window that includes both of its midnights
-is an exact range of slots. From then on the calendar bounds an entity's rows, however hot it is.
+is an exact range of slots. From then on the calendar and the number of categories bound an
+entity's rows, however hot it is, so one more shuffle brings them together for all further steps.
 """
 
 from __future__ import annotations
@@ -77,12 +78,13 @@ def trailing_on_event_days(events: DataFrame, activity: Activity) -> DataFrame:
 
 
 def _partials(events: DataFrame, activity: Activity, slot: Column) -> DataFrame:
-    """One summary per entity and slot."""
+    """One summary per entity and slot, partitioned by entity."""
     by_category = events.groupBy(*activity.grain, slot.alias(_SLOT)).agg(
         *Moments.of(F.col(activity.value)).named(_PART),
         F.count(F.lit(1)).alias("_events"),
         F.max(activity.time).alias("last_event"),
     )
+    by_category = by_category.repartition(shuffle_partitions(events.sparkSession), *activity.keys)
     if activity.category is None:
         return by_category
 
@@ -116,9 +118,8 @@ def _at_midnights(partials: DataFrame, activity: Activity, days: Column) -> Data
     keys, day, part = activity.keys, F.col(_DAY), Moments.read(_PART)
     # The copy without a day stays a row of its own, for the running values.
     copies = (
-        partials.repartition(shuffle_partitions(partials.sparkSession), *keys)
         # An entity's sums stay in the processor's cache if its partials come together.
-        .sortWithinPartitions(*keys, _SLOT)
+        partials.sortWithinPartitions(*keys, _SLOT)
         .withColumn(_DAY, days)
         .withColumn(_DAY, F.explode_outer(F.array_append(day, F.lit(None).cast("long"))))
         .withColumn(_AT, F.coalesce(day * 2, F.col(_SLOT)))
@@ -177,3 +178,9 @@ def approx_active_entities(
         or_default("events").alias("event_count"),
         or_default("entities").alias("entity_count"),
     )
+
+
+def approx_snapshot_rows(events: DataFrame, activity: Activity, first: date, last: date) -> int:
+    """About how many rows ``trailing_daily`` gives per midnight."""
+    per_date = approx_active_entities(events, activity, first, last)
+    return round(per_date.agg(or_default(F.avg("entity_count"))).first()[0])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larder.definitions import FeatureSource
 from larder.functions.times import DAY, as_utc, is_midnight, midnight
 from larder.monitoring.differences import compare_histories
+from larder.operators.daily import approx_snapshot_rows
 from larder.operators.joins import all_present
 from larder.operators.latest import split_superseded
 from larder.plans.features.snapshots import BACKFILL_DAYS
@@ -21,7 +22,7 @@ from larder.quality.rules import Rule
 from larder.quality.validation import validate, with_verdict
 from larder.session import side_by_side
 from larder.shop import AS_OF
-from larder.shop.features import daily_customer_snapshots
+from larder.shop.features import PURCHASES, daily_customer_snapshots
 from larder.shop.rules import AMOUNT_RANGE, GATES
 from larder.shop.tables import CUSTOMERS, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY, PUSH_REGISTRY
@@ -56,9 +57,9 @@ class Release:
         rows = self.store.offline(self.source).read(midnight(self.first), midnight(self.last))
         return rows.where(is_midnight(self.source.event_time))
 
-    def stage(self, snapshots: DataFrame) -> None:
+    def stage(self, snapshots: DataFrame, rows_per_date: int = 0) -> None:
         """Store the new snapshots apart from production."""
-        self.staging.replace_all(snapshots)
+        self.staging.replace_all(snapshots, rows_per_date)
 
     def compare(self, features: Sequence[str], tolerance: float) -> None:
         """Save the report of what the release would change."""
@@ -75,7 +76,8 @@ class Release:
     def publish(self) -> None:
         """Put the staged snapshots in place of production's, and serve them. Safe to repeat."""
         self._mark("releasing").touch()
-        self.put_in_production(self.staging.read().drop(*self._not_staged()))
+        staged, days = self.staging.read(), (self.last - self.first).days + 1
+        self.put_in_production(staged.drop(*self._not_staged()), staged.count() // max(days, 1))
         self._mark("released").touch()
 
     def was_interrupted(self) -> bool:
@@ -83,9 +85,10 @@ class Release:
         began = self.staging.exists() and self._mark("releasing").exists()
         return began and not self._mark("released").exists()
 
-    def put_in_production(self, snapshots: DataFrame) -> None:
+    def put_in_production(self, snapshots: DataFrame, rows_per_date: int = 0) -> None:
         """Store and serve snapshots of the range, without any check."""
-        self.store.offline(self.source).replace_midnights(snapshots, self.first, self.last)
+        history = self.store.offline(self.source)
+        history.replace_midnights(snapshots, self.first, self.last, rows_per_date)
         replaced = is_midnight(self.source.event_time)
         self.store.rematerialize(self.source, midnight(self.first), midnight(self.last), replaced)
 
@@ -148,7 +151,8 @@ def _rebuild(release: Release, data_dir: str, as_of: datetime) -> None:
     def snapshots(rows: DataFrame) -> DataFrame:
         return daily_customer_snapshots(rows, customers, release.first, release.last, as_of)
 
-    steps = [lambda: release.stage(snapshots(corrected_transactions(transactions)))]
+    per_date = approx_snapshot_rows(transactions, PURCHASES, release.first, release.last)
+    steps = [lambda: release.stage(snapshots(corrected_transactions(transactions)), per_date)]
     if not release.comparison.exists() and release.in_production().isEmpty():
-        steps.append(lambda: release.put_in_production(snapshots(transactions)))
+        steps.append(lambda: release.put_in_production(snapshots(transactions), per_date))
     side_by_side(spark, *steps)

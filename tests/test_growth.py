@@ -55,3 +55,10 @@ def test_every_tree_is_grown_on_a_bootstrap_of_all_rows(spark, grown, tmp_path):
     assert len(set(drawn)) > SMALL.trees / 2
     assert nodes.agg(F.min("rawCount")).first()[0] >= SMALL.min_leaf_rows
     assert max(tree.depth for tree in grown.forest.trees) == SMALL.max_depth
+
+
+def test_a_grown_forest_ignores_the_layout_and_survives_saving(spark, grown, tmp_path):
+    folder, unseen = Folder(spark, str(tmp_path)), examples(spark, ROWS, 500)
+    train(examples(spark).repartition(7)).save(folder)
+    loaded = ForestModel.load(folder, INPUTS)
+    assert tuples(loaded.score(unseen, "p")) == tuples(grown.score(unseen, "p"))

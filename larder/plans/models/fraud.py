@@ -130,8 +130,10 @@ def fraud_model_report(
     Fraud is rare, so accuracy is high for any model. The row of class 1 is the one to watch.
     """
     model, examples = _train_with_holdout(spark, data_dir, max_depth, min_leaf_rows)
-    held_out = _predict(model, examples.where(F.col("split") == "test"))
-    return classification_report(held_out, "is_fraud", "prediction")
+    # The split leaves the test rows in a fifth of its files, which would idle most cores.
+    cores = spark.sparkContext.defaultParallelism
+    held_out = examples.where(F.col("split") == "test").repartition(cores, "label_id")
+    return classification_report(_predict(model, held_out), "is_fraud", "prediction")
 
 
 def feature_importance(

@@ -88,7 +88,8 @@ def score_customers(
 
 
 def _predict(model: ForestModel, examples: DataFrame) -> DataFrame:
-    scored = model.score(examples, "fraud_probability")
+    # Like rows take like paths through the trees, which then stay in the processor's cache.
+    scored = model.score(examples.sortWithinPartitions(*INPUTS.numbers), "fraud_probability")
     return scored.withColumn("prediction", flag(F.col("fraud_probability") > DECISION_THRESHOLD))
 
 

@@ -33,3 +33,9 @@ def test_held_out_rows_are_scored_on_all_cores(spark, scored):
     assert report.where("row_name = 'accuracy'").first()["support"] == 1_000
     tasks = scored[0].select(F.spark_partition_id()).distinct().count()
     assert tasks == spark.sparkContext.defaultParallelism
+
+
+def test_each_task_scores_like_rows_together(spark, scored):
+    assert fraud.fraud_model_training(spark, "").count() == 5_000
+    order = scored[0].select(F.spark_partition_id(), *fraud.INPUTS.numbers).collect()
+    assert order == sorted(order)

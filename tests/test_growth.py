@@ -62,3 +62,13 @@ def test_a_grown_forest_ignores_the_layout_and_survives_saving(spark, grown, tmp
     train(examples(spark).repartition(7)).save(folder)
     loaded = ForestModel.load(folder, INPUTS)
     assert tuples(loaded.score(unseen, "p")) == tuples(grown.score(unseen, "p"))
+
+
+def test_a_grown_forest_weighs_inputs_and_ranks_rows_as_mllib_does(spark, grown, monkeypatch):
+    monkeypatch.setattr(forest, "_MAX_WALKED_ROWS", ROWS)
+    models, unseen = (grown, train(examples(spark))), examples(spark, ROWS, 5_000)
+    ours, theirs = (dict(tuples(m.importances(), "feature_name", "importance")) for m in models)
+    assert ours == pytest.approx(theirs, abs=0.1)
+    assert ours["constant"] == 0 and sum(ours.values()) == pytest.approx(1)
+    ours, theirs = (area_under_roc(m.score(unseen, "p"), "label", "p").first() for m in models)
+    assert ours["roc_auc"] == pytest.approx(theirs["roc_auc"], abs=0.01)

@@ -41,6 +41,8 @@ def spark():
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        # Past this many, Spark forgets even recent skipped stages, which the cost tests look up.
+        "spark.ui.retainedStages": "5000",
     }
     session = build_session("larder tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import DAY, HOUR
 from larder.plans.operations import releases, repairs
+from larder.settings import MIN_FILE_ROWS
 from larder.shop import AS_OF
 from larder.shop.tables import HISTORIES, PUSHES, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY, PUSH_REGISTRY, PUSHED_HISTORY, SPENDING
 from larder.store import FeatureStore
-from tests.support import deliver, feature_row, purchase, push, tuples
+from tests.support import assert_matches_sql, deliver, feature_row, purchase, push, tuples
 
 HISTORY = HISTORIES[CUSTOMER_HISTORY]
 SPEND = "customer_id", "total_spend_30d"
@@ -63,6 +64,23 @@ def test_a_stopped_release_is_finished_and_serves_no_removed_row(shop, run, stor
     ]
 
 
+def test_a_large_release_is_written_in_place_and_serves_the_newest_rows(
+    spark, settings, rough_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with settings({MIN_FILE_ROWS.key: "5"}):
+        report = releases.corrected_backfill_release(spark, rough_dir, store_dir=str(tmp_path))
+    assert_matches_sql(report, "corrected_backfill_release", rough_dir)
+
+    store, last = FeatureStore(spark, PUSH_REGISTRY, tmp_path), AS_OF.date()
+    release = releases.Release(store, CUSTOMER_HISTORY, last - releases.BACKFILL_DAYS * DAY, last)
+    released, staged = release.in_production(), release.staging.read()
+    assert all(".zstd." in path for path in released.inputFiles() + staged.inputFiles())
+    assert tuples(released) == tuples(staged)
+    newest = staged.groupBy("customer_id").agg(F.max_by("total_spend_30d", "event_timestamp"))
+    assert tuples(store.online(CUSTOMER_HISTORY).read(), *SPEND) == tuples(newest)
+
+
 def test_nothing_is_released_if_staging_fails_its_gate(run, store, monkeypatch):
     def negated(rows):
         return rows.withColumn("amount", -F.col("amount"))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from larder.definitions import longest_ttl
+from larder.functions.numbers import or_default
 from larder.functions.strict_json import last_member_wins
 from larder.functions.times import period_number, shift, utc_date
 from larder.models.forest import ForestSettings
@@ -20,7 +21,7 @@ from larder.operators.retrieval import point_in_time_features
 from larder.plans.models.fraud import deploy_model, score_customers
 from larder.plans.serving.lookups import ensure_online
 from larder.schemas import DOUBLE, LONG, STRING, schema
-from larder.session import side_by_side
+from larder.session import cut_lineage, side_by_side
 from larder.shop import AS_OF
 from larder.shop.endpoints import FRAUD_ENDPOINT
 from larder.shop.tables import PUSHES, REQUESTS, TRANSACTIONS, open_store
@@ -45,7 +46,8 @@ def enrich_stream(
     """A writer that logs ``enrich`` of every batch, and that log.
 
     A stream-static join would fix the static side's files when the stream starts. Calling
-    ``enrich`` per batch lets it see each refresh of the tables that it reads.
+    ``enrich`` per batch lets it see each refresh of the tables that it reads. It is also called
+    once on the stream itself, only for the columns of its result.
     """
     log = VersionedTable(folder / "output", enrich(rows).schema)
     return each_batch(rows, folder, lambda batch, number: log.append(enrich(batch), number)), log
@@ -92,12 +94,16 @@ def stream_fraud_scoring(
     model = deploy_model(store, data_dir, as_of, settings, retrain=False)
 
     def score(batch: DataFrame) -> DataFrame:
-        # The score depends on the customer alone, so the forest runs once for each. As a struct,
-        # a null id joins like any other.
-        payer = F.struct("customer_id").alias("payer")
-        scores = score_customers(batch.select("customer_id").distinct(), store, model, as_of)
-        per_payer = scores.select(payer, "fraud_probability")
-        return salted_join(batch.select("*", payer), per_payer, ["payer"]).drop("payer")
+        if batch.isStreaming:
+            return batch.withColumn("fraud_probability", F.lit(None).cast(DOUBLE))
+        # The score depends on the customer alone, so the forest runs once for each.
+        payers = cut_lineage(batch.groupBy("customer_id").count())
+        scores = cut_lineage(score_customers(payers, store, model, as_of))
+        # With these keys a null id joins like any other, and they sort faster than a struct.
+        keys = {"payer": or_default("customer_id", ""), "anonymous": F.isnull("customer_id")}
+        per_payer = scores.withColumns(keys).select(*keys, "count", "fraud_probability")
+        scored = salted_join(batch.withColumns(keys), per_payer, list(keys), group_size="count")
+        return scored.select(*batch.columns, "fraud_probability")
 
     transactions = TRANSACTIONS.stream(spark, data_dir).select("transaction_id", "customer_id")
     writer, scored = enrich_stream(transactions, store.stream_folder("fraud_scoring"), score)

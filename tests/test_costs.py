@@ -14,9 +14,11 @@ from larder.plans.refresh.gated import screen_transactions
 from larder.plans.refresh.incremental import transactions_upsert
 from larder.settings import MAX_BROADCAST_BYTES
 from larder.shop import AS_OF
-from larder.shop.tables import TRANSACTIONS
+from larder.shop.tables import HISTORIES, TRANSACTIONS
+from larder.shop.views import CUSTOMER_HISTORY
+from larder.streaming import lookups
 from larder.streaming.features import stream_trailing_features
-from tests.support import deliver
+from tests.support import deliver, feature_row, purchase, tuples
 
 ROWS = 100_000
 TEN_MORE = [(f"T{i}", f"C{i:05d}", "P1", 2.0, "food", AS_OF, AS_OF + DAY) for i in range(1, 11)]
@@ -108,3 +110,20 @@ def test_a_sample_shuffles_a_small_multiple_of_its_size(spark, measured):
     with measured() as cost:
         assert len(set(sample.collect())) == 2000
     assert cost.shuffled < 10 * 2000
+
+
+def test_stream_scoring_scans_a_batch_twice(spark, shop, measured, any_slicing, monkeypatch):
+    def by_length(rows, into):
+        return rows.withColumn(into, F.coalesce(F.length("customer_id") / 10, F.lit(1.0)))
+
+    def deploy(store, *args, **options):
+        store.materialize(CUSTOMER_HISTORY, None, AS_OF)
+        return SimpleNamespace(score=by_length)
+
+    monkeypatch.setattr(lookups, "deploy_model", deploy)
+    deliver(shop, HISTORIES[CUSTOMER_HISTORY], [feature_row("C00001", AS_OF, 5.0)])
+    deliver(shop, TRANSACTIONS, [purchase(1, payer, 1.0, AS_OF) for payer in (None, None, "")])
+    with measured() as cost:
+        scored = lookups.stream_fraud_scoring(spark, str(shop))
+    assert cost.read < 2.5 * ROWS
+    assert tuples(scored.groupBy("fraud_probability").count()) == [(0, 1), (0.6, ROWS), (1, 2)]

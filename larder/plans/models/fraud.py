@@ -84,12 +84,18 @@ def score_customers(
     provenance = {"has_features": (source, source.event_time)}
     served = store.online_features(customers, FRAUD_MODEL_FEATURES, as_of, provenance=provenance)
     current = or_default(not_expired("has_features", as_of, SPENDING.ttl), False)
-    return model.score(served.withColumn("has_features", current), "fraud_probability")
+    # Spark divides rows by their bytes, and would leave millions of narrow ones to a few tasks.
+    cores = store.spark.sparkContext.defaultParallelism
+    return _score(model, served.withColumn("has_features", current).repartition(cores))
 
 
-def _predict(model: ForestModel, examples: DataFrame) -> DataFrame:
+def _score(model: ForestModel, rows: DataFrame) -> DataFrame:
     # Like rows take like paths through the trees, which then stay in the processor's cache.
-    scored = model.score(examples.sortWithinPartitions(*INPUTS.numbers), "fraud_probability")
+    return model.score(rows.sortWithinPartitions(*INPUTS.numbers), "fraud_probability")
+
+
+def _predict(model: ForestModel, examples: DataFrame) -> DataFrame:
+    scored = _score(model, examples)
     return scored.withColumn("prediction", flag(F.col("fraud_probability") > DECISION_THRESHOLD))
 
 

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.plans.models import fraud
+from larder.shop import AS_OF
+from larder.shop.views import REGISTRY
+from larder.store import FeatureStore
 
 
 @pytest.fixture
@@ -39,3 +42,12 @@ def test_each_task_scores_like_rows_together(spark, scored):
     assert fraud.fraud_model_training(spark, "").count() == 5_000
     order = scored[0].select(F.spark_partition_id(), *fraud.INPUTS.numbers).collect()
     assert order == sorted(order)
+
+
+def test_customers_from_one_small_file_are_scored_on_all_cores(spark):
+    model = SimpleNamespace(score=lambda rows, into: rows.withColumn(into, F.spark_partition_id()))
+    customers = spark.range(5_000, numPartitions=1).selectExpr("string(id) AS customer_id")
+    rows = fraud.score_customers(customers, FeatureStore(spark, REGISTRY), model, AS_OF)
+    per_task = [count for _, count in rows.groupBy("fraud_probability").count().collect()]
+    assert len(per_task) == spark.sparkContext.defaultParallelism
+    assert sum(per_task) == 5_000

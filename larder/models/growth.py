@@ -1,7 +1,8 @@
 """Growing a random forest on a large table, from label counts that Spark adds up per node.
 
-Each level of all trees is one job: tasks count their rows' labels per node and range of an input,
-a grouping adds the counts and picks each node's split, and only the splits are fetched. The rules
+Rows are first drawn for all trees, and those that no split can tell apart are merged. Each level
+of all trees is then one job: tasks count their rows' labels per node and range of an input, a
+grouping adds the counts and picks each node's split, and only the splits are fetched. The rules
 are those of MLlib's trainer, but tasks count whole columns at a time instead of row by row.
 """
 
@@ -11,6 +12,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,11 +34,16 @@ _RANGE_SAMPLE_ROWS = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 # So many rows stay in the processor's cache while they go down a tree.
 _BLOCK_ROWS = 25_000
+# Merged rows are dealt out in small packs, so that all tasks get about as many.
+_PACK_ROWS = 1_000
+# A tree draws a row at most 12 times, so the draws of this many still fit into a byte.
+_MAX_MERGED_ROWS = 21
 _NODES_PER_GROUP = 64
 # No range lies above this one, so a node that is cut here keeps its rows.
 _UNCUT = 255
 
 _CLASSES = ["negatives", "positives"]
+_PACKS = "pack binary"
 _COUNTS = "first long, counts binary"
 _SPLITS = (
     "place long, negatives long, positives long, left_negatives long, left_positives long, "
@@ -66,11 +73,14 @@ def grow_forest(
     cores = spark.sparkContext.defaultParallelism
     tasks = cores * math.ceil(row_count / cores / _MAX_ROWS_PER_TASK)
     examples = matrix.select(F.xxhash64(F.lit(seed), identity).alias("_draw"), label, *values)
-    examples = examples.repartition(tasks, "_draw").persist()
+    # Like rows meet in a task, and the draw divides even a flood of equal ones.
+    together = examples.repartitionByRange(tasks, *inputs, "_draw")
+    pack = partial(_pack, template.getOrDefault("numTrees"), borders)
+    packs = together.mapInArrow(pack, _PACKS).repartition(tasks).persist()
     try:
-        nodes = _grown_nodes(template, examples, borders)
+        nodes = _grown_nodes(template, packs, borders)
     finally:
-        examples.unpersist()
+        packs.unpersist()
     return _as_model(spark, template, _pruned(nodes), borders)
 
 
@@ -94,7 +104,7 @@ def _leaves(first: int, trees: np.ndarray, depth: int, counts: np.ndarray) -> pd
 
 
 def _grown_nodes(
-    template: RandomForestClassificationModel, examples: DataFrame, borders: np.ndarray
+    template: RandomForestClassificationModel, packs: DataFrame, borders: np.ndarray
 ) -> pd.DataFrame:
     """The nodes of all trees, level by level. A tree's number is also that of its root."""
     trees, max_depth = template.getOrDefault("numTrees"), template.getMaxDepth()
@@ -108,10 +118,10 @@ def _grown_nodes(
             break
         candidates = dice.random((len(growing), len(borders))).argsort()[:, :tried]
         state = {name: nodes[name].to_numpy(np.int32) for name in ("tree", "left", "input", "cut")}
-        state |= {"depth": depth, "growing": growing, "candidates": candidates}
-        level = examples.sparkSession.sparkContext.broadcast(state)
+        state |= {"trees": trees, "depth": depth, "growing": growing, "candidates": candidates}
+        level = packs.sparkSession.sparkContext.broadcast(state)
         try:
-            groups = examples.mapInArrow(partial(_count, level, borders), _COUNTS).groupBy("first")
+            groups = packs.mapInArrow(partial(_count, level, borders), _COUNTS).groupBy("first")
             best = groups.applyInArrow(lambda rows: _best_splits(rows, shape, least_rows), _SPLITS)
             found = best.toArrow().to_pandas().sort_values("place")
         finally:
@@ -131,31 +141,67 @@ def _grown_nodes(
     return nodes
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], borders: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """A task's rows in blocks: their draws, their labels and one byte for each input's range."""
+def _pack(
+    trees: int, borders: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge a task's rows that share their label and all ranges, and add up their draws.
+
+    A pack has a line of bytes for each input's range, for the label and for each tree's draws.
+    """
     parts = []
     for batch in batches:
         draws, labels, *values = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         if not (np.isin(labels, (0, 1)).all() and np.isfinite(values).all()):
             raise ValueError("labels must be 0 or 1, and inputs finite")
-        ranges = np.column_stack(list(map(np.searchsorted, borders, values)))
-        parts.append((draws.astype(np.uint64), labels.astype(np.uint8), ranges.astype(np.uint8)))
-    columns = map(np.concatenate, zip(*parts))
-    return list(zip(*(np.array_split(c, len(c) // _BLOCK_ROWS + 1) for c in columns)))
+        kinds = np.array([*map(np.searchsorted, borders, values), labels], np.uint8)
+        parts.append((draws.astype(np.uint64), kinds))
+    if not parts:
+        return
+    draws, kinds = map(np.hstack, zip(*parts))
+    order = np.lexsort(kinds[::-1])
+    draws, kinds = draws[order], kinds[:, order]
+    is_head = np.append(True, (kinds[:, 1:] != kinds[:, :-1]).any(0))
+    is_head[::_MAX_MERGED_ROWS] = True
+    heads = np.flatnonzero(is_head)
+
+    # A bootstrap draws each row a Poisson number of times. These are that number's quantiles.
+    at_most = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+    times_drawn = np.searchsorted(at_most, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    lines = np.empty((len(kinds) + trees, len(heads)), np.uint8)
+    lines[: len(kinds)] = kinds[:, heads]
+    for tree, line in enumerate(lines[len(kinds) :]):
+        scramble = np.random.default_rng(tree).integers(2**64, dtype=np.uint64) | np.uint64(1)
+        times = _at(times_drawn, (draws * scramble >> np.uint64(48)).view(np.int64))
+        np.add.reduceat(times, heads, dtype=np.uint8, out=line)
+    for pack in np.array_split(lines, len(heads) // _PACK_ROWS + 1, axis=1):
+        yield pa.record_batch({"pack": [pack.tobytes()]})
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist, in half the time that checking them takes."""
+    return values.take(places, mode="wrap")
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], inputs: int, trees: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """A task's packs, joined into blocks: their draws by tree, their labels and ranges by row."""
+    packs = (np.frombuffer(pack.as_buffer(), np.uint8) for b in batches for pack in b["pack"])
+    while some := list(islice(packs, _BLOCK_ROWS // _PACK_ROWS)):
+        lines = np.hstack([pack.reshape(inputs + 1 + trees, -1) for pack in some])
+        yield lines[inputs + 1 :], lines[inputs], lines[:inputs].T.copy()
 
 
 def _count(
     level: Broadcast, borders: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per growing node, candidate input, label and range, how often a task's rows were drawn."""
-    blocks, state = _blocks(batches, borders), level.value
+    state = level.value
+    blocks = list(_blocks(batches, len(borders), state["trees"]))
     growing, tried, ranges = state["growing"], state["candidates"].shape[1], borders.shape[1] + 1
     left, inputs = state["left"].astype(np.intp), state["input"].astype(np.intp)
     cuts, candidates = state["cut"].astype(np.uint8), np.zeros((tried, len(left)), np.intp)
     candidates[:, growing] = state["candidates"].T
-    # A bootstrap draws each row a Poisson number of times. These are that number's quantiles.
-    at_most = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
-    times_drawn = np.searchsorted(at_most, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
     # Rows that end in a finished leaf are counted at offset 0, which is left out.
     offsets, width = np.zeros(len(left), np.intp), tried * 2 * ranges
@@ -163,18 +209,16 @@ def _count(
     for tree, first, size in zip(*per_tree) if blocks else ():
         offsets[growing[first : first + size]] = width * np.arange(1, size + 1)
         counts = np.zeros(width * (size + 1), np.int32)
-        scramble = np.random.default_rng(tree).integers(2**64, dtype=np.uint64) | np.uint64(1)
         for draws, labels, in_range in blocks:
-            times = times_drawn.take((draws * scramble >> np.uint64(48)).view(np.int64))
-            rows = np.flatnonzero(times > 0)
+            rows = np.flatnonzero(draws[tree] > 0)
             starts, node = rows * len(borders), np.full(len(rows), tree, np.intp)
             for _ in range(state["depth"]):
-                above = in_range.take(starts + inputs.take(node)) > cuts.take(node)
-                node = left.take(node) + above
-            cells = offsets.take(node) + labels.take(rows) * np.uint8(ranges)
-            times = times.take(rows).astype(np.int32)
+                above = _at(in_range, starts + _at(inputs, node)) > _at(cuts, node)
+                node = _at(left, node) + above
+            cells = _at(offsets, node) + _at(labels, rows) * np.uint8(ranges)
+            times = _at(draws[tree], rows).astype(np.int32)
             for i, candidate in enumerate(candidates):
-                own_range = in_range.take(starts + candidate.take(node))
+                own_range = _at(in_range, starts + _at(candidate, node))
                 np.add.at(counts[i * 2 * ranges :], cells + own_range, times)
         per_node, heads = counts.reshape(-1, width)[1:], np.arange(0, size, _NODES_PER_GROUP)
         groups = [per_node[head : head + _NODES_PER_GROUP].tobytes() for head in heads]

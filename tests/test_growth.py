@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from larder.models import forest
+from larder.models import forest, growth
 from larder.models.evaluation import area_under_roc
 from larder.models.forest import ForestModel, ForestSettings
 from larder.models.matrix import ModelInputs
@@ -72,3 +72,19 @@ def test_a_grown_forest_weighs_inputs_and_ranks_rows_as_mllib_does(spark, grown,
     assert ours["constant"] == 0 and sum(ours.values()) == pytest.approx(1)
     ours, theirs = (area_under_roc(m.score(unseen, "p"), "label", "p").first() for m in models)
     assert ours["roc_auc"] == pytest.approx(theirs["roc_auc"], abs=0.01)
+
+
+def test_equal_rows_go_down_the_trees_together_and_lose_no_draw(spark, monkeypatch, tmp_path):
+    grow, sizes = growth._grown_nodes, []
+
+    def measuring(template, rows, borders):
+        sizes.append(rows.toArrow().nbytes)
+        return grow(template, rows, borders)
+
+    monkeypatch.setattr(growth, "_grown_nodes", measuring)
+    few_kinds = examples(spark).withColumns({"strong": F.round("strong"), "weak": F.lit(0)})
+    train(few_kinds).forest.save(str(tmp_path / "forest"))
+    assert sizes[0] < 3 * ROWS
+    roots = spark.read.parquet(str(tmp_path / "forest" / "data")).where("nodeData.id = 0")
+    drawn = [count for (count,) in tuples(roots.select("nodeData.rawCount"))]
+    assert drawn == pytest.approx([ROWS] * SMALL.trees, rel=0.015)

@@ -15,12 +15,12 @@ from larder.functions.times import DAY, as_utc, is_midnight, midnight
 from larder.monitoring.differences import compare_histories
 from larder.operators.daily import approx_snapshot_rows
 from larder.operators.joins import all_present
-from larder.operators.latest import split_superseded
+from larder.operators.latest import without_superseded
 from larder.plans.features.snapshots import BACKFILL_DAYS
 from larder.plans.refresh.gated import DELIVERY_ORDER
 from larder.quality.rules import Rule
 from larder.quality.validation import validate, with_verdict
-from larder.session import side_by_side
+from larder.session import shuffles_for, side_by_side
 from larder.shop import AS_OF
 from larder.shop.features import PURCHASES, daily_customer_snapshots
 from larder.shop.rules import AMOUNT_RANGE, GATES
@@ -105,10 +105,7 @@ def corrected_transactions(transactions: DataFrame) -> DataFrame:
     """Each transaction's last delivery among the complete ones with a plausible amount."""
     complete = all_present(["transaction_id", "customer_id", "amount", "event_timestamp"])
     valid = complete & F.col("amount").between(*AMOUNT_RANGE)
-    kept, _ = split_superseded(
-        transactions.where(valid), ["transaction_id"], DELIVERY_ORDER, F.lit(True)
-    )
-    return kept
+    return without_superseded(transactions.where(valid), ["transaction_id"], DELIVERY_ORDER)
 
 
 def corrected_backfill_release(
@@ -134,9 +131,13 @@ def corrected_backfill_release(
     release = Release(FeatureStore(spark, PUSH_REGISTRY, store_dir), CUSTOMER_HISTORY, first, last)
     passed = release.was_interrupted()
     if not passed:
-        _rebuild(release, data_dir, as_of)
+        per_date = approx_snapshot_rows(TRANSACTIONS.read(spark, data_dir), PURCHASES, first, last)
         compare = partial(release.compare, features, tolerance)
-        _, passed = side_by_side(spark, compare, partial(release.passes, GATES[CUSTOMER_HISTORY]))
+        check = partial(release.passes, GATES[CUSTOMER_HISTORY])
+        # Snapshots are made after the last shuffle, so Spark cannot size its tasks by them.
+        with shuffles_for(spark, per_date * (days_back + 1)):
+            _rebuild(release, data_dir, as_of, per_date)
+            _, passed = side_by_side(spark, compare, check)
     if not passed:
         logger.warning("%s failed its quality gate and stays in staging", release.name)
     elif not dry_run:
@@ -144,14 +145,13 @@ def corrected_backfill_release(
     return release.comparison.read().drop("added_count")
 
 
-def _rebuild(release: Release, data_dir: str, as_of: datetime) -> None:
+def _rebuild(release: Release, data_dir: str, as_of: datetime, per_date: int) -> None:
     spark = release.store.spark
     transactions, customers = TRANSACTIONS.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)
 
     def snapshots(rows: DataFrame) -> DataFrame:
         return daily_customer_snapshots(rows, customers, release.first, release.last, as_of)
 
-    per_date = approx_snapshot_rows(transactions, PURCHASES, release.first, release.last)
     steps = [lambda: release.stage(snapshots(corrected_transactions(transactions)), per_date)]
     if not release.comparison.exists() and release.in_production().isEmpty():
         steps.append(lambda: release.put_in_production(snapshots(transactions), per_date))

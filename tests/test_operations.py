@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import DAY, HOUR
 from larder.plans.operations import releases, repairs
-from larder.settings import MIN_FILE_ROWS
+from larder.session import shuffle_partitions
+from larder.settings import MAX_TASK_ROWS, MIN_FILE_ROWS
 from larder.shop import AS_OF
 from larder.shop.tables import HISTORIES, PUSHES, TRANSACTIONS
 from larder.shop.views import CUSTOMER_HISTORY, PUSH_REGISTRY, PUSHED_HISTORY, SPENDING
@@ -81,6 +82,31 @@ def test_a_large_release_is_written_in_place_and_serves_the_newest_rows(
     assert tuples(store.online(CUSTOMER_HISTORY).read(), *SPEND) == tuples(newest)
 
 
+def test_a_release_builds_more_snapshots_in_more_tasks(spark, settings, shop, run, monkeypatch):
+    stage, per_task, before = releases.Release.stage, [], shuffle_partitions(spark)
+
+    def counting(release, snapshots, *args):
+        tasks = snapshots.select(F.spark_partition_id().alias("task"))
+        per_task.extend(count for _, count in tasks.groupBy("task").count().collect())
+        stage(release, snapshots, *args)
+
+    monkeypatch.setattr(releases.Release, "stage", counting)
+    deliver(shop, TRANSACTIONS, [purchase(i, f"C{i}", 1.0, AS_OF - DAY) for i in range(3, 1_003)])
+    with settings({MAX_TASK_ROWS.key: "100"}):
+        run("corrected_backfill_release", days_back=1, dry_run=True)
+    assert sum(per_task) == 2_003 and max(per_task) < 150
+    assert shuffle_partitions(spark) == before
+
+
+def test_correcting_transactions_stores_no_copy_of_them(spark, shop, monkeypatch):
+    deliver(shop, TRANSACTIONS, [purchase(1, "C1", amount, AS_OF) for amount in (11.0, 11.0, -1.0)])
+    monkeypatch.setattr("larder.session.shared_folder", lambda spark: str(shop / "scratch"))
+    corrected = releases.corrected_transactions(TRANSACTIONS.read(spark, str(shop)))
+    assert tuples(corrected, "customer_id", "amount") == [("C1", 11), ("C2", 20)]
+    stored = map(str, (shop / "scratch").rglob("*.parquet"))
+    assert spark.read.parquet(*stored).count() == 1
+
+
 def test_nothing_is_released_if_staging_fails_its_gate(run, store, monkeypatch):
     def negated(rows):
         return rows.withColumn("amount", -F.col("amount"))
